@@ -10,8 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -83,10 +82,9 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
 
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, also giving the row count without a second pass."""
-    observation = Observation()
-    saved = materialize(df.observe(observation, F.expr("count(*) AS n")))
-    return saved, observation.get["n"]
+    """Like :func:`materialize`, also giving the number of rows, which Parquet answers from its metadata."""
+    saved = materialize(df)
+    return saved, saved.count()
 
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -19,6 +19,10 @@ HTTP_ERROR = "http_error"
 BAD_BODY = "bad_body"
 NO_LIST = "no_list"
 
+FAILURES_SCHEMA = (
+    "respuesta_id bigint, recurso string, clave string, solicitado_en timestamp, estado_http int, outcome string"
+)
+
 # The parser stops after the first complete value, so it would accept a body with something else behind it. The
 # body is therefore parsed as the first element of a list, and this mark must turn up as the second.
 _END_MARK = "end of body"
