@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Regular-expression classes: Unicode white space with the four ASCII separators, and letters that have a case.
+# Unicode white space, which ends at the ideographic space, with the four ASCII separators.
+WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+
+# Regular-expression classes: the same white space, and the letters that have a case.
 SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 
 
 def strip(text: Column | str) -> Column:
-    """Remove white space of any kind from both ends; Spark's ``trim`` removes only plain spaces."""
-    return F.regexp_replace(text, rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z", "")
+    """Remove white space of any kind from both ends; by default Spark trims only plain spaces."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def collapse_whitespace(text: Column | str) -> Column:

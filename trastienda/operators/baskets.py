@@ -19,6 +19,8 @@ from trastienda.runtime import materialize, materialize_counted, shuffle_partiti
 BLOCK_SIZE = 256
 MAX_SET_ASIDE = 32
 
+_MIN_BASKETS_PER_TASK = 10_000
+
 
 class Baskets:
     """Baskets from distinct rows ``(basket, item)`` of integers.
@@ -141,7 +143,8 @@ class Baskets:
         nodes, n_nodes = materialize_counted(members.groupBy("item").agg(F.expr("sum(size - 1) AS strength")))
         uniform = 1 / max(n_nodes, 1)
         narrow = members.where(f"size <= {self._block_size}").drop("size")
-        narrow = narrow.repartition(shuffle_partitions(narrow.sparkSession), "basket").sortWithinPartitions("basket")
+        partitions = min(shuffle_partitions(narrow.sparkSession), 1 + self.count // _MIN_BASKETS_PER_TASK)
+        narrow = narrow.repartition(partitions, "basket").sortWithinPartitions("basket")
         wide = materialize(members.where(f"size > {self._block_size}").drop("size")) if self._widest else None
 
         scores = nodes.withColumn("score", F.lit(uniform))

@@ -53,7 +53,8 @@ class OrderedGroups:
         group = f"xxhash64({', '.join(keys) or 0})"
 
         rows = max(like.count(), 1)
-        slices = min(max(shuffle_partitions(like.sparkSession), math.ceil(rows / ROWS_PER_SLICE)), MAX_SLICES)
+        # Slices reach their partitions by hash, so each partition needs several of them for an even load.
+        slices = min(max(4 * shuffle_partitions(like.sparkSession), math.ceil(rows / ROWS_PER_SLICE)), MAX_SLICES)
         wanted = slices * SAMPLES_PER_SLICE
         sample = like.sample(min(1.0, wanted / rows), seed=0).selectExpr(f"{point} AS point", f"{group} AS grp")
         evenly_spaced = f"(_, i) -> i % {SAMPLES_PER_SLICE} = {SAMPLES_PER_SLICE - 1}"

@@ -15,6 +15,8 @@ from trastienda.runtime import materialize, materialize_counted
 
 CLAIMS_PER_TASK = 250_000
 
+_TOO_FEW_TO_SPREAD = 100
+
 
 def insert_ignore(
     batch: DataFrame, stored: DataFrame, keys: Sequence[str], order: str = "seq", claims_per_task: int = CLAIMS_PER_TASK
@@ -29,11 +31,11 @@ def insert_ignore(
         return _unblocked(first_per_key(batch, keys, [order]), stored, keys).selectExpr(*batch.columns)
     # Of rows that agree in every key, only the first can ever win.
     claims = batch.groupBy(*keys).agg(F.expr(f"min({order}) AS node"))
-    winners = _settle(materialize(_unblocked(claims, stored, keys)), list(keys), claims_per_task)
+    winners = _settle(_unblocked(claims, stored, keys), list(keys), claims_per_task)
     return batch.join(winners.selectExpr(f"node AS {order}"), order, "left_semi").selectExpr(*batch.columns)
 
 
-def _settle(pending: DataFrame, keys: list[str], claims_per_task: int) -> DataFrame:
+def _settle(claims: DataFrame, keys: list[str], claims_per_task: int) -> DataFrame:
     """The winning claims, where a claim is a row's keys with its arrival as ``node``.
 
     A claim that is the earliest on all of its keys wins for certain and knocks out its rivals (Blelloch, Fineman
@@ -41,14 +43,15 @@ def _settle(pending: DataFrame, keys: list[str], claims_per_task: int) -> DataFr
     settles nearly everything, crowds on one key included, but shortens a chain of clashes by only two links. So
     what is left is replayed in order, in pieces of bounded size.
     """
-    winners = []
-    while True:
+    winners = [claims.limit(0)]
+    pending, remaining = materialize_counted(claims)
+    while remaining > min(_TOO_FEW_TO_SPREAD, claims_per_task):
         winners.append(materialize(_earliest_on_all_keys(pending, keys)))
         pending, remaining = materialize_counted(_unblocked(pending, winners[-1], keys))
         if remaining <= claims_per_task:
             break
         winners.append(materialize(_replay(_heads_of_chains(pending, keys, claims_per_task), keys)))
-        pending = materialize(_unblocked(pending, winners[-1], keys))
+        pending, remaining = materialize_counted(_unblocked(pending, winners[-1], keys))
     if remaining:
         winners.append(materialize(_replay(pending.selectExpr("*", "true AS label"), keys)))
     return append_batches(settled.select("node") for settled in winners)

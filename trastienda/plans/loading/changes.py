@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trastienda.functions.money import share
+from trastienda.operators.constraints import valid_rows
 from trastienda.operators.joins import look_up
 from trastienda.operators.ordered import Measures, OrderedGroups
 from trastienda.operators.selection import append_batches, first_per_key
 from trastienda.plans.loading.verdicts import Verdicts
 from trastienda.plans.loading.warehouse import Warehouse
 from trastienda.runtime import in_parallel, materialize
-from trastienda.schema import TableSpec
+from trastienda.schema import PRODUCTS, TableSpec
 from trastienda.sources.dataset import Shop
 
 
@@ -31,6 +33,18 @@ def skipped_changes(table: TableSpec, batch: DataFrame, stored: Shop) -> DataFra
     )
 
 
+def outdated_prices(batch: DataFrame, products: DataFrame) -> DataFrame:
+    """Stored products whose latest valid version in the batch has another price or cost."""
+    latest = first_per_key(valid_rows(batch, PRODUCTS), [PRODUCTS.key], [F.desc("seq")])
+    return (
+        latest.selectExpr(PRODUCTS.key, "seq", "precio AS new_precio", "costo AS new_costo")
+        .join(products, PRODUCTS.key)
+        .where("precio <> new_precio OR costo <> new_costo")
+        .withColumn("price_change", share(F.expr("new_precio - precio"), F.col("precio")))
+        .select(PRODUCTS.key, "seq", "precio", "new_precio", "costo", "new_costo", "price_change")
+    )
+
+
 def merge(warehouse: Warehouse, table: TableSpec, batch: DataFrame) -> DataFrame:
     """Let the last acceptable version of each key replace the stored row in all columns, or be added.
 

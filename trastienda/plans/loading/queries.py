@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trastienda.operators.constraints import check_rows, list_violations
 from trastienda.operators.selection import append_batches
-from trastienda.plans.loading import changes, integrity
+from trastienda.plans.loading import changes, integrity, losses
 from trastienda.plans.loading.export import control_totals, export
 from trastienda.plans.loading.load import LoadStopped, audit, load, load_strictly
+from trastienda.plans.loading.verdicts import judge_in_order
 from trastienda.plans.loading.warehouse import Warehouse
 from trastienda.runtime import in_parallel, new_folder
 from trastienda.schema import CATEGORIES, LINES, ORDERS, PRODUCTS, TABLES, USERS, TableSpec
@@ -77,7 +78,9 @@ def load_order_lines(spark: SparkSession, data_dir: str, output_dir: str | None
     data, _, warehouse = _open(spark, data_dir, output_dir)
     warehouse.load(ORDERS, data.batch(ORDERS))
     outcomes = warehouse.load(LINES, data.batch(LINES)).outcomes()
-    return outcomes.withColumnsRenamed({"has_pedido_id": "has_order", "has_producto_id": "has_product"})
+    return outcomes.selectExpr(
+        "seq", "detalle_id", "has_pedido_id AS has_order", "has_producto_id AS has_product", "outcome"
+    )
 
 
 def load_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -101,17 +104,30 @@ def load_stop_on_violation(spark: SparkSession, data_dir: str, output_dir: str |
 def resume_interrupted_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A recovery drill: stop a load after the orders, restart it, run it once more, and return the lines gained.
 
-    Each run opens the warehouse anew, so it knows only what the folder holds.
+    Each run opens the warehouse anew, so it knows only what is on storage.
     """
-    data, _, warehouse = _open(spark, data_dir, output_dir)
-    batches = data.batches()
-    load(warehouse, batches, stop_after=ORDERS)
+    data, staging, warehouse = _open(spark, data_dir, output_dir)
+    in_parallel(spark, [partial(staging.write, data.batches()), warehouse.create_if_absent])
+    load(warehouse, staging.batches(), stop_after=ORDERS)
     for _ in range(2):
         warehouse = Warehouse(spark, warehouse.folder)
-        load(warehouse, batches)
+        load(warehouse, staging.batches())
     return warehouse.lines.join(data.lines, LINES.key, "left_anti")
 
 
+def load_rejections_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the whole load: how many rows each rule would reject, and how many its repair alone would save."""
+    data = Dataset(spark, data_dir)
+    return losses.rejections_by_reason(judge_in_order(spark, data.batches(), data))
+
+
+def lost_sales_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the whole load: the sound lines and revenue that it would drop, by the first link that fails."""
+    data = Dataset(spark, data_dir)
+    judged = judge_in_order(spark, data.batches(), data)
+    return losses.lost_sales_by_cause({verdicts.table.name: verdicts for verdicts in judged})
+
+
 def foreign_key_discards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the orders and lines whose parents came in the same batch, and count what that discards."""
     data, output_dir = Dataset(spark, data_dir), output_dir or new_folder(spark, "kept")
@@ -145,6 +161,12 @@ def skipped_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stale_product_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored products whose price or cost has changed at the source, which an insert-only load never picks up."""
+    data = Dataset(spark, data_dir)
+    return changes.outdated_prices(data.batch(PRODUCTS), data.products)
+
+
 def upsert_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the batch into the stored orders, so that later statuses and corrections take effect."""
     data, _, warehouse = _open(spark, data_dir, output_dir)

@@ -13,15 +13,16 @@ row, and stored rows never change.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from concurrent.futures import Future
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.operators.constraints import apply_defaults, check_rows, flag_parents, stored_form, violation_list
 from trastienda.operators.uniqueness import insert_ignore
-from trastienda.runtime import materialize
+from trastienda.runtime import background, materialize
 from trastienda.schema import TABLES, TableSpec
 from trastienda.sources.dataset import Frames, Shop
 
@@ -29,78 +30,85 @@ from trastienda.sources.dataset import Frames, Shop
 class Verdicts:
     """The judgement of one batch against the ``stored`` tables.
 
-    The batch is converted, checked and matched to its parents once, on construction, and saved. Everything else is
-    derived from that copy.
+    The batch is converted, checked and matched to its parents once, on construction, and saved; everything else
+    is derived from that copy. For a batch that is cached anyway, ``save=False`` spares the copy.
+
+    Attributes:
+        rows: Every row, converted, with ``has_<column>`` for each foreign key and its ``fault``, which is
+            ``invalid``, ``orphan`` or null.
+        acceptable: ``seq`` and the stored form of the valid rows that have their parents, repeats included.
+        inserted: The acceptable rows that win their keys.
+        rejected: The faulty rows as they came, with ``outcome`` and all ``reasons``, such as ``total:type``.
     """
 
-    def __init__(self, table: TableSpec, batch: DataFrame, stored: Shop) -> None:
+    def __init__(self, table: TableSpec, batch: DataFrame, stored: Shop, save: bool = True) -> None:
         self.table = table
         self._stored = stored.table(table.name)
-        self._parent_flags = [f"has_{column.name}" for column in table.foreign_keys]
         parents = {column.parent: stored.table(column.parent) for column in table.foreign_keys}
         declared = apply_defaults(batch, table).selectExpr("seq", *table.names)
-        self._checked = materialize(self._with_faults(check_rows(flag_parents(declared, table, parents), table)))
-
-    @cached_property
-    def acceptable(self) -> DataFrame:
-        """``seq`` and the stored form of the valid rows that have their parents, repeats included."""
-        return self._checked.where("fault IS NULL").selectExpr("seq", *self.table.names)
-
-    @cached_property
-    def inserted(self) -> DataFrame:
-        """The acceptable rows that win their keys."""
-        return insert_ignore(self.acceptable, self._stored, self.table.unique_keys)
+        checked = self._with_faults(check_rows(flag_parents(declared, table, parents), table))
+        checked = materialize(checked) if save else checked
 
-    @cached_property
-    def rejected(self) -> DataFrame:
-        """The invalid and orphan rows as they came, with ``outcome`` and all ``reasons``, such as ``total:type``."""
-        return self._judged.where("fault IS NOT NULL").selectExpr("seq", "raw.*", "fault AS outcome", "reasons")
+        self.acceptable = checked.where("fault IS NULL").selectExpr("seq", *table.names)
+        self.inserted = insert_ignore(self.acceptable, self._stored, table.unique_keys)
+        self.rows = self._with_repeats_excused(checked) if parents and not table.orphans_expected else checked
+        self.rejected = self.rows.where("fault IS NOT NULL").selectExpr("seq", "raw.*", "fault AS outcome", "reasons")
 
     def outcomes(self) -> DataFrame:
-        """``seq``, the primary key, ``has_<column>`` for each foreign key, and the ``outcome`` of every row."""
-        return self._judged.join(self.inserted.selectExpr("seq", "'inserted' AS accepted"), "seq", "left").selectExpr(
-            "seq", self.table.key, *self._parent_flags, "coalesce(fault, accepted, 'duplicate') AS outcome"
+        """``rows`` with the ``outcome`` of each."""
+        accepted = self.inserted.selectExpr("seq", "'inserted' AS accepted")
+        return self.rows.join(accepted, "seq", "left").selectExpr(
+            "* EXCEPT (accepted)", "coalesce(fault, accepted, 'duplicate') AS outcome"
         )
 
-    def faults(self) -> DataFrame:
-        """``seq`` and ``fault`` of every row: ``invalid``, ``orphan`` or null."""
-        return self._judged.select("seq", "fault")
+    def keys_afterwards(self) -> DataFrame:
+        """The primary keys that the table holds once the batch is loaded."""
+        return self._stored.select(self.table.key).union(self.inserted.select(self.table.key))
 
     def _with_faults(self, checked: DataFrame) -> DataFrame:
-        missing = ", ".join(f"IF(has_{key.name}, NULL, '{key.name}:orphan')" for key in self.table.foreign_keys)
-        invalid, orphan = "WHEN broken IS NOT NULL THEN 'invalid'", "WHEN missing IS NOT NULL THEN 'orphan'"
+        links = [column.name for column in self.table.foreign_keys]
+        missing = ", ".join(f"IF(has_{name}, NULL, '{name}:orphan')" for name in links)
+        invalid, orphan = "WHEN broken <> '' THEN 'invalid'", "WHEN missing <> '' THEN 'orphan'"
         cases = f"{orphan} {invalid}" if self.table.orphans_expected else f"{invalid} {orphan}"
         return checked.selectExpr(
-            "*",
-            f"nullif({violation_list(self.table)}, '') AS broken",
-            f"nullif(concat_ws(',', {missing or 'NULL'}), '') AS missing",
+            "*", f"{violation_list(self.table)} AS broken", f"concat_ws(',', {missing or 'NULL'}) AS missing"
         ).selectExpr(
             "seq",
             *stored_form(self.table),
-            *self._parent_flags,
+            *(f"has_{name}" for name in links),
             f"CASE {cases} END AS fault",
-            "concat_ws(',', missing, broken) AS reasons",
-            "IF(coalesce(missing, broken) IS NULL, NULL, raw) AS raw",
+            "concat_ws(',', nullif(missing, ''), nullif(broken, '')) AS reasons",
+            "IF(missing = '' AND broken = '', NULL, raw) AS raw",
         )
 
-    @cached_property
-    def _judged(self) -> DataFrame:
-        """The checked rows. Where orphans are not expected, one whose key is already taken is just a duplicate."""
-        if self.table.orphans_expected or not self.table.foreign_keys:
-            return self._checked
+    def _with_repeats_excused(self, checked: DataFrame) -> DataFrame:
+        """Where orphans are not expected, one whose key is already taken is just a duplicate."""
         key = self.table.key
         taken = self._stored.selectExpr(key, "true AS is_stored", "NULL AS taken_at").union(
             self.inserted.selectExpr(key, "false", "seq")
         )
         fault = F.expr("IF(fault = 'orphan' AND (is_stored OR taken_at < seq), NULL, fault)")
-        return self._checked.join(taken, key, "left").withColumn("fault", fault)
+        return checked.join(taken, key, "left").withColumn("fault", fault).drop("is_stored", "taken_at")
 
 
-def judge_in_order(batches: Mapping[str, DataFrame], stored: Shop) -> list[Verdicts]:
-    """Judge the batches, given by table name, parents first. A parent counts if it is stored or would be inserted."""
-    verdicts = []
-    for table in (table for table in TABLES if table.name in batches):
-        verdicts.append(Verdicts(table, batches[table.name], stored))
-        grown = stored.table(table.name).unionByName(verdicts[-1].inserted.drop("seq"))
-        stored = Frames({table.name: grown}, otherwise=stored)
-    return verdicts
+def judge_in_order(spark: SparkSession, batches: Mapping[str, DataFrame], stored: Shop) -> Iterator[Verdicts]:
+    """Judge the batches, given by table name, and yield the verdicts in load order as they become ready.
+
+    A parent counts if it was stored at the start or would be inserted. A table waits only for its own parents, so
+    unrelated tables are judged side by side, and the caller can commit one while the next is judged.
+    """
+    tables = [table for table in TABLES if table.name in batches]
+    needed = {*batches, *(key.parent for table in tables for key in table.foreign_keys)}
+    before = Frames({name: stored.table(name) for name in needed})
+    judged: dict[str, Future[Verdicts]] = {}
+
+    def judge(table: TableSpec) -> Verdicts:
+        parents = [key.parent for key in table.foreign_keys if key.parent in batches]
+        grown = {name: judged[name].result().keys_afterwards() for name in parents}
+        return Verdicts(table, batches[table.name], Frames(grown, otherwise=before))
+
+    with background(spark) as start:
+        for table in tables:
+            judged[table.name] = start(judge, table)
+        for verdicts in judged.values():
+            yield verdicts.result()

@@ -1,70 +1,101 @@
-"""Why customers call, discovered from what they say. There are no labels to learn from."""
+"""Why customers call, discovered from what they say. There are no labels to learn from.
+
+Words that belong to one reason occur together, so they show as strong principal components of the calls' word
+vectors: ``k`` reasons give ``k - 1`` of them. The sharpest drop in the components' variance therefore tells how many
+reasons there are, and k-means on the strong components assigns the calls.
+"""
 
 from __future__ import annotations
 
 import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemover
+from pyspark.ml.feature import PCA, CountVectorizerModel, Normalizer, StandardScaler, StopWordsRemover, VectorSlicer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.functions.call_rules import AGENT, CUSTOMER
 from trastienda.functions.dates import month_bucket, utc_date
-from trastienda.operators.transcripts import rule_number, transcript_lines
-from trastienda.runtime import materialize
+from trastienda.functions.text import strip
+from trastienda.operators.selection import limit_per_key
+from trastienda.operators.transcripts import speaker_lines
+from trastienda.runtime import materialize, materialize_counted, spread
+
+VOCABULARY_SIZE = 1_000
+MIN_SHARE_OF_CALLS = 0.005
+KEYWORDS = 6
 
-VOCABULARY_SIZE = 2_000
-MIN_SHARE_OF_CALLS = 0.002
-KEYWORDS = 5
+_CALL = ["usuario_id", "seq", "fecha_llamada"]
 
+# A question by the agent, other than in the greeting, with all that follows until the agent speaks again.
+_QUESTION_AND_ANSWER = rf"\n{AGENT}[^\n?]*+\?[^\n]*+(?:\n(?!{AGENT})[^\n]*+)*+"
 
-def reasons_by_month(calls: DataFrame, k: int, seed: int = 1) -> DataFrame:
+
+def reasons_by_month(calls: DataFrame, max_reasons: int) -> DataFrame:
     """The number of calls per discovered reason and UTC month."""
     return (
-        call_reasons(calls, k, seed)
+        call_reasons(calls, max_reasons)
         .groupBy("reason_id", "keywords", month_bucket(utc_date("fecha_llamada")).alias("mes"))
         .agg(F.expr("count(*) AS n_calls"))
     )
 
 
-def call_reasons(calls: DataFrame, k: int, seed: int = 1) -> DataFrame:
-    """Each distinct call with one of at most ``k`` reasons, and that reason's most typical words.
+def call_reasons(calls: DataFrame, max_reasons: int, seed: int = 1) -> DataFrame:
+    """Each distinct call with its ``reason_id`` and that reason's commonest words as ``keywords``.
 
-    Reasons are k-means clusters of the calls' TF-IDF vectors. Both are null for a call without any common word.
+    Both are null for a call in which the customer volunteers no common word.
     """
-    call = ["usuario_id", "seq", "fecha_llamada"]
-    words = F.regexp_extract_all(F.lower(_volunteered("transcripcion")), F.lit(r"\p{L}{3,}"), 0)
-    spoken = calls.select(*call, F.coalesce(words, F.array()).alias("spoken"))
-    fillers = StopWordsRemover.loadDefaultStopWords("spanish")
-    remover = StopWordsRemover(inputCol="spoken", outputCol="words", stopWords=fillers, caseSensitive=True)
-    calls = materialize(remover.transform(spoken).drop("spoken").distinct())
-
-    counter = CountVectorizer(
-        inputCol="words", outputCol="counts", binary=True, vocabSize=VOCABULARY_SIZE, minDF=MIN_SHARE_OF_CALLS
-    ).fit(calls)
-    vocabulary = counter.vocabulary
-    unexplained = ["CAST(NULL AS int) AS reason_id", "CAST(NULL AS string) AS keywords"]
+    spoken = spread(calls).select(*_CALL, _volunteered_words("transcripcion").alias("words"))
+    spoken, n_calls = materialize_counted(spoken.distinct())
+    common = spoken.selectExpr("explode(words) AS word").groupBy("word").count()
+    common = common.where(f"count >= {max(2, MIN_SHARE_OF_CALLS * n_calls)}").orderBy(F.desc("count"), "word")
+    vocabulary = [row.word for row in common.take(VOCABULARY_SIZE)]
+
+    spoken = spoken.withColumn("words", F.filter("words", lambda word: word.isin(vocabulary)))
+    silent = spoken.where("coalesce(array_size(words), 0) = 0")
+    silent = silent.selectExpr(*_CALL, "int(NULL) AS reason_id", "string(NULL) AS keywords")
     if not vocabulary:
-        return calls.selectExpr(*call, *unexplained)
+        return silent
+
+    clustered = _cluster(spoken.where("array_size(words) > 0"), vocabulary, max_reasons, seed)
+    assigned = materialize(clustered.select(*_CALL, "reason_id", "words"))
+    word_counts = assigned.selectExpr("reason_id", "explode(words) AS word").groupBy("reason_id", "word").count()
+    keywords = (
+        limit_per_key(word_counts, ["reason_id"], [F.desc("count"), "word"], KEYWORDS)
+        .groupBy("reason_id")
+        .agg(F.expr("array_join(sort_array(collect_list(struct(posicion, word))).word, ', ') AS keywords"))
+    )
+    return assigned.join(keywords, "reason_id").select(silent.columns).union(silent)
+
 
-    has_words = F.exists("words", lambda word: word.isin(vocabulary))
-    counted = counter.transform(calls.where(has_words))
+def _volunteered_words(transcript: str) -> Column:
+    """The distinct words that the customer says anywhere in the call, other than in answer to a question."""
+    lines = speaker_lines(F.regexp_replace(strip(transcript), _QUESTION_AND_ANSWER, ""))
+    text = F.lower(F.replace(F.array_join(lines, " "), F.lit(CUSTOMER)))
+    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("spanish"))), " ")
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}{3,}"), 0))
+    return F.filter(words, lambda word: ~F.array_contains(stop_words, word))
+
+
+def _cluster(calls: DataFrame, vocabulary: list[str], max_reasons: int, seed: int) -> DataFrame:
+    # Spark's k-means fails unless at least two points differ.
+    if calls.where(f"size(words) < {len(vocabulary)}").isEmpty():
+        return calls.withColumn("reason_id", F.lit(0))
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="present", binary=True)
     stages = [
-        IDF(inputCol="counts", outputCol="weights"),
-        Normalizer(inputCol="weights", outputCol="features"),
-        KMeans(k=k, seed=seed, maxIter=20, tol=0.01, predictionCol="reason_id"),
-    ]
-    model = Pipeline(stages=stages).fit(counted)
-    keywords = [
-        ", ".join(vocabulary[i] for i in np.argsort(-centre, kind="stable")[:KEYWORDS] if centre[i] > 0)
-        for centre in model.stages[-1].clusterCenters()
+        counter,
+        Normalizer(inputCol="present", outputCol="unit"),
+        StandardScaler(inputCol="unit", outputCol="scaled"),
+        PCA(k=min(max_reasons, len(vocabulary)), inputCol="scaled", outputCol="components"),
     ]
-    explained = model.transform(counted).select(*call, "reason_id", F.get(F.lit(keywords), "reason_id").alias("keywords"))
-    return explained.union(calls.where(~has_words).selectExpr(*call, *unexplained))
+    projection = Pipeline(stages=stages).fit(calls)
+    variance = np.nan_to_num(projection.stages[-1].explainedVariance.toArray())
+    strong = int(np.argmax(variance[:-1] - variance[1:])) + 1
 
-
-def _volunteered(transcript: str) -> Column:
-    """All that the customer says, except answers to the agent's questions and other personal details."""
-    lines = transcript_lines(transcript)
-    return F.array_join(F.filter(lines, lambda line: line.startswith(CUSTOMER) & rule_number(line).isNull()), " ")
+    projected = projection.transform(calls)
+    stages = [
+        VectorSlicer(inputCol="components", outputCol="strong", indices=list(range(strong))),
+        Normalizer(inputCol="strong", outputCol="features"),
+        KMeans(k=strong + 1, seed=seed, tol=0.01, predictionCol="reason_id"),
+    ]
+    return Pipeline(stages=stages).fit(projected).transform(projected)

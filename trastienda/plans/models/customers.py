@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.plans.reports.sales import customer_value
-from trastienda.runtime import materialize, materialize_counted
+from trastienda.runtime import materialize
 from trastienda.sources.dataset import Shop
 
 # Categories are folded into this many features, and a customer's mix counts fully only well beyond this many lines.
@@ -24,17 +24,16 @@ _FALLBACK_AGE = 40.0
 
 def segments(shop: Shop, k: int, seed: int = 1) -> DataFrame:
     """Cluster customers by k-means on the standardised logarithms of idle days, orders and spend."""
-    customers, n_customers = materialize_counted(
-        customer_value(shop).select("usuario_id", "ultimo_pedido", "total_pedidos", "gasto_total")
-    )
+    customers = materialize(customer_value(shop).select("usuario_id", "ultimo_pedido", "total_pedidos", "gasto_total"))
     last_day = F.lit(customers.selectExpr("max(ultimo_pedido)").first()[0]).cast("date")
     measures = ["idle_days", "total_pedidos", "gasto_total"]
     customers = customers.withColumn("idle_days", F.datediff(last_day, "ultimo_pedido")).select("usuario_id", *measures)
-    if not n_customers:
-        return customers.withColumn("segment", F.lit(0))
 
     logs = [f"ln(1 + greatest({name}, 0))" for name in measures]
     moments = customers.selectExpr(*(f"array(avg({log}), stddev_pop({log}))" for log in logs)).first()
+    # Spark's k-means fails unless at least two points differ.
+    if not any(spread for _, spread in moments):
+        return customers.withColumn("segment", F.lit(0))
     scaled = (f"({log} - {mean!r}D) / {spread or 1.0!r}D" for log, (mean, spread) in zip(logs, moments))
     points = customers.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
     model = KMeans(k=k, seed=seed, maxIter=40, tol=0.01, predictionCol="segment").fit(points)

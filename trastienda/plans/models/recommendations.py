@@ -23,6 +23,7 @@ from trastienda.sources.dataset import Shop
 AFFINITY_BOOST = 2.0
 PRIOR_PURCHASES = 5
 
+_OVERALL = "all"
 _PLACES_PER_ROW = 10_000
 
 
@@ -33,43 +34,55 @@ def recommend(shop: Shop, cutoff: date, n: int) -> DataFrame:
         .select("usuario_id", "producto_id")
         .distinct()
     )
-    tastes = materialize(
+    lists = _popularity_lists(shop.products, bought)
+    tastes = (
         bought.join(shop.products, "producto_id", "left")
         .groupBy("usuario_id", "categoria_id")
         .agg(F.expr("count(*) AS n_bought"))
-        .selectExpr("*", "sum(n_bought) OVER (PARTITION BY usuario_id) AS n_overall")
+        .groupBy("usuario_id")
+        .agg(F.expr("sum(n_bought) AS n_overall"), F.expr("collect_list(struct(categoria_id, n_bought)) AS tastes"))
     )
-    boost = f"1 + {AFFINITY_BOOST}D * coalesce(n_bought / (n_overall + {PRIOR_PURCHASES}), 0)"
-    scored = (
-        _places_to_read(tastes, n)
-        .join(_popularity_lists(shop.products, bought), ["list", "place"])
-        .select("usuario_id", "producto_id", "categoria_id", "popularity")
-        .distinct()
+    # At least n new products are as popular as the last one read from the overall list, so none below it can win.
+    floors = lists.where(f"list = '{_OVERALL}'").selectExpr(f"place - {n} AS n_overall", "popularity AS floor")
+    candidates = (
+        _places_to_read(tastes.join(floors, "n_overall", "left"), n)
+        .join(lists, ["list", "place"])
+        .withColumn("score", F.expr("popularity * boost"))
+        .where("score >= coalesce(floor, 0) AND array_contains(read_elsewhere, categoria_id) IS NOT TRUE")
         .join(bought, ["usuario_id", "producto_id"], "left_anti")
-        .join(tastes, ["usuario_id", "categoria_id"], "left")
-        .selectExpr("usuario_id", "producto_id", f"popularity * ({boost}) AS score")
     )
-    best = limit_per_key(scored, ["usuario_id"], [F.desc("score"), "producto_id"], n)
+    best = limit_per_key(candidates, ["usuario_id"], [F.desc("score"), "producto_id"], n)
     return best.select("usuario_id", "posicion", "producto_id", "score")
 
 
 def _popularity_lists(products: DataFrame, bought: DataFrame) -> DataFrame:
-    """Each active product's ``place`` on the ``list`` of all products and on that of its category."""
+    """Each active product's ``place`` on the overall ``list`` and on that of its category."""
     entries = materialize(
         products.where("activo")
         .join(bought.groupBy("producto_id").agg(F.expr("count(*) AS buyers")), "producto_id", "left")
         .selectExpr("producto_id", "categoria_id", "1 + coalesce(buyers, 0) AS popularity")
-        .selectExpr("*", "-popularity AS best_first", "explode(array('all', string(categoria_id))) AS list")
+        .selectExpr("*", "-popularity AS best_first", f"explode(array('{_OVERALL}', string(categoria_id))) AS list")
     )
-    return scan_in_order(entries, ["list"], ["best_first", "producto_id"], Measures(running={"place": "1"}))
+    places = Measures(running={"place": "1"})
+    return materialize(scan_in_order(entries, ["list"], ["best_first", "producto_id"], places))
 
 
-def _places_to_read(tastes: DataFrame, n: int) -> DataFrame:
-    """The ``list`` and ``place`` of each candidate. Long ranges are cut up, so that no row holds a whole one."""
-    per_category = tastes.selectExpr("usuario_id", "string(categoria_id) AS list", f"n_bought + {n} AS depth")
-    overall = tastes.selectExpr("usuario_id", "'all'", f"n_overall + {n}").distinct()
+def _places_to_read(users: DataFrame, n: int) -> DataFrame:
+    """A row per user, ``list`` and ``place``, with its ``boost``. Long ranges are cut up, so that no row holds one."""
+    heads = f"""array_append(
+        transform(tastes, taste -> struct(
+            string(taste.categoria_id) AS list,
+            taste.n_bought + {n} AS depth,
+            1 + {AFFINITY_BOOST}D * taste.n_bought / (n_overall + {PRIOR_PURCHASES}) AS boost
+        )),
+        struct('{_OVERALL}' AS list, n_overall + {n} AS depth, 1D AS boost)
+    )"""
     return (
-        per_category.union(overall)
-        .selectExpr("*", f"explode(sequence(1, depth, {_PLACES_PER_ROW})) AS start")
-        .selectExpr("usuario_id", "list", f"explode(sequence(start, least(depth, start + {_PLACES_PER_ROW - 1}))) AS place")
+        users.selectExpr("*", f"inline({heads})")
+        .selectExpr(
+            "*",
+            f"IF(list = '{_OVERALL}', tastes.categoria_id, NULL) AS read_elsewhere",
+            f"explode(sequence(1, depth, {_PLACES_PER_ROW})) AS start",
+        )
+        .selectExpr("*", f"explode(sequence(start, least(depth, start + {_PLACES_PER_ROW - 1}))) AS place")
     )

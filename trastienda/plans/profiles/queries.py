@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trastienda.operators.completeness import null_profile
 from trastienda.operators.transcripts import classify_lines, extract_profiles
 from trastienda.plans.profiles import audits, users
-from trastienda.runtime import in_parallel, materialize, new_folder
+from trastienda.runtime import in_parallel, materialize, new_folder, spread
 from trastienda.schema import PROFILE_FIELDS, USERS
 from trastienda.sources.dataset import Dataset, save_table
 from trastienda.sources.staging import through_csv
@@ -18,7 +18,7 @@ _CALL = ["usuario_id", "seq"]
 def extract_call_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name, email, phone, city, age and gender that the customer gave on each call."""
     # Copies of a call are removed after extraction, so that short profiles are shuffled instead of transcripts.
-    profiles = extract_profiles(Dataset(spark, data_dir).calls.select(*_CALL, "transcripcion"))
+    profiles = extract_profiles(spread(Dataset(spark, data_dir).calls.select(*_CALL, "transcripcion")))
     return profiles.selectExpr(*_CALL, *users.HEARD.values()).distinct()
 
 
@@ -29,7 +29,7 @@ def classify_customer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consolidate_call_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile per caller from all their calls, so that later calls close the gaps of the first."""
-    return users.consolidate(Dataset(spark, data_dir).calls)
+    return users.consolidate(spread(Dataset(spark, data_dir).calls))
 
 
 def user_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,8 @@ def refresh_monthly_orders(spark: SparkSession, data_dir: str, output_dir: str |
     data = Dataset(spark, data_dir)
     report = SavedMonthlyOrders(spark, f"{output_dir or new_folder(spark, 'reports')}/monthly_orders")
     batches = {table.name: data.batch(table) for table in (ORDERS, LINES)}
-    (orders, lines), _ = in_parallel(spark, [lambda: judge_in_order(batches, data), lambda: report.create_if_absent(data)])
+    (orders, lines), _ = in_parallel(
+        spark, [lambda: list(judge_in_order(spark, batches, data)), lambda: report.create_if_absent(data)]
+    )
     report.apply(batch_name(*batches.values()), data, orders.inserted, lines.inserted)
     return report.read()

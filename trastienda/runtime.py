@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,11 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+_MAX_CONCURRENT_ACTIONS = 8
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams remember every id that they have seen, so their state belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A JSON object that names a member twice keeps the last value instead of being refused.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a Python call site for every column expression dominates the time it takes to build a plan.
@@ -67,6 +75,15 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows out to all cores if they come from fewer files than that, ahead of costly work per row.
+
+    A large table has many files and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if len(df.inputFiles()) < cores else df
+
+
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into Parquet on shared storage and continue from there.
 
@@ -87,8 +104,15 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return saved, saved.count()
 
 
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Gives a function that starts a call in another thread, in the caller's job group. Waits for all on exit."""
+    with ThreadPoolExecutor(max_workers=_MAX_CONCURRENT_ACTIONS) as pool:
+        yield lambda action, *args: pool.submit(inheritable_thread_target(spark)(action), *args)
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time, so that small tables do not leave the cluster idle."""
-    with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with background(spark) as start:
+        futures = [start(action) for action in actions]
         return [future.result() for future in futures]

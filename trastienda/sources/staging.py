@@ -22,7 +22,7 @@ SEQ_TYPE = "decimal(29,0)"
 # Fields may span lines, so a file cannot be split between tasks. Bounding its size keeps reading parallel.
 RECORDS_PER_FILE = 1_000_000
 
-_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
 
 
 def write_csv(df: DataFrame, folder: str, name: str) -> None:

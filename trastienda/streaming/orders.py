@@ -35,7 +35,7 @@ class OrderLoading(StreamJob):
             table.name: TouchedKeys(batch, table.key).select_from(self._warehouse.table(table.name))
             for table in (USERS, ORDERS)
         }
-        self._warehouse.commit(Verdicts(ORDERS, batch, Frames(relevant)))
+        self._warehouse.commit(Verdicts(ORDERS, batch, Frames(relevant), save=False))
 
     def read(self) -> DataFrame:
         return self._warehouse.orders
