@@ -59,7 +59,7 @@ _INCOMING = {
     "usuarios_lote": [
         incoming(LATE + 1, user(9201, email="a@x.test", edad="120.4")),
         incoming(LATE + 2, user(9202, email="a@x.test")),
-        incoming(LATE + 3, user(9202, email="b@x.test", nombre="d'ARVEL-ío  éric")),
+        incoming(LATE + 3, user(9202, email="b@x.test", nombre="d'ARVEL-ío\u00a0\u2003e\u0301ric")),
         incoming(LATE + 4, user(9203, email=" B@X.test", edad="120.5", telefono="555 0100 ext. 12")),
         incoming(LATE + 5, user(None, email=None, nombre=None)),
         incoming(LATE + 6, user(9204, email=None, nombre=None, apellido="")),
@@ -84,7 +84,7 @@ _INCOMING = {
 }
 
 _CALLS = [
-    call(-1, -5, " Cliente: Hombre\r\nAgente: ¿Edad?\r\nCliente: tengo 007 años\r\nCliente: F", at(0)),
+    call(-1, -5, "\u2003Cliente: Hombre\r\nAgente: ¿Edad?\r\nCliente: tengo\u00a0007 años\r\nCliente: F", at(0)),
     call(-1, 3, "Cliente: Mi número es +1 (555) 010-0199", at(24)),
     call(-1, 3, "Cliente: Mi número es +1 (555) 010-0199", at(24)),
     call(-1, 4, " \n", at(48, microseconds=1)),

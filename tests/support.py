@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from trastienda.schema import TABLES
+from trastienda.schema import TABLES, TableSpec
 from trastienda.sources.dataset import BATCH_NAMES, CALLS_SCHEMA, RESPONSES_SCHEMA, Frames, batch_schema
 
 SCHEMAS = {
@@ -49,8 +49,11 @@ def user(usuario_id: int | None, **columns) -> dict:
     return {"usuario_id": usuario_id, "fecha_registro": date(2023, 1, 1)} | usual | columns
 
 
-def order(pedido_id: int | None, usuario_id: int | None, day: str = "2024-01-05", amount: str = "10", **columns) -> dict:
-    amounts = {"subtotal": Decimal(amount), "descuento": Decimal(0), "costo_envio": Decimal(0), "total": Decimal(amount)}
+def order(
+    pedido_id: int | None, usuario_id: int | None, day: str = "2024-01-05", amount: str = "10", **columns
+) -> dict:
+    total, nothing = Decimal(amount), Decimal(0)
+    amounts = {"subtotal": total, "descuento": nothing, "costo_envio": nothing, "total": total}
     usual = {"fecha_pedido": date.fromisoformat(day), "estado": "Entregado"}
     return {"pedido_id": pedido_id, "usuario_id": usuario_id} | usual | amounts | columns
 
@@ -88,6 +91,11 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | Sequence] =
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def batch_of(spark: SparkSession, table: TableSpec, records: Iterable[Mapping]) -> DataFrame:
+    """The records as a batch for ``table``, arriving in the given order."""
+    return frame(spark, BATCH_NAMES[table.name], [incoming(seq, record) for seq, record in enumerate(records)])
+
+
 def shop_of(spark: SparkSession, **rows: Iterable[Mapping]) -> Frames:
     """The five stored tables; those that are not given are empty."""
     return Frames({table.name: frame(spark, table.name, rows.get(table.name, ())) for table in TABLES})

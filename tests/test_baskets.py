@@ -39,10 +39,10 @@ def ranked_along_links(links, iterations):
     return [(item, strength[item], score[item]) for item in links]
 
 
-@pytest.fixture(scope="module", params=[3, 100], ids=["many wide baskets", "no wide basket"])
+@pytest.fixture(scope="module", params=[3, 100], ids=["many giants", "no giant"])
 def baskets(request, spark):
     rows = [(basket, item) for basket, items in enumerate(CONTENTS) for item in items]
-    return Baskets(frame(spark, "basket bigint, item bigint", rows), block_size=request.param)
+    return Baskets(frame(spark, "basket bigint, item bigint", rows), block_size=request.param, giant_size=request.param)
 
 
 @pytest.mark.parametrize("min_count", [1, 5])

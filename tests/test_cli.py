@@ -1,15 +1,18 @@
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.support import at, call, frame, rows_of
 from trastienda.cli import main
 
-# Files as another tool might write them: no arrival column, integers as floats, and omitted columns.
+# Made-up files, as another tool might write them: no arrival column, integers as floats, and omitted columns.
 FILES = {
     "categorias": "categoria_id,nombre,activa\n1,Libros,1\n",
     "productos": "producto_id,nombre,categoria_id,proveedor_id,precio,costo\n10,Novela,1.0,3,9.5,4\n",
     "usuarios": "usuario_id,nombre,apellido,email,fecha_registro\n1,Ana,Ruiz,ana@example.test,2023-01-01\n",
     "pedidos": "pedido_id,usuario_id,fecha_pedido,estado,subtotal,total\n5,1,2024-01-05,Entregado,19,19\n",
-    "detalle_pedido": "detalle_id,pedido_id,producto_id,cantidad,precio_unitario,subtotal\n1,5,10,2,9.5,19\n2,5,10,0,1,0\n",
+    "detalle_pedido": (
+        "detalle_id,pedido_id,producto_id,cantidad,precio_unitario,subtotal\n1,5,10,2,9.5,19\n2,5,10,0,1,0\n"
+    ),
 }
 
 
@@ -24,6 +27,17 @@ def test_a_strict_load_fails_where_a_plain_one_quarantines(spark, tmp_path, caps
     assert main(["report", "vista_ventas_por_categoria", *warehouse, "--output", output]) == 0
     assert rows_of(spark.read.parquet(output).drop("mes")) == [("Libros", 1, 2, 19)]
 
+    joined = "SELECT cliente FROM vista_clientes_resumen JOIN pedidos USING (usuario_id)"
+    for command in (["sql", joined, *warehouse], ["query", "customer_summary", "--data", warehouse[1]]):
+        capsys.readouterr()
+        assert main(command) == 0
+        assert "Ana Ruiz" in capsys.readouterr().out
+
+
+def test_a_report_on_a_missing_warehouse_is_an_error(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        main(["report", "vista_pedidos_mensuales", "--warehouse", str(tmp_path)])
+
 
 def test_a_query_prints_its_rows(spark, odd_dir, capsys):
     assert main(["query", "user_null_profile", "--data", odd_dir]) == 0

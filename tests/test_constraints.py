@@ -65,7 +65,8 @@ def test_cells_are_converted_and_judged(spark, column):
 def test_doubles_convert_too_and_nan_is_missing(spark):
     doubles = frame(spark, "id double", [(12345678901.0,), (float("nan"),), (None,), (float("inf"),)])
     checked = check_rows(doubles, TableSpec("t", (ColumnSpec("id", "bigint"),)))
-    assert rows_of(checked.select("id", "violations.*")) == [(12345678901, None), (None, None), (None, None), UNREADABLE]
+    missing = (None, None)
+    assert rows_of(checked.select("id", "violations.*")) == [(12345678901, None), missing, missing, UNREADABLE]
 
 
 def test_defaults_fill_omitted_columns_but_not_nulls(spark):

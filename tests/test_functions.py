@@ -13,7 +13,7 @@ from trastienda.functions.text import collapse_whitespace, full_name, strip, tit
 
 # Made-up contact details.
 CASES = {
-    collapse_whitespace: {" a \t b\n": "a b", "  ": "", "a 　b\x1f": "a b", "a​b": "a​b"},
+    collapse_whitespace: {" a \t b\n": "a b", "  ": "", "a\u00a0\u3000b\x1f": "a b", "a\u200bb": "a\u200bb"},
     normalize_email: {" A@Example.TEST ": "a@example.test", "Nope": "nope", "": ""},
     normalize_gender: {
         "f": "Femenino",
@@ -35,7 +35,7 @@ CASES = {
         "123456": None,
         "1" * 16: None,
     },
-    normalize_name: {"jean-luc  o'neil": "Jean-Luc O'Neil", "DE LA CRUZ": "De La Cruz", "éric": "ÉRic"},
+    normalize_name: {"jean-luc  o'neil": "Jean-Luc O'Neil", "DE LA CRUZ": "De La Cruz", "e\u0301ric": "E\u0301Ric"},
 }
 
 
@@ -55,7 +55,7 @@ def test_cleaning(spark, function):
 )
 def test_text_functions_agree_with_python_on_random_text(spark, function, in_python):
     draw = random.Random(1)
-    alphabet = "aAzZñÑéÉßǆﬁİıªжЖ中😀1'-_. \t\n\x1c\x85  　​́"
+    alphabet = "aAzZñÑéÉßǆﬁİıªжЖ中😀1'-_. \t\n\x1c\x85\u00a0\u2028\u3000\u200b\u0301"
     texts = ["".join(draw.choices(alphabet, k=draw.randrange(9))) for _ in range(3000)]
     assert applied(spark, function, texts) == [in_python(text) for text in texts]
 

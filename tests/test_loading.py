@@ -2,12 +2,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, category, frame, incoming, line, order, product, rows_of, shop_of, user
+from tests.support import assert_same_rows, batch_of, category, line, order, product, rows_of, shop_of, user
 from trastienda.plans.loading.changes import merge
 from trastienda.plans.loading.load import LoadStopped, audit, load, load_strictly
 from trastienda.plans.loading.warehouse import Warehouse
 from trastienda.schema import CATEGORIES, LINES, ORDERS, PRODUCTS, TABLES, USERS
-from trastienda.sources.dataset import BATCH_NAMES
 from trastienda.sources.tables import Table
 
 RECORDS = {
@@ -27,12 +26,8 @@ SET_ASIDE = {
 }
 
 
-def batch(spark, table, records):
-    return frame(spark, BATCH_NAMES[table.name], [incoming(seq, record) for seq, record in enumerate(records)])
-
-
 def batches(spark, records):
-    return {table.name: batch(spark, table, rows) for table, rows in records.items()}
+    return {table.name: batch_of(spark, table, rows) for table, rows in records.items()}
 
 
 def stored_keys(warehouse):
@@ -108,8 +103,8 @@ def test_a_strict_load_skips_duplicates_and_orphan_orders(spark, tmp_path):
 
 def test_quarantined_rows_load_once_their_parent_is_there(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
-    warehouse.load(ORDERS, batch(spark, ORDERS, [order(100, 1)]))
-    warehouse.load(USERS, batch(spark, USERS, [user(1)]))
+    warehouse.load(ORDERS, batch_of(spark, ORDERS, [order(100, 1)]))
+    warehouse.load(USERS, batch_of(spark, USERS, [user(1)]))
     warehouse.load(ORDERS, warehouse.quarantined(ORDERS))
     assert rows_of(warehouse.orders) == rows_of(frame(spark, "pedidos", [order(100, 1)]))
 
@@ -120,11 +115,11 @@ def test_a_merge_takes_the_last_acceptable_version_and_can_be_repeated(spark, tm
     versions = [order(1, 1, notas="new"), order(1, 1), order(1, 9), order(2, 1, total="10.0"), order(4, 1)]
 
     for outcomes in (["updated", "unchanged", "unchanged", "inserted"], ["unchanged"] * 4):
-        merged = merge(warehouse, ORDERS, batch(spark, ORDERS, versions)).orderBy("pedido_id")
+        merged = merge(warehouse, ORDERS, batch_of(spark, ORDERS, versions)).orderBy("pedido_id")
         assert rows_of(merged.select("notas", "outcome")) == [(None, outcome) for outcome in outcomes]
     assert rows_of(warehouse.quarantined(ORDERS).select("reasons")) == [("usuario_id:orphan",)]
 
 
 def test_users_cannot_be_merged_by_id_alone(spark, tmp_path):
     with pytest.raises(ValueError, match="second unique key"):
-        merge(Warehouse(spark, str(tmp_path)), USERS, batch(spark, USERS, []))
+        merge(Warehouse(spark, str(tmp_path)), USERS, batch_of(spark, USERS, []))

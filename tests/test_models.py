@@ -182,7 +182,8 @@ def test_a_forecast_repeats_the_season_at_the_new_level(spark):
 
 def test_a_suggestion_follows_the_text_and_not_the_given_category(spark):
     stored = frame(spark, "productos", [product(1, 10, nombre="Balón azul"), product(2, -20, nombre="Novela azul")])
-    batch = [product(1, 10), product(3, 10, nombre="NOVELA roja"), product(None, None, nombre=None, descripcion="balón")]
+    nameless = product(None, None, nombre=None, descripcion="balón")
+    batch = [product(1, 10), product(3, 10, nombre="NOVELA roja"), nameless]
     suggested = suggest_categories(stored, frame(spark, "productos_lote", map(incoming, range(3), batch)))
     assert_same_rows(suggested.select("seq", "suggested_categoria_id"), [(1, -20), (2, 10)])
 
@@ -191,7 +192,8 @@ def test_an_order_is_unusual_for_its_own_customer(spark):
     modest = [order(key, 1, amount=str(10 + key % 3)) for key in range(200)]
     lavish = [order(key, 2, amount=str(5000 + key)) for key in range(200, 400)]
     shop = shop_of(spark, pedidos=[*modest, *lavish, order(900, 1, amount="5200"), order(901, 3, amount="5200")])
-    assert rows_of(unusual_orders(shop, 3.5).selectExpr("pedido_id", "reason", "deviation > 0")) == [(900, "amount", True)]
+    flagged = unusual_orders(shop, 3.5).selectExpr("pedido_id", "reason", "deviation > 0")
+    assert rows_of(flagged) == [(900, "amount", True)]
 
 
 def test_planted_call_reasons_are_found(spark):
@@ -205,7 +207,8 @@ def test_planted_call_reasons_are_found(spark):
     calls = [call(0, 0), call(0, 1, "Agente: Hola.\nAgente: ¿Motivo?\nCliente: paquete perdido")]
     for key in range(1, 151):
         complaint, farewell = ". ".join(draw.sample(families[key % 3], 2)), draw.choice(["gracias", "adiós"])
-        calls.append(call(key, 0, f"Agente: ¿Diga?\nCliente: {complaint}\nAgente: ¿Algo más?\nCliente: {farewell}", at()))
+        transcript = f"Agente: ¿Diga?\nCliente: {complaint}\nAgente: ¿Algo más?\nCliente: {farewell}"
+        calls.append(call(key, 0, transcript, at()))
 
     found = call_reasons(frame(spark, "llamadas", calls * 2), max_reasons=10).collect()
     assert len(found) == len(calls)

@@ -34,7 +34,8 @@ def test_the_category_report_reads_only_what_it_needs(spark, odd_dir):
 
 
 @pytest.mark.parametrize(
-    "name", ["sales_by_category", "customer_summary", "enrich_users", "calls_matched_to_orders", "similar_customer_names"]
+    "name",
+    ["sales_by_category", "customer_summary", "enrich_users", "calls_matched_to_orders", "similar_customer_names"],
 )
 def test_growing_tables_are_never_forced_into_a_broadcast_or_a_product(spark, odd_dir, name):
     with setting(spark, NO_BROADCASTS):

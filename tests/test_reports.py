@@ -3,11 +3,25 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import assert_same_rows, category, frame, line, order, product, rows_of, shop_of, user, write_dataset
+from tests.support import (
+    assert_same_rows,
+    batch_of,
+    category,
+    line,
+    order,
+    product,
+    rows_of,
+    shop_of,
+    user,
+    write_dataset,
+)
+from trastienda.plans.loading.changes import merge
+from trastienda.plans.loading.warehouse import Warehouse
 from trastienda.plans.reports.queries import sales_fact_table
 from trastienda.plans.reports.sales import customer_value, monthly_volume
 from trastienda.plans.reports.saved import SavedCustomerSummary, SavedMonthlyOrders
 from trastienda.plans.reports.views import register_views
+from trastienda.schema import LINES, ORDERS
 
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
 
@@ -62,25 +76,41 @@ def test_the_views_answer_sql_in_report_order(spark, shop):
     ]
 
 
+def load_new_rows(warehouse):
+    for table, records in ((ORDERS, NEW_ORDERS), (LINES, NEW_LINES)):
+        warehouse.load(table, batch_of(warehouse.spark, table, records))
+
+
 def test_the_saved_customer_report_equals_a_recount_even_after_a_replay(spark, tmp_path, shop, grown):
     for _ in range(2):
-        report = SavedCustomerSummary(spark, str(tmp_path))
-        report.create_if_absent(shop)
-        report.apply("march", shop.users, frame(spark, "pedidos", NEW_ORDERS))
+        report = SavedCustomerSummary(Warehouse(spark, str(tmp_path), shop))
+        report.refresh()
+        load_new_rows(report.warehouse)
+        report.refresh()
     assert_same_rows(report.read().drop("new_orders"), rows_of(customer_value(grown)))
     assert_same_rows(report.read().select("usuario_id", "new_orders"), [(1, 0), (2, 1), (3, 1)])
 
 
-def test_the_saved_monthly_report_rewrites_only_touched_months(spark, tmp_path, shop, grown):
+def test_the_saved_monthly_report_catches_up_and_rewrites_only_touched_months(spark, tmp_path, shop, grown):
+    report = SavedMonthlyOrders(Warehouse(spark, str(tmp_path), shop))
+    report.refresh()
+    for _ in range(2):
+        load_new_rows(report.warehouse)
     for _ in range(2):
-        report = SavedMonthlyOrders(spark, str(tmp_path))
-        report.create_if_absent(shop)
-        report.apply("march", shop, frame(spark, "pedidos", NEW_ORDERS), frame(spark, "detalle_pedido", NEW_LINES))
+        report.refresh()
     assert_same_rows(report.read().drop("new_lines"), rows_of(monthly_volume(grown)))
-    written = spark.read.parquet(*map(str, tmp_path.glob("*-march")))
+    written = spark.read.parquet(*map(str, tmp_path.glob("reports/monthly_orders/*-append-*")))
     assert_same_rows(written.select("mes", "new_lines"), [(FEBRUARY, 2), (date(2024, 3, 1), 1)])
 
 
+def test_a_saved_report_is_recomputed_after_a_merge(spark, tmp_path, shop):
+    report = SavedCustomerSummary(Warehouse(spark, str(tmp_path), shop))
+    report.refresh()
+    merge(report.warehouse, ORDERS, batch_of(spark, ORDERS, [order(102, 3), order(103, 3)]))
+    report.refresh()
+    assert_same_rows(report.read().select("usuario_id", "total_pedidos"), [(1, 2), (3, 2)])
+
+
 def test_the_fact_table_has_a_folder_per_month_and_drops_stale_ones(spark, tmp_path):
     def months_written(orders):
         sales_fact_table(spark, write_dataset(tmp_path, ROWS | {"pedidos": orders}), str(tmp_path))

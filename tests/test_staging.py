@@ -11,7 +11,7 @@ from trastienda.sources.staging import Staging, read_csv, through_csv, write_csv
 def test_any_text_survives_except_the_empty_string(spark, tmp_path):
     # Deliberately awkward text, made up for the test.
     draw = random.Random(1)
-    pieces = [*",\"\\\n\r\t #'\0é😀﻿ ", "\r\n", "NA", "null", "007", "7.0"]
+    pieces = [*",\"\\\n\r\t #'\0é😀\ufeff\u2028", "\r\n", "NA", "null", "007", "7.0"]
     texts = [None, "x" * 200_000, *("".join(draw.choices(pieces, k=draw.randrange(6))) for _ in range(3000))]
     rows = [(seq, text, text) for seq, text in enumerate(texts)]
     staged = through_csv(frame(spark, "seq int, middle string, last string", rows), str(tmp_path), "texts")

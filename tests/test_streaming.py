@@ -67,7 +67,8 @@ def test_a_response_gives_its_lines_once_however_late_it_comes_again(spark, tmp_
     good = response(1, "detalle_pedido", "5", '{"data": [{"detalle_id": 7}]}')
     deliver(job, respuestas_api=[good, good, response(2, "pedidos", "5", "<html>")])
     later = [good, good | {"respuesta_id": 3}, response(4, "detalle_pedido", "5", "<html>")]
-    assert_same_rows(deliver(job, crash=True, respuestas_api=later).select("respuesta_id", "detalle_id"), [(1, 7), (3, 7)])
+    lines = deliver(job, crash=True, respuestas_api=later)
+    assert_same_rows(lines.select("respuesta_id", "detalle_id"), [(1, 7), (3, 7)])
     assert rows_of(job.failed.read().select("respuesta_id", "outcome")) == [(4, "bad_body")]
 
 
@@ -120,7 +121,8 @@ def test_a_newer_version_moves_its_order_to_another_month(spark, tmp_path, deliv
 
 
 def test_lines_count_whether_they_come_before_or_after_their_order(spark, tmp_path, deliver, monkeypatch):
-    job = CategorySales(spark, str(tmp_path), shop_of(spark, categorias=[category(1, "Libros")], productos=[product(1, 1)]))
+    catalogue = shop_of(spark, categorias=[category(1, "Libros")], productos=[product(1, 1)])
+    job = CategorySales(spark, str(tmp_path), catalogue)
     orders = [incoming(1, order(1, 1)), incoming(2, order(3, 1, estado="Pendiente"))]
     deliver(job, pedidos_lote=orders, detalle_lote=[incoming(key, line(key, key, 1)) for key in (1, 2, 3)])
 

@@ -40,7 +40,7 @@ def test_a_failed_replacement_leaves_the_table_as_it_was(spark, table):
     table.append(spark.range(1))
     with pytest.raises(PySparkException, match="power cut"):
         table.replace(spark.range(8).selectExpr("IF(id = 7, raise_error('power cut'), id) AS id"), "batch-1")
-    assert not table.has("batch-1")
+    assert table.last_label() == ""
     assert_same_rows(table.read(), [(0,)])
 
 

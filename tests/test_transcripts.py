@@ -37,7 +37,7 @@ PROFILES = [
     ("Cliente: Vivo en Cali desde enero", {"ciudad": "Cali Desde Enero"}),
     ("Cliente: Vivo en México", {"ciudad": "México"}),
     ("Agente: Tengo 50 años\n Cliente: Tengo 20 años\ncliente: Tengo 21 años", {}),
-    (" \n Cliente: Tengo 20 años", {"edad": 20}),
+    ("\u00a0\n Cliente: Tengo 20 años", {"edad": 20}),
     ("", {}),
     (None, {}),
     ("Cliente: Soy Ana" + " Sol" * MANY, {"nombre": "Ana", "apellido": " ".join(["Sol"] * MANY)}),
@@ -65,7 +65,8 @@ def test_callers_can_bring_their_own_rules(spark):
 
 
 def test_lines_carry_the_latest_question(spark):
-    calls = frame(spark, "llamadas", [call(1, 0, "Cliente: Hola\nAgente: ¿Edad?\n\nCliente: Eh\nCliente: Tengo 9 años")])
+    transcript = "Cliente: Hola\nAgente: ¿Edad?\n\nCliente: Eh\nCliente: Tengo 9 años"
+    calls = frame(spark, "llamadas", [call(1, 0, transcript)])
     assert_same_rows(
         classify_lines(calls, ["usuario_id"]),
         [

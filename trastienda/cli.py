@@ -16,7 +16,8 @@ from trastienda.plans.extraction.stage import extract
 from trastienda.plans.loading.export import control_totals, export
 from trastienda.plans.loading.load import LoadStopped, audit, load, load_strictly
 from trastienda.plans.loading.warehouse import Warehouse
-from trastienda.plans.reports.views import VIEWS, register_view
+from trastienda.plans.reports.saved import SavedCustomerSummary, SavedMonthlyOrders
+from trastienda.plans.reports.views import VIEWS, register_view, register_views
 from trastienda.plans.runs.shop import bootstrap, refresh
 from trastienda.runtime import build_session
 from trastienda.schema import LINES, ORDERS
@@ -33,7 +34,7 @@ _LOCATIONS = {
     "log": "API responses: the folder that 'download' fills, or plain Parquet",
     "staging": "the staged CSV tables",
     "warehouse": "the warehouse folder",
-    "data": "a dataset: a folder with one <table>.parquet per table",
+    "data": "a dataset: a folder with one <table>.parquet per table, or a warehouse folder",
 }
 
 # Each streaming job with the schemas of its inboxes, and whether it needs the warehouse.
@@ -97,13 +98,29 @@ def _bootstrap(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute one of the three standing reports from the warehouse."""
-    _deliver(args, register_view(Warehouse(spark, args.warehouse), args.view))
+    _deliver(args, register_view(Dataset(spark, args.warehouse), args.view))
+
+
+def _save_reports(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the monthly and customer reports that are saved in the warehouse up to date with the latest loads."""
+    for report_type in (SavedMonthlyOrders, SavedCustomerSummary):
+        report = report_type(Warehouse(spark, args.warehouse))
+        report.refresh()
+        _show(args, report.read())
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run Spark SQL over the warehouse's five tables and three report views."""
+    warehouse = Dataset(spark, args.warehouse)
+    warehouse.register_tables()
+    register_views(warehouse)
+    _deliver(args, spark.sql(args.statement))
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Insert the warehouse's rows into a relational database, skipping those that it holds."""
     database = Database(spark, args.url, json.loads(args.properties.read_text()) if args.properties else None)
-    export(Warehouse(spark, args.warehouse), database, args.all_constraints)
+    export(Dataset(spark, args.warehouse), database, args.all_constraints)
     _show(args, control_totals(database))
 
 
@@ -175,11 +192,15 @@ def _parser() -> argparse.ArgumentParser:
     for seeded in (loading, command("refresh", _refresh, "log", "staging", "warehouse")):
         seeded.add_argument("--seed", help="a dataset whose stored tables a new warehouse starts from")
     command("bootstrap", _bootstrap, "data", "staging", "warehouse")
+    command("save-reports", _save_reports, "warehouse")
 
-    reporting, querying = command("report", _report, "warehouse"), command("query", _query, "data")
+    reporting = command("report", _report, "warehouse")
     reporting.add_argument("view", choices=VIEWS)
+    asking = command("sql", _sql, "warehouse")
+    asking.add_argument("statement")
+    querying = command("query", _query, "data")
     querying.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
-    for delivering in (reporting, querying):
+    for delivering in (reporting, asking, querying):
         delivering.add_argument("--output", help="a new folder for the whole result, as Parquet")
 
     exporting = command("export", _export, "warehouse")

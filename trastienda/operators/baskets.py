@@ -6,6 +6,7 @@ exact, yet none spells out the links of such a basket.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -25,22 +26,25 @@ _MIN_BASKETS_PER_TASK = 10_000
 class Baskets:
     """Baskets from distinct rows ``(basket, item)`` of integers.
 
-    A basket with more than ``block_size`` items is *wide*, and is never gathered into one row or one task.
+    A basket with more than ``block_size`` items is cut into blocks wherever its items would share a row. One with
+    more than ``giant_size`` items is a *giant*, and takes a path of its own. By default those are the baskets that
+    have more links than there are baskets.
     """
 
-    def __init__(self, rows: DataFrame, block_size: int = BLOCK_SIZE) -> None:
-        self._block_size = block_size
+    def __init__(self, rows: DataFrame, block_size: int = BLOCK_SIZE, giant_size: int | None = None) -> None:
         self._items = materialize(rows)
-        self._sizes, self.count = materialize_counted(self._items.groupBy("basket").agg(F.expr("count(*) AS size")))
+        self._sizes = materialize(self._items.groupBy("basket").agg(F.expr("count(*) AS size")))
+        self.count, self._max_size = self._sizes.selectExpr("count(*)", "coalesce(max(size), 0)").first()
+        self._block_size, self._giant_size = block_size, giant_size or max(block_size, math.isqrt(self.count))
 
     def frequent_pairs(self, min_count: int) -> DataFrame:
         """``item_a < item_b`` that share at least ``min_count`` baskets, with ``n_both``, ``n_a`` and ``n_b``.
 
-        Items that are rare by themselves are dropped first. The ``min_count - 1`` widest baskets cannot make a pair
-        frequent on their own, so they propose no candidates: each item just remembers which of them it is in, and
-        they are added to the counts of the candidates that other baskets propose.
+        Items that are rare by themselves are dropped first. Fewer than ``min_count`` baskets cannot make a pair
+        frequent, so that many of the largest giants propose no candidates: each item just remembers which of them it
+        is in, and they are added to the counts of the candidates that other baskets propose.
         """
-        set_aside = self._widest[: min_count - 1]
+        set_aside = self._largest_giants[: min_count - 1]
         frequent = materialize(
             self._items.groupBy("item")
             .agg(F.expr("count(*) AS n"), F.expr(f"collect_list(basket) FILTER (WHERE {_among(set_aside)}) AS aside"))
@@ -58,6 +62,7 @@ class Baskets:
         )
         return (
             candidates.join(frequent.toDF("item_a", "n_a", "aside_a"), "item_a")
+            .where(f"n_both + size(aside_a) >= {min_count}")
             .join(frequent.toDF("item_b", "n_b", "aside_b"), "item_b")
             .selectExpr("item_a", "item_b", "n_both + size(array_intersect(aside_a, aside_b)) AS n_both", "n_a", "n_b")
             .where(f"n_both >= {min_count}")
@@ -81,9 +86,9 @@ class Baskets:
         levels = []
         while True:
             projected = materialize(
-                projected.selectExpr("*", "posexplode(tail) AS (place, item)")
-                .where("place < size(tail) - 1")
-                .selectExpr("array_append(prefix, item) AS prefix", "slice(tail, place + 2, size(tail)) AS tail", "weight")
+                projected.selectExpr("*", "posexplode(tail) AS (i, item)")
+                .where("i < size(tail) - 1")
+                .selectExpr("array_append(prefix, item) AS prefix", "slice(tail, i + 2, size(tail)) AS tail", "weight")
                 .groupBy("prefix", "tail")
                 .agg(F.expr("sum(weight) AS weight"))
             )
@@ -105,19 +110,19 @@ class Baskets:
     def neighbour_counts(self) -> DataFrame:
         """``n_neighbours`` per ``item``: the number of other items with which it shares a basket.
 
-        Baskets become sparse bitmaps, which are united per item and counted. The widest baskets are united only once
+        Baskets become sparse bitmaps, which are united per item and counted. The largest giants are united only once
         for all items that lie in the same combination of them.
         """
         words = self._items.groupBy("basket", F.expr("shiftright(item, 6) AS word")).agg(
             F.expr("bit_or(shiftleft(1L, int(item & 63))) AS bits")
         )
         united = F.expr("bit_or(bits) AS bits")
-        own = look_up(self._items.where(f"NOT {_among(self._widest)}"), words, "basket", "inner")
+        own = look_up(self._items.where(f"NOT {_among(self._largest_giants)}"), words, "basket", "inner")
         own = own.groupBy("item", "word").agg(united)
         reached = own.selectExpr("item", "bit_count(bits) AS n")
-        if self._widest:
+        if self._largest_giants:
             combinations = materialize(
-                self._items.where(_among(self._widest))
+                self._items.where(_among(self._largest_giants))
                 .groupBy("item")
                 .agg(F.expr("sort_array(collect_list(basket)) AS combination"))
             )
@@ -142,55 +147,54 @@ class Baskets:
         members = self._items.join(self._sizes.where("size > 1"), "basket")
         nodes, n_nodes = materialize_counted(members.groupBy("item").agg(F.expr("sum(size - 1) AS strength")))
         uniform = 1 / max(n_nodes, 1)
-        narrow = members.where(f"size <= {self._block_size}").drop("size")
-        partitions = min(shuffle_partitions(narrow.sparkSession), 1 + self.count // _MIN_BASKETS_PER_TASK)
-        narrow = narrow.repartition(partitions, "basket").sortWithinPartitions("basket")
-        wide = materialize(members.where(f"size > {self._block_size}").drop("size")) if self._widest else None
+        ordinary = members.where(f"size <= {self._giant_size}").drop("size")
+        partitions = min(shuffle_partitions(ordinary.sparkSession), 1 + self.count // _MIN_BASKETS_PER_TASK)
+        ordinary = ordinary.repartition(partitions, "basket").sortWithinPartitions("basket")
+        giants = materialize(members.where(f"size > {self._giant_size}").drop("size")) if self._largest_giants else None
 
         scores = nodes.withColumn("score", F.lit(uniform))
+        pooled = F.expr("sum(put_in) OVER (PARTITION BY basket)")
         new_score = F.expr(f"{(1 - damping) * uniform!r}D + {damping!r}D * sum(pooled - put_in) AS score")
-        narrow.persist()
+        ordinary.persist()
         try:
             for done in range(1, iterations + 1):
                 shares = scores.selectExpr("item", "strength", "score / strength AS put_in")
                 shares = F.broadcast(shares) if n_nodes <= MAX_BROADCAST_KEYS else shares
-                flows = narrow.join(shares, "item").selectExpr("*", "sum(put_in) OVER (PARTITION BY basket) AS pooled")
-                if wide is not None:
-                    held = wide.join(shares, "item")
+                flows = ordinary.join(shares, "item").withColumn("pooled", pooled)
+                if giants is not None:
+                    held = giants.join(shares, "item")
                     pools = held.groupBy("basket").agg(F.expr("sum(put_in) AS pooled"))
                     flows = flows.unionByName(look_up(held, pools, "basket"))
                 scores = flows.groupBy("item", "strength").agg(new_score)
-                # With wide baskets an iteration reads the scores three times, so its plan must not be nested.
-                if wide is not None or done % 5 == 0 or done == iterations:
+                # With giants an iteration reads the scores three times, so its plan must not be nested.
+                if giants is not None or done % 5 == 0 or done == iterations:
                     scores = materialize(scores)
         finally:
-            narrow.unpersist()
+            ordinary.unpersist()
         return scores
 
     @cached_property
-    def _wide(self) -> DataFrame:
-        return self._sizes.where(f"size > {self._block_size}")
-
-    @cached_property
-    def _widest(self) -> list[int]:
-        """Up to ``MAX_SET_ASIDE`` wide baskets, the widest first."""
-        return [row.basket for row in self._wide.orderBy(F.desc("size"), "basket").take(MAX_SET_ASIDE)]
+    def _largest_giants(self) -> list[int]:
+        """Up to ``MAX_SET_ASIDE`` baskets, the largest first."""
+        if self._max_size <= self._giant_size:
+            return []
+        giants = self._sizes.where(f"size > {self._giant_size}").orderBy(F.desc("size"), "basket")
+        return [row.basket for row in giants.take(MAX_SET_ASIDE)]
 
     def _tiles(self, items: DataFrame) -> DataFrame:
-        """Two arrays of about ``block_size`` items at most per row. A wide basket takes many rows, spread out."""
-        block = F.expr(f"pmod(xxhash64(item), ceil(size / {self._block_size})) AS block")
-        blocks = items.join(self._wide, "basket", "left").groupBy("basket", block)
-        blocks = blocks.agg(F.expr("collect_list(item) AS lower_items"))
-        whole = blocks.where("block IS NULL").selectExpr("lower_items", "lower_items AS higher_items")
-        if not self._widest:
-            return whole
-        split = blocks.where("block IS NOT NULL")
-        partners = split.join(self._wide, "basket").selectExpr(
-            "basket", "lower_items", f"explode(sequence(0, ceil(size / {self._block_size}) - 1)) AS block"
+        """Two arrays of about ``block_size`` items at most per row. A larger basket takes many rows, spread out."""
+        cut = self._sizes.selectExpr("basket", f"ceil(size / {self._block_size}) AS blocks").where("blocks > 1")
+        blocks = (
+            items.join(cut, "basket", "left")
+            .groupBy("basket", "blocks", F.expr("pmod(xxhash64(item), blocks) AS block"))
+            .agg(F.expr("sort_array(collect_list(item)) AS items"))
         )
-        crossed = partners.join(split.withColumnRenamed("lower_items", "higher_items"), ["basket", "block"])
-        crossed = crossed.select(whole.columns).repartition(shuffle_partitions(items.sparkSession), *whole.columns)
-        return whole.union(crossed)
+        whole = blocks.where("blocks IS NULL").selectExpr("items AS lower_items", "items AS higher_items")
+        if self._max_size <= self._block_size:
+            return whole
+        lower = blocks.selectExpr("basket", "explode(sequence(0, blocks - 1)) AS block", "items AS lower_items")
+        tiles = lower.join(blocks.selectExpr("basket", "block", "items AS higher_items"), ["basket", "block"])
+        return whole.union(tiles.select(whole.columns).repartition(shuffle_partitions(items.sparkSession)))
 
 
 def _among(baskets: Sequence[int]) -> str:

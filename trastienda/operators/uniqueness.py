@@ -74,7 +74,7 @@ def _heads_of_chains(claims: DataFrame, keys: Sequence[str], length: int) -> Dat
     """The earliest ``length`` claims of each connected set of clashes. No other claim can affect their fate."""
     values = ", ".join(f"xxhash64('{key}', {key})" for key in keys)
     labels = linked_groups(claims.selectExpr("node", f"explode(array({values})) AS value"), length)
-    chains = materialize(claims.join(labels, "node", "left").selectExpr("node", *keys, "coalesce(label, node) AS label"))
+    chains = materialize(claims.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
     return scan_in_order(chains, ["label"], ["node"], Measures(running={"place": "1"})).where(f"place <= {length}")
 
 

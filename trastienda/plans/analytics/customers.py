@@ -138,9 +138,9 @@ def calls_with_latest_order(calls: DataFrame, orders: DataFrame, max_days: int)
     no call is ever paired with more than one order.
     """
     calls = calls.select("usuario_id", "seq", utc_date("fecha_llamada").alias("day")).distinct()
-    order_days = orders.selectExpr("usuario_id", "fecha_pedido AS day", "struct(fecha_pedido, pedido_id, estado) AS last")
+    placed = orders.selectExpr("usuario_id", "fecha_pedido AS day", "struct(fecha_pedido, pedido_id, estado) AS last")
     matches = (
-        append_batches([order_days, calls.where("day IS NOT NULL")])
+        append_batches([placed, calls.where("day IS NOT NULL")])
         .groupBy("usuario_id", "day")
         .agg(F.expr("max(last) AS last"), F.expr("count(seq) AS n_calls"))
         .withColumn("last", F.expr("max(last) OVER (PARTITION BY usuario_id ORDER BY day ROWS UNBOUNDED PRECEDING)"))

@@ -39,5 +39,6 @@ def contact_groups(accounts: DataFrame) -> DataFrame:
         accounts.select("node")
         .distinct()
         .join(look_up(labels, groups, "label"), "node", "left")
-        .selectExpr("node AS usuario_id", "coalesce(group_id, node) AS group_id", "coalesce(group_size, 1) AS group_size")
+        .selectExpr("node", "coalesce(group_id, node)", "coalesce(group_size, 1)")
+        .toDF("usuario_id", "group_id", "group_size")
     )

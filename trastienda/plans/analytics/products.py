@@ -76,14 +76,14 @@ def abc_classes(shop: Shop) -> DataFrame:
         )
     )
     measures = Measures(running={"posicion": "1", "cumulative": "ingresos"}, totals={"earned": "greatest(ingresos, 0)"})
-    classes = " ".join(f"WHEN cumulative - ingresos < {part} * earned THEN '{name}'" for name, part in ABC_SHARES.items())
+    classes = (f"WHEN cumulative - ingresos < {part} * earned THEN '{name}'" for name, part in ABC_SHARES.items())
     return scan_in_order(catalogue, [], ["best_first", "producto_id"], measures).selectExpr(
         "producto_id",
         "ingresos",
         "last_sold",
         "posicion",
         f"CAST(cumulative AS {MONEY_SUM}) AS cumulative",
-        f"CASE WHEN ingresos <= 0 THEN 'D' {classes} ELSE 'C' END AS abc_class",
+        f"CASE WHEN ingresos <= 0 THEN 'D' {' '.join(classes)} ELSE 'C' END AS abc_class",
     )
 
 

@@ -68,7 +68,9 @@ def frequent_product_sets(
     return products.bundles(products.delivered_baskets(Dataset(spark, data_dir)), min_support, min_baskets)
 
 
-def product_copurchase_rank(spark: SparkSession, data_dir: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def product_copurchase_rank(
+    spark: SparkSession, data_dir: str, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
     """Products scored by how central they are in the network of joint purchases."""
     return products.copurchase_rank(products.delivered_baskets(Dataset(spark, data_dir)), iterations, damping)
 

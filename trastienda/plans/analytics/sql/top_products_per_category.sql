@@ -1,7 +1,8 @@
 -- Uses: delivered_lines
 SELECT
     mes, categoria,
-    CAST(row_number() OVER (PARTITION BY mes, categoria ORDER BY sum(subtotal) DESC, producto_id) AS INTEGER) AS posicion,
+    CAST(row_number() OVER (PARTITION BY mes, categoria ORDER BY sum(subtotal) DESC, producto_id) AS INTEGER)
+        AS posicion,
     producto_id, producto,
     CAST(sum(cantidad) AS BIGINT) AS unidades,
     CAST(sum(subtotal) AS DECIMAL(20, 2)) AS ingresos,

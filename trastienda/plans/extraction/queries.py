@@ -67,7 +67,8 @@ def ingest_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
 def _stage(spark: SparkSession, fetched: Fetched, records: Mapping[str, DataFrame], output_dir: str | None) -> None:
     staging = Staging(spark, output_dir or new_folder(spark, "staging"))
     batches = {name: rows.selectExpr(f"{ARRIVAL} AS seq", "*") for name, rows in records.items()}
-    in_parallel(spark, [partial(staging.write, batches), partial(save_table, fetched.failures(), staging.folder, _FAILED)])
+    report_failures = partial(save_table, fetched.failures(), staging.folder, _FAILED)
+    in_parallel(spark, [partial(staging.write, batches), report_failures])
 
 
 def apply_column_defaults(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -95,8 +96,8 @@ def fetch_orders_by_user(
     answers = fetch_by_key(source, ORDERS, Fetched(log, [USERS.name]).users(), USERS.key)
     outputs = {ORDERS.name: read_records(answers, ORDERS.columns, carry=["clave"]), _FAILED: failures(answers)}
     in_parallel(spark, (partial(save_table, rows, output_dir, name) for name, rows in outputs.items()))
-    n_orders = "coalesce(array_size(CAST(data AS array<variant>)), 0)"
-    return answers.selectExpr(USERS.key, "respuesta_id", "outcome", f"IF(outcome = '{OK}', {n_orders}, NULL) AS n_orders")
+    n_orders = f"IF(outcome = '{OK}', coalesce(array_size(CAST(data AS array<variant>)), 0), NULL) AS n_orders"
+    return answers.selectExpr(USERS.key, "respuesta_id", "outcome", n_orders)
 
 
 def refetch_worklist(spark: SparkSession, data_dir: str) -> DataFrame:

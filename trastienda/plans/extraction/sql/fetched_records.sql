@@ -10,7 +10,8 @@ WITH listed AS (
 ), split AS (
     SELECT
         *,
-        list_transform(json_keys(record), lambda k: {'k': k, 'v': trim(json_extract_string(record, k), ' ')}) AS members,
+        list_transform(json_keys(record), lambda k: {'k': k, 'v': trim(json_extract_string(record, k), ' ')})
+            AS members,
         list_filter(members, lambda m: regexp_full_match(m.v, '[+-]?[0-9]+(\.[0-9]+)?')) AS numbers
     FROM single
 )

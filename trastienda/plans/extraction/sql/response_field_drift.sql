@@ -5,7 +5,8 @@ WITH objects AS (
     WHERE json_type(record) = 'OBJECT'
 ), members AS (
     SELECT *, CASE lower(json_type(record, member_name))
-        WHEN 'varchar' THEN 'string' WHEN 'bigint' THEN 'number' WHEN 'ubigint' THEN 'number' WHEN 'double' THEN 'number'
+        WHEN 'varchar' THEN 'string'
+        WHEN 'bigint' THEN 'number' WHEN 'ubigint' THEN 'number' WHEN 'double' THEN 'number'
         ELSE lower(json_type(record, member_name))
     END AS kind
     FROM (SELECT *, unnest(json_keys(record)) AS member_name FROM objects)

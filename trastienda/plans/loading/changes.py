@@ -68,13 +68,13 @@ def merge(warehouse: Warehouse, table: TableSpec, batch: DataFrame) -> DataFrame
     return merged.join(changes.select(table.key, "outcome"), table.key, "left").fillna({"outcome": "unchanged"})
 
 
-def status_periods(fetches: DataFrame) -> DataFrame:
+def status_periods(batch: DataFrame) -> DataFrame:
     """Each order's runs of equal status, in the order in which it was fetched.
 
     A period lasts from its first fetch to the first fetch of the next. An order that was polled millions of times
     is split between tasks.
     """
-    fetches = fetches.where("pedido_id IS NOT NULL AND estado <> ''").select("pedido_id", "extraido_en", "seq", "estado")
+    fetches = batch.where("pedido_id IS NOT NULL AND estado <> ''").select("pedido_id", "extraido_en", "seq", "estado")
     history = OrderedGroups(fetches, ["pedido_id"], ["extraido_en", "seq"])
     numbered = history.scan(
         fetches, Measures(running={"fetch_no": "1"}, totals={"all_fetches": "1"}, previous={"last_estado": "estado"})

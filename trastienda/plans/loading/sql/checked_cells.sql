@@ -54,7 +54,9 @@ WITH rules(tabla, columnas, kind, required, max_length, lowest, highest) AS (VAL
             lower(bare) IN ('true', 'false'), lower(bare), regexp_matches(number, '^[+-]?0*[1-9]')::VARCHAR
         )
         WHEN 'date' THEN if(
-            regexp_full_match(bare, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND bare >= '0001', TRY_CAST(bare AS DATE)::VARCHAR, NULL
+            regexp_full_match(bare, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND bare >= '0001',
+            TRY_CAST(bare AS DATE)::VARCHAR,
+            NULL
         )
     END AS value
     FROM cells

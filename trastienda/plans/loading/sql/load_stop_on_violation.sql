@@ -14,7 +14,8 @@ WITH judged AS (
 )
 SELECT
     tabla,
-    CASE WHEN turn > failed_turn THEN 'not_reached' WHEN turn = failed_turn THEN 'failed' ELSE 'committed' END AS outcome,
+    CASE WHEN turn > failed_turn THEN 'not_reached' WHEN turn = failed_turn THEN 'failed' ELSE 'committed' END
+        AS outcome,
     violations,
     first_seq,
     n_stored + if(outcome = 'committed', n_inserted, 0) AS rows_after

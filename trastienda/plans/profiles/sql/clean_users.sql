@@ -1,2 +1,4 @@
 -- Uses: cleaned_profiles
-SELECT seq, usuario_id, nombre, apellido, email, telefono, ciudad, genero FROM cleaned_profiles WHERE origin = 'incoming'
+SELECT seq, usuario_id, nombre, apellido, email, telefono, ciudad, genero
+FROM cleaned_profiles
+WHERE origin = 'incoming'

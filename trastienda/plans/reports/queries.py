@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trastienda.plans.loading.verdicts import Verdicts, judge_in_order
+from trastienda.plans.loading.verdicts import judge_in_order
+from trastienda.plans.loading.warehouse import Warehouse
 from trastienda.plans.reports.sales import sales_facts
-from trastienda.plans.reports.saved import SavedCustomerSummary, SavedMonthlyOrders
+from trastienda.plans.reports.saved import SavedCustomerSummary, SavedMonthlyOrders, SavedReport
 from trastienda.plans.reports.views import CUSTOMER_SUMMARY, MONTHLY_ORDERS, SALES_BY_CATEGORY, register_view
 from trastienda.runtime import in_parallel, new_folder
-from trastienda.schema import LINES, ORDERS
-from trastienda.sources.dataset import Dataset, batch_name, save_table
+from trastienda.sources.dataset import Dataset, save_table
 
 
 def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,22 +36,24 @@ def sales_fact_table(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def refresh_customer_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the customer report, then bring it up to date with the orders that loading the batch inserts."""
-    data = Dataset(spark, data_dir)
-    report = SavedCustomerSummary(spark, f"{output_dir or new_folder(spark, 'reports')}/customer_summary")
-    batch = data.batch(ORDERS)
-    orders, _ = in_parallel(spark, [lambda: Verdicts(ORDERS, batch, data), lambda: report.create_if_absent(data)])
-    report.apply(batch_name(batch), data.users, orders.inserted)
-    return report.read()
+    """Save the customer report, load the incoming orders, and merge just those into the saved report."""
+    return _save_load_refresh(SavedCustomerSummary, spark, data_dir, output_dir)
 
 
 def refresh_monthly_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the monthly report, then replace the months that the batch's new orders and lines touch."""
+    """Save the monthly report, load the incoming orders and lines, and replace just the months that they touch."""
+    return _save_load_refresh(SavedMonthlyOrders, spark, data_dir, output_dir)
+
+
+def _save_load_refresh(
+    report_type: type[SavedReport], spark: SparkSession, data_dir: str, output_dir: str | None
+) -> DataFrame:
     data = Dataset(spark, data_dir)
-    report = SavedMonthlyOrders(spark, f"{output_dir or new_folder(spark, 'reports')}/monthly_orders")
-    batches = {table.name: data.batch(table) for table in (ORDERS, LINES)}
-    (orders, lines), _ = in_parallel(
-        spark, [lambda: list(judge_in_order(spark, batches, data)), lambda: report.create_if_absent(data)]
-    )
-    report.apply(batch_name(*batches.values()), data, orders.inserted, lines.inserted)
+    warehouse = Warehouse(spark, f"{output_dir or new_folder(spark, 'reports')}/warehouse", seed=data)
+    report = report_type(warehouse)
+    batches = {table.name: data.batch(table) for table in report.sources}
+    judged, _ = in_parallel(spark, [lambda: list(judge_in_order(spark, batches, warehouse)), report.refresh])
+    for verdicts in judged:
+        warehouse.commit(verdicts)
+    report.refresh()
     return report.read()

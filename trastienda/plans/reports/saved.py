@@ -1,47 +1,80 @@
-"""Reports that are kept as tables and brought up to date from the rows that a load inserted.
+"""Reports that are kept as tables and brought up to date from just the rows that loads have added.
 
-An update writes only the rows that change, in one commit that carries the batch's name. A batch that is applied
-again is recognised by that name and changes nothing.
+Each write of a report is labelled with the versions of the warehouse tables that it reflects. A refresh takes in the
+commits after those, so no row is counted twice or missed, however loads, replays, failures and refreshes interleave.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from abc import ABC, abstractmethod
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.functions.money import mean_money, sum_money
 from trastienda.operators.joins import TouchedKeys
 from trastienda.operators.selection import append_batches
+from trastienda.plans.loading.warehouse import Warehouse
 from trastienda.plans.reports.sales import describe_customers, order_month, order_totals, status_counts
-from trastienda.schema import MONEY, MONEY_SUM
-from trastienda.sources.dataset import Shop
-from trastienda.sources.tables import KeyedTable
+from trastienda.schema import LINES, MONEY, MONEY_SUM, ORDERS, TableSpec
+from trastienda.sources.tables import KeyedTable, Split
+
+
+class SavedReport(ABC):
+    """A report kept under ``reports/<name>`` in the warehouse's folder, with one row per ``key``."""
+
+    name: str
+    key: str
+    schema: str
+    sources: tuple[TableSpec, ...]
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        self.warehouse = warehouse
+        self._table = KeyedTable(warehouse.spark, f"{warehouse.folder}/reports/{self.name}", self.schema, [self.key])
 
+    def refresh(self) -> None:
+        """Catch up with the warehouse. The report is computed in full only at first, and after a merge."""
+        self.warehouse.create_if_absent(self.sources)
+        tables = [self.warehouse.storage[source.name] for source in self.sources]
+        saved, current = self._table.last_label(), "-".join(str(table.version()) for table in tables)
+        if saved == current:
+            return
+        splits = [table.split_at(int(version)) for table, version in zip(tables, saved.split("-"))] if saved else None
+        if splits and all(splits):
+            self._table.upsert(self._changed_rows(*splits), current)
+        else:
+            self._table.replace(self._all_rows(), current)
+
+    def read(self) -> DataFrame:
+        return self._table.read()
 
-class SavedCustomerSummary:
-    """The customer report, with ``new_orders``: the orders added for each user since the report was first saved."""
+    @abstractmethod
+    def _all_rows(self) -> DataFrame:
+        """The report over the whole warehouse."""
 
-    _SCHEMA = (
+    @abstractmethod
+    def _changed_rows(self, *sources: Split) -> DataFrame:
+        """The new values of the report's rows that the sources' new rows touch."""
+
+
+class SavedCustomerSummary(SavedReport):
+    """The customer report, with ``new_orders``: the orders added for each user since it was computed in full."""
+
+    name, key, sources = "customer_summary", "usuario_id", (ORDERS,)
+    schema = (
         "usuario_id bigint, cliente string, pais string, ciudad string, genero string, total_pedidos bigint, "
         f"gasto_total {MONEY_SUM}, ticket_promedio {MONEY}, ultimo_pedido date, new_orders bigint"
     )
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, self._SCHEMA, ["usuario_id"])
-
-    def create_if_absent(self, shop: Shop) -> None:
-        if not self._table.version():
-            totals = order_totals(shop.orders).withColumn("new_orders", F.lit(0))
-            self._table.upsert(describe_customers(totals, shop.users, "new_orders"))
+    def _all_rows(self) -> DataFrame:
+        totals = order_totals(self.warehouse.orders).withColumn("new_orders", F.lit(0))
+        return describe_customers(totals, self.warehouse.users, "new_orders")
 
-    def apply(self, batch_name: str, users: DataFrame, new_orders: DataFrame) -> None:
-        """Merge newly inserted orders into their users' saved rows. Earlier orders are not read."""
-        if self._table.has(batch_name):
-            return
-        added = order_totals(new_orders).selectExpr("*", "total_pedidos AS new_orders")
-        saved = self._table.read(only=TouchedKeys(new_orders, "usuario_id"))
+    def _changed_rows(self, orders: Split) -> DataFrame:
+        buyers = TouchedKeys(orders.new, "usuario_id")
+        added = order_totals(orders.new).selectExpr("*", "total_pedidos AS new_orders")
         totals = (
-            append_batches([added, saved])
+            append_batches([added, self._table.read(only=buyers)])
             .groupBy("usuario_id")
             .agg(
                 F.expr("sum(total_pedidos) AS total_pedidos"),
@@ -50,48 +83,21 @@ class SavedCustomerSummary:
                 F.expr("sum(new_orders) AS new_orders"),
             )
         )
-        self._table.upsert(describe_customers(totals, users, "new_orders"), batch_name)
-
-    def read(self) -> DataFrame:
-        return self._table.read()
+        return describe_customers(totals, buyers.select_from(self.warehouse.users), "new_orders")
 
 
-class SavedMonthlyOrders:
-    """The monthly report, with ``new_lines``: the pairs of order and line added since it was first saved.
+class SavedMonthlyOrders(SavedReport):
+    """The monthly report, with ``new_lines``: the pairs of order and line added since it was computed in full.
 
     The table keeps the mean ticket as its sum and its weight, so that every saved figure can simply be added to.
     """
 
-    _SCHEMA = (
+    name, key, sources = "monthly_orders", "mes", (ORDERS, LINES)
+    schema = (
         "mes date, total_pedidos bigint, pedidos_entregados bigint, pedidos_cancelados bigint, "
         f"ingresos_brutos {MONEY_SUM}, ticket_sum decimal(24,2), n_pairs bigint, new_lines bigint"
     )
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, self._SCHEMA, ["mes"])
-
-    def create_if_absent(self, shop: Shop) -> None:
-        if not self._table.version():
-            everything = _gains(_marked(shop.orders, new=True), _marked(shop.lines, new=True))
-            self._table.upsert(everything.withColumn("new_lines", F.lit(0)))
-
-    def apply(self, batch_name: str, before: Shop, new_orders: DataFrame, new_lines: DataFrame) -> None:
-        """Replace the months that newly inserted rows touch. ``before`` holds the tables without those rows."""
-        if self._table.has(batch_name):
-            return
-        touched = TouchedKeys(new_orders.select("pedido_id").union(new_lines.select("pedido_id")), "pedido_id")
-        orders, lines = (
-            append_batches([_marked(touched.select_from(old), new=False), _marked(added, new=True)])
-            for old, added in ((before.orders, new_orders), (before.lines, new_lines))
-        )
-        gains = _gains(orders, lines).selectExpr("*", "n_pairs AS new_lines")
-        months = (
-            append_batches([_marked(gains, new=True), _marked(self._table.read(), new=False)])
-            .groupBy("mes")
-            .agg(F.expr("bool_or(is_new) AS is_new"), *(F.expr(f"sum({name}) AS {name}") for name in gains.columns[1:]))
-        )
-        self._table.upsert(months.where("is_new"), batch_name)
-
     def read(self) -> DataFrame:
         return self._table.read().select(
             "mes",
@@ -103,6 +109,24 @@ class SavedMonthlyOrders:
             "new_lines",
         )
 
+    def _all_rows(self) -> DataFrame:
+        everything = _gains(_marked(self.warehouse.orders, new=True), _marked(self.warehouse.lines, new=True))
+        return everything.withColumn("new_lines", F.lit(0))
+
+    def _changed_rows(self, orders: Split, lines: Split) -> DataFrame:
+        touched = TouchedKeys(orders.new.select("pedido_id").union(lines.new.select("pedido_id")), "pedido_id")
+
+        def relevant(rows: Split) -> DataFrame:
+            return _marked(touched.select_from(rows.old), new=False).union(_marked(rows.new, new=True))
+
+        gains = _gains(relevant(orders), relevant(lines)).selectExpr("*", "n_pairs AS new_lines")
+        return (
+            append_batches([_marked(gains, new=True), _marked(self._table.read(), new=False)])
+            .groupBy("mes")
+            .agg(F.expr("bool_or(is_new) AS is_new"), *(F.expr(f"sum({name}) AS {name}") for name in gains.columns[1:]))
+            .where("is_new")
+        )
+
 
 def _marked(rows: DataFrame, new: bool) -> DataFrame:
     return rows.withColumn("is_new", F.lit(new))

@@ -75,6 +75,11 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = hadoop_path(spark, location)
+    return file_system.exists(path)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal the rows out to all cores if they come from fewer files than that, ahead of costly work per row.
 

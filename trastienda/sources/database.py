@@ -18,6 +18,8 @@ logger = logging.getLogger(__name__)
 URL_SETTING = "spark.trastienda.jdbc.url"
 INSERT_ATTEMPTS = 3
 
+_MIN_KEYS_PER_RANGE = 20_000
+
 
 def create_table_sql(table: TableSpec, text_type: str = "TEXT", all_constraints: bool = False) -> str:
     """DDL with the primary key, required columns and defaults.
@@ -93,9 +95,8 @@ class Database:
             bounds.next()
             lowest, highest = bounds.getLong(1), bounds.getLong(2)
         properties = {"fetchsize": "10000", **self._properties}
-        return self._spark.read.jdbc(
-            self._url, table.name, table.key, lowest, highest, self._connections, properties=properties
-        )
+        ranges = min(self._connections, 1 + (highest - lowest) // _MIN_KEYS_PER_RANGE)
+        return self._spark.read.jdbc(self._url, table.name, table.key, lowest, highest, ranges, properties=properties)
 
     def insert_missing(self, table: TableSpec, rows: DataFrame) -> None:
         """Insert the rows whose primary key the table does not hold yet.

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import hashlib
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trastienda.runtime import exists
 from trastienda.schema import CATEGORIES, LINES, ORDERS, PRODUCTS, TABLES, TABLES_BY_NAME, USERS, TableSpec
+from trastienda.sources.tables import Table
 
 CALLS_SCHEMA = "usuario_id bigint, seq int, fecha_llamada timestamp, transcripcion string"
 RESPONSES_SCHEMA = (
@@ -47,6 +48,11 @@ class Shop(ABC):
     def tables(self) -> dict[str, DataFrame]:
         return {table.name: self.table(table.name) for table in TABLES}
 
+    def register_tables(self) -> None:
+        """Make the five tables, as they are now, available to ``spark.sql`` under their names."""
+        for name, rows in self.tables().items():
+            rows.createOrReplaceTempView(name)
+
     @property
     def categories(self) -> DataFrame:
         return self.table(CATEGORIES.name)
@@ -83,14 +89,19 @@ class Frames(Shop):
 class Dataset(Shop):
     """A folder with a ``<name>.parquet`` file or folder per table: stored tables, batches, calls and responses.
 
-    Only the tables that a job reads need to exist.
+    Only the tables that a job reads need to exist. A warehouse's folder serves as a dataset of its stored tables.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder = spark, folder
 
     def table(self, name: str) -> DataFrame:
-        return self._read(name, TABLES_BY_NAME[name].schema)
+        schema = TABLES_BY_NAME[name].schema
+        if not exists(self._spark, f"{self._folder}/{name}.parquet"):
+            committed = Table(self._spark, f"{self._folder}/{name}", schema)
+            if committed.version():
+                return committed.read()
+        return self._read(name, schema)
 
     def batch(self, table: TableSpec) -> DataFrame:
         """The records that wait to be loaded into ``table``."""
@@ -113,12 +124,6 @@ class Dataset(Shop):
         return self._spark.read.schema(schema).parquet(f"{self._folder}/{name}.parquet")
 
 
-def batch_name(*batches: DataFrame) -> str:
-    """A name that depends only on the rows of the batches, by which a replay can be recognised."""
-    digests = (batch.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(19,0)))").first() for batch in batches)
-    return hashlib.sha256(repr([tuple(digest) for digest in digests]).encode()).hexdigest()[:20]
-
-
 def save_table(df: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
     """Write a job's output as Parquet table ``name`` in ``folder``, replacing its earlier version, and read it."""
     path = f"{folder}/{name}"

@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from trastienda.runtime import hadoop_path, in_parallel
+from trastienda.runtime import exists, in_parallel, spread
 from trastienda.schema import TABLES, TABLES_BY_NAME, TableSpec
 
 # Wide enough for a 64-bit response number followed by ten digits for the place in that response.
@@ -65,8 +65,7 @@ class Staging:
 
         Where the table was not staged by :meth:`write`, a single file ``<table>.csv`` is read instead.
         """
-        file_system, staged = hadoop_path(self._spark, f"{self.folder}/{table.name}")
-        if file_system.exists(staged):
+        if exists(self._spark, f"{self.folder}/{table.name}"):
             return read_csv(self._spark, self.folder, table.name, f"seq {SEQ_TYPE}, {table.text_schema}")
         return self._read_single_file(table)
 
@@ -77,4 +76,4 @@ class Staging:
         """A file from another tool. Columns are found by their header, and rows arrive in the order of the file."""
         rows = self._spark.read.options(**_DIALECT, multiLine=True).csv(f"{self.folder}/{table.name}.csv")
         known = [name for name in table.names if name in rows.columns]
-        return rows.selectExpr(f"CAST(monotonically_increasing_id() AS {SEQ_TYPE}) AS seq", *known)
+        return spread(rows.selectExpr(f"CAST(monotonically_increasing_id() AS {SEQ_TYPE}) AS seq", *known))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,6 +32,13 @@ class _Commit(NamedTuple):
     label: str
 
 
+class Split(NamedTuple):
+    """A table's rows, divided at some version."""
+
+    old: DataFrame
+    new: DataFrame
+
+
 class Table:
     """A table that grows by appends or is replaced as a whole.
 
@@ -45,17 +53,21 @@ class Table:
         """The number of commits so far; 0 if the table does not exist."""
         return _last_number(self._commits())
 
-    def has(self, label: str) -> bool:
-        return any(commit.label == label for commit in self._commits())
+    def last_label(self) -> str:
+        """The label of the latest commit that has one, or an empty string."""
+        return next((commit.label for commit in reversed(self._commits()) if commit.label), "")
 
     def read(self, before: str | None = None) -> DataFrame:
         """The committed rows; with ``before``, as they were until that label was committed."""
-        visible = []
-        for commit in self._commits():
-            if commit.label == before:
-                break
-            visible = [commit] if commit.kind == _REPLACE else [*visible, commit]
-        return self._rows(visible)
+        return self._rows(_live(list(takewhile(lambda commit: commit.label != before, self._commits()))))
+
+    def split_at(self, version: int) -> Split | None:
+        """The rows as of an earlier version and those appended since; None if the table was replaced meanwhile."""
+        commits = self._commits()
+        later = [commit for commit in commits if int(commit.number) > version]
+        if any(commit.kind == _REPLACE for commit in later):
+            return None
+        return Split(self._rows(_live(commits[: len(commits) - len(later)])), self._rows(later))
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add ``rows`` and return them as they were written."""
@@ -89,6 +101,11 @@ class Table:
         return self._spark.read.schema(self._schema).parquet(*map(self._folder, commits))
 
 
+def _live(commits: Sequence[_Commit]) -> Sequence[_Commit]:
+    """The commits from the last replacement on."""
+    return commits[max((i for i, commit in enumerate(commits) if commit.kind == _REPLACE), default=0) :]
+
+
 def _last_number(commits: Sequence[_Commit]) -> int:
     return int(commits[-1].number) if commits else 0
 
@@ -106,11 +123,8 @@ class KeyedTable:
         self._changes = Table(spark, path, f"{schema}, _version int, _removed boolean")
         self._keys, self._compact_every = list(keys), compact_every
 
-    def version(self) -> int:
-        return self._changes.version()
-
-    def has(self, label: str) -> bool:
-        return self._changes.has(label)
+    def last_label(self) -> str:
+        return self._changes.last_label()
 
     def read(self, only: TouchedKeys | None = None, before: str | None = None) -> DataFrame:
         """The current rows. ``only`` narrows them by a column whose value never changes for a key."""
@@ -119,11 +133,15 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, label: str = "", removed: str = "false") -> None:
         """Write ``rows``. Where the SQL condition ``removed`` holds, the row's key is deleted instead."""
-        version = self.version() + 1
+        version = self._changes.version() + 1
         self._changes.append(rows.selectExpr("*", f"{version} AS _version", f"{removed} AS _removed"), label)
         if version % self._compact_every == 0:
             self._changes.replace(self._newest(self._changes.read()))
 
+    def replace(self, rows: DataFrame, label: str = "") -> None:
+        """Make ``rows`` the table's whole content."""
+        self._changes.replace(rows.selectExpr("*", "0 AS _version", "false AS _removed"), label)
+
     def _newest(self, changes: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("_version")))
         return changes.withColumn("_age", age).where("_age = 1 AND NOT _removed").drop("_age")
