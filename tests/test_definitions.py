@@ -1,20 +1,33 @@
 """Every query that SQL can state returns what its SQL definition returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_same_rows, duck, rows_of
 from trastienda.catalog import all_queries
 from trastienda.definitions import defined_names, sql_definition
 
+QUERIES = {name: query for name, query in all_queries().items() if name in defined_names()}
 
-@pytest.mark.parametrize("name", [name for name in all_queries() if name in defined_names()])
-def test_query_matches_its_definition(spark, odd_dir, name):
-    expected = duck(odd_dir).sql(sql_definition(name)).to_arrow_table()
-    actual = all_queries()[name](spark, odd_dir).toArrow()
 
-    def columns(table):
-        return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
+@pytest.fixture(scope="module")
+def results(request, spark, odd_dir):
+    """The selected queries' pending results. On data this small each mostly waits, so several run at a time."""
+    selected = [test.callspec.params["name"] for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(lambda query: query(spark, odd_dir).toArrow(), QUERIES[name]) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
 
+def columns(table):
+    return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_definition(results, odd_dir, name):
+    expected = duck(odd_dir).sql(sql_definition(name)).to_arrow_table()
+    actual = results[name].result()
     assert expected.num_rows > 0
     assert columns(actual) == columns(expected)
     assert_same_rows(actual, rows_of(expected))

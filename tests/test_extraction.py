@@ -1,9 +1,11 @@
 """The API here is a made-up function; no request leaves the process."""
 
+import io
 import json
 import uuid
 from dataclasses import dataclass
 from pathlib import Path
+from urllib.error import HTTPError
 
 from tests.support import assert_same_rows, frame, line, order, response, rows_of, shop_of, user
 from trastienda.plans.extraction.download import Pages, download, fetch_by_key, response_log
@@ -11,8 +13,9 @@ from trastienda.plans.extraction.fetched import Fetched
 from trastienda.plans.extraction.stage import extract
 from trastienda.plans.extraction.subset import SubsetLimits, linked_subset
 from trastienda.schema import LINES, ORDERS, USERS
-from trastienda.sources.remote import HttpSource
+from trastienda.sources.remote import HttpSource, http_get
 from trastienda.sources.staging import Staging
+from trastienda.sources.tables import Table
 
 BASE_URL = "https://shop.invalid/api"
 RECORDS = {
@@ -47,6 +50,14 @@ class FakeApi:
         return sorted(tuple(json.loads(path.read_text())) for path in self.folder.glob("*.request"))
 
 
+def test_an_error_status_is_an_answer_rather_than_an_exception(monkeypatch):
+    def refuse(url, timeout):
+        raise HTTPError(url, 503, "busy", {}, io.BytesIO("más tarde".encode()))
+
+    monkeypatch.setattr("urllib.request.urlopen", refuse)
+    assert http_get(BASE_URL, 10) == (503, "más tarde")
+
+
 def test_each_key_is_asked_once_and_failures_do_not_stop_the_rest(spark, tmp_path):
     api = FakeApi(tmp_path, silent_on="pedidos/usuario/1?limit=2")
     users = frame(spark, "usuario_id bigint", zip([1, 2, 2, 3, None]))
@@ -88,7 +99,7 @@ def test_extraction_keeps_arrival_order_applies_caps_and_reports(spark, tmp_path
         return rows_of(staging.read(table).orderBy("seq").select(table.key, *columns))
 
     def report(name):
-        return spark.read.parquet(str(tmp_path / "reports" / name))
+        return Table(spark, str(tmp_path / "reports" / name)).read()
 
     assert staged(USERS, "ciudad", "genero") == [("2", "Cali", "Femenino"), ("1", "La Paz", None)]
     assert staged(ORDERS) == [("21",), ("20",)]

@@ -2,7 +2,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, batch_of, category, line, order, product, rows_of, shop_of, user
+from tests.support import assert_same_rows, batch_of, category, frame, line, order, product, rows_of, shop_of, user
 from trastienda.plans.loading.changes import merge
 from trastienda.plans.loading.load import LoadStopped, audit, load, load_strictly
 from trastienda.plans.loading.warehouse import Warehouse

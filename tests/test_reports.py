@@ -1,5 +1,6 @@
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -22,6 +23,7 @@ from trastienda.plans.reports.sales import customer_value, monthly_volume
 from trastienda.plans.reports.saved import SavedCustomerSummary, SavedMonthlyOrders
 from trastienda.plans.reports.views import register_views
 from trastienda.schema import LINES, ORDERS
+from trastienda.sources.tables import Table
 
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
 
@@ -114,7 +116,8 @@ def test_a_saved_report_is_recomputed_after_a_merge(spark, tmp_path, shop):
 def test_the_fact_table_has_a_folder_per_month_and_drops_stale_ones(spark, tmp_path):
     def months_written(orders):
         sales_fact_table(spark, write_dataset(tmp_path, ROWS | {"pedidos": orders}), str(tmp_path))
-        return sorted(path.name for path in tmp_path.glob("sales_facts/mes=*"))
+        [folder] = Table(spark, str(tmp_path / "sales_facts")).folders()
+        return sorted(path.name for path in Path(folder).glob("mes=*"))
 
     assert months_written(ROWS["pedidos"]) == ["mes=2024-01-01", "mes=2024-02-01"]
     assert months_written(ROWS["pedidos"][:1]) == ["mes=2024-01-01"]

@@ -4,7 +4,7 @@ from decimal import Decimal
 
 from tests.support import frame, response, rows_of
 from trastienda.schema import MONEY, ColumnSpec
-from trastienda.sources.responses import parse_responses, read_records
+from trastienda.sources.responses import parse_responses, read_records, record_schema
 
 OUTCOMES = [
     (None, '{"data": []}', "no_answer"),
@@ -28,13 +28,14 @@ BODY = r"""{"data": [
 
 
 def records(spark, **options):
-    parsed = parse_responses(frame(spark, "respuestas_api", [response(1, "x", None, BODY)]))
+    log = frame(spark, "respuestas_api", [response(1, "x", None, BODY)])
+    parsed = parse_responses(log, record_schema(COLUMNS, **options))
     return rows_of(read_records(parsed, COLUMNS, **options).orderBy("posicion").drop("respuesta_id", "posicion"))
 
 
 def test_outcomes(spark):
     log = [response(number, "x", None, body, status) for number, (status, body, _) in enumerate(OUTCOMES)]
-    parsed = parse_responses(frame(spark, "respuestas_api", log)).orderBy("respuesta_id")
+    parsed = parse_responses(frame(spark, "respuestas_api", log), record_schema()).orderBy("respuesta_id")
     assert rows_of(parsed.selectExpr("outcome", "data IS NOT NULL")) == [(name, name == "ok") for *_, name in OUTCOMES]
 
 

@@ -1,11 +1,13 @@
+import csv
 import random
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.support import assert_same_rows, category, frame, incoming, rows_of
 from trastienda.schema import CATEGORIES
-from trastienda.sources.staging import Staging, read_csv, through_csv, write_csv
+from trastienda.sources.staging import CsvTable, Staging, through_csv
 
 
 def test_any_text_survives_except_the_empty_string(spark, tmp_path):
@@ -18,6 +20,13 @@ def test_any_text_survives_except_the_empty_string(spark, tmp_path):
     assert_same_rows(staged, [(seq, text or None, text or None) for seq, text, _ in rows])
 
 
+def test_other_tools_can_read_the_files(spark, tmp_path):
+    through_csv(frame(spark, "seq int, notas string", [(1, ' a "b",\r\n\\')]), str(tmp_path), "notes")
+    [folder] = CsvTable(spark, str(tmp_path / "notes")).folders()
+    with next(Path(folder).glob("*.csv")).open(newline="", encoding="utf-8") as file:
+        assert list(csv.reader(file)) == [["seq", "notas"], ["1", ' a "b",\r\n\\']]
+
+
 def test_staging_again_replaces_only_that_table(spark, tmp_path):
     staging = Staging(spark, str(tmp_path))
     (tmp_path / "notes.txt").write_text("keep me")
@@ -28,9 +37,9 @@ def test_staging_again_replaces_only_that_table(spark, tmp_path):
 
 
 def test_a_header_that_does_not_fit_is_an_error(spark, tmp_path):
-    write_csv(frame(spark, "a string, b string", [("1", "2")]), str(tmp_path), "swapped")
+    through_csv(frame(spark, "a string, b string", [("1", "2")]), str(tmp_path), "swapped")
     with pytest.raises(Py4JJavaError, match="header"):
-        read_csv(spark, str(tmp_path), "swapped", "b string, a string").collect()
+        CsvTable(spark, str(tmp_path / "swapped"), "b string, a string").read().collect()
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])

@@ -25,6 +25,7 @@ from trastienda.sources.database import Database
 from trastienda.sources.dataset import CALLS_SCHEMA, RESPONSES_SCHEMA, Dataset, batch_schema
 from trastienda.sources.remote import HttpSource, PageSizes
 from trastienda.sources.staging import Staging
+from trastienda.sources.tables import Table
 from trastienda.streaming.calls import CallEpisodes, ProfileCompletion
 from trastienda.streaming.orders import OrderLoading, UnmatchedLines
 from trastienda.streaming.reports import CategorySales, MonthlyOrderStatus
@@ -141,6 +142,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(args, all_queries()[args.name](spark, args.data))
 
 
+def _folders(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that hold a written table's current rows. Its other folders are superseded or unfinished."""
+    folders = Table(spark, args.table).folders()
+    if not folders:
+        raise SystemExit(f"No table has been written to {args.table}.")
+    print(*folders, sep="\n")
+
+
 def _read_log(spark: SparkSession, location: str) -> DataFrame:
     downloaded = response_log(spark, location)
     return downloaded.read() if downloaded.version() else spark.read.schema(RESPONSES_SCHEMA).parquet(location)
@@ -215,4 +224,6 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--warehouse", help=_LOCATIONS["warehouse"])
     streaming.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     streaming.add_argument("--max-files", type=int, help="most files of an inbox in one micro-batch")
+
+    command("folders", _folders).add_argument("table", help="the table's folder, such as <warehouse>/pedidos")
     return parser

@@ -58,7 +58,7 @@ class TouchedKeys:
 
     def __init__(self, batch: DataFrame, key: str) -> None:
         self._key = key
-        self._values = batch.select(key).distinct()
+        self._values = batch.select(key)
         self._at_most, self._lowest, self._highest = batch.selectExpr(
             f"count({key})", f"min({key})", f"max({key})"
         ).first()
@@ -72,5 +72,5 @@ class TouchedKeys:
         if not self._at_most:
             return table.limit(0)
         in_range = table.where(f"{self._key} BETWEEN {self._lowest} AND {self._highest}")
-        values = F.broadcast(self._values) if self._at_most <= MAX_BROADCAST_KEYS else self._values
+        values = F.broadcast(self._values) if self._at_most <= MAX_BROADCAST_KEYS else self._values.distinct()
         return look_up(in_range, values, self._key, "left_semi").selectExpr(*table.columns)

@@ -12,7 +12,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -49,33 +49,10 @@ class OrderedGroups:
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         self._keys, self._order = list(keys), ", ".join(order)
-        point = f"struct({', '.join([*keys, *order])})"
-        group = f"xxhash64({', '.join(keys) or 0})"
-
-        rows = max(like.count(), 1)
-        # Slices reach their partitions by hash, so each partition needs several of them for an even load.
-        slices = min(max(4 * shuffle_partitions(like.sparkSession), math.ceil(rows / ROWS_PER_SLICE)), MAX_SLICES)
-        wanted = slices * SAMPLES_PER_SLICE
-        sample = like.sample(min(1.0, wanted / rows), seed=0).selectExpr(f"{point} AS point", f"{group} AS grp")
-        evenly_spaced = f"(_, i) -> i % {SAMPLES_PER_SLICE} = {SAMPLES_PER_SLICE - 1}"
-        cuts, cut_groups = (
-            sample.limit(2 * wanted)
-            .selectExpr(f"filter(sort_array(collect_list(struct(point, grp))), {evenly_spaced}) AS cuts")
-            .selectExpr("to_json(cuts.point)", "cuts.grp")
-            .first()
-        )
-
+        point, group = f"struct({', '.join([*keys, *order])})", f"xxhash64({', '.join(keys) or 0})"
+        cuts, cut_groups = _sample_cuts(like.selectExpr(f"{point} AS point", f"{group} AS group_hash"))
         self._is_cut = F.expr(f"{group} IN ({', '.join(map(str, set(cut_groups)))})" if cut_groups else "false")
-        points = F.from_json(F.lit(cuts), ArrayType(sample.schema["point"].dataType))
-        strides = ", ".join(str(1 << bit) for bit in range(len(cut_groups).bit_length(), -1, -1))
-        cuts_passed = F.aggregate(
-            F.expr(f"array({strides})"),
-            F.lit(0),
-            lambda low, stride: F.when(F.try_element_at(points, low + stride) <= F.expr(point), low + stride).otherwise(
-                low
-            ),
-        )
-        self._slice = F.when(self._is_cut, cuts_passed).otherwise(0)
+        self._slice = F.when(self._is_cut, _count_up_to(F.expr(point), cuts, len(cut_groups))).otherwise(0)
 
     def scan(self, df: DataFrame, measures: Measures) -> DataFrame:
         """Add ``measures`` to every row, along with the helper column ``_slice``.
@@ -127,3 +104,30 @@ class OrderedGroups:
 def scan_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Measures) -> DataFrame:
     """Add ``measures`` to every row of ``df``, which is read several times and so should be a stored table."""
     return OrderedGroups(df, keys, order).scan(df, measures).drop("_slice")
+
+
+def _sample_cuts(points: DataFrame) -> tuple[Column, list[int]]:
+    """Evenly spaced values of ``point`` as a constant, sorted array, and the ``group_hash`` of each."""
+    rows = max(points.count(), 1)
+    # Slices reach their partitions by hash, so each partition needs several of them for an even load.
+    slices = min(max(4 * shuffle_partitions(points.sparkSession), math.ceil(rows / ROWS_PER_SLICE)), MAX_SLICES)
+    wanted = slices * SAMPLES_PER_SLICE
+    evenly_spaced = f"(_, i) -> i % {SAMPLES_PER_SLICE} = {SAMPLES_PER_SLICE - 1}"
+    cuts, groups = (
+        points.sample(min(1.0, wanted / rows), seed=0)
+        .limit(2 * wanted)
+        .selectExpr(f"filter(sort_array(collect_list(struct(*))), {evenly_spaced}) AS cuts")
+        .selectExpr("to_json(cuts.point)", "cuts.group_hash")
+        .first()
+    )
+    return F.from_json(F.lit(cuts), ArrayType(points.schema["point"].dataType)), groups
+
+
+def _count_up_to(value: Column, sorted_values: Column, length: int) -> Column:
+    """How many of the sorted values are at most ``value``, by binary search."""
+
+    def advance(count: Column, stride: Column) -> Column:
+        return F.when(F.try_element_at(sorted_values, count + stride) <= value, count + stride).otherwise(count)
+
+    strides = ", ".join(str(1 << bit) for bit in range(length.bit_length(), -1, -1))
+    return F.aggregate(F.expr(f"array({strides})"), F.lit(0), advance)

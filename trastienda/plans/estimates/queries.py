@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from trastienda.plans.estimates import sketches
 from trastienda.runtime import new_folder
 from trastienda.schema import LINES
-from trastienda.sources.dataset import Dataset, save_table
+from trastienda.sources.dataset import Dataset
+from trastienda.sources.tables import save_table
 
 
 def approx_category_reach(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

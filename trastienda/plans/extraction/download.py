@@ -13,7 +13,7 @@ from trastienda.runtime import materialize
 from trastienda.schema import CATEGORIES, PRODUCTS, USERS, TableSpec
 from trastienda.sources.dataset import RESPONSES_SCHEMA
 from trastienda.sources.remote import PageSizes, Source
-from trastienda.sources.responses import NO_LIST, OK, parse_responses
+from trastienda.sources.responses import NO_LIST, OK, parse_responses, record_schema
 from trastienda.sources.tables import Table
 
 
@@ -73,4 +73,4 @@ def fetch_by_key(source: Source, table: TableSpec, parents: DataFrame, key: str)
     """
     keys = parents.select(key).where(f"{key} IS NOT NULL").distinct()
     answers = source.fetch(keys.selectExpr(key, f"'{table.name}' AS recurso", f"string({key}) AS clave"))
-    return materialize(parse_responses(answers).replace(NO_LIST, OK, "outcome"))
+    return materialize(parse_responses(answers, record_schema(table.columns)).replace(NO_LIST, OK, "outcome"))

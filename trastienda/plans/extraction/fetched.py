@@ -7,7 +7,7 @@ was requested for such an order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,11 +17,13 @@ from trastienda.operators.selection import append_batches, first_per_key, page_r
 from trastienda.plans.profiles.users import incomplete
 from trastienda.runtime import materialize
 from trastienda.schema import LINES, ORDERS, TABLES, USERS, ColumnSpec, TableSpec
-from trastienda.sources.responses import OK, failures, parse_responses, read_records
+from trastienda.sources.responses import OK, failures, parse_responses, read_records, record_schema
 from trastienda.sources.staging import SEQ_TYPE
 
 CALLS = "llamadas"
-RESOURCES = (*(table.name for table in TABLES), CALLS)
+
+# The declared members of each resource's records.
+RESOURCES = {**{table.name: table.columns for table in TABLES}, CALLS: (ColumnSpec("transcripcion", "string"),)}
 
 # A record's arrival as one number: by response, then by place in the response.
 ARRIVAL = f"CAST(CAST(respuesta_id AS decimal(19,0)) * 10000000000BD + posicion AS {SEQ_TYPE})"
@@ -31,19 +33,24 @@ _ASKED_ID = "IF(CAST(try_cast(clave AS bigint) AS string) = clave, try_cast(clav
 
 
 class Fetched:
-    """The responses for ``resources`` in a log, each counted once. They are parsed and saved on construction."""
+    """The responses for ``resources`` in a log, each counted once. They are parsed and saved on construction.
+
+    With ``defaults``, a member that a record omits takes its column's default instead of null.
+    """
 
-    def __init__(self, log: DataFrame, resources: Sequence[str] = RESOURCES) -> None:
+    def __init__(self, log: DataFrame, resources: Collection[str] = tuple(RESOURCES), defaults: bool = False) -> None:
         wanted = log.where(F.col("recurso").isin(*resources)).dropDuplicates(["respuesta_id"])
-        self._responses = materialize(parse_responses(wanted).selectExpr("*", _ASKED_ID), partition_by=["recurso"])
+        schema = record_schema((column for resource in resources for column in RESOURCES[resource]), defaults)
+        self._responses = materialize(parse_responses(wanted, schema).selectExpr("*", _ASKED_ID), ["recurso"])
+        self._defaults = defaults
 
     def failures(self) -> DataFrame:
         """The responses that give no records, and why."""
         return failures(self._responses)
 
-    def records(self, table: TableSpec, carry: Sequence[str] = (), defaults: bool = False) -> DataFrame:
+    def records(self, table: TableSpec, carry: Sequence[str] = ()) -> DataFrame:
         """The records of all usable responses for ``table``, whatever they were requested for."""
-        return read_records(self._usable(table.name), table.columns, carry, defaults)
+        return read_records(self._usable(table.name), table.columns, carry, self._defaults)
 
     def users(self) -> DataFrame:
         return self.records(USERS)
@@ -59,7 +66,7 @@ class Fetched:
     def first_calls(self) -> DataFrame:
         """Each user's call: the first record of their earliest usable response. An empty list gives none."""
         earliest = first_per_key(self._usable(CALLS), ["asked_id"], ["respuesta_id"])
-        calls = read_records(earliest, [ColumnSpec("transcripcion", "string")], carry=["asked_id"])
+        calls = read_records(earliest, RESOURCES[CALLS], carry=["asked_id"])
         return calls.where("posicion = 0").selectExpr("asked_id AS usuario_id", "posicion AS seq", "transcripcion")
 
     def open_requests(self) -> DataFrame:
@@ -99,17 +106,15 @@ class Fetched:
 
     def _requested_for(self, parent_ids: DataFrame, table: TableSpec, limit: int | None) -> DataFrame:
         responses = filter_by_parents(self._usable(table.name), {"asked_id": parent_ids.toDF("asked_id")})
-        records = read_records(responses, table.columns)
+        records = read_records(responses, table.columns, defaults=self._defaults)
         return records if limit is None else page_rows(records, ["respuesta_id", "posicion"], limit)
 
 
 def field_drift(log: DataFrame) -> DataFrame:
     """Per resource, top-level member and kind of JSON value: the records that have it, and those that lack it."""
     records = (
-        parse_responses(log.dropDuplicates(["respuesta_id"]))
-        .selectExpr(
-            "recurso", "solicitado_en", "explode(try_variant_get(data, '$', 'array<map<string, variant>>')) AS record"
-        )
+        parse_responses(log.dropDuplicates(["respuesta_id"]), "map<string, variant>")
+        .selectExpr("recurso", "solicitado_en", "explode_outer(data) AS record")
         .where("record IS NOT NULL")
     )
     kind = """CASE left(to_json(value), 1) WHEN '"' THEN 'string' WHEN '{' THEN 'object' WHEN '[' THEN 'array'

@@ -17,10 +17,11 @@ from trastienda.plans.extraction.stage import extract
 from trastienda.plans.extraction.subset import SubsetLimits, linked_subset
 from trastienda.runtime import in_parallel, new_folder
 from trastienda.schema import CATEGORIES, LINES, ORDERS, PRODUCTS, TABLES, TABLES_BY_NAME, USERS
-from trastienda.sources.dataset import Dataset, save_table
+from trastienda.sources.dataset import Dataset
 from trastienda.sources.remote import LoggedSource, Source
 from trastienda.sources.responses import OK, failures, read_records
 from trastienda.sources.staging import Staging, through_csv
+from trastienda.sources.tables import save_table
 
 _FAILED = "failed_requests"
 
@@ -74,10 +75,9 @@ def _stage(spark: SparkSession, fetched: Fetched, records: Mapping[str, DataFram
 def apply_column_defaults(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the records of all five tables with defaults for the members that they omit; returns the orders."""
     output_dir = output_dir or new_folder(spark, "defaults")
-    fetched = Fetched(Dataset(spark, data_dir).responses, list(TABLES_BY_NAME))
-    saved = in_parallel(
-        spark, (partial(save_table, fetched.records(table, defaults=True), output_dir, table.name) for table in TABLES)
-    )
+    fetched = Fetched(Dataset(spark, data_dir).responses, TABLES_BY_NAME, defaults=True)
+    writes = (partial(save_table, fetched.records(table), output_dir, table.name) for table in TABLES)
+    saved = in_parallel(spark, writes)
     return saved[TABLES.index(ORDERS)].select(
         "respuesta_id", "posicion", "pedido_id", "descuento", "costo_envio", "total", "n_defaulted"
     )
@@ -96,7 +96,7 @@ def fetch_orders_by_user(
     answers = fetch_by_key(source, ORDERS, Fetched(log, [USERS.name]).users(), USERS.key)
     outputs = {ORDERS.name: read_records(answers, ORDERS.columns, carry=["clave"]), _FAILED: failures(answers)}
     in_parallel(spark, (partial(save_table, rows, output_dir, name) for name, rows in outputs.items()))
-    n_orders = f"IF(outcome = '{OK}', coalesce(array_size(CAST(data AS array<variant>)), 0), NULL) AS n_orders"
+    n_orders = f"IF(outcome = '{OK}', coalesce(array_size(data), 0), NULL) AS n_orders"
     return answers.selectExpr(USERS.key, "respuesta_id", "outcome", n_orders)
 
 

@@ -12,8 +12,8 @@ from trastienda.plans.extraction.fetched import ARRIVAL, Fetched
 from trastienda.plans.profiles.users import clean, enrich, incomplete, still_incomplete
 from trastienda.runtime import in_parallel, materialize
 from trastienda.schema import CATEGORIES, LINES, ORDERS, PRODUCTS, USERS
-from trastienda.sources.dataset import save_table
 from trastienda.sources.staging import Staging
+from trastienda.sources.tables import save_table
 
 
 def extract(log: DataFrame, staging: Staging, max_orders: int | None = None, max_lines: int | None = None) -> DataFrame:

@@ -19,8 +19,9 @@ from trastienda.plans.loading.warehouse import Warehouse
 from trastienda.runtime import in_parallel, new_folder
 from trastienda.schema import CATEGORIES, LINES, ORDERS, PRODUCTS, TABLES, USERS, TableSpec
 from trastienda.sources.database import Database
-from trastienda.sources.dataset import Dataset, save_table
+from trastienda.sources.dataset import Dataset
 from trastienda.sources.staging import Staging
+from trastienda.sources.tables import save_table
 
 
 def _open(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Dataset, Staging, Warehouse]:

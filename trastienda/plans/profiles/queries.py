@@ -9,8 +9,9 @@ from trastienda.operators.transcripts import classify_lines, extract_profiles
 from trastienda.plans.profiles import audits, users
 from trastienda.runtime import in_parallel, materialize, new_folder, spread
 from trastienda.schema import PROFILE_FIELDS, USERS
-from trastienda.sources.dataset import Dataset, save_table
+from trastienda.sources.dataset import Dataset
 from trastienda.sources.staging import through_csv
+from trastienda.sources.tables import save_table
 
 _CALL = ["usuario_id", "seq"]
 

@@ -10,7 +10,8 @@ from trastienda.plans.reports.sales import sales_facts
 from trastienda.plans.reports.saved import SavedCustomerSummary, SavedMonthlyOrders, SavedReport
 from trastienda.plans.reports.views import CUSTOMER_SUMMARY, MONTHLY_ORDERS, SALES_BY_CATEGORY, register_view
 from trastienda.runtime import in_parallel, new_folder
-from trastienda.sources.dataset import Dataset, save_table
+from trastienda.sources.dataset import Dataset
+from trastienda.sources.tables import save_table
 
 
 def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,10 +122,3 @@ class Dataset(Shop):
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return self._spark.read.schema(schema).parquet(f"{self._folder}/{name}.parquet")
-
-
-def save_table(df: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
-    """Write a job's output as Parquet table ``name`` in ``folder``, replacing its earlier version, and read it."""
-    path = f"{folder}/{name}"
-    df.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(path).selectExpr(*df.columns)

@@ -1,12 +1,12 @@
 """Records out of logged API responses, whose bodies should be ``{"data": [record, ...]}``.
 
-Bodies are parsed once, strictly, into Spark's variant type. Unlike ``from_json`` this keeps decimal numbers exact,
-tells an absent member from a null one, and lets one unreadable value fail without its record or list.
+Bodies are parsed strictly into Spark's variant type and then cast to a declared schema. Unlike ``from_json`` this
+keeps decimal numbers exact, tells an absent member from a null one, and lets one bad element fail without its list.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -28,31 +28,36 @@ FAILURES_SCHEMA = (
 _END_MARK = "end of body"
 
 
-def parse_responses(log: DataFrame) -> DataFrame:
-    """Replace ``cuerpo`` by ``outcome`` and, for a usable response, by its list of records as ``data``.
+def record_schema(columns: Iterable[ColumnSpec] = (), defaults: bool = False) -> str:
+    """The type to parse records as, for :func:`read_records` with the same ``defaults``.
+
+    Members are read as text, whether or not they are quoted. Those that may take a default stay variants, which
+    are null only if the member is absent.
+    """
+    members = {column.name: "variant" if defaults and column.default else "string" for column in columns}
+    return "struct<{}>".format(", ".join(f"{name}: {kind}" for name, kind in members.items()))
+
+
+def parse_responses(log: DataFrame, record_type: str) -> DataFrame:
+    """Replace ``cuerpo`` by ``outcome`` and, for a usable response, by ``data``, an array of ``record_type``.
 
     ``outcome`` is the first that applies: ``no_answer`` without a status, ``http_error`` for a status of 400 or
     more, ``bad_body`` unless the body is one complete JSON object, ``no_list`` unless its member ``data`` is a
     list, and otherwise ``ok``. Works on streams too.
     """
     others = [name for name in log.columns if name != "cuerpo"]
-    return (
-        log.selectExpr(
-            "*", f"""IF(estado_http < 400, try_parse_json('[' || cuerpo || ',"{_END_MARK}"]'), NULL) AS _json"""
-        )
-        .selectExpr(
-            "*",
-            f"""CASE
-                WHEN estado_http IS NULL THEN '{NO_ANSWER}'
-                WHEN estado_http >= 400 THEN '{HTTP_ERROR}'
-                WHEN try_variant_get(_json, '$[1]', 'string') IS DISTINCT FROM '{_END_MARK}'
-                    OR try_variant_get(_json, '$[0]', 'struct<>') IS NULL THEN '{BAD_BODY}'
-                WHEN try_variant_get(_json, '$[0].data', 'array<struct<>>') IS NULL THEN '{NO_LIST}'
-                ELSE '{OK}'
-            END AS outcome""",
-        )
-        .selectExpr(*others, "outcome", f"IF(outcome = '{OK}', variant_get(_json, '$[0].data'), NULL) AS data")
-    )
+    json = f"""IF(estado_http < 400, try_parse_json('[' || cuerpo || ',"{_END_MARK}"]'), NULL) AS _json"""
+    is_complete = f"try_variant_get(_json, '$[1]', 'string') <=> '{_END_MARK}'"
+    is_object = rf"{is_complete} AND cuerpo RLIKE r'\A\s*\{{' AS _is_object"
+    data = f"IF(_is_object, try_variant_get(_json, '$[0].data', 'array<{record_type}>'), NULL) AS data"
+    outcome = f"""CASE
+        WHEN estado_http IS NULL THEN '{NO_ANSWER}'
+        WHEN estado_http >= 400 THEN '{HTTP_ERROR}'
+        WHEN NOT _is_object THEN '{BAD_BODY}'
+        WHEN data IS NULL THEN '{NO_LIST}'
+        ELSE '{OK}'
+    END AS outcome"""
+    return log.selectExpr("*", json).selectExpr("*", is_object, data).selectExpr(*others, outcome, "data")
 
 
 def failures(responses: DataFrame) -> DataFrame:
@@ -72,8 +77,6 @@ def read_records(
     instead, and ``n_defaulted`` counts how many did.
     """
     defaulted = [column for column in columns if defaults and column.default]
-    members = ", ".join(f"{column.name}: {'variant' if column in defaulted else 'string'}" for column in columns)
-
     values = []
     for column in columns:
         text = f"CAST(record.{column.name} AS string)"
@@ -85,5 +88,5 @@ def read_records(
         taken = " + ".join(f"int(record.{column.name} IS NULL)" for column in defaulted)
         values.append(f"{taken or 0} AS n_defaulted")
 
-    records = f"posexplode(try_variant_get(data, '$', 'array<struct<{members}>>')) AS (posicion, record)"
-    return responses.selectExpr("respuesta_id", *carry, records).selectExpr("respuesta_id", "posicion", *carry, *values)
+    records = responses.selectExpr("respuesta_id", *carry, "posexplode(data) AS (posicion, record)")
+    return records.selectExpr("respuesta_id", "posicion", *carry, *values)

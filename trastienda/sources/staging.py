@@ -11,10 +11,10 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from trastienda.runtime import exists, in_parallel, spread
+from trastienda.runtime import in_parallel, spread
 from trastienda.schema import TABLES, TABLES_BY_NAME, TableSpec
+from trastienda.sources.tables import Table
 
 # Wide enough for a 64-bit response number followed by ten digits for the place in that response.
 SEQ_TYPE = "decimal(29,0)"
@@ -25,28 +25,27 @@ RECORDS_PER_FILE = 1_000_000
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
 
 
-def write_csv(df: DataFrame, folder: str, name: str) -> None:
-    """Write ``df`` as CSV table ``name`` in ``folder``, replacing its earlier version."""
-    df.write.options(
-        **_DIALECT,
-        lineSep="\n",
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        maxRecordsPerFile=RECORDS_PER_FILE,
-    ).csv(f"{folder}/{name}", mode="overwrite")
+class CsvTable(Table):
+    """A table of CSV files. A header or a record that does not fit the schema is an error."""
 
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
+        rows.write.options(
+            **_DIALECT,
+            lineSep="\n",
+            emptyValue="",
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+            maxRecordsPerFile=RECORDS_PER_FILE,
+        ).csv(folder)
 
-def read_csv(spark: SparkSession, folder: str, name: str, schema: StructType | str) -> DataFrame:
-    """Read what :func:`write_csv` wrote. A header or a record that does not fit ``schema`` is an error."""
-    reader = spark.read.options(**_DIALECT, lineSep="\n", multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.schema(schema).csv(f"{folder}/{name}")
+    def _read_files(self, folders: list[str]) -> DataFrame:
+        strict = {"enforceSchema": False, "mode": "FAILFAST"}
+        return self._spark.read.load(folders, "csv", self._schema, **_DIALECT, **strict, lineSep="\n", multiLine=True)
 
 
 def through_csv(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write ``df`` as CSV and return what reads back."""
-    write_csv(df, folder, name)
-    return read_csv(df.sparkSession, folder, name, df.schema)
+    """Write ``df`` as CSV table ``name`` in ``folder``, replacing its earlier version, and return what reads back."""
+    return CsvTable(df.sparkSession, f"{folder}/{name}", df.schema).replace(df)
 
 
 class Staging:
@@ -57,21 +56,23 @@ class Staging:
 
     def write(self, batches: Mapping[str, DataFrame]) -> None:
         """Stage the batches, given by table name, replacing what was staged for those tables before."""
-        declared = {name: batch.selectExpr("seq", *TABLES_BY_NAME[name].names) for name, batch in batches.items()}
-        in_parallel(self._spark, (partial(write_csv, batch, self.folder, name) for name, batch in declared.items()))
+        writes = (partial(self._staged(TABLES_BY_NAME[name]).replace, batch) for name, batch in batches.items())
+        in_parallel(self._spark, writes)
 
     def read(self, table: TableSpec) -> DataFrame:
         """A staged table with its cells as text, so that the load can tell unreadable cells from empty ones.
 
         Where the table was not staged by :meth:`write`, a single file ``<table>.csv`` is read instead.
         """
-        if exists(self._spark, f"{self.folder}/{table.name}"):
-            return read_csv(self._spark, self.folder, table.name, f"seq {SEQ_TYPE}, {table.text_schema}")
-        return self._read_single_file(table)
+        staged = self._staged(table)
+        return staged.read() if staged.version() else self._read_single_file(table)
 
     def batches(self) -> dict[str, DataFrame]:
         return {table.name: self.read(table) for table in TABLES}
 
+    def _staged(self, table: TableSpec) -> CsvTable:
+        return CsvTable(self._spark, f"{self.folder}/{table.name}", f"seq {SEQ_TYPE}, {table.text_schema}")
+
     def _read_single_file(self, table: TableSpec) -> DataFrame:
         """A file from another tool. Columns are found by their header, and rows arrive in the order of the file."""
         rows = self._spark.read.options(**_DIALECT, multiLine=True).csv(f"{self.folder}/{table.name}.csv")

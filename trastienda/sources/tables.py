@@ -1,8 +1,9 @@
-"""Parquet tables whose writes show wholly or not at all.
+"""Tables of files whose writes show wholly or not at all.
 
 Every write goes to a folder of its own and ends by creating a marker file. Readers take only marked folders, so a
-write that was cut short never shows, and a DataFrame that was read earlier keeps seeing the same files. Nothing is
-renamed or deleted, which makes this as safe on object stores as on HDFS. A table has one writer at a time.
+write that was cut short never shows, and a DataFrame that was read earlier keeps seeing the same files. Replacing a
+table supersedes its earlier folders. Nothing is renamed or deleted, which makes this as safe on object stores as on
+HDFS, and means that a mistyped path cannot destroy data. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trastienda.operators.joins import TouchedKeys
 from trastienda.runtime import hadoop_path
@@ -29,7 +31,7 @@ class _Commit(NamedTuple):
     number: str
     kind: str
     attempt: str
-    label: str
+    label: str = ""
 
 
 class Split(NamedTuple):
@@ -40,13 +42,14 @@ class Split(NamedTuple):
 
 
 class Table:
-    """A table that grows by appends or is replaced as a whole.
+    """A Parquet table that grows by appends or is replaced as a whole.
 
-    A write may carry a label, such as the name of the batch that it comes from. A label is committed only once,
-    so replaying a batch after a failure writes nothing twice.
+    Written rows are reduced and cast to ``schema``; without one, the table has the columns of its files. A write
+    may carry a label, such as the name of the batch that it comes from. A label is committed only once, so
+    replaying a batch after a failure writes nothing twice.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None) -> None:
         self._spark, self._path, self._schema = spark, path, schema
 
     def version(self) -> int:
@@ -57,6 +60,10 @@ class Table:
         """The label of the latest commit that has one, or an empty string."""
         return next((commit.label for commit in reversed(self._commits()) if commit.label), "")
 
+    def folders(self) -> list[str]:
+        """The folders that hold the current rows, for other tools to read."""
+        return [self._folder(commit) for commit in _live(self._commits())]
+
     def read(self, before: str | None = None) -> DataFrame:
         """The committed rows; with ``before``, as they were until that label was committed."""
         return self._rows(_live(list(takewhile(lambda commit: commit.label != before, self._commits()))))
@@ -77,14 +84,23 @@ class Table:
         """Make ``rows``, which may be computed from this table, its whole content, and return them as written."""
         return self._commit(rows, _REPLACE, label)
 
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+
+    def _read_files(self, folders: list[str]) -> DataFrame:
+        return self._spark.read.load(folders, "parquet", self._schema)
+
     def _commit(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
         if not re.fullmatch(r"[\w.-]*", label, re.ASCII):
             raise ValueError(f"A label may hold only letters, digits, '.', '_' and '-': {label!r}")
         commits = self._commits()
         if earlier := [commit for commit in commits if label and commit.label == label]:
             return self._rows(earlier)
+        if self._schema is not None:
+            rows = rows.to(StructType.fromDDL(self._schema) if isinstance(self._schema, str) else self._schema)
+
         commit = _Commit(f"{_last_number(commits) + 1:010d}", kind, uuid.uuid4().hex[:12], label)
-        rows.to(self._rows([]).schema).write.parquet(self._folder(commit))
+        self._write_files(rows, self._folder(commit))
         file_system, marker = hadoop_path(self._spark, f"{self._folder(commit)}/{_MARKER}")
         file_system.create(marker, False).close()
         return self._rows([commit])
@@ -95,10 +111,12 @@ class Table:
         return sorted(_Commit(*folder.split("-", 3)) for folder in folders)
 
     def _folder(self, commit: _Commit) -> str:
-        return f"{self._path}/{'-'.join(commit)}"
+        return f"{self._path}/{'-'.join(filter(None, commit))}"
 
     def _rows(self, commits: Sequence[_Commit]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*map(self._folder, commits))
+        rows = self._read_files([self._folder(commit) for commit in commits])
+        # The limit tells the optimiser that there are no rows, so that it drops the joins against them.
+        return rows if commits else rows.limit(0)
 
 
 def _live(commits: Sequence[_Commit]) -> Sequence[_Commit]:
@@ -110,6 +128,21 @@ def _last_number(commits: Sequence[_Commit]) -> int:
     return int(commits[-1].number) if commits else 0
 
 
+class _PartitionedTable(Table):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, column: str | None) -> None:
+        super().__init__(spark, path, schema)
+        self._column = column
+
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder, partitionBy=self._column)
+
+
+def save_table(df: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
+    """Write a job's output as table ``name`` in ``folder``, replacing its earlier version, and read it back."""
+    table = _PartitionedTable(df.sparkSession, f"{folder}/{name}", df.schema, partition_by)
+    return table.replace(df).selectExpr(*df.columns)
+
+
 class KeyedTable:
     """A table in which a write replaces all rows of the keys that it holds, and leaves other keys alone.
 

@@ -12,7 +12,7 @@ from trastienda.operators.transcripts import extract_profiles
 from trastienda.plans.profiles.users import HEARD, clean, incomplete
 from trastienda.sources.dataset import Shop
 from trastienda.sources.tables import KeyedTable
-from trastienda.streaming.job import StreamJob
+from trastienda.streaming.job import StreamJob, drop_copies
 
 
 class ProfileCompletion(StreamJob):
@@ -67,11 +67,14 @@ class CallEpisodes(StreamJob):
 
     def prepare(self, calls: DataFrame) -> DataFrame:
         dated = calls.where("fecha_llamada IS NOT NULL").select("usuario_id", "seq", "fecha_llamada")
-        return dated.dropDuplicates(["usuario_id", "seq"])
+        return drop_copies(dated, ["usuario_id", "seq"])
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        span = [F.expr("min(first_call) AS first_call"), F.expr("max(last_call) AS last_call")]
-        span.append(F.expr("sum(n_calls) AS n_calls"))
+        span = [
+            F.expr("min(first_call) AS first_call"),
+            F.expr("max(last_call) AS last_call"),
+            F.expr("sum(n_calls) AS n_calls"),
+        ]
         days = (
             batch.selectExpr("usuario_id", "fecha_llamada AS first_call", "fecha_llamada AS last_call", "1 AS n_calls")
             .groupBy("usuario_id", utc_date("first_call").alias("day"))

@@ -3,11 +3,27 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
+def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each record once, however often and however late it is delivered again. ``keys`` must not be null.
+
+    Spark's streaming deduplication sends every copy of a record to one task. Copies within each Arrow batch are
+    therefore dropped first, so that a record that floods the stream hardly reaches the shuffle.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(~batch.select(keys).to_pandas().duplicated()))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
+
+
 class StreamJob(ABC):
     """A job that keeps tables under ``folder`` up to date from one or more streams.
 

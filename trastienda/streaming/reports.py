@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.operators.constraints import valid_rows
 from trastienda.operators.joins import TouchedKeys
 from trastienda.operators.selection import append_batches, first_per_key
+from trastienda.operators.uniqueness import insert_ignore
 from trastienda.plans.reports.sales import order_month, product_categories, status_counts, with_status
 from trastienda.runtime import in_parallel
 from trastienda.schema import LINES, MONEY, MONEY_SUM, ORDERS
@@ -80,15 +79,18 @@ class CategorySales(StreamJob):
         return append_batches([orders, lines])
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        lines = batch.where("detalle_id IS NOT NULL").join(product_categories(self._shop), "producto_id", "left")
-        new_orders, new_lines = in_parallel(
-            self.spark,
-            [
-                partial(_append_unseen, self._orders, batch.where("detalle_id IS NULL"), ORDERS.key, label),
-                partial(_append_unseen, self._lines, lines, LINES.key, label),
-            ],
-        )
-        touched = TouchedKeys(batch, "pedido_id")
+        touched = TouchedKeys(batch, ORDERS.key)
+
+        def record_orders() -> DataFrame:
+            known = touched.select_from(self._orders.read(before=label))
+            return self._orders.append(insert_ignore(batch.where("detalle_id IS NULL"), known, [ORDERS.key]), label)
+
+        def record_lines() -> DataFrame:
+            known = TouchedKeys(batch, LINES.key).select_from(self._lines.read(before=label))
+            unseen = insert_ignore(batch.where("detalle_id IS NOT NULL"), known, [LINES.key])
+            return self._lines.append(unseen.join(product_categories(self._shop), "producto_id", "left"), label)
+
+        new_orders, new_lines = in_parallel(self.spark, [record_orders, record_lines])
         orders, lines = (
             touched.select_from(seen.read(before=label))
             .selectExpr("*", "false AS is_new")
@@ -102,11 +104,6 @@ class CategorySales(StreamJob):
         return self._report.read()
 
 
-def _append_unseen(seen: Table, rows: DataFrame, key: str, label: str) -> DataFrame:
-    known = TouchedKeys(rows, key).select_from(seen.read(before=label))
-    return seen.append(first_per_key(rows, [key], ["seq"]).join(known, key, "left_anti"), label)
-
-
 def _sales_gained(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """What the pairs of delivered order and line in which either ``is_new`` add to the category report."""
     sums = "struct(count(*) {0} AS n, sum(cantidad) {0} AS units, sum(subtotal) {0} AS amount)"

@@ -17,9 +17,10 @@ from trastienda.sources.responses import (
     failures,
     parse_responses,
     read_records,
+    record_schema,
 )
 from trastienda.sources.tables import KeyedTable, Table
-from trastienda.streaming.job import StreamJob
+from trastienda.streaming.job import StreamJob, drop_copies
 
 
 class LineIngestion(StreamJob):
@@ -32,7 +33,8 @@ class LineIngestion(StreamJob):
         self.failed = Table(spark, f"{folder}/failed_requests", FAILURES_SCHEMA)
 
     def prepare(self, responses: DataFrame) -> DataFrame:
-        return parse_responses(responses.where(f"recurso = '{LINES.name}'").dropDuplicates(["respuesta_id"]))
+        unseen = drop_copies(responses.where(f"recurso = '{LINES.name}'"), ["respuesta_id"])
+        return parse_responses(unseen, record_schema(LINES.columns))
 
     def apply(self, batch: DataFrame, label: str) -> None:
         lines = read_records(batch, LINES.columns, carry=["solicitado_en"])
@@ -59,11 +61,11 @@ class FetchHealth(StreamJob):
 
     def prepare(self, responses: DataFrame) -> DataFrame:
         # Bodies are judged and dropped first, so that only short rows are shuffled.
-        judged = parse_responses(responses).select(
+        judged = parse_responses(responses, record_schema()).select(
             "respuesta_id", utc_hour("solicitado_en").alias("hour_start"), "recurso", "outcome", "duracion_ms"
         )
         return (
-            judged.dropDuplicates(["respuesta_id"])
+            drop_copies(judged, ["respuesta_id"])
             .groupBy("hour_start", "recurso")
             .agg(
                 F.expr("count(*) AS n_requests"),
