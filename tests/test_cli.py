@@ -1,5 +1,4 @@
 import pytest
-from pyspark.errors import AnalysisException
 
 from tests.support import at, call, frame, rows_of
 from trastienda.cli import main
@@ -34,9 +33,9 @@ def test_a_strict_load_fails_where_a_plain_one_quarantines(spark, tmp_path, caps
         assert "Ana Ruiz" in capsys.readouterr().out
 
 
-def test_a_report_on_a_missing_warehouse_is_an_error(spark, tmp_path):
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-        main(["report", "vista_pedidos_mensuales", "--warehouse", str(tmp_path)])
+def test_a_report_on_a_missing_warehouse_is_an_error(spark, tmp_path, capsys):
+    assert main(["report", "vista_pedidos_mensuales", "--warehouse", str(tmp_path)]) == 2
+    assert "Path does not exist" in capsys.readouterr().err
 
 
 def test_a_query_prints_its_rows(spark, odd_dir, capsys):

@@ -78,6 +78,18 @@ def test_a_second_download_asks_only_for_what_is_missing(spark, tmp_path):
     assert rows_of(line_requests.select("clave")) == [("21",), ("20",), ("10",)]
 
 
+def test_failed_pages_stay_open(spark):
+    log = [
+        response(1, "usuarios", None, '{"data": []}'),
+        response(2, "usuarios", None, None, status=None),
+        response(3, "productos", "0", "<html>"),
+        response(4, "productos", "120", '{"data": []}'),
+    ]
+    still_open = Pages(users=2, products=2).open_requests(spark, Fetched(frame(spark, "respuestas_api", log)))
+    expected = [("usuarios", None), ("productos", "0"), ("categorias", "0")]
+    assert_same_rows(still_open.select("recurso", "clave"), expected)
+
+
 def test_extraction_keeps_arrival_order_applies_caps_and_reports(spark, tmp_path):
     def answered(number, resource, key, route):
         return response(number, resource, key, json.dumps({"data": RECORDS[route]}, default=str))

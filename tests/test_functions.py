@@ -55,7 +55,7 @@ def test_cleaning(spark, function):
 )
 def test_text_functions_agree_with_python_on_random_text(spark, function, in_python):
     draw = random.Random(1)
-    alphabet = "aAzZñÑéÉßǆﬁİıªжЖ中😀1'-_. \t\n\x1c\x85\u00a0\u2028\u3000\u200b\u0301"
+    alphabet = "aAzZñÑéÉßǆﬁİıªжЖ中😀𐐀𐐨1'-_. \t\n\x1c\x85\u00a0\u2028\u3000\u200b\u0301"
     texts = ["".join(draw.choices(alphabet, k=draw.randrange(9))) for _ in range(3000)]
     assert applied(spark, function, texts) == [in_python(text) for text in texts]
 

@@ -12,6 +12,11 @@ def cluster_session(master, settings):
     return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 
 
+def test_recommended_settings_give_way_to_chosen_ones(spark):
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/St_Johns"
+    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     [file] = materialize(spark.range(1).coalesce(1)).inputFiles()
     assert Path(urlparse(file).path).is_relative_to(urlparse(shared_folder(spark)).path)

@@ -1,8 +1,13 @@
 """All transcripts here are made up for the tests."""
 
+import random
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, call, frame, incoming, rows_of, user
+from trastienda.functions import call_rules
 from trastienda.functions.call_rules import Rule
 from trastienda.operators.transcripts import HEARD_SUFFIX, classify_lines, extract_profiles
 from trastienda.plans.profiles.users import clean, enrich
@@ -58,6 +63,28 @@ def test_profile(extracted, case):
     assert given == PROFILES[case][1]
 
 
+def test_the_tuned_patterns_match_what_their_plain_forms_match(spark):
+    plain = {
+        call_rules.PHONE: r"(?i)(?:número es|teléfono es|es el|es)\s*([+\d\s.()-]+)",
+        call_rules.AGE: r"[Tt]engo\s+(\d{1,3})\s+años",
+        call_rules.GENDER: r"(?i)\b(femenino|masculino|mujer|hombre|no binario|otro)\b",
+        call_rules.GENDER_ALIAS: r"(?i)\b(f|m|nobinario|no-binario)\b",
+        call_rules.NAME: r"(?i)(?:me llamo|soy|con|habla)\s+([a-záéíóúñ]{2,}(?: [a-záéíóúñ]{2,})+)",
+        call_rules.EMAIL: r"([a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,})",
+        call_rules.CITY: r"(?i)(?:soy de|vivo en|ciudad es|resido en)\s+([a-záéíóúñ]{2,}(?:\s+[a-záéíóúñ]+)*)",
+    }
+    words = "NÚMERO ES,es el,eſ,Tengo,7 años,٣4,555,+(1),MUJER,no binario,NO-BINARIO,f,M,ſoy,con,Habla,VIVO EN,soy de"
+    words = [*words.split(","), "İñigo", "ıa", "Güe", "y", "a.b", "@x.es", "@", "²", "_", "😀", "𝐚"]
+    gaps = ["", "", " ", " ", " ", "  ", "\t", "\r", "\x1d", "\u00a0", "\u200b", "\u0301", "-", "."]
+    draw = random.Random(1)
+    lines = ["".join(draw.choice(words) + draw.choice(gaps) for _ in range(8)) for _ in range(20_000)]
+
+    captures = frame(spark, "line string", zip(lines)).select("line", *(F.regexp_extract("line", p, 1) for p in plain))
+    expected = [(line, *((re.findall(pattern, line) or [""])[0] for pattern in plain.values())) for line in lines]
+    assert all(any(column) for column in zip(*expected))
+    assert_same_rows(captures, expected)
+
+
 def test_callers_can_bring_their_own_rules(spark):
     rules = [Rule("order", r"pedido (\d+)", lambda capture: {"pedido": capture.cast("bigint")})]
     calls = frame(spark, "transcripcion string", [("Cliente: El pedido 7\nCliente: Digo, el pedido 8",)])

@@ -8,6 +8,7 @@ import sys
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from trastienda.catalog import all_queries
@@ -52,7 +53,7 @@ _STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a strict load stopped at a violation."""
+    """Run one command. The exit status is 1 if a strict load stopped at a violation, and 2 for a wrong path or SQL."""
     args = _parser().parse_args(argv)
     try:
         args.run(SparkSession.getActiveSession() or build_session(args.master), args)
@@ -60,6 +61,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         _show(args, stop.report)
         print(stop, file=sys.stderr)
         return 1
+    except AnalysisException as error:
+        print(error.getMessage(), file=sys.stderr)
+        return 2
     return 0
 
 

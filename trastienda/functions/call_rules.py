@@ -21,15 +21,18 @@ from trastienda.functions.text import SPACE, capitalize, title_case
 CUSTOMER = "Cliente:"
 AGENT = "Agente:"
 
+# Word boundaries. Java looks behind in UTF-16 units, of which a character may take two.
+WORD_START = r"(?<![\p{L}\p{N}_]{1,2})"
+WORD_END = r"(?![\p{L}\p{N}_])"
+
 # The Spanish cues for each detail; group 1 captures the detail. A leading lookahead only lists the cues' first
 # letters, which halves the search time. Repeats are possessive and an email starts only at the start of a word,
 # which keeps time linear and the stack flat on very long lines.
 LETTER = "[a-záéíóúñ]"
-WORD = r"[\p{L}\p{N}_]"
 PHONE = rf"(?iu)(?=[nte])(?:número es|teléfono es|es el|es){SPACE}*([+\p{{Nd}}{SPACE}.()-]+)"
 AGE = rf"[Tt]engo{SPACE}++(\p{{Nd}}{{1,3}}){SPACE}++años"
-GENDER = rf"(?iu)(?=[fmhno])(?<!{WORD})(femenino|masculino|mujer|hombre|no binario|otro)(?!{WORD})"
-GENDER_ALIAS = rf"(?iu)(?=[fmn])(?<!{WORD})(f|m|nobinario|no-binario)(?!{WORD})"
+GENDER = rf"(?iu)(?=[fmhno]){WORD_START}(femenino|masculino|mujer|hombre|no binario|otro){WORD_END}"
+GENDER_ALIAS = rf"(?iu)(?=[fmn]){WORD_START}(f|m|nobinario|no-binario){WORD_END}"
 NAME = rf"(?iu)(?=[msch])(?:me llamo|soy|con|habla){SPACE}++({LETTER}{{2,}}+(?: {LETTER}{{2,}}+)++)"
 EMAIL = r"(?<![a-zA-Z0-9._%+-])([a-zA-Z0-9._%+-]++@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,})"
 CITY = rf"(?iu)(?=[svcr])(?:soy de|vivo en|ciudad es|resido en){SPACE}++({LETTER}{{2,}}+(?:{SPACE}++{LETTER}++)*+)"

@@ -28,7 +28,7 @@ def title_case(text: Column | str) -> Column:
 
     ``initcap`` alone starts a word only after a space, so the text is first cut in front of every run.
     """
-    runs = F.split(text, f"(?<!{CASED})(?={CASED})")
+    runs = F.regexp_extract_all(text, F.lit(f"{CASED}+[^{CASED}]*|[^{CASED}]+"), 0)
     return F.array_join(F.transform(runs, F.initcap), "")
 
 

@@ -26,17 +26,18 @@ class Pages:
     categories: int = 1
     sizes: PageSizes = field(default_factory=PageSizes)
 
-    def requests(self, spark: SparkSession) -> DataFrame:
-        """Catalogue pages are keyed by their offset. User pages are random draws and have no key."""
-        paged = (
-            (USERS.name, self.users, "NULL"),
-            (PRODUCTS.name, self.products, f"id * {self.sizes.products}"),
-            (CATEGORIES.name, self.categories, f"id * {self.sizes.categories}"),
-        )
-        return append_batches(
-            spark.range(pages).selectExpr(f"'{resource}' AS recurso", f"string({offset}) AS clave", "id AS needed_at")
-            for resource, pages, offset in paged
-        )
+    def open_requests(self, spark: SparkSession, fetched: Fetched) -> DataFrame:
+        """The pages without a usable response. User pages are random draws, so they are counted rather than keyed."""
+        draws = spark.range(min(fetched.usable(USERS.name).count(), self.users), self.users)
+        requests = [draws.selectExpr(f"'{USERS.name}' AS recurso", "string(NULL) AS clave", "id AS needed_at")]
+        for resource, pages, size in (
+            (PRODUCTS.name, self.products, self.sizes.products),
+            (CATEGORIES.name, self.categories, self.sizes.categories),
+        ):
+            offsets = spark.range(0, pages * size, size)
+            wanted = offsets.selectExpr(f"'{resource}' AS recurso", "string(id) AS clave", "id AS needed_at")
+            requests.append(wanted.join(fetched.usable(resource), "clave", "left_anti"))
+        return append_batches(requests)
 
 
 def response_log(spark: SparkSession, folder: str) -> Table:
@@ -48,10 +49,10 @@ def download(spark: SparkSession, source: Source, log: Table, pages: Pages | Non
     """Fetch the pages, then the calls and orders of their users, then the lines of those orders, into ``log``.
 
     Failures are logged and skipped. Running this again on the same log asks only for what is still missing, so it
-    both resumes a stopped download and retries failed keys. Returns the whole log.
+    both resumes a stopped download and retries failed pages and keys. Returns the whole log.
     """
-    if not log.version():
-        _ask(source, (pages or Pages()).requests(spark), log)
+    paged = Fetched(log.read(), [USERS.name, PRODUCTS.name, CATEGORIES.name])
+    _ask(source, (pages or Pages()).open_requests(spark, paged), log)
     _ask(source, Fetched(log.read()).open_requests(), log)
     _ask(source, Fetched(log.read()).open_requests().where("attempts = 0"), log)
     return log.read()

@@ -48,9 +48,13 @@ class Fetched:
         """The responses that give no records, and why."""
         return failures(self._responses)
 
+    def usable(self, resource: str) -> DataFrame:
+        """The responses for a resource that hold a list of records, even an empty one."""
+        return self._responses.where(f"recurso = '{resource}' AND outcome = '{OK}'")
+
     def records(self, table: TableSpec, carry: Sequence[str] = ()) -> DataFrame:
         """The records of all usable responses for ``table``, whatever they were requested for."""
-        return read_records(self._usable(table.name), table.columns, carry, self._defaults)
+        return read_records(self.usable(table.name), table.columns, carry, self._defaults)
 
     def users(self) -> DataFrame:
         return self.records(USERS)
@@ -65,7 +69,7 @@ class Fetched:
 
     def first_calls(self) -> DataFrame:
         """Each user's call: the first record of their earliest usable response. An empty list gives none."""
-        earliest = first_per_key(self._usable(CALLS), ["asked_id"], ["respuesta_id"])
+        earliest = first_per_key(self.usable(CALLS), ["asked_id"], ["respuesta_id"])
         calls = read_records(earliest, RESOURCES[CALLS], carry=["asked_id"])
         return calls.where("posicion = 0").selectExpr("asked_id AS usuario_id", "posicion AS seq", "transcripcion")
 
@@ -101,11 +105,8 @@ class Fetched:
             .selectExpr("recurso", "string(asked_id) AS clave", "attempts", "last_status", "last_attempt", "needed_at")
         )
 
-    def _usable(self, resource: str) -> DataFrame:
-        return self._responses.where(f"recurso = '{resource}' AND outcome = '{OK}'")
-
     def _requested_for(self, parent_ids: DataFrame, table: TableSpec, limit: int | None) -> DataFrame:
-        responses = filter_by_parents(self._usable(table.name), {"asked_id": parent_ids.toDF("asked_id")})
+        responses = filter_by_parents(self.usable(table.name), {"asked_id": parent_ids.toDF("asked_id")})
         records = read_records(responses, table.columns, defaults=self._defaults)
         return records if limit is None else page_rows(records, ["respuesta_id", "posicion"], limit)
 

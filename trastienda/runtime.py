@@ -17,8 +17,13 @@ T = TypeVar("T")
 
 _MAX_CONCURRENT_ACTIONS = 8
 
-RECOMMENDED_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording a Python call site for every column expression dominates the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -29,15 +34,19 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A JSON object that names a member twice keeps the last value instead of being refused.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Recording a Python call site for every column expression dominates the time it takes to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("trastienda").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session, with the recommended settings wherever neither ``settings`` nor the cluster has its own.
+
+    Leave ``master`` unset under ``spark-submit``.
+    """
+    builder = SparkSession.builder.appName("trastienda").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name in RECOMMENDED_SETTINGS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, RECOMMENDED_SETTINGS[name])
+    return spark
 
 
 def is_single_process(spark: SparkSession) -> bool:
