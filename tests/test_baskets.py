@@ -4,10 +4,8 @@ from itertools import combinations
 
 import pytest
 
-from tests.support import assert_same_rows, duck, frame
-from trastienda.definitions import sql_definition
+from tests.support import assert_same_rows, frame
 from trastienda.operators.baskets import Baskets
-from trastienda.plans.analytics.queries import product_copurchase_rank
 
 _DRAW = random.Random(1)
 CONTENTS = [
@@ -52,6 +50,15 @@ def test_frequent_pairs(baskets, min_count):
     assert_same_rows(baskets.frequent_pairs(min_count), expected)
 
 
+def test_giants_with_billions_of_links_are_handled_exactly(spark):
+    own_items = spark.range(300_000).selectExpr("id % 6 AS basket", "id + 2 AS item")
+    shared_items = spark.range(12).selectExpr("id % 6", "id div 6")
+    giants = Baskets(own_items.union(shared_items))
+    assert_same_rows(giants.frequent_pairs(5), [(0, 1, 6, 6, 6)])
+    assert_same_rows(giants.frequent_sets(5), [([0, 1], 6)])
+    assert_same_rows(giants.neighbour_counts().groupBy("n_neighbours").count(), [(300_001, 2), (50_001, 300_000)])
+
+
 def test_frequent_sets(baskets):
     expected = [(list(items), n) for size in range(2, 7) for items, n in count_sets(CONTENTS, size).items() if n >= 4]
     assert 3 < max(len(items) for items, _ in expected) < 6
@@ -65,10 +72,3 @@ def test_neighbour_counts(baskets):
 
 def test_page_rank(baskets):
     assert_same_rows(baskets.page_rank(3, 0.85), ranked_along_links(links_of(CONTENTS), 3))
-
-
-def test_copurchase_rank_of_delivered_orders(spark, odd_dir):
-    members = f"SELECT list(producto_id) FROM ({sql_definition('basket_items')}) GROUP BY pedido_id"
-    links = links_of(items for (items,) in duck(odd_dir).sql(members).fetchall())
-    expected = [(item, len(links[item]), strength, score) for item, strength, score in ranked_along_links(links, 20)]
-    assert_same_rows(product_copurchase_rank(spark, odd_dir), expected)

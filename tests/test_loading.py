@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, batch_of, category, frame, line, order, product, rows_of, shop_of, user
 from trastienda.plans.loading.changes import merge
-from trastienda.plans.loading.load import LoadStopped, audit, load, load_strictly
+from trastienda.plans.loading.load import LoadStopped, audit, load, load_strictly, reload_quarantine
 from trastienda.plans.loading.warehouse import Warehouse
 from trastienda.schema import CATEGORIES, LINES, ORDERS, PRODUCTS, TABLES, USERS
 from trastienda.sources.tables import Table
@@ -101,12 +101,19 @@ def test_a_strict_load_skips_duplicates_and_orphan_orders(spark, tmp_path):
     assert rows_of(report) == [("pedidos", "committed", 0, None, 1)]
 
 
-def test_quarantined_rows_load_once_their_parent_is_there(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path))
-    warehouse.load(ORDERS, batch_of(spark, ORDERS, [order(100, 1)]))
-    warehouse.load(USERS, batch_of(spark, USERS, [user(1)]))
-    warehouse.load(ORDERS, warehouse.quarantined(ORDERS))
-    assert rows_of(warehouse.orders) == rows_of(frame(spark, "pedidos", [order(100, 1)]))
+def test_quarantined_rows_load_in_their_first_order_once_their_parents_are_there(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), seed=shop_of(spark, productos=[product(10, 1)]))
+    for table, records in [
+        (LINES, [line(1, 100, 10), line(2, 200, 10)]),
+        (ORDERS, [order(200, 2), order(100, 1, notas="first")]),
+        (ORDERS, [order(100, 1, notas="second")]),
+        (USERS, [user(1)]),
+    ]:
+        warehouse.load(table, batch_of(spark, table, records))
+
+    recovered = reload_quarantine(warehouse)
+    assert {name: rows.count() for name, rows in recovered.items()} == {PRODUCTS.name: 0, ORDERS.name: 1, LINES.name: 1}
+    assert rows_of(warehouse.orders) == rows_of(frame(spark, "pedidos", [order(100, 1, notas="first")]))
 
 
 def test_a_merge_takes_the_last_acceptable_version_and_can_be_repeated(spark, tmp_path):

@@ -12,10 +12,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from trastienda.catalog import all_queries
+from trastienda.operators.selection import stage_counts
 from trastienda.plans.extraction.download import Pages, download, response_log
 from trastienda.plans.extraction.stage import extract
 from trastienda.plans.loading.export import control_totals, export
-from trastienda.plans.loading.load import LoadStopped, audit, load, load_strictly
+from trastienda.plans.loading.load import LoadStopped, audit, load, load_strictly, reload_quarantine
 from trastienda.plans.loading.warehouse import Warehouse
 from trastienda.plans.reports.saved import SavedCustomerSummary, SavedMonthlyOrders
 from trastienda.plans.reports.views import VIEWS, register_view, register_views
@@ -88,6 +89,11 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(args, report, audit(warehouse))
 
 
+def _reload(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Insert the quarantined rows whose parents have arrived since."""
+    _show(args, stage_counts(reload_quarantine(Warehouse(spark, args.warehouse))))
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Extract, load and report in one run."""
     result = refresh(_read_log(spark, args.log), Staging(spark, args.staging), _open_warehouse(spark, args))
@@ -205,6 +211,7 @@ def _parser() -> argparse.ArgumentParser:
     for seeded in (loading, command("refresh", _refresh, "log", "staging", "warehouse")):
         seeded.add_argument("--seed", help="a dataset whose stored tables a new warehouse starts from")
     command("bootstrap", _bootstrap, "data", "staging", "warehouse")
+    command("reload", _reload, "warehouse")
     command("save-reports", _save_reports, "warehouse")
 
     reporting = command("report", _report, "warehouse")

@@ -18,7 +18,7 @@ from trastienda.operators.selection import append_batches
 from trastienda.runtime import materialize, materialize_counted, shuffle_partitions
 
 BLOCK_SIZE = 256
-MAX_SET_ASIDE = 32
+MAX_LISTED_GIANTS = 48
 
 _MIN_BASKETS_PER_TASK = 10_000
 
@@ -40,31 +40,37 @@ class Baskets:
     def frequent_pairs(self, min_count: int) -> DataFrame:
         """``item_a < item_b`` that share at least ``min_count`` baskets, with ``n_both``, ``n_a`` and ``n_b``.
 
-        Items that are rare by themselves are dropped first. Fewer than ``min_count`` baskets cannot make a pair
-        frequent, so that many of the largest giants propose no candidates: each item just remembers which of them it
-        is in, and they are added to the counts of the candidates that other baskets propose.
+        Items that are rare by themselves are dropped first, and candidates are counted before they are shuffled.
+        The largest giants are not counted pair by pair: each item remembers which of them it is in, and a
+        candidate's two lists are intersected. Nor does an item propose candidates in the ``min_count - 1`` largest
+        of its giants, since a frequent pair must also meet somewhere else (the prefix filter of Chaudhuri, Ganti and
+        Kaushik, "A primitive operator for similarity joins in data cleaning", ICDE 2006).
         """
-        set_aside = self._largest_giants[: min_count - 1]
+        giants = self._largest_giants
+        largest_first = f"CAST(array({', '.join(map(str, giants))}) AS array<bigint>)"
+        its_giants = f"array_intersect({largest_first}, collect_list(basket) FILTER (WHERE {_among(giants)}))"
         frequent = materialize(
             self._items.groupBy("item")
-            .agg(F.expr("count(*) AS n"), F.expr(f"collect_list(basket) FILTER (WHERE {_among(set_aside)}) AS aside"))
+            .agg(F.expr("count(*) AS n"), F.expr(f"{its_giants} AS giants"))
             .where(f"n >= {min_count}")
         )
-        proposing = self._items.where(f"NOT {_among(set_aside)}").join(frequent, "item", "left_semi")
+        proposing = self._items.join(frequent, "item").where(
+            f"NOT ({_among(giants)} AND array_contains(slice(giants, 1, {min_count - 1}), basket))"
+        )
         candidates = (
             self._tiles(proposing)
-            .selectExpr("explode(lower_items) AS item_a", "higher_items")
-            .selectExpr("item_a", "explode(higher_items) AS item_b")
+            .selectExpr("basket", "explode(lower_items) AS item_a", "higher_items")
+            .selectExpr("basket", "item_a", "explode(higher_items) AS item_b")
             .where("item_a < item_b")
             .groupBy("item_a", "item_b")
-            .agg(F.expr("count(*) AS n_both"))
-            .where(f"n_both >= {min_count - len(set_aside)}")
+            .agg(F.expr(f"count_if(NOT {_among(giants)}) AS n"))
+            .where(f"n >= {min_count - len(giants)}")
         )
         return (
-            candidates.join(frequent.toDF("item_a", "n_a", "aside_a"), "item_a")
-            .where(f"n_both + size(aside_a) >= {min_count}")
-            .join(frequent.toDF("item_b", "n_b", "aside_b"), "item_b")
-            .selectExpr("item_a", "item_b", "n_both + size(array_intersect(aside_a, aside_b)) AS n_both", "n_a", "n_b")
+            candidates.join(frequent.toDF("item_a", "n_a", "giants_a"), "item_a")
+            .where(f"n + size(giants_a) >= {min_count}")
+            .join(frequent.toDF("item_b", "n_b", "giants_b"), "item_b")
+            .selectExpr("item_a", "item_b", "n + size(array_intersect(giants_a, giants_b)) AS n_both", "n_a", "n_b")
             .where(f"n_both >= {min_count}")
         )
 
@@ -175,11 +181,11 @@ class Baskets:
 
     @cached_property
     def _largest_giants(self) -> list[int]:
-        """Up to ``MAX_SET_ASIDE`` baskets, the largest first."""
+        """Up to ``MAX_LISTED_GIANTS`` baskets, the largest first."""
         if self._max_size <= self._giant_size:
             return []
         giants = self._sizes.where(f"size > {self._giant_size}").orderBy(F.desc("size"), "basket")
-        return [row.basket for row in giants.take(MAX_SET_ASIDE)]
+        return [row.basket for row in giants.take(MAX_LISTED_GIANTS)]
 
     def _tiles(self, items: DataFrame) -> DataFrame:
         """Two arrays of about ``block_size`` items at most per row. A larger basket takes many rows, spread out."""
@@ -189,7 +195,7 @@ class Baskets:
             .groupBy("basket", "blocks", F.expr("pmod(xxhash64(item), blocks) AS block"))
             .agg(F.expr("sort_array(collect_list(item)) AS items"))
         )
-        whole = blocks.where("blocks IS NULL").selectExpr("items AS lower_items", "items AS higher_items")
+        whole = blocks.where("blocks IS NULL").selectExpr("basket", "items AS lower_items", "items AS higher_items")
         if self._max_size <= self._block_size:
             return whole
         lower = blocks.selectExpr("basket", "explode(sequence(0, blocks - 1)) AS block", "items AS lower_items")

@@ -13,7 +13,7 @@ from trastienda.operators.constraints import check_rows, list_violations
 from trastienda.operators.selection import append_batches
 from trastienda.plans.loading import changes, integrity, losses
 from trastienda.plans.loading.export import control_totals, export
-from trastienda.plans.loading.load import LoadStopped, audit, load, load_strictly
+from trastienda.plans.loading.load import LoadStopped, audit, load, load_strictly, reload_quarantine
 from trastienda.plans.loading.verdicts import judge_in_order
 from trastienda.plans.loading.warehouse import Warehouse
 from trastienda.runtime import in_parallel, new_folder
@@ -116,6 +116,14 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str, output_dir: str
     return warehouse.lines.join(data.lines, LINES.key, "left_anti")
 
 
+def reload_quarantined_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load orders that came ahead of their users, then the users, and return the orders won back from quarantine."""
+    data, _, warehouse = _open(spark, data_dir, output_dir)
+    for table in (ORDERS, USERS):
+        warehouse.load(table, data.batch(table))
+    return reload_quarantine(warehouse, [ORDERS])[ORDERS.name]
+
+
 def load_rejections_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the whole load: how many rows each rule would reject, and how many its repair alone would save."""
     data = Dataset(spark, data_dir)

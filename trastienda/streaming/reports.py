@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.operators.constraints import valid_rows
@@ -106,12 +106,16 @@ class CategorySales(StreamJob):
 
 def _sales_gained(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """What the pairs of delivered order and line in which either ``is_new`` add to the category report."""
-    sums = "struct(count(*) {0} AS n, sum(cantidad) {0} AS units, sum(subtotal) {0} AS amount)"
-    per_category = lines.where("categoria IS NOT NULL").groupBy("pedido_id", "categoria").agg(
-        F.expr(sums.format("")).alias("all_lines"), F.expr(sums.format("FILTER (WHERE is_new)")).alias("new_lines")
-    )
+
+    def sums(condition: str) -> Column:
+        only = f"FILTER (WHERE {condition})"
+        return F.expr(f"struct(count(*) {only} AS n, sum(cantidad) {only} AS units, sum(subtotal) {only} AS amount)")
+
     return (
-        per_category.join(with_status(orders), "pedido_id")
+        lines.where("categoria IS NOT NULL")
+        .groupBy("pedido_id", "categoria")
+        .agg(sums("true").alias("all_lines"), sums("is_new").alias("new_lines"))
+        .join(with_status(orders), "pedido_id")
         .withColumn("gained", F.expr("IF(is_new, all_lines, new_lines)"))
         .where("gained.n > 0")
         .selectExpr(
