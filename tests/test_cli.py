@@ -1,6 +1,7 @@
 import pytest
 
 from tests.support import at, call, frame, rows_of
+from trastienda.catalog import all_queries
 from trastienda.cli import main
 
 # Made-up files, as another tool might write them: no arrival column, integers as floats, and omitted columns.
@@ -38,6 +39,11 @@ def test_a_report_on_a_missing_warehouse_is_an_error(spark, tmp_path, capsys):
     assert "Path does not exist" in capsys.readouterr().err
 
 
+def test_the_list_describes_every_query(capsys):
+    assert main(["list"]) == 0
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
+
+
 def test_a_query_prints_its_rows(spark, odd_dir, capsys):
     assert main(["query", "user_null_profile", "--data", odd_dir]) == 0
     assert "estado_cuenta" in capsys.readouterr().out

@@ -218,3 +218,10 @@ def test_planted_call_reasons_are_found(spark):
         number: set(" ".join(family).split()) for number, family in enumerate(families)
     }
     assert len(named) == 3
+
+
+@pytest.mark.parametrize("complaints", [["paquete"], ["paquete", "paquete roto"]])
+def test_calls_that_hardly_differ_still_get_a_reason(spark, complaints):
+    calls = [call(key, 0, f"Cliente: {complaint}") for key, complaint in enumerate(complaints * 5)]
+    reasons = call_reasons(frame(spark, "llamadas", calls), max_reasons=10).groupBy("reason_id").count()
+    assert_same_rows(reasons, [(reason, 5) for reason in range(len(complaints))])

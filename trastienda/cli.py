@@ -15,6 +15,7 @@ from trastienda.catalog import all_queries
 from trastienda.operators.selection import stage_counts
 from trastienda.plans.extraction.download import Pages, download, response_log
 from trastienda.plans.extraction.stage import extract
+from trastienda.plans.loading.changes import merge
 from trastienda.plans.loading.export import control_totals, export
 from trastienda.plans.loading.load import LoadStopped, audit, load, load_strictly, reload_quarantine
 from trastienda.plans.loading.warehouse import Warehouse
@@ -22,7 +23,7 @@ from trastienda.plans.reports.saved import SavedCustomerSummary, SavedMonthlyOrd
 from trastienda.plans.reports.views import VIEWS, register_view, register_views
 from trastienda.plans.runs.shop import bootstrap, refresh
 from trastienda.runtime import build_session
-from trastienda.schema import LINES, ORDERS
+from trastienda.schema import LINES, ORDERS, TABLES_BY_NAME
 from trastienda.sources.database import Database
 from trastienda.sources.dataset import CALLS_SCHEMA, RESPONSES_SCHEMA, Dataset, batch_schema
 from trastienda.sources.remote import HttpSource, PageSizes
@@ -56,6 +57,10 @@ _STREAMS = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a strict load stopped at a violation, and 2 for a wrong path or SQL."""
     args = _parser().parse_args(argv)
+    if args.command == "list":
+        for name, query in all_queries().items():
+            print(f"{name:31}{query.__doc__.splitlines()[0]}")
+        return 0
     try:
         args.run(SparkSession.getActiveSession() or build_session(args.master), args)
     except LoadStopped as stop:
@@ -94,6 +99,13 @@ def _reload(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(args, stage_counts(reload_quarantine(Warehouse(spark, args.warehouse))))
 
 
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge one staged table into the warehouse, so that its latest versions replace the stored rows."""
+    table = TABLES_BY_NAME[args.table]
+    merged = merge(Warehouse(spark, args.warehouse), table, Staging(spark, args.staging).read(table))
+    _show(args, merged.groupBy("outcome").count())
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Extract, load and report in one run."""
     result = refresh(_read_log(spark, args.log), Staging(spark, args.staging), _open_warehouse(spark, args))
@@ -185,7 +197,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="trastienda", description=__doc__)
     parser.add_argument("--master", help="Spark master URL; leave it out under spark-submit")
     parser.add_argument("--rows", type=int, default=20, help="how many rows of each result to print")
-    commands = parser.add_subparsers(required=True, metavar="command")
+    commands = parser.add_subparsers(required=True, dest="command", metavar="command")
+    commands.add_parser("list", help="List the ready-made queries and what each returns.")
 
     def command(name: str, run: Callable[..., None], *locations: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -211,6 +224,8 @@ def _parser() -> argparse.ArgumentParser:
     for seeded in (loading, command("refresh", _refresh, "log", "staging", "warehouse")):
         seeded.add_argument("--seed", help="a dataset whose stored tables a new warehouse starts from")
     command("bootstrap", _bootstrap, "data", "staging", "warehouse")
+    mergeable = [name for name, table in TABLES_BY_NAME.items() if len(table.unique_keys) == 1]
+    command("merge", _merge, "staging", "warehouse").add_argument("table", choices=mergeable)
     command("reload", _reload, "warehouse")
     command("save-reports", _save_reports, "warehouse")
 

@@ -170,6 +170,7 @@ class Baskets:
                 if giants is not None:
                     held = giants.join(shares, "item")
                     pools = held.groupBy("basket").agg(F.expr("sum(put_in) AS pooled"))
+                    pools = F.broadcast(pools) if len(self._largest_giants) < MAX_LISTED_GIANTS else pools
                     flows = flows.unionByName(look_up(held, pools, "basket"))
                 scores = flows.groupBy("item", "strength").agg(new_score)
                 # With giants an iteration reads the scores three times, so its plan must not be nested.

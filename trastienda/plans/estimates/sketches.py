@@ -17,6 +17,8 @@ HLL_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
 
+_BLOCK_DAYS = 16
+
 
 def _sketch(column: str, name: str) -> Column:
     return F.hll_sketch_agg(column, HLL_BITS).alias(name)
@@ -49,22 +51,34 @@ def reach_by_period(monthly: DataFrame) -> DataFrame:
 def active_customers(orders: DataFrame, spans: Sequence[int]) -> DataFrame:
     """Per day with orders: their number, and the estimated distinct buyers of each span of days that ends on it.
 
-    The orders are read once, into a sketch per day. Everything after that depends only on the number of days.
+    The orders are read once, into a sketch per day, and everything after that depends only on the number of days.
+    Days are also merged into fixed blocks, so that a long span is made of whole blocks and a few days at each end.
     """
-    daily = materialize(
-        orders.groupBy("fecha_pedido").agg(F.expr("count(*) AS n_orders"), _sketch("usuario_id", "buyers"))
+    days = materialize(
+        orders.groupBy(F.expr("unix_date(fecha_pedido) AS day")).agg(
+            F.expr("count(*) AS total_pedidos"), _sketch("usuario_id", "buyers")
+        )
+    )
+    block = f"day - pmod(day, {_BLOCK_DAYS})"
+    pieces = (
+        days.selectExpr(f"stack(2, day, false, {block}, true) AS (day, is_block)", "buyers")
+        .groupBy("day", "is_block")
+        .agg(F.expr("hll_union_agg(buyers) AS buyers"))
     )
     estimates = (
-        F.expr(f"hll_sketch_estimate(hll_union_agg(buyers) FILTER (WHERE days_back < {span})) AS active_{span}")
+        F.expr(f"hll_sketch_estimate(hll_union_agg(buyers) FILTER (WHERE span = {span})) AS active_{span}")
         for span in spans
     )
     return (
-        daily.selectExpr("fecha_pedido AS dia")
+        days.selectExpr("date_from_unix_date(day) AS dia", "day AS last_day", "total_pedidos")
         .repartition(shuffle_partitions(orders.sparkSession), "dia")
-        .selectExpr("dia", f"explode(sequence(0, {max(spans) - 1})) AS days_back")
-        .join(daily, F.expr("fecha_pedido = date_sub(dia, days_back)"))
-        .groupBy("dia")
-        .agg(F.expr("sum(n_orders) FILTER (WHERE days_back = 0) AS total_pedidos"), *estimates)
+        .withColumn("span", F.explode(F.lit(list(spans))))
+        .selectExpr("*", "explode(sequence(last_day - span + 1, last_day)) AS day")
+        .selectExpr("*", f"{block} > last_day - span AND {block} + {_BLOCK_DAYS - 1} <= last_day AS is_block")
+        .where(f"NOT is_block OR day = {block}")
+        .join(pieces, ["day", "is_block"])
+        .groupBy("dia", "total_pedidos")
+        .agg(*estimates)
     )
 
 

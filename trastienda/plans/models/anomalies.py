@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.operators.joins import look_up
+from trastienda.plans.models.scaling import with_standard_scores
 from trastienda.runtime import materialize
 from trastienda.sources.dataset import Shop
 
@@ -28,20 +29,8 @@ def unusual_orders(shop: Shop, threshold: float) -> DataFrame:
     """
     contents = shop.lines.groupBy("pedido_id").agg(F.expr("count(*) AS n_lines"), F.expr("sum(cantidad) AS n_units"))
     shown = ["pedido_id", "usuario_id", "fecha_pedido", "total"]
-    orders = materialize(
-        shop.orders.join(contents, "pedido_id", "left").selectExpr(
-            *shown, *(f"{value} AS {name}" for name, value in MEASURES.items())
-        )
-    )
-    shop_wide = orders.selectExpr(*(f"array(avg({name}), stddev_pop({name}))" for name in MEASURES)).first()
-    # On this scale the whole shop has mean 0 and variance 1.
-    orders = orders.selectExpr(
-        *shown,
-        *(
-            f"({name} - {mean or 0.0!r}D) / {spread or 1.0!r}D AS {name}"
-            for name, (mean, spread) in zip(MEASURES, shop_wide)
-        ),
-    )
+    orders = materialize(shop.orders.select(shown).join(contents, "pedido_id", "left"))
+    orders = with_standard_scores(orders, MEASURES)
     habits = orders.groupBy("usuario_id").agg(
         F.expr("count(*) - 1 AS other_orders"),
         *(F.expr(f"struct(sum({name}) AS plain, sum({name} * {name}) AS squared) AS {name}_sums") for name in MEASURES),
@@ -59,6 +48,7 @@ def unusual_orders(shop: Shop, threshold: float) -> DataFrame:
 
 
 def _deviation(name: str) -> str:
+    """SQL for a standard score's distance from the customer's other orders and the prior, whose variance is 1."""
     weight = f"(other_orders + {PRIOR_ORDERS})"
     mean = f"({name}_sums.plain - {name}) / {weight}"
     mean_square = f"({name}_sums.squared - {name} * {name} + {PRIOR_ORDERS}) / {weight}"

@@ -7,6 +7,8 @@ reasons there are, and k-means on the strong components assigns the calls.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
@@ -19,12 +21,13 @@ from trastienda.functions.dates import month_bucket, utc_date
 from trastienda.functions.text import strip
 from trastienda.operators.selection import limit_per_key
 from trastienda.operators.transcripts import speaker_lines
-from trastienda.runtime import materialize, materialize_counted, spread
+from trastienda.runtime import in_parallel, materialize, materialize_counted, spread
 
 VOCABULARY_SIZE = 1_000
 MIN_SHARE_OF_CALLS = 0.005
 KEYWORDS = 6
 
+_STARTS = 3
 _CALL = ["usuario_id", "seq", "fecha_llamada"]
 
 # A question by the agent, other than in the greeting, with all that follows until the agent speaks again.
@@ -57,8 +60,7 @@ def call_reasons(calls: DataFrame, max_reasons: int, seed: int = 1) -> DataFrame
     if not vocabulary:
         return silent
 
-    clustered = _cluster(spoken.where("array_size(words) > 0"), vocabulary, max_reasons, seed)
-    assigned = materialize(clustered.select(*_CALL, "reason_id", "words"))
+    assigned = _cluster(spoken.where("array_size(words) > 0"), vocabulary, max_reasons, seed)
     word_counts = assigned.selectExpr("reason_id", "explode(words) AS word").groupBy("reason_id", "word").count()
     keywords = (
         limit_per_key(word_counts, ["reason_id"], [F.desc("count"), "word"], KEYWORDS)
@@ -92,10 +94,14 @@ def _cluster(calls: DataFrame, vocabulary: list[str], max_reasons: int, seed: in
     variance = np.nan_to_num(projection.stages[-1].explainedVariance.toArray())
     strong = int(np.argmax(variance[:-1] - variance[1:])) + 1
 
-    projected = projection.transform(calls)
+    projected = materialize(projection.transform(calls).select(*calls.columns, "components"))
     stages = [
         VectorSlicer(inputCol="components", outputCol="strong", indices=list(range(strong))),
-        Normalizer(inputCol="strong", outputCol="features"),
-        KMeans(k=strong + 1, seed=seed, tol=0.01, predictionCol="reason_id"),
+        StandardScaler(inputCol="strong", outputCol="centred", withMean=True, withStd=False),
+        Normalizer(inputCol="centred", outputCol="features"),
     ]
-    return Pipeline(stages=stages).fit(projected).transform(projected)
+    points = Pipeline(stages=stages).fit(projected).transform(projected)
+    # k-means can settle on a poor split, so the best of a few starts is kept.
+    starts = (KMeans(k=strong + 1, seed=seed + n, tol=0.01, predictionCol="reason_id") for n in range(_STARTS))
+    models = in_parallel(calls.sparkSession, (partial(start.fit, points) for start in starts))
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points)

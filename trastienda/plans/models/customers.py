@@ -10,6 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trastienda.plans.models.scaling import with_standard_scores
 from trastienda.plans.reports.sales import customer_value
 from trastienda.runtime import materialize
 from trastienda.sources.dataset import Shop
@@ -29,15 +30,13 @@ def segments(shop: Shop, k: int, seed: int = 1) -> DataFrame:
     measures = ["idle_days", "total_pedidos", "gasto_total"]
     customers = customers.withColumn("idle_days", F.datediff(last_day, "ultimo_pedido")).select("usuario_id", *measures)
 
-    logs = [f"ln(1 + greatest({name}, 0))" for name in measures]
-    moments = customers.selectExpr(*(f"array(avg({log}), stddev_pop({log}))" for log in logs)).first()
+    logs = {f"{name}_score": f"ln(1 + greatest({name}, 0))" for name in measures}
+    points = with_standard_scores(customers, logs).withColumn("features", array_to_vector(F.array(*logs)))
     # Spark's k-means fails unless at least two points differ.
-    if not any(spread for _, spread in moments):
+    if points.where(" OR ".join(f"{score} <> 0" for score in logs)).isEmpty():
         return customers.withColumn("segment", F.lit(0))
-    scaled = (f"({log} - {mean!r}D) / {spread or 1.0!r}D" for log, (mean, spread) in zip(logs, moments))
-    points = customers.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
     model = KMeans(k=k, seed=seed, maxIter=40, tol=0.01, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    return model.transform(points).select(*customers.columns, "segment")
 
 
 def estimated_ages(shop: Shop, cutoff: date) -> DataFrame:
