@@ -70,5 +70,7 @@ def test_neighbour_counts(baskets):
     assert_same_rows(baskets.neighbour_counts(), [(item, len(links[item])) for item in set().union(*CONTENTS)])
 
 
-def test_page_rank(baskets):
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_page_rank(baskets, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("trastienda.operators.baskets.MAX_BROADCAST_KEYS", broadcast_limit)
     assert_same_rows(baskets.page_rank(3, 0.85), ranked_along_links(links_of(CONTENTS), 3))

@@ -1,4 +1,4 @@
-r"""How a text cell becomes a typed value, and which rule of its column it breaks.
+"""How a text cell becomes a typed value, and which rule of its column it breaks.
 
 An empty cell is null in every column, and other text stays as it is in a text column. Elsewhere outer spaces are
 ignored and the text must be one of:

@@ -1,7 +1,7 @@
 """The shop's three standing reports.
 
-Each reduces its largest table to one row per order or user before joining. That shrinks the shuffle, flattens very
-frequent keys, and turns every count of distinct orders into a plain count.
+Lines are summed per order before they meet the orders, and orders per user before they meet the users. That shrinks
+the shuffle, flattens very frequent keys, and turns every count of distinct orders into a plain count.
 """
 
 from __future__ import annotations

@@ -89,6 +89,15 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def folders_with(spark: SparkSession, parent: str, file_name: str) -> list[str]:
+    """The names of the folders directly under ``parent`` that hold the named file."""
+    file_system, pattern = hadoop_path(spark, f"{parent}/*/{file_name}")
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(pattern))
+    # All paths cross from the JVM as one string, since a stream's table may have thousands.
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return re.findall(rf"([^/]+)/{re.escape(file_name)}[,}}]", listing)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal the rows out to all cores if they come from fewer files than that, ahead of costly work per row.
 

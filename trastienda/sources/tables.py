@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trastienda.operators.joins import TouchedKeys
-from trastienda.runtime import hadoop_path
+from trastienda.runtime import folders_with, hadoop_path
 
 _MARKER = "_COMMITTED"
 _APPEND, _REPLACE = "append", "replace"
@@ -106,9 +106,7 @@ class Table:
         return self._rows([commit])
 
     def _commits(self) -> list[_Commit]:
-        file_system, markers = hadoop_path(self._spark, f"{self._path}/*/{_MARKER}")
-        folders = (status.getPath().getParent().getName() for status in file_system.globStatus(markers) or ())
-        return sorted(_Commit(*folder.split("-", 3)) for folder in folders)
+        return sorted(_Commit(*name.split("-", 3)) for name in folders_with(self._spark, self._path, _MARKER))
 
     def _folder(self, commit: _Commit) -> str:
         return f"{self._path}/{'-'.join(filter(None, commit))}"
@@ -129,6 +127,8 @@ def _last_number(commits: Sequence[_Commit]) -> int:
 
 
 class _PartitionedTable(Table):
+    """Has a subfolder per value of ``column``, if there is one. It may only be replaced, not appended to."""
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType, column: str | None) -> None:
         super().__init__(spark, path, schema)
         self._column = column
