@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.operators.joins import look_up
-from trastienda.runtime import materialize, materialize_counted
+from trastienda.runtime import Steps, materialize
 
 EDGES_PER_TASK = 250_000
 
@@ -28,24 +28,29 @@ def linked_groups(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> Dat
     holder, so a value that millions share yields as many edges, not their square.
     """
     shared = links.groupBy("value").agg(F.expr("min(node) AS low"), F.expr("max(node) AS high")).where("low < high")
-    edges = materialize(look_up(links, shared, "value", "inner").where("low < node").selectExpr("low", "node AS high"))
-
-    merges = []
-    for step in count():
-        # Taking the node itself as the first priority folds all holders of a value into one node at once.
-        merged = materialize(_lowest_neighbours(edges, f"xxhash64(label, {step})" if step else "label"))
-        merges.append(merged)
-        edges, remaining = materialize_counted(_contract(edges, merged))
-        if remaining <= edges_per_task:
-            break
-    if remaining:
-        merges.append(_finish_in_one_task(edges))
-
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        later = labels.selectExpr("node AS label", "label AS final")
-        labels = materialize(earlier.join(later, "label", "left").selectExpr("node", "coalesce(final, label) AS label"))
-    return labels
+    edges = look_up(links, shared, "value", "inner").where("low < node").selectExpr("low", "node AS high")
+    with Steps() as steps:
+        return connected_components(steps.save(edges), edges_per_task)
+
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """From saved edges ``(low, high)``, give ``(node, label)`` for each of their ends, labelled by a connected node."""
+    with Steps() as steps:
+        merges, left = [], edges
+        for step in count():
+            # Taking the node itself as the first priority folds all holders of a value into one node at once.
+            merges.append(steps.save(_lowest_neighbours(left, f"xxhash64(label, {step})" if step else "label")))
+            contracted, remaining = steps.save_counted(_contract(left, merges[-1]))
+            steps.release(left)
+            left = contracted
+            if remaining <= edges_per_task:
+                break
+
+        labels = _finish_in_one_task(left) if remaining else merges.pop()
+        for earlier in reversed(merges):
+            later = labels.selectExpr("node AS label", "label AS final")
+            labels = earlier.join(later, "label", "left").selectExpr("node", "coalesce(final, label) AS label")
+        return materialize(labels)
 
 
 def _lowest_neighbours(edges: DataFrame, priority: str) -> DataFrame:

@@ -111,10 +111,13 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into Parquet on shared storage and continue from there.
 
     This cuts the lineage in a way that survives lost executors, and later steps read only the columns that they
-    need. The folder is made here and goes away with the application.
+    need. The folder is made here and goes away with the application; see :class:`Steps` for shorter-lived ones.
     """
+    return _write_step(df, new_folder(df.sparkSession, "step"), partition_by)
+
+
+def _write_step(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = df.sparkSession
-    folder = new_folder(spark, "step")
     df.write.parquet(folder, partitionBy=list(partition_by) or None)
     file_system, path = hadoop_path(spark, folder)
     file_system.deleteOnExit(path)
@@ -127,6 +130,57 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return saved, saved.count()
 
 
+class Steps:
+    """The intermediate tables of one job, which are removed when its ``with`` block ends.
+
+    Whatever is to outlive the block must be written with :func:`materialize` inside it. Only folders that
+    :meth:`save` named and made are ever removed.
+    """
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Steps:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def save(self, df: DataFrame) -> DataFrame:
+        folder = new_folder(df.sparkSession, "step")
+        saved = _write_step(df, folder)
+        self._folders[saved] = folder
+        return saved
+
+    def save_counted(self, df: DataFrame) -> tuple[DataFrame, int]:
+        saved = self.save(df)
+        return saved, saved.count()
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove saved tables early, once their successors are written. Other DataFrames are ignored."""
+        for table in tables:
+            if folder := self._folders.pop(table, None):
+                file_system, path = hadoop_path(table.sparkSession, folder)
+                file_system.cancelDeleteOnExit(path)
+                file_system.delete(path, True)
+
+
+@contextmanager
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the actions inside the block, and put the caller's own back afterwards."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @contextmanager
 def background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     """Gives a function that starts a call in another thread, in the caller's job group. Waits for all on exit."""
