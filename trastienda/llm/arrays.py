@@ -36,10 +36,12 @@ def text_chunks(
             yield texts[rows]
 
 
-def record_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+def record_chunks(
+    batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES, max_rows: int = CHUNK_ROWS
+) -> Iterator[pa.RecordBatch]:
     """Like :func:`text_chunks`, for whole rows with a column ``text``."""
     for batch in batches:
-        for rows in chunk_slices(byte_lengths(batch["text"]), max_bytes):
+        for rows in chunk_slices(byte_lengths(batch["text"]), max_bytes, max_rows):
             yield batch[rows]
 
 

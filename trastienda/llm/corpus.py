@@ -89,13 +89,35 @@ def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     return docs.withColumns({field: F.col(name)[field] for field in docs.schema[name].dataType.names}).drop(name)
 
 
+def with_key(docs: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``docs`` with :func:`document_key` added, and the names that its columns got."""
+    key = [free_name(docs, name) for name in KEY]
+    return docs.withColumns(dict(zip(key, document_key()))), key
+
+
 def with_findings(docs: DataFrame, findings: DataFrame, result: Callable[[Column], Column]) -> DataFrame:
     """Add the fields of ``result(found)``, where ``found`` is a document's row in ``findings``, or null."""
-    name, *keys = (free_name(docs, name) for name in ("found", *KEY))
-    # With the key in columns of its own, a text that the caller does not select stays out of the shuffle.
-    keyed = docs.withColumns(dict(zip(keys, document_key())))
-    joined = keyed.join(findings.select(*KEY, F.struct("*")).toDF(*keys, name), keys, "left")
-    return with_fields(joined.drop(*keys), result(F.col(name))).drop(name)
+    keyed, key = with_key(docs)
+    name = free_name(docs, "found")
+    joined = keyed.join(findings.select(*KEY, F.struct("*")).toDF(*key, name), key, "left")
+    return with_fields(joined.drop(*key), result(F.col(name))).drop(name)
+
+
+def drawn(draw: Column, share: Column | float) -> Column:
+    """Whether a 64-bit hash falls into the given share of all hashes. Unlike ``rand``, this survives retries."""
+    return draw / 2.0**64 + 0.5 <= share
+
+
+def balanced_sample(rows: DataFrame, label: str, size: int, max_labels: int) -> DataFrame:
+    """About ``size`` distinct rows at most, equally many per value of ``label``, each with a random ``draw``."""
+    rows = rows.where(F.col(label).isNotNull()).withColumn("draw", F.xxhash64("*"))
+    counts = rows.groupBy(label).count().limit(max_labels + 1).collect()
+    if len(counts) > max_labels:
+        raise ValueError(f"Column {label} has more than {max_labels} values.")
+    share = F.lit(0.0)
+    if counts:
+        share = F.create_map(*(F.lit(x) for value, n in counts for x in (value, size / len(counts) / n)))[F.col(label)]
+    return rows.where(drawn(F.col("draw"), share)).dropDuplicates(["draw"])
 
 
 def merge_spans(spans: DataFrame) -> DataFrame:

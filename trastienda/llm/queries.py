@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 from trastienda.llm import measures
 from trastienda.llm.corpus import read_documents, read_table, whole_text
 from trastienda.llm.decontamination import flag_contamination
+from trastienda.llm.language import identify_language, train_language_model
 from trastienda.llm.line_dedup import drop_repeated_lines
+from trastienda.llm.near_dedup import group_near_duplicates
+from trastienda.llm.pieces import encode_pieces
 from trastienda.llm.quality import REPETITIVE, TOO_SHORT, apply_quality_rules
 from trastienda.llm.substring_dedup import remove_repeated_passages
+from trastienda.llm.toxicity import score_toxicity, train_toxicity_model
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,5 +56,36 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked by five-word shingles with a similarity of 0.85 or more."""
+    grouped = group_near_duplicates(read_documents(spark, data_dir), threshold=0.85, shingle_words=5)
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text again."""
+    encoded = encode_pieces(read_documents(spark, data_dir), model_file, verify=True)
+    return encoded.select("doc_id", "n_tokens", "token_ids", "round_trip")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. A third of the ``labels`` is held out from training, to measure the scores on."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(1, of=3)
+    model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model, threshold=0.7).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A fifth of the documents is held out from training."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(0, of=5)
+    model = train_language_model(docs.where(~held_out))
+    return identify_language(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """A fixed split by the CRC-32 of the id's digits. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
 def _sha256(text: Column) -> Column:
     return F.sha2(text, 256)

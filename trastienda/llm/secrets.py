@@ -1,0 +1,190 @@
+"""Finding and masking credentials, with a random forest that removes the false positives of a broad pattern.
+
+The pattern takes every long token and every assigned value as a candidate. The forest, trained by Spark ML on
+findings that someone has labelled, looks at a candidate's length, its changes of character class, how much of it is
+dictionary words, the document's path and the words next to it. Its trees are turned into SQL conditions, so a scan
+is one pass of built-in functions, without a shuffle.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from trastienda.llm.corpus import balanced_sample, free_name, job, let, whole_text, with_fields
+
+MASK = "[SECRET]"
+
+_ASSIGNED_VALUE = r"""(?<=[=:][ \t]?["']?)[^\s"'=:,;/@][^\s"'=:,;@]{5,}+={0,2}"""
+_LONG_TOKEN = r"(?<![\w+/-])[\w+/-]{16,}+(?:\.[\w-]{8,}+){0,2}(?:={1,2}(?![^\s\"',;]|[\"']\w))?"
+CANDIDATE = f"{_ASSIGNED_VALUE}|{_LONG_TOKEN}"
+
+# Words of which placeholders and identifiers are made, whatever the corpus.
+PLACEHOLDER_WORDS = (
+    "access api change changeme client config default dummy env example false goes here insert key name none null "
+    "password placeholder private redacted replace sample secret string test the this todo token true user value your"
+).split()
+
+# What the words next to a candidate, and the parts of a path, may say about it.
+NEIGHBOUR_CUES = {
+    "credential": "secret|token|passw|pwd|key|auth|bearer|credential|clave|contrase",
+    "digest": r"sha\d|md5|hash|commit|checksum|digest|etag|revision|uuid|(?<![a-z])id\b",
+    "example": "example|sample|dummy|fake|placeholder|replace",
+}
+PATH_CUES = {
+    "test": "test|spec|fixture|mock|example|sample",
+    "settings": "env|conf|settings|secret|credential|deploy",
+    "generated": r"lock|vendor|dist/|[.]sum$|[.]min[.]",
+}
+
+_CONTEXT_CHARS = 80
+_TRAINING_TASKS = 4
+
+
+class SecretForest(NamedTuple):
+    """SQL for the array of features of a finding ``f``, and for each tree's vote on such an array ``x``."""
+
+    features: str
+    trees: list[str]
+
+
+def common_words(docs: DataFrame, size: int = 5_000) -> list[str]:
+    """A dictionary for the corpus at hand: the ``size`` runs of three or more a to z that most documents have."""
+    words = F.array_distinct(F.regexp_extract_all(whole_text(), F.lit("[a-z]{3,}"), 0))
+    counts = docs.select(F.explode(words).alias("word")).where("length(word) <= 30").groupBy("word").count()
+    return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(size).collect()]
+
+
+def train_secret_forest(
+    findings: DataFrame,
+    dictionary: Iterable[str] = (),
+    max_training_rows: int = 20_000,
+    n_trees: int = 25,
+    max_depth: int = 10,
+) -> SecretForest:
+    """Learn from about ``max_training_rows`` labelled findings at most, half of them per label.
+
+    ``findings`` has the ``candidate``, the text ``before`` and ``after`` it, its ``path``, and ``is_secret``. Null
+    texts are empty, unlabelled rows are left out and repeated ones count once. Without any, the forest has no
+    reason to doubt a candidate and accepts them all. ``dictionary`` adds to the placeholder words.
+    """
+    features = f"array({', '.join(f'double({sql})' for sql in feature_sql(dictionary).values())})"
+    parts = (F.col(name).cast("string") for name in ("path", "before", "candidate", "after"))
+    labelled = findings.select(_finding(*parts).alias("f"), F.col("is_secret").cast("int").alias("label"))
+    with job(findings) as steps:
+        sample = balanced_sample(labelled, "label", max_training_rows, max_labels=2)
+        rows, n_rows = steps.save_counted(sample.select("draw", "label", F.expr(features).alias("x")))
+        if not n_rows:
+            return SecretForest(features, ["1"])
+        rows = rows.repartition(_TRAINING_TASKS, "draw").sortWithinPartitions("draw")
+        learner = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="0.4", seed=0)
+        forest = learner.fit(rows.select("label", array_to_vector(F.col("x")).alias("features")))
+    return SecretForest(features, [_tree_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in forest.trees])
+
+
+def scan_secrets(docs: DataFrame, forest: SecretForest, path: str = "source", threshold: float = 0.5) -> DataFrame:
+    """Mask the secrets in ``text``; add ``n_candidates`` and ``secrets``, their ``(start, length, score)``.
+
+    ``start`` counts the input's code points from 0, and ``score`` is the share of trees that take the candidate for
+    a secret, which must reach ``threshold``. Rows are scanned one by one. A null or empty text has no candidates
+    and stays as it is, and a null in column ``path`` is an empty path.
+    """
+    name = free_name(docs, "scan")
+    scan, pattern = F.col(name), F.lit(CANDIDATE)
+
+    def locate(candidates: Column) -> Column:
+        def with_context(gaps: Column) -> Column:
+            def finding(candidate: Column, i: Column) -> Column:
+                before = F.concat_ws("", F.get(candidates, i - 1), gaps[i])
+                return _finding(F.col(path).cast("string"), before, candidate, gaps[i + 1])
+
+            return F.struct(gaps.alias("gaps"), F.transform(candidates, finding).alias("findings"))
+
+        gaps = F.when(F.size(candidates) > 0, F.split(whole_text(), pattern)).otherwise(F.array())
+        return let(gaps, with_context)
+
+    def conclude(scores: Column) -> Column:
+        gaps, candidates = scan["gaps"], scan["findings"]["candidate"]
+        masked = F.zip_with(candidates, scores, lambda text, score: F.when(score >= threshold, MASK).otherwise(text))
+        rewritten = F.array_join(F.zip_with(gaps, masked, lambda gap, text: F.concat_ws("", gap, text)), "")
+        ends = _running_sums(F.transform(candidates, lambda text, i: F.length(gaps[i]) + F.length(text)))
+        found = F.zip_with(candidates, ends, lambda text, end: _span(end - F.length(text), F.length(text)))
+        scored = F.zip_with(found, scores, lambda span, score: span.withField("score", score))
+        return F.struct(
+            F.when(F.size(scores) > 0, rewritten).otherwise(F.col("text")).alias("text"),
+            F.size(scores).cast("bigint").alias("n_candidates"),
+            F.filter(scored, lambda secret: secret["score"] >= threshold).alias("secrets"),
+        )
+
+    votes = f"aggregate(array({', '.join(forest.trees)}), 0, (total, vote) -> total + vote) / {len(forest.trees)}"
+    scores = F.expr(f"transform(transform({name}.findings, f -> {forest.features}), x -> {votes})")
+    located = docs.withColumn(name, F.explode(F.array(let(F.regexp_extract_all(whole_text(), pattern, 0), locate))))
+    return with_fields(located, let(scores, conclude)).drop(name)
+
+
+def feature_sql(dictionary: Iterable[str] = ()) -> dict[str, str]:
+    """Each feature as an SQL expression over a struct ``f`` with ``path``, ``before``, ``candidate`` and ``after``."""
+    words = sorted({word.lower() for word in (*PLACEHOLDER_WORDS, *dictionary) if re.fullmatch("[A-Za-z]+", word)})
+    parts = "regexp_extract_all(f.candidate, '[A-Z]?[a-z]+|[A-Z]+(?![a-z])', 0)"
+    known_parts = f"filter({parts}, part -> lower(part) IN ({', '.join(map(repr, words))}))"
+    neighbours = {
+        "last_word": r"regexp_extract(f.before, r'([\w-]+)\W*$', 1)",
+        "words_before": "substring_index(f.before, ' ', -5)",
+        "words_after": "substring_index(f.after, ' ', 5)",
+    }
+
+    def share(count: str) -> str:
+        return f"({count}) / greatest(length(f.candidate), 1)"
+
+    return {
+        "length": "length(f.candidate)",
+        "class_changes": share("regexp_count(f.candidate, '[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+') - 1"),
+        "letter_digit_changes": share("regexp_count(f.candidate, '[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])')"),
+        "repeated_characters": share(r"regexp_count(f.candidate, r'(.)(?=\1)')"),
+        "digits": share("regexp_count(f.candidate, '[0-9]')"),
+        "signs": share("regexp_count(f.candidate, '[^A-Za-z0-9]')"),
+        "dictionary_coverage": share(f"length(array_join({known_parts}, ''))"),
+        "assigned": r"f.before RLIKE r'[=:]\s*[\x22\x27]?$'",
+        **{f"{cue}_path": f"lower(f.path) RLIKE r'{pattern}'" for cue, pattern in PATH_CUES.items()},
+        **{
+            f"{cue}_in_{place}": f"lower({text}) RLIKE r'{pattern}'"
+            for place, text in neighbours.items()
+            for cue, pattern in NEIGHBOUR_CUES.items()
+        },
+    }
+
+
+def _finding(path: Column, before: Column, candidate: Column, after: Column) -> Column:
+    before, after = F.substring(before, -_CONTEXT_CHARS, _CONTEXT_CHARS), F.substring(after, 1, _CONTEXT_CHARS)
+    parts = {"path": path, "before": before, "candidate": candidate, "after": after}
+    return F.struct(*(F.coalesce(part, F.lit("")).alias(name) for name, part in parts.items()))
+
+
+def _span(start: Column, length: Column) -> Column:
+    return F.struct(start.alias("start"), length.alias("length"))
+
+
+def _running_sums(values: Column) -> Column:
+    """Prefix sums of an array, by adding the value at a distance that doubles with every pass."""
+
+    def add_pass(sums: Column, power: Column) -> Column:
+        return F.transform(sums, lambda n, i: n + F.coalesce(F.get(sums, i - F.pow(2, power).cast("int")), F.lit(0)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(values) + 1))), values, add_pass)
+
+
+def _tree_sql(lines: Iterator[str]) -> str:
+    """The subtree that starts at the next line of Spark ML's listing, as an expression that gives 0 or 1."""
+    line = next(lines).strip()
+    if leaf := re.fullmatch(r"Predict: (\d)\.0", line):
+        return leaf[1]
+    feature, limit = re.fullmatch(r"If \(feature (\d+) <= (\S+)\)", line).groups()
+    below = _tree_sql(lines)
+    next(lines)
+    return f"if(x[{feature}] <= {limit}D, {below}, {_tree_sql(lines)})"
