@@ -17,6 +17,7 @@ import struct
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _UNKNOWN_PENALTY = 10.0
 _UNKNOWN_TEXT = " ⁇ "
 
-_CACHED_STEPS = 1 << 18
+_CACHED_STEPS = 1 << 16
 _WORDS_AT_A_TIME = 1 << 14
 
 # The best segmentation of a prefix: the state before its last piece, that piece, and its score.
@@ -71,6 +72,7 @@ class PieceModel:
         self._is_control = np.array(kinds) == _CONTROL
         self._normalize = SentencePieceProcessor(model_proto=model).normalize
         self._advance = self._best_by_merges if model_type == _BPE else self._best_by_score
+        self._stages = lru_cache(_CACHED_STEPS)(self._merge_alone)
         self._may_follow = lru_cache(_CACHED_STEPS)(self._survives_merging)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -153,17 +155,35 @@ class PieceModel:
         return path[start], piece, 0.0
 
     def _survives_merging(self, left: str, right: str) -> bool:
-        """Whether merging the best-ranked neighbours first, leftmost among equals, ends in exactly these pieces."""
-        symbols, score_of = list(left + right), self._scores.get
+        """Whether merging the joint text ends in these two pieces: no merge across their border comes first."""
+        if not (right_stages := self._stages(right)) or not left:
+            return bool(right_stages)
+        left_stages, i, j = self._stages(left), 0, 0
         while True:
-            best, at = None, 0
-            for i in range(len(symbols) - 1):
-                score = score_of(symbols[i] + symbols[i + 1])
-                if score is not None and (best is None or score > best):
-                    best, at = score, i
-            if best is None:
-                return symbols == ([left, right] if left else [right])
+            (in_left, _, last), (in_right, first, _) = left_stages[i], right_stages[j]
+            if in_left < self._scores.get(last + first, -inf) >= in_right:
+                return False
+            if in_left < in_right:
+                j += 1
+            elif in_left > -inf:
+                i += 1
+            else:
+                return True
+
+    def _merge_alone(self, piece: str) -> list[tuple[float, str, str]]:
+        """Each stage of merging a piece's characters: the next merge's score, and the first and the last symbol.
+
+        The best-ranked neighbours merge first, the leftmost among equals. Empty if that never yields the piece.
+        """
+        symbols, stages = list(piece), []
+        while len(symbols) > 1:
+            scores = [self._scores.get(one + other, -inf) for one, other in zip(symbols, symbols[1:])]
+            if (best := max(scores)) == -inf:
+                return []
+            stages.append((best, symbols[0], symbols[-1]))
+            at = scores.index(best)
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+        return [*stages, (-inf, piece, piece)]
 
 
 def _marked_words(marked: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
