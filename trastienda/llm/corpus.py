@@ -95,11 +95,20 @@ def with_key(docs: DataFrame) -> tuple[DataFrame, list[str]]:
     return docs.withColumns(dict(zip(key, document_key()))), key
 
 
+def per_document(table: DataFrame) -> DataFrame:
+    """Marks a table of one short row per document for a join with the texts.
+
+    It grows with the corpus, and its compressed size hides its arrays, so it is never broadcast. A hash join spares
+    sorting the texts.
+    """
+    return table.hint("shuffle_hash")
+
+
 def with_findings(docs: DataFrame, findings: DataFrame, result: Callable[[Column], Column]) -> DataFrame:
     """Add the fields of ``result(found)``, where ``found`` is a document's row in ``findings``, or null."""
     keyed, key = with_key(docs)
     name = free_name(docs, "found")
-    joined = keyed.join(findings.select(*KEY, F.struct("*")).toDF(*key, name), key, "left")
+    joined = keyed.join(per_document(findings.select(*KEY, F.struct("*")).toDF(*key, name)), key, "left")
     return with_fields(joined.drop(*key), result(F.col(name))).drop(name)
 
 

@@ -19,7 +19,7 @@ from math import comb, inf
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trastienda.llm.corpus import KEY, NULL_ID, free_name, job, keyed_texts, with_findings, with_key
+from trastienda.llm.corpus import KEY, NULL_ID, free_name, job, keyed_texts, per_document, with_findings, with_key
 from trastienda.llm.shingles import PARITY_WORDS, full_sets, similar_pairs, sketch_texts
 from trastienda.operators.components import connected_components
 from trastienda.operators.joins import look_up
@@ -67,7 +67,7 @@ def drop_near_duplicates(
         .withColumn(copy, F.row_number().over(Window.partitionBy(*key).orderBy(copy)))
         .where(F.col(copy) == 1)
     )
-    return once.join(firsts.toDF(*key), key, "left_semi").drop(copy, *key)
+    return once.join(per_document(firsts.toDF(*key)), key, "left_semi").drop(copy, *key)
 
 
 def least_matches(threshold: Fraction, sketch_size: int) -> int:
@@ -112,7 +112,7 @@ def _memberships(docs: DataFrame, similarity: float, width: int, sketch_size: in
         lists = steps.save(look_up(entries, hubs, "value", "inner"))
 
         listed = nodes.join(lists.select("node").distinct(), "node").select(*KEY, "node")
-        listed_texts = steps.save(texts.join(listed, KEY).dropDuplicates(KEY).select("node", "text"))
+        listed_texts = steps.save(texts.join(per_document(listed), KEY).dropDuplicates(KEY).select("node", "text"))
         links = _Links(listed_texts, width, threshold, steps)
         links.verify(_estimated_similar(_overlapping(lists), nodes, threshold, sketch_size, matches))
         _settle_crowds(lists.where(f"length > {_SHORT_LIST}").drop("length"), links, steps)

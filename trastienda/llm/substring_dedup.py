@@ -31,6 +31,7 @@ from trastienda.llm.corpus import (
     keyed_texts,
     merge_spans,
     or_empty,
+    per_document,
     total_length,
     with_fields,
     with_findings,
@@ -176,7 +177,7 @@ def _extensions(texts: DataFrame, chain_ends: DataFrame, blocks: DataFrame, bloc
             )
 
     schema = f"{KEY_SCHEMA}, position int, head bigint, tail bigint, of_hit boolean, of_block boolean"
-    return texts.dropDuplicates(KEY).join(anchors, KEY).mapInArrow(extend, schema)
+    return texts.join(per_document(anchors), KEY).dropDuplicates(KEY).mapInArrow(extend, schema)
 
 
 def _within_reach(words: Words, positions: pa.ListArray, slack: int) -> np.ndarray:
