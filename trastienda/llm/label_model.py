@@ -13,9 +13,9 @@ import numpy as np
 
 _ROUNDS = 100
 _TOLERANCE = 1e-6
-# The belief before any data, as P(vote | label): voters seldom fire on negatives. It weighs as much as two rows.
-_PRIOR_VOTES = np.array([[0.98, 0.02], [0.6, 0.4]])
+# The first guess, that every vote halves the doubt, stays on as a prior that weighs this many rows per label.
 _PRIOR_ROWS = 2.0
+_LEAST_RATE = 1e-3
 
 
 class LabelModel(NamedTuple):
@@ -55,8 +55,10 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
         weights[~known] *= min(1.0, counts[known].sum() / counts[~known].sum())
 
     positive = np.where(known, labels, 1 - 0.5 ** votes.sum(axis=1))
+    guessed = weights * np.stack([1 - positive, positive])
+    prior_rates = (guessed @ votes / (guessed.sum(axis=1, keepdims=True) + 1)).clip(_LEAST_RATE)
     for _ in range(_ROUNDS):
-        joint = _joint_chances(votes, weights * np.stack([1 - positive, positive]))
+        joint = _joint_chances(votes, weights * np.stack([1 - positive, positive]), prior_rates)
         model = LabelModel(joint, _strongest_tree(joint))
         positive, before = np.where(known, labels, model.posterior(votes)), positive
         if np.abs(positive - before).max(initial=0) < _TOLERANCE:
@@ -64,13 +66,13 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
     return model
 
 
-def _joint_chances(votes: np.ndarray, class_weights: np.ndarray) -> np.ndarray:
+def _joint_chances(votes: np.ndarray, class_weights: np.ndarray, prior_rates: np.ndarray) -> np.ndarray:
     n_voters = votes.shape[1]
     cast = np.stack([~votes, votes], axis=2).reshape(len(votes), 2 * n_voters).astype(float)
     seen = np.stack([(cast.T * weights) @ cast for weights in class_weights]).reshape(2, n_voters, 2, n_voters, 2)
-    believed = np.empty((2, n_voters, n_voters, 2, 2))
-    believed[:] = np.einsum("ya,yb->yab", _PRIOR_VOTES, _PRIOR_VOTES)[:, None, None]
-    believed[:, range(n_voters), range(n_voters)] = (_PRIOR_VOTES[:, :, None] * np.eye(2))[:, None]
+    prior = np.stack([1 - prior_rates, prior_rates], axis=2)
+    believed = np.einsum("yia,yjb->yijab", prior, prior)
+    believed[:, range(n_voters), range(n_voters)] = prior[..., None] * np.eye(2)
     return (seen.transpose(0, 1, 3, 2, 4) + _PRIOR_ROWS * believed) / (class_weights.sum() + 2 * _PRIOR_ROWS)
 
 
