@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, batch_of, category, frame, line, order, product, rows_of, shop_of, user
 from trastienda.plans.loading.changes import merge
 from trastienda.plans.loading.load import LoadStopped, audit, load, load_strictly, reload_quarantine
+from trastienda.plans.loading.verdicts import Verdicts
 from trastienda.plans.loading.warehouse import Warehouse
 from trastienda.schema import CATEGORIES, LINES, ORDERS, PRODUCTS, TABLES, USERS
-from trastienda.sources.tables import Table
+from trastienda.sources.tables import Table, WriteConflict
 
 RECORDS = {
     CATEGORIES: [category(1, "Libros"), category(2, "Libros")],
@@ -63,10 +64,10 @@ def test_drops_cascade_and_a_second_run_changes_nothing(spark, tmp_path):
 def test_a_load_that_dies_inside_a_write_is_finished_by_a_restart(spark, tmp_path, monkeypatch):
     append = Table.append
 
-    def append_until_the_last_line(table, rows, *args):
+    def append_until_the_last_line(table, rows, **options):
         if LINES.key in rows.columns:
             rows = rows.withColumn(LINES.key, F.expr("IF(detalle_id = 5, raise_error('power cut'), detalle_id)"))
-        return append(table, rows, *args)
+        return append(table, rows, **options)
 
     with monkeypatch.context() as patch, pytest.raises(PySparkException, match="power cut"):
         patch.setattr(Table, "append", append_until_the_last_line)
@@ -125,6 +126,16 @@ def test_a_merge_takes_the_last_acceptable_version_and_can_be_repeated(spark, tm
         merged = merge(warehouse, ORDERS, batch_of(spark, ORDERS, versions)).orderBy("pedido_id")
         assert rows_of(merged.select("notas", "outcome")) == [(None, outcome) for outcome in outcomes]
     assert rows_of(warehouse.quarantined(ORDERS).select("reasons")) == [("usuario_id:orphan",)]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/pedidos/*-patch-*").select("pedido_id"), [(1,), (4,)])
+
+
+def test_the_second_of_two_overlapping_loads_is_refused(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), seed=shop_of(spark, usuarios=[user(1)]))
+    first, second = (Verdicts(ORDERS, batch_of(spark, ORDERS, [order(1, 1), order(n, 1)]), warehouse) for n in (2, 3))
+    warehouse.commit(first)
+    with pytest.raises(WriteConflict):
+        warehouse.commit(second)
+    assert_same_rows(warehouse.orders.select("pedido_id"), [(1,), (2,)])
 
 
 def test_users_cannot_be_merged_by_id_alone(spark, tmp_path):

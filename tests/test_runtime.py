@@ -4,8 +4,9 @@ from urllib.parse import urlparse
 
 import pytest
 
-from trastienda.runtime import in_parallel, materialize, shared_folder
+from trastienda.runtime import Steps, in_parallel, materialize, shared_folder, using_settings
 from trastienda.sources.database import Database
+from trastienda.sources.dataset import Dataset
 
 
 def cluster_session(master, settings):
@@ -37,3 +38,26 @@ def test_parallel_actions_keep_their_order_and_pass_errors_on(spark):
     assert in_parallel(spark, [spark.range(3).count, spark.range(1).count]) == [3, 1]
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, [spark.range(1).count, lambda: 1 / 0])
+
+
+def test_a_job_removes_its_own_steps_and_nothing_else(spark):
+    def file_of(table):
+        return Path(urlparse(table.inputFiles()[0]).path)
+
+    with Steps() as steps:
+        first = steps.save(spark.range(1))
+        second = steps.save(first)
+        result = materialize(second)
+        files = list(map(file_of, (first, second, result)))
+        steps.release(first, result)
+        assert [file.exists() for file in files] == [False, True, True]
+    assert [file.exists() for file in files] == [False, False, True]
+
+
+def test_a_callers_own_session_splits_skewed_joins_unless_it_says_otherwise(spark):
+    own, name = spark.newSession(), "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    with using_settings(own, {name: "false"}):
+        Dataset(own, "anywhere")
+        assert own.conf.get(name) == "false"
+    Dataset(own, "anywhere")
+    assert own.conf.get(name) == "true"

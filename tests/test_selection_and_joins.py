@@ -57,3 +57,10 @@ def test_touched_keys_select_each_row_once(spark, monkeypatch, broadcast_limit,
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_limit)
     touched = TouchedKeys(frame(spark, "id bigint", zip(keys)), "id")
     assert_same_rows(touched.select_from(spark.range(10)), [(key,) for key in range(10) if key in keys])
+
+
+def test_one_old_key_does_not_widen_the_range_that_is_read(spark):
+    keys = [-(2**63), 5, 10**18, 10**18 + 3, 2**63 - 1]
+    touched = TouchedKeys(frame(spark, "id bigint", zip(keys)), "id")
+    assert touched.ranges == [(keys[0], keys[0]), (5, 5), (10**18, 10**18 + 3), (keys[-1], keys[-1])]
+    assert_same_rows(touched.select_from(frame(spark, "id bigint", zip([*keys, 6, 10**18 + 1]))), zip(keys))

@@ -48,3 +48,10 @@ def test_a_single_file_from_another_tool_is_read_in_its_own_order(spark, tmp_pat
     (tmp_path / "categorias.csv").write_bytes(line_end.join(records).encode())
     staged = Staging(spark, str(tmp_path)).read(CATEGORIES)
     assert rows_of(staged.orderBy("seq").drop("seq")) == [("7.0", 'Mesa, "y" bar'), ("3", "NA")]
+
+
+def test_a_repeated_or_resumed_run_leaves_one_copy_for_a_plain_reader(spark, tmp_path):
+    rows = [(1, ""), (1, ""), (2, "b")]
+    for n_rows in (1, 3, 3):
+        through_csv(frame(spark, "seq int, notas string", rows[:n_rows]), str(tmp_path), "notes")
+    assert_same_rows(spark.read.csv(f"{tmp_path}/notes/*/*.csv", header=True), [("1", None), ("1", None), ("2", "b")])

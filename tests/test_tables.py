@@ -1,9 +1,11 @@
+import shutil
+
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import assert_same_rows, frame
 from trastienda.operators.joins import TouchedKeys
-from trastienda.sources.tables import KeyedTable, Table
+from trastienda.sources.tables import History, KeyedTable, Table, WriteConflict, save_table
 
 
 @pytest.fixture
@@ -44,9 +46,9 @@ def test_a_failed_replacement_leaves_the_table_as_it_was(spark, table):
     assert_same_rows(table.read(), [(0,)])
 
 
-def test_files_without_their_marker_never_show(spark, table, tmp_path):
+def test_files_without_their_claim_never_show(spark, table, tmp_path):
     table.append(spark.range(3), "batch-1")
-    next(tmp_path.glob("numbers/*/_COMMITTED")).unlink()
+    shutil.rmtree(tmp_path / "numbers" / "_commits")
     assert table.read().isEmpty()
     table.append(spark.range(1), "batch-1")
     assert_same_rows(table.read(), [(0,)])
@@ -63,3 +65,50 @@ def test_a_keyed_write_replaces_or_removes_only_its_keys(spark, tmp_path, compac
     assert_same_rows(keyed.read(), [(1, "e"), (3, "d"), (4, "f"), (4, "g")])
     first_key = TouchedKeys(frame(spark, "key int", [(1,)]), "key")
     assert_same_rows(keyed.read(only=first_key, before="second"), [(1, "a"), (1, "b")])
+
+
+def test_of_two_writes_that_overlap_only_the_first_to_finish_shows(spark, table, tmp_path, monkeypatch):
+    write_files = table._write_files
+
+    def be_overtaken(rows, folder):
+        Table(spark, str(tmp_path / "numbers")).append(spark.range(1))
+        write_files(rows, folder)
+
+    with monkeypatch.context() as patch, pytest.raises(WriteConflict):
+        patch.setattr(table, "_write_files", be_overtaken)
+        table.append(spark.range(5, 9))
+    table.append(spark.range(1, 2), based_on=1)
+    assert_same_rows(table.read(), [(0,), (1,)])
+
+
+def test_patches_store_only_their_own_rows_until_they_are_compacted(spark, tmp_path):
+    schema = "id int, value string"
+    table = Table(spark, str(tmp_path), schema, key="id")
+    table.append(frame(spark, schema, [(1, "a"), (2, "a"), (3, "a")]))
+    table.patch(frame(spark, schema, [(2, "b"), (4, "b")]))
+    table.patch(frame(spark, schema, [(2, "c")]))
+    expected = [(1, "a"), (2, "c"), (3, "a"), (4, "b")]
+    assert_same_rows(table.read(), expected)
+    assert spark.read.parquet(f"{tmp_path}/0*").count() == 6 and table.split_at(1) is None
+
+    with pytest.raises(ValueError, match="compact"):
+        table.folders()
+    table.compact()
+    assert_same_rows(spark.read.parquet(*table.folders()), expected)
+
+
+def test_a_compacted_history_still_shows_a_replayed_batch_what_came_before_it(spark, tmp_path):
+    history = History(spark, str(tmp_path), "id bigint", "id", compact_every=2)
+    for number in (1, 2, 2):
+        history.append(spark.range(number, number + 1), f"batch-{number}")
+    assert len(history.folders()) == 1
+    assert_same_rows(history.read(), [(1,), (2,)])
+    assert_same_rows(history.read(before="batch-2"), [(1,)])
+
+
+def test_saving_the_same_output_again_leaves_one_copy_for_a_plain_reader(spark, tmp_path):
+    for _ in range(2):
+        save_table(spark.range(2).selectExpr("id", "int(id) AS part"), str(tmp_path), "facts", partition_by="part")
+    [folder] = tmp_path.glob("facts/0*")
+    assert_same_rows(spark.read.parquet(str(folder)), [(0, 0), (1, 1)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/facts"), [(0, 0), (1, 1)])

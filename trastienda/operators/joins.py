@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_KEYS = 2_000_000
 
 _ANY_NUMBER_OF_PARTITIONS = 1 << 30
+_MAX_RANGES = 32
+_SPARSE = 16
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -58,19 +60,25 @@ class TouchedKeys:
 
     def __init__(self, batch: DataFrame, key: str) -> None:
         self._key = key
-        self._values = batch.select(key)
-        self._at_most, self._lowest, self._highest = batch.selectExpr(
-            f"count({key})", f"min({key})", f"max({key})"
-        ).first()
+        self._values = batch.select(key).where(f"{key} IS NOT NULL")
+        self._at_most, lowest, highest = self._values.selectExpr("count(*)", f"min({key})", f"max({key})").first()
+        self.ranges = [(lowest, highest)] if self._at_most else []
+        if self._at_most and highest - lowest > _SPARSE * self._at_most:
+            self.ranges = self._occupied_ranges(lowest, highest)
 
     def select_from(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` with one of the keys.
 
-        Files outside the keys' range are skipped. Keys that were counted to be few are broadcast, so that
-        ``table`` is not shuffled; otherwise this is an ordinary semi join.
+        Files and pages outside the keys' ``ranges`` are skipped. Keys that were counted to be few are broadcast, so
+        that ``table`` is not shuffled; otherwise this is an ordinary semi join.
         """
         if not self._at_most:
             return table.limit(0)
-        in_range = table.where(f"{self._key} BETWEEN {self._lowest} AND {self._highest}")
+        in_range = table.where(" OR ".join(f"{self._key} BETWEEN {low} AND {high}" for low, high in self.ranges))
         values = F.broadcast(self._values) if self._at_most <= MAX_BROADCAST_KEYS else self._values.distinct()
         return look_up(in_range, values, self._key, "left_semi").selectExpr(*table.columns)
+
+    def _occupied_ranges(self, lowest: int, highest: int) -> list[tuple[int, int]]:
+        """The extent of the keys in each equal part of their span, so that one old key does not widen the others."""
+        part = F.expr(f"{self._key} DIV {(highest - lowest) // _MAX_RANGES + 1}")
+        return sorted(row[1:] for row in self._values.groupBy(part).agg(F.min(self._key), F.max(self._key)).collect())

@@ -12,7 +12,7 @@ from trastienda.operators.ordered import Measures, OrderedGroups
 from trastienda.operators.selection import append_batches, first_per_key
 from trastienda.plans.loading.verdicts import Verdicts
 from trastienda.plans.loading.warehouse import Warehouse
-from trastienda.runtime import in_parallel, materialize
+from trastienda.runtime import in_parallel, materialize_counted
 from trastienda.schema import PRODUCTS, TableSpec
 from trastienda.sources.dataset import Shop
 
@@ -49,22 +49,26 @@ def merge(warehouse: Warehouse, table: TableSpec, batch: DataFrame) -> DataFrame
     """Let the last acceptable version of each key replace the stored row in all columns, or be added.
 
     Returns the merged table with each row's ``outcome``: ``inserted``, ``updated`` or ``unchanged``. Faulty rows
-    are quarantined. The earlier table stays readable until the merged one is complete.
+    are quarantined. Only the changed rows are written, and the earlier table stays readable until they all are.
     """
     if len(table.unique_keys) > 1:
         raise ValueError(f"{table.name} has a second unique key, which a merge by primary key could break.")
-    before, verdicts = warehouse.table(table.name), Verdicts(table, batch, warehouse)
+    verdicts, before = Verdicts(table, batch, warehouse), warehouse.table(table.name)
     latest = first_per_key(verdicts.acceptable, [table.key], [F.desc("seq")])
     row = f"struct({', '.join(table.names)})"
-    changes = materialize(
+    changes, n_changes = materialize_counted(
         latest.join(before.selectExpr(table.key, f"{row} AS stored"), table.key, "left")
         .where(f"NOT stored <=> {row}")
         .selectExpr(*table.names, "IF(stored IS NULL, 'inserted', 'updated') AS outcome")
     )
-    rows = before.join(changes, table.key, "left_anti").unionByName(changes.drop("outcome"))
-    merged, _ = in_parallel(
-        warehouse.spark, [lambda: warehouse.replace(table, rows), lambda: warehouse.set_aside(verdicts)]
-    )
+
+    def write_changes() -> None:
+        warehouse.create_if_absent([table])
+        if n_changes:
+            warehouse.storage[table.name].patch(changes, based_on=verdicts.version)
+
+    in_parallel(warehouse.spark, [write_changes, lambda: warehouse.set_aside(verdicts)])
+    merged = warehouse.table(table.name)
     return merged.join(changes.select(table.key, "outcome"), table.key, "left").fillna({"outcome": "unchanged"})
 
 

@@ -25,6 +25,8 @@ from trastienda.runtime import background, materialize
 from trastienda.schema import TABLES, TableSpec
 from trastienda.sources.dataset import Frames, Shop
 
+_PARENTS = {key.parent for table in TABLES for key in table.foreign_keys}
+
 
 class Verdicts:
     """The judgement of one batch against the ``stored`` tables.
@@ -33,6 +35,7 @@ class Verdicts:
     is derived from that copy. For a batch that is cached anyway, ``save=False`` spares the copy.
 
     Attributes:
+        version: The version of the stored table that the batch was judged against.
         rows: Every row, converted, with ``has_<column>`` for each foreign key and its ``fault``, which is
             ``invalid``, ``orphan`` or null.
         acceptable: ``seq`` and the stored form of the valid rows that have their parents, repeats included.
@@ -41,7 +44,7 @@ class Verdicts:
     """
 
     def __init__(self, table: TableSpec, batch: DataFrame, stored: Shop, save: bool = True) -> None:
-        self.table = table
+        self.table, self.version = table, stored.version(table.name)
         self._stored = stored.table(table.name)
         parents = {column.parent: stored.table(column.parent) for column in table.foreign_keys}
         declared = apply_defaults(batch, table).selectExpr("seq", *table.names)
@@ -50,6 +53,9 @@ class Verdicts:
 
         self.acceptable = checked.where("fault IS NULL").selectExpr("seq", *table.names)
         self.inserted = insert_ignore(self.acceptable, self._stored, table.unique_keys)
+        if save and table.name in _PARENTS:
+            # The winners are read again for the table's children.
+            self.inserted = materialize(self.inserted)
         self.rows = self._with_repeats_excused(checked) if parents and not table.orphans_expected else checked
         self.rejected = self.rows.where("fault IS NOT NULL").selectExpr("seq", "raw.*", "fault AS outcome", "reasons")
 
@@ -98,7 +104,7 @@ def judge_in_order(spark: SparkSession, batches: Mapping[str, DataFrame], stored
     """
     tables = [table for table in TABLES if table.name in batches]
     needed = {*batches, *(key.parent for table in tables for key in table.foreign_keys)}
-    before = Frames({name: stored.table(name) for name in needed})
+    before = stored.snapshot(needed)
     judged: dict[str, Future[Verdicts]] = {}
 
     def judge(table: TableSpec) -> Verdicts:

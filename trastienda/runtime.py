@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 _MAX_CONCURRENT_ACTIONS = 8
+_SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -25,15 +26,12 @@ _STARTUP_SETTINGS = {
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Split a skewed join even where that costs a later shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _SPLIT_SKEWED_JOINS: "true",
     # Streams remember every id that they have seen, so their state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A JSON object that names a member twice keeps the last value instead of being refused.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -49,6 +47,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+def split_skewed_joins(spark: SparkSession) -> None:
+    """Let Spark split a join on a very frequent key even where that costs a later shuffle, unless the caller chose."""
+    if spark.conf.get(_SPLIT_SKEWED_JOINS, None) is None:
+        spark.conf.set(_SPLIT_SKEWED_JOINS, "true")
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own JVM."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
@@ -89,13 +93,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def folders_with(spark: SparkSession, parent: str, file_name: str) -> list[str]:
-    """The names of the folders directly under ``parent`` that hold the named file."""
-    file_system, pattern = hadoop_path(spark, f"{parent}/*/{file_name}")
+def matching_names(spark: SparkSession, glob: str) -> list[str]:
+    """The last part of every path that matches a pattern. The names must not hold commas or braces."""
+    file_system, pattern = hadoop_path(spark, glob)
     paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(pattern))
     # All paths cross from the JVM as one string, since a stream's table may have thousands.
     listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-    return re.findall(rf"([^/]+)/{re.escape(file_name)}[,}}]", listing)
+    return re.findall(r"/([^/,]+)(?:,(?=[\w+.-]+:/)|}$)", listing)
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -116,7 +120,7 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return _write_step(df, new_folder(df.sparkSession, "step"), partition_by)
 
 
-def _write_step(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def _write_step(df: DataFrame, folder: str, partition_by: Sequence[str]) -> DataFrame:
     spark = df.sparkSession
     df.write.parquet(folder, partitionBy=list(partition_by) or None)
     file_system, path = hadoop_path(spark, folder)
@@ -146,9 +150,9 @@ class Steps:
     def __exit__(self, *_: object) -> None:
         self.release(*self._folders)
 
-    def save(self, df: DataFrame) -> DataFrame:
+    def save(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         folder = new_folder(df.sparkSession, "step")
-        saved = _write_step(df, folder)
+        saved = _write_step(df, folder, partition_by)
         self._folders[saved] = folder
         return saved
 

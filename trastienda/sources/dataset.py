@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trastienda.runtime import exists
+from trastienda.runtime import exists, split_skewed_joins
 from trastienda.schema import CATEGORIES, LINES, ORDERS, PRODUCTS, TABLES, TABLES_BY_NAME, USERS, TableSpec
 from trastienda.sources.tables import Table
 
@@ -16,6 +16,7 @@ RESPONSES_SCHEMA = (
     "respuesta_id bigint, recurso string, clave string, solicitado_en timestamp, "
     "estado_http int, duracion_ms int, cuerpo string"
 )
+RECORDED_SOURCE_SCHEMA = "seq bigint, recurso string, clave string, estado_http int, cuerpo string"
 BATCH_NAMES = {
     CATEGORIES.name: "categorias_lote",
     PRODUCTS.name: "productos_lote",
@@ -45,6 +46,15 @@ class Shop(ABC):
     def table(self, name: str) -> DataFrame:
         """The current rows of the named table."""
 
+    def version(self, name: str) -> int | None:
+        """The commit that the named table's current rows are as of, if it has commits."""
+        return None
+
+    def snapshot(self, names: Iterable[str]) -> Frames:
+        """The named tables as they are now, with their versions."""
+        versions = {name: self.version(name) for name in names}
+        return Frames({name: self.table(name) for name in versions}, versions=versions)
+
     def tables(self) -> dict[str, DataFrame]:
         return {table.name: self.table(table.name) for table in TABLES}
 
@@ -77,8 +87,16 @@ class Shop(ABC):
 class Frames(Shop):
     """Tables given as DataFrames, by name. Those that are not given come from ``otherwise``."""
 
-    def __init__(self, frames: Mapping[str, DataFrame], otherwise: Shop | None = None) -> None:
-        self._frames, self._otherwise = frames, otherwise
+    def __init__(
+        self,
+        frames: Mapping[str, DataFrame],
+        otherwise: Shop | None = None,
+        versions: Mapping[str, int | None] | None = None,
+    ) -> None:
+        self._frames, self._otherwise, self._versions = frames, otherwise, versions or {}
+
+    def version(self, name: str) -> int | None:
+        return self._otherwise.version(name) if self._otherwise else self._versions.get(name)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames and self._otherwise:
@@ -94,11 +112,12 @@ class Dataset(Shop):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder = spark, folder
+        split_skewed_joins(spark)
 
     def table(self, name: str) -> DataFrame:
         schema = TABLES_BY_NAME[name].schema
         if not exists(self._spark, f"{self._folder}/{name}.parquet"):
-            committed = Table(self._spark, f"{self._folder}/{name}", schema)
+            committed = Table(self._spark, f"{self._folder}/{name}", schema, TABLES_BY_NAME[name].key)
             if committed.version():
                 return committed.read()
         return self._read(name, schema)
@@ -120,5 +139,10 @@ class Dataset(Shop):
         """The log of API responses. Rows with the same ``respuesta_id`` are copies of one response."""
         return self._read("respuestas_api", RESPONSES_SCHEMA)
 
+    @property
+    def recorded_source(self) -> DataFrame:
+        """What the API answers. The rows of one ``recurso`` and ``clave``, by ``seq``, are its successive answers."""
+        return self._read("fuente_api", RECORDED_SOURCE_SCHEMA)
+
     def _read(self, name: str, schema: str) -> DataFrame:
         return self._spark.read.schema(schema).parquet(f"{self._folder}/{name}.parquet")

@@ -28,6 +28,9 @@ _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "en
 class CsvTable(Table):
     """A table of CSV files. A header or a record that does not fit the schema is an error."""
 
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return super()._as_stored(rows).replace("", None)
+
     def _write_files(self, rows: DataFrame, folder: str) -> None:
         rows.write.options(
             **_DIALECT,
@@ -45,7 +48,7 @@ class CsvTable(Table):
 
 def through_csv(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` as CSV table ``name`` in ``folder``, replacing its earlier version, and return what reads back."""
-    return CsvTable(df.sparkSession, f"{folder}/{name}", df.schema).replace(df)
+    return CsvTable(df.sparkSession, f"{folder}/{name}", df.schema).renew(df)
 
 
 class Staging:
@@ -56,7 +59,7 @@ class Staging:
 
     def write(self, batches: Mapping[str, DataFrame]) -> None:
         """Stage the batches, given by table name, replacing what was staged for those tables before."""
-        writes = (partial(self._staged(TABLES_BY_NAME[name]).replace, batch) for name, batch in batches.items())
+        writes = (partial(self._staged(TABLES_BY_NAME[name]).renew, batch) for name, batch in batches.items())
         in_parallel(self._spark, writes)
 
     def read(self, table: TableSpec) -> DataFrame:

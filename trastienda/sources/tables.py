@@ -1,9 +1,9 @@
 """Tables of files whose writes show wholly or not at all.
 
-Every write goes to a folder of its own and ends by creating a marker file. Readers take only marked folders, so a
-write that was cut short never shows, and a DataFrame that was read earlier keeps seeing the same files. Replacing a
-table supersedes its earlier folders. Nothing is renamed or deleted, which makes this as safe on object stores as on
-HDFS, and means that a mistyped path cannot destroy data. A table has one writer at a time.
+Every write goes to a folder of its own and ends by claiming the table's next commit number. Readers take only
+folders with a claim, so a write that was cut short never shows, and a DataFrame that was read earlier keeps seeing
+the same files. Of two writers that overlap, the second fails. Replacing a table supersedes its earlier folders; no
+data is ever moved or deleted, so a mistyped path cannot destroy any.
 """
 
 from __future__ import annotations
@@ -19,10 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trastienda.operators.joins import TouchedKeys
-from trastienda.runtime import folders_with, hadoop_path
+from trastienda.runtime import hadoop_path, matching_names
 
-_MARKER = "_COMMITTED"
-_APPEND, _REPLACE = "append", "replace"
+_APPEND, _PATCH, _REPLACE = "append", "patch", "replace"
+_MAX_PATCHES = 8
+
+
+class WriteConflict(RuntimeError):
+    """Another writer committed first. Nothing of this write shows; run the job again."""
 
 
 class _Commit(NamedTuple):
@@ -33,6 +37,10 @@ class _Commit(NamedTuple):
     attempt: str
     label: str = ""
 
+    @property
+    def name(self) -> str:
+        return "-".join(filter(None, self))
+
 
 class Split(NamedTuple):
     """A table's rows, divided at some version."""
@@ -46,11 +54,14 @@ class Table:
 
     Written rows are reduced and cast to ``schema``; without one, the table has the columns of its files. A write
     may carry a label, such as the name of the batch that it comes from. A label is committed only once, so
-    replaying a batch after a failure writes nothing twice.
+    replaying a batch after a failure writes nothing twice. A write whose rows were derived from the table names the
+    version that it read as ``based_on``, and raises :class:`WriteConflict` if the table has moved on.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None) -> None:
-        self._spark, self._path, self._schema = spark, path, schema
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str | None = None, key: str | None = None
+    ) -> None:
+        self._spark, self._path, self._schema, self._key = spark, path, schema, key
 
     def version(self) -> int:
         """The number of commits so far; 0 if the table does not exist."""
@@ -61,28 +72,63 @@ class Table:
         return next((commit.label for commit in reversed(self._commits()) if commit.label), "")
 
     def folders(self) -> list[str]:
-        """The folders that hold the current rows, for other tools to read."""
-        return [self._folder(commit) for commit in _live(self._commits())]
+        """The folders that hold the current rows, for other tools to read. Patches must be compacted first."""
+        live = _live(self._commits())
+        if any(commit.kind == _PATCH for commit in live):
+            raise ValueError(f"Some rows in the folders of {self._path} are superseded; compact the table first.")
+        return [self._folder(commit) for commit in live]
 
     def read(self, before: str | None = None) -> DataFrame:
         """The committed rows; with ``before``, as they were until that label was committed."""
         return self._rows(_live(list(takewhile(lambda commit: commit.label != before, self._commits()))))
 
     def split_at(self, version: int) -> Split | None:
-        """The rows as of an earlier version and those appended since; None if the table was replaced meanwhile."""
+        """The rows as of an earlier version and those appended since; None if rows were replaced meanwhile."""
         commits = self._commits()
         later = [commit for commit in commits if int(commit.number) > version]
-        if any(commit.kind == _REPLACE for commit in later):
+        if any(commit.kind != _APPEND for commit in later):
             return None
         return Split(self._rows(_live(commits[: len(commits) - len(later)])), self._rows(later))
 
-    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
+    def append(self, rows: DataFrame, label: str = "", based_on: int | None = None) -> DataFrame:
         """Add ``rows`` and return them as they were written."""
-        return self._commit(rows, _APPEND, label)
+        return self._commit(rows, _APPEND, label, based_on)
 
-    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
+    def replace(self, rows: DataFrame, label: str = "", based_on: int | None = None) -> DataFrame:
         """Make ``rows``, which may be computed from this table, its whole content, and return them as written."""
-        return self._commit(rows, _REPLACE, label)
+        return self._commit(rows, _REPLACE, label, based_on)
+
+    def patch(self, rows: DataFrame, based_on: int | None = None) -> None:
+        """Let each row take the place of the one with its ``key``, or be added. Only these rows are written."""
+        self._commit(rows, _PATCH, "", based_on)
+        if sum(commit.kind == _PATCH for commit in _live(self._commits())) > _MAX_PATCHES:
+            self.compact()
+
+    def compact(self) -> None:
+        """Write the current rows to one folder in order of ``key``, so that a lookup reads few files and pages."""
+        version = self.version()
+        self.replace(self.read().orderBy(self._key), based_on=version)
+
+    def renew(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`replace`, but a table that has only some of these rows and no others just gets the rest.
+
+        Repeating or resuming a job therefore leaves a single copy of its output in the table's folders.
+        """
+        if version := self.version():
+            rows = self._as_stored(rows)
+            current = self.read().select(rows.columns)
+            if current.exceptAll(rows).isEmpty():
+                return current if rows.count() == current.count() else self._complete(rows, current, version)
+        return self.replace(rows)
+
+    def _complete(self, rows: DataFrame, current: DataFrame, version: int) -> DataFrame:
+        self.append(rows.exceptAll(current), based_on=version)
+        return self.read()
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        if self._schema is None:
+            return rows
+        return rows.to(StructType.fromDDL(self._schema) if isinstance(self._schema, str) else self._schema)
 
     def _write_files(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder)
@@ -90,28 +136,50 @@ class Table:
     def _read_files(self, folders: list[str]) -> DataFrame:
         return self._spark.read.load(folders, "parquet", self._schema)
 
-    def _commit(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
+    def _commit(self, rows: DataFrame, kind: str, label: str, based_on: int | None) -> DataFrame:
         if not re.fullmatch(r"[\w.-]*", label, re.ASCII):
             raise ValueError(f"A label may hold only letters, digits, '.', '_' and '-': {label!r}")
         commits = self._commits()
         if earlier := [commit for commit in commits if label and commit.label == label]:
-            return self._rows(earlier)
-        if self._schema is not None:
-            rows = rows.to(StructType.fromDDL(self._schema) if isinstance(self._schema, str) else self._schema)
+            return self._files(earlier)
+        if based_on not in (None, _last_number(commits)):
+            raise WriteConflict(f"{self._path} has changed since version {based_on} was read.")
 
         commit = _Commit(f"{_last_number(commits) + 1:010d}", kind, uuid.uuid4().hex[:12], label)
-        self._write_files(rows, self._folder(commit))
-        file_system, marker = hadoop_path(self._spark, f"{self._folder(commit)}/{_MARKER}")
-        file_system.create(marker, False).close()
-        return self._rows([commit])
+        self._write_files(self._as_stored(rows), self._folder(commit))
+        self._claim(commit)
+        return self._files([commit])
+
+    def _claim(self, commit: _Commit) -> None:
+        """Publish an empty file with the commit's name as the content of the folder ``_commits/<number>``.
+
+        Renaming a folder cannot replace one that exists, so only one writer finds its file there afterwards.
+        """
+        claims = f"{self._path}/_commits"
+        draft, final = f"{claims}/draft-{commit.attempt}", f"{claims}/{commit.number}"
+        file_system, _ = hadoop_path(self._spark, claims)
+        draft_file, draft_folder, final_folder, final_file = (
+            hadoop_path(self._spark, location)[1]
+            for location in (f"{draft}/{commit.name}", draft, final, f"{final}/{commit.name}")
+        )
+        file_system.create(draft_file, False).close()
+        if not (file_system.rename(draft_folder, final_folder) and file_system.exists(final_file)):
+            raise WriteConflict(f"Another writer has committed version {int(commit.number)} of {self._path}.")
 
     def _commits(self) -> list[_Commit]:
-        return sorted(_Commit(*name.split("-", 3)) for name in folders_with(self._spark, self._path, _MARKER))
+        names = matching_names(self._spark, f"{self._path}/_commits/[0-9]*/[0-9]*")
+        return sorted(_Commit(*name.split("-", 3)) for name in names)
 
     def _folder(self, commit: _Commit) -> str:
-        return f"{self._path}/{'-'.join(filter(None, commit))}"
+        return f"{self._path}/{commit.name}"
 
     def _rows(self, commits: Sequence[_Commit]) -> DataFrame:
+        rows = self._files([commit for commit in commits if commit.kind != _PATCH])
+        for patch in (self._files([commit]) for commit in commits if commit.kind == _PATCH):
+            rows = patch.unionByName(rows.join(patch.select(self._key), self._key, "left_anti"))
+        return rows
+
+    def _files(self, commits: Sequence[_Commit]) -> DataFrame:
         rows = self._read_files([self._folder(commit) for commit in commits])
         # The limit tells the optimiser that there are no rows, so that it drops the joins against them.
         return rows if commits else rows.limit(0)
@@ -127,7 +195,7 @@ def _last_number(commits: Sequence[_Commit]) -> int:
 
 
 class _PartitionedTable(Table):
-    """Has a subfolder per value of ``column``, if there is one. It may only be replaced, not appended to."""
+    """With a ``column``, it has a subfolder per value of that, and may only be replaced, not appended to."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, column: str | None) -> None:
         super().__init__(spark, path, schema)
@@ -136,11 +204,28 @@ class _PartitionedTable(Table):
     def _write_files(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder, partitionBy=self._column)
 
+    def _complete(self, rows: DataFrame, current: DataFrame, version: int) -> DataFrame:
+        return self.replace(rows) if self._column else super()._complete(rows, current, version)
+
 
 def save_table(df: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
     """Write a job's output as table ``name`` in ``folder``, replacing its earlier version, and read it back."""
     table = _PartitionedTable(df.sparkSession, f"{folder}/{name}", df.schema, partition_by)
-    return table.replace(df).selectExpr(*df.columns)
+    return table.renew(df).selectExpr(*df.columns)
+
+
+class History(Table):
+    """What a stream has seen so far, for looking up by ``key``. It is kept sorted, and compacted now and then."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, compact_every: int = 50) -> None:
+        super().__init__(spark, path, schema, key)
+        self._compact_every = compact_every
+
+    def append(self, rows: DataFrame, label: str = "", based_on: int | None = None) -> DataFrame:
+        written = super().append(rows.sortWithinPartitions(self._key), label, based_on)
+        if self.version() % self._compact_every == 0:
+            self.compact()
+        return written
 
 
 class KeyedTable:
@@ -169,7 +254,7 @@ class KeyedTable:
         version = self._changes.version() + 1
         self._changes.append(rows.selectExpr("*", f"{version} AS _version", f"{removed} AS _removed"), label)
         if version % self._compact_every == 0:
-            self._changes.replace(self._newest(self._changes.read()))
+            self._changes.replace(self._newest(self._changes.read()).orderBy(*self._keys))
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the table's whole content."""

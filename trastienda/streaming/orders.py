@@ -13,7 +13,7 @@ from trastienda.plans.loading.warehouse import Warehouse
 from trastienda.runtime import in_parallel
 from trastienda.schema import ORDERS, USERS
 from trastienda.sources.dataset import Frames
-from trastienda.sources.tables import KeyedTable, Table
+from trastienda.sources.tables import History, KeyedTable
 from trastienda.streaming.job import StreamJob
 
 
@@ -31,11 +31,11 @@ class OrderLoading(StreamJob):
         return orders.selectExpr("seq", *ORDERS.names)
 
     def apply(self, batch: DataFrame, label: str) -> None:
+        stored = self._warehouse.snapshot([USERS.name, ORDERS.name])
         relevant = {
-            table.name: TouchedKeys(batch, table.key).select_from(self._warehouse.table(table.name))
-            for table in (USERS, ORDERS)
+            table.name: TouchedKeys(batch, table.key).select_from(stored.table(table.name)) for table in (USERS, ORDERS)
         }
-        self._warehouse.commit(Verdicts(ORDERS, batch, Frames(relevant), save=False))
+        self._warehouse.commit(Verdicts(ORDERS, batch, Frames(relevant, otherwise=stored), save=False))
 
     def read(self) -> DataFrame:
         return self._warehouse.orders
@@ -56,7 +56,7 @@ class UnmatchedLines(StreamJob):
         super().__init__(spark, folder)
         hours = "pedido_id bigint, hour timestamp, latest timestamp, earliest timestamp"
         lines = "seq bigint, detalle_id bigint, pedido_id bigint, extraido_en timestamp"
-        self._fetch_hours = Table(spark, f"{folder}/fetch_hours", hours)
+        self._fetch_hours = History(spark, f"{folder}/fetch_hours", hours, "pedido_id")
         self._unmatched = KeyedTable(spark, f"{folder}/unmatched_lines", lines, ["seq"])
 
     def prepare(self, orders: DataFrame, lines: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from trastienda.plans.reports.sales import order_month, product_categories, stat
 from trastienda.runtime import in_parallel
 from trastienda.schema import LINES, MONEY, MONEY_SUM, ORDERS
 from trastienda.sources.dataset import Shop
-from trastienda.sources.tables import Table
+from trastienda.sources.tables import History, Table
 from trastienda.streaming.job import StreamJob
 
 
@@ -27,9 +27,8 @@ class MonthlyOrderStatus(StreamJob):
         super().__init__(spark, folder)
         version = f"struct<mes: date, estado: string, total: {MONEY}>"
         counts = "total_pedidos bigint, pedidos_entregados bigint, pedidos_cancelados bigint"
-        self._versions = Table(
-            spark, f"{folder}/order_versions", f"pedido_id bigint, seq bigint, version {version}, replaced {version}"
-        )
+        versions = f"pedido_id bigint, seq bigint, version {version}, replaced {version}"
+        self._versions = History(spark, f"{folder}/order_versions", versions, ORDERS.key)
         self._report = Table(spark, f"{folder}/monthly_order_status", f"mes date, {counts}, importe_total {MONEY_SUM}")
 
     def prepare(self, orders: DataFrame) -> DataFrame:
@@ -68,8 +67,8 @@ class CategorySales(StreamJob):
         lines = f"detalle_id bigint, pedido_id bigint, categoria string, cantidad int, subtotal {MONEY}"
         report = f"mes date, categoria string, num_pedidos bigint, unidades_vendidas bigint, ingresos {MONEY_SUM}"
         self._shop = shop
-        self._orders = Table(spark, f"{folder}/seen_orders", "pedido_id bigint, mes date, estado string")
-        self._lines = Table(spark, f"{folder}/seen_lines", lines)
+        self._orders = History(spark, f"{folder}/seen_orders", "pedido_id bigint, mes date, estado string", ORDERS.key)
+        self._lines = History(spark, f"{folder}/seen_lines", lines, ORDERS.key)
         self._report = Table(spark, f"{folder}/sales_by_category", report)
 
     def prepare(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -80,10 +79,16 @@ class CategorySales(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         touched = TouchedKeys(batch, ORDERS.key)
+        known_orders = touched.select_from(self._orders.read(before=label)).persist()
+        try:
+            self._count(batch, known_orders, touched.select_from(self._lines.read(before=label)), label)
+        finally:
+            known_orders.unpersist()
 
+    def _count(self, batch: DataFrame, known_orders: DataFrame, known_lines: DataFrame, label: str) -> None:
         def record_orders() -> DataFrame:
-            known = touched.select_from(self._orders.read(before=label))
-            return self._orders.append(insert_ignore(batch.where("detalle_id IS NULL"), known, [ORDERS.key]), label)
+            unseen = insert_ignore(batch.where("detalle_id IS NULL"), known_orders, [ORDERS.key])
+            return self._orders.append(unseen, label)
 
         def record_lines() -> DataFrame:
             known = TouchedKeys(batch, LINES.key).select_from(self._lines.read(before=label))
@@ -92,10 +97,8 @@ class CategorySales(StreamJob):
 
         new_orders, new_lines = in_parallel(self.spark, [record_orders, record_lines])
         orders, lines = (
-            touched.select_from(seen.read(before=label))
-            .selectExpr("*", "false AS is_new")
-            .union(new.selectExpr("*", "true"))
-            for seen, new in ((self._orders, new_orders), (self._lines, new_lines))
+            known.selectExpr("*", "false AS is_new").union(new.selectExpr("*", "true"))
+            for known, new in ((known_orders, new_orders), (known_lines, new_lines))
         )
         report = _added_up(self._report.read(before=label), _sales_gained(orders, lines), ["mes", "categoria"])
         self._report.replace(report, label)

@@ -33,8 +33,8 @@ class LineIngestion(StreamJob):
         self.failed = Table(spark, f"{folder}/failed_requests", FAILURES_SCHEMA)
 
     def prepare(self, responses: DataFrame) -> DataFrame:
-        unseen = drop_copies(responses.where(f"recurso = '{LINES.name}'"), ["respuesta_id"])
-        return parse_responses(unseen, record_schema(LINES.columns))
+        parsed = parse_responses(responses.where(f"recurso = '{LINES.name}'"), record_schema(LINES.columns))
+        return drop_copies(parsed, ["respuesta_id"])
 
     def apply(self, batch: DataFrame, label: str) -> None:
         lines = read_records(batch, LINES.columns, carry=["solicitado_en"])
