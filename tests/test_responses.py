@@ -13,7 +13,7 @@ OUTCOMES = [
     (304, '{"total": 1, "data": [{"a": 1, "a": 2}]}', "ok"),
     *((200, body, "no_list") for body in ["{}", '{"data": null}', '{"data": {}}', '{"data": "[]"}', '{"Data": []}']),
     *((200, body, "bad_body") for body in [None, "", "null", "[]", '"{}"', "<html>", '{"data": [{"a": 1}']),
-    *((200, '{"data": []}' + rest, "bad_body") for rest in [" x", "{}", ",{}", "]"]),
+    *((200, '{"data": []}' + rest, "bad_body") for rest in [" x", "{}", ",{}", "]", ',"end of body"] x}']),
     *((200, body, "bad_body") for body in ["{'data': []}", '{"data": [NaN]}', '{"data": [01]}', '{"data": [1,]}']),
 ]
 
@@ -52,3 +52,15 @@ def test_numbers_stay_exact_and_a_bad_value_fails_alone(spark):
 def test_only_absent_members_take_their_default(spark):
     fees = [(fee, n_defaulted) for _, fee, _, n_defaulted in records(spark, defaults=True)]
     assert fees == [(Decimal("12345678.91"), 0), (None, 0), (None, 0), (0, 1), (0, 1)]
+
+
+def test_what_the_fast_parser_refuses_or_rounds_is_read_exactly(spark):
+    oddities = ['"x": 1, "x": 2', f'"x": {"9" * 1200}', f'"x": "{"y" * 21_000_000}"', '"x": 1e3']
+    bodies = [BODY.replace('"ID": 5', oddity) for oddity in oddities]
+    bodies.append(f'{{"data": [{{"id": 1e3, "fee": 3.4E+1}}, {{"id": {"9" * 1200}, "fee": 0.00{"4" + "9" * 50}}}]}}')
+    log = frame(spark, "respuestas_api", [response(number, "x", None, body) for number, body in enumerate(bodies)])
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+    read = read_records(parse_responses(log, record_schema(COLUMNS, defaults=True)), COLUMNS, defaults=True)
+    unreadable_or_exact = [(None, None, None, 0), (None, 0, None, 0)]
+    assert [row[2:] for row in sorted(rows_of(read))] == records(spark, defaults=True) * 4 + unreadable_or_exact

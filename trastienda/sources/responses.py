@@ -2,13 +2,21 @@
 
 Bodies are parsed strictly into Spark's variant type and then cast to a declared schema. Unlike ``from_json`` this
 keeps decimal numbers exact, tells an absent member from a null one, and lets one bad element fail without its list.
+
+That parser refuses some valid JSON, such as a member named twice or a huge string, and turns numbers with an exponent
+or very many digits into doubles. The rare bodies that may be affected get a second, exact reading in Python.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import DataType, StructType, VariantType
 
 from trastienda.functions.conversion import parsed
 from trastienda.schema import ColumnSpec
@@ -23,9 +31,12 @@ FAILURES_SCHEMA = (
     "respuesta_id bigint, recurso string, clave string, solicitado_en timestamp, estado_http int, outcome string"
 )
 
-# The parser stops after the first complete value, so it would accept a body with something else behind it. The
-# body is therefore parsed as the first element of a list, and this mark must turn up as the second.
-_END_MARK = "end of body"
+_LOOKS_WHOLE = r"cuerpo RLIKE r'(?s)\A\s*\{.*\}\s*\z'"
+_HAS_INEXACT_NUMBER = r"cuerpo RLIKE r':\s*+-?+(?:[0-9.]{39}|[0-9.]++[eE])'"
+
+# A member has its value as text, and a short JSON value of the same kind.
+_MEMBER = pa.struct({"text": pa.string(), "of_its_kind": pa.string()})
+_SECOND_READING = pa.struct({"is_object": pa.bool_(), "data": pa.list_(pa.map_(pa.string(), _MEMBER))})
 
 
 def record_schema(columns: Iterable[ColumnSpec] = (), defaults: bool = False) -> str:
@@ -46,18 +57,79 @@ def parse_responses(log: DataFrame, record_type: str) -> DataFrame:
     list, and otherwise ``ok``. Works on streams too.
     """
     others = [name for name in log.columns if name != "cuerpo"]
-    json = f"""IF(estado_http < 400, try_parse_json('[' || cuerpo || ',"{_END_MARK}"]'), NULL) AS _json"""
-    is_complete = f"try_variant_get(_json, '$[1]', 'string') <=> '{_END_MARK}'"
-    is_object = rf"{is_complete} AND cuerpo RLIKE r'\A\s*\{{' AS _is_object"
-    data = f"IF(_is_object, try_variant_get(_json, '$[0].data', 'array<{record_type}>'), NULL) AS data"
+    # The parser stops after the first complete value, so it would accept a body with something else behind it. The
+    # body is therefore the first element of a list, and its digest, which it cannot contain, must be the second.
+    wrapped = """try_parse_json('[' || cuerpo || ',"' || _digest || '"]') AS _json"""
+    is_object = r"try_variant_get(_json, '$[1]', 'string') = _digest AND cuerpo RLIKE r'\A\s*\{' AS _is_object"
+    first_reading = (
+        log.withColumn("cuerpo", F.expr("IF(estado_http < 400, cuerpo, NULL)"))
+        .selectExpr("*", "sha1(cuerpo) AS _digest")
+        .selectExpr("*", wrapped)
+        .selectExpr(*log.columns, is_object, f"try_variant_get(_json, '$[0].data', 'array<{record_type}>') AS _data")
+    )
+    doubtful = F.expr(f"IF(IF(_is_object, {_HAS_INEXACT_NUMBER}, {_LOOKS_WHOLE}), cuerpo, NULL)")
+    data = f"""CASE
+        WHEN _exact.is_object THEN transform(_exact.data, members -> {_as_record(record_type)})
+        WHEN _is_object THEN _data
+    END AS data"""
     outcome = f"""CASE
         WHEN estado_http IS NULL THEN '{NO_ANSWER}'
         WHEN estado_http >= 400 THEN '{HTTP_ERROR}'
-        WHEN NOT _is_object THEN '{BAD_BODY}'
+        WHEN (_is_object OR _exact.is_object) IS NOT TRUE THEN '{BAD_BODY}'
         WHEN data IS NULL THEN '{NO_LIST}'
         ELSE '{OK}'
     END AS outcome"""
-    return log.selectExpr("*", json).selectExpr("*", is_object, data).selectExpr(*others, outcome, "data")
+    both = first_reading.withColumn("_exact", _second_reading(doubtful))
+    return both.selectExpr("*", data).selectExpr(*others, outcome, "data")
+
+
+def _second_reading(bodies: Column) -> Column:
+    """Whether each non-null body is a JSON object, and the members of its records, with numbers as they are spelled."""
+
+    class Number(str):
+        pass
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    def encodable(text: str) -> str:
+        return text.encode(errors="replace").decode()
+
+    def describe(value: object) -> dict:
+        text = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+        of_its_kind = "0" if isinstance(value, Number) else json.dumps(type(value)())
+        return {"text": None if value is None else encodable(text), "of_its_kind": of_its_kind}
+
+    def members(record: object) -> dict | None:
+        return {encodable(name): describe(value) for name, value in record.items()} if type(record) is dict else None
+
+    def read(body: str | None) -> dict:
+        try:
+            envelope = body and json.loads(body, parse_int=Number, parse_float=Number, parse_constant=refuse)
+        except (ValueError, RecursionError):
+            envelope = None
+        if not isinstance(envelope, dict):
+            return {"is_object": False}
+        records = envelope.get("data")
+        return {"is_object": True, "data": list(map(members, records)) if isinstance(records, list) else None}
+
+    def read_all(batch: pa.Array) -> pa.Array:
+        return pa.array(map(read, batch.to_pylist()), _SECOND_READING)
+
+    return F.arrow_udf(read_all, from_arrow_type(_SECOND_READING))(bodies)
+
+
+def _as_record(record_type: str) -> str:
+    """SQL that gives the second reading's ``members`` the type of the first: a struct, or a map of kinds."""
+    declared = DataType.fromDDL(f"record {record_type}")["record"].dataType
+    if not isinstance(declared, StructType):
+        return "transform_values(members, (name, member) -> parse_json(member.of_its_kind))"
+    values = []
+    for field in declared:
+        member = f"members['{field.name}']"
+        as_variant = f"coalesce(CAST({member}.text AS variant), parse_json({member}.of_its_kind))"
+        values.append(f"{as_variant if field.dataType == VariantType() else f'{member}.text'} AS {field.name}")
+    return f"IF(members IS NULL, NULL, struct({', '.join(values)}))"
 
 
 def failures(responses: DataFrame) -> DataFrame:
