@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.operators.components import linked_groups
 from trastienda.operators.ordered import Measures, scan_in_order
 from trastienda.operators.selection import append_batches, first_per_key
-from trastienda.runtime import materialize, materialize_counted
+from trastienda.runtime import Steps, materialize
 
 CLAIMS_PER_TASK = 250_000
 
@@ -40,20 +40,23 @@ def _settle(claims: DataFrame, keys: list[str], claims_per_task: int) -> DataFra
 
     A claim that is the earliest on all of its keys wins for certain and knocks out its rivals (Blelloch, Fineman
     and Shun, "Greedy sequential maximal independent set and matching are parallel on average", SPAA 2012). That
-    settles nearly everything, crowds on one key included, but shortens a chain of clashes by only two links. So
-    what is left is replayed in order, in pieces of bounded size.
+    settles nearly everything, crowds on one key included, and is repeated while it halves what is left. But it
+    shortens a chain of clashes by only two links, so the rest is replayed in order, in pieces of bounded size.
     """
     winners = [claims.limit(0)]
-    pending, remaining = materialize_counted(claims)
-    while remaining > min(_TOO_FEW_TO_SPREAD, claims_per_task):
-        winners.append(materialize(_earliest_on_all_keys(pending, keys)))
-        pending, remaining = materialize_counted(_unblocked(pending, winners[-1], keys))
-        if remaining <= claims_per_task:
-            break
-        winners.append(materialize(_replay(_heads_of_chains(pending, keys, claims_per_task), keys)))
-        pending, remaining = materialize_counted(_unblocked(pending, winners[-1], keys))
-    if remaining:
-        winners.append(materialize(_replay(pending.selectExpr("*", "true AS label"), keys)))
+    with Steps() as steps:
+        pending, remaining = steps.save_counted(claims)
+        worthwhile = remaining > min(_TOO_FEW_TO_SPREAD, claims_per_task)
+        while worthwhile:
+            winners.append(materialize(_earliest_on_all_keys(pending, keys)))
+            earlier, before = pending, remaining
+            pending, remaining = steps.save_counted(_unblocked(pending, winners[-1], keys))
+            steps.release(earlier)
+            worthwhile = claims_per_task < remaining <= before // 2
+        if remaining > claims_per_task:
+            winners.append(_replay_chains(pending, keys, claims_per_task, steps))
+        elif remaining:
+            winners.append(materialize(_replay(pending.selectExpr("*", "true AS label").coalesce(1), keys)))
     return append_batches(settled.select("node") for settled in winners)
 
 
@@ -70,25 +73,35 @@ def _earliest_on_all_keys(claims: DataFrame, keys: Sequence[str]) -> DataFrame:
     return earliest
 
 
-def _heads_of_chains(claims: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
-    """The earliest ``length`` claims of each connected set of clashes. No other claim can affect their fate."""
+def _replay_chains(claims: DataFrame, keys: list[str], length: int, steps: Steps) -> DataFrame:
+    """The winners of every connected set of clashes. The sets advance side by side, ``length`` claims at a time."""
     values = ", ".join(f"xxhash64('{key}', {key})" for key in keys)
     labels = linked_groups(claims.selectExpr("node", f"explode(array({values})) AS value"), length)
-    chains = materialize(claims.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
-    return scan_in_order(chains, ["label"], ["node"], Measures(running={"place": "1"})).where(f"place <= {length}")
+    chains = steps.save(claims.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
+    placed = scan_in_order(chains, ["label"], ["node"], Measures(running={"place": "1"}))
+    pieces = steps.save(placed.withColumn("piece", F.expr(f"(place - 1) DIV {length}")), partition_by=["piece"])
+
+    winners = [claims.limit(0)]
+    for piece in range(pieces.selectExpr("max(piece)").first()[0] + 1):
+        contenders = _unblocked(pieces.where(f"piece = {piece}"), append_batches(winners), keys)
+        winners.append(materialize(_replay(contenders.repartition("label"), keys)))
+    return append_batches(winners)
 
 
 def _replay(claims: DataFrame, keys: list[str]) -> DataFrame:
-    """The winners among the claims of each ``label``, decided one by one."""
-
-    def first_come(piece: pd.DataFrame) -> pd.DataFrame:
-        piece = piece.sort_values("node")
-        taken, wins = set(), []
-        for values in piece[keys].itertuples(index=False, name=None):
-            wanted = set(enumerate(values))
-            wins.append(taken.isdisjoint(wanted))
-            if wins[-1]:
-                taken |= wanted
-        return piece[wins]
-
-    return claims.groupBy("label").applyInPandas(first_come, claims.schema)
+    """The winners among the claims of each ``label``, which must share a partition, decided one by one."""
+
+    def first_come(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, taken = None, set()
+        for batch in batches:
+            wins = []
+            for label, *values in zip(*(batch[name].to_pylist() for name in ("label", *keys))):
+                if label != current:
+                    current, taken = label, set()
+                wins.append(taken.isdisjoint(enumerate(values)))
+                if wins[-1]:
+                    taken.update(enumerate(values))
+            yield batch.filter(pa.array(wins, pa.bool_()))
+
+    in_order = claims.select("label", "node", *keys).sortWithinPartitions("label", "node")
+    return in_order.mapInArrow(first_come, in_order.schema).drop("label")
