@@ -37,10 +37,10 @@ def ranked_along_links(links, iterations):
     return [(item, strength[item], score[item]) for item in links]
 
 
-@pytest.fixture(scope="module", params=[3, 100], ids=["many giants", "no giant"])
+@pytest.fixture(scope="module", params=[3, 100], ids=["many large", "none large"])
 def baskets(request, spark):
     rows = [(basket, item) for basket, items in enumerate(CONTENTS) for item in items]
-    return Baskets(frame(spark, "basket bigint, item bigint", rows), block_size=request.param, giant_size=request.param)
+    return Baskets(frame(spark, "basket bigint, item bigint", rows), block_size=request.param)
 
 
 @pytest.mark.parametrize("min_count", [1, 5])
@@ -59,6 +59,15 @@ def test_giants_with_billions_of_links_are_handled_exactly(spark):
     assert_same_rows(giants.neighbour_counts().groupBy("n_neighbours").count(), [(300_001, 2), (50_001, 300_000)])
 
 
+def test_hundreds_of_large_baskets_with_sparse_ids_cost_no_more_than_their_rows(spark):
+    own_items = spark.range(450_000).selectExpr("id % 300 AS basket", "(id + 2) * 1000003 AS item")
+    shared_items = spark.range(10).selectExpr("id % 5", "id div 5")
+    large = Baskets(own_items.union(shared_items))
+    assert_same_rows(large.frequent_pairs(5), [(0, 1, 5, 5, 5)])
+    neighbours = large.neighbour_counts().groupBy("n_neighbours").count()
+    assert_same_rows(neighbours, [(7501, 2), (1501, 5 * 1500), (1499, 295 * 1500)])
+
+
 def test_frequent_sets(baskets):
     expected = [(list(items), n) for size in range(2, 7) for items, n in count_sets(CONTENTS, size).items() if n >= 4]
     assert 3 < max(len(items) for items, _ in expected) < 6

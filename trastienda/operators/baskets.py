@@ -1,24 +1,20 @@
 """Which items share baskets: frequent pairs and sets, distinct neighbours and centrality.
 
 A basket of ``n`` items stands for ``n²`` links, and one basket may hold most of the catalogue. All results here are
-exact, yet none spells out the links of such a basket.
+exact. Sets and centrality never spell out a large basket's links. Pairs do so only among items that are each in many
+large baskets, and neighbours once per combination of large baskets, 64 to a word.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.operators.joins import MAX_BROADCAST_KEYS, look_up
-from trastienda.operators.selection import append_batches
-from trastienda.runtime import materialize, materialize_counted, shuffle_partitions
+from trastienda.operators.selection import append_batches, limit_per_key
+from trastienda.runtime import Steps, materialize, materialize_counted, shuffle_partitions
 
 BLOCK_SIZE = 256
-MAX_LISTED_GIANTS = 48
 
 _MIN_BASKETS_PER_TASK = 10_000
 
@@ -26,52 +22,43 @@ _MIN_BASKETS_PER_TASK = 10_000
 class Baskets:
     """Baskets from distinct rows ``(basket, item)`` of integers.
 
-    A basket with more than ``block_size`` items is cut into blocks wherever its items would share a row. One with
-    more than ``giant_size`` items is a *giant*, and takes a path of its own. By default those are the baskets that
-    have more links than there are baskets.
+    A basket with more than ``block_size`` items is *large*. However many there are, they take paths of their own,
+    and are cut into blocks wherever their items would share a row.
     """
 
-    def __init__(self, rows: DataFrame, block_size: int = BLOCK_SIZE, giant_size: int | None = None) -> None:
-        self._items = materialize(rows)
+    def __init__(self, rows: DataFrame, block_size: int = BLOCK_SIZE) -> None:
+        self._items, self._block_size = materialize(rows), block_size
         self._sizes = materialize(self._items.groupBy("basket").agg(F.expr("count(*) AS size")))
-        self.count, self._max_size = self._sizes.selectExpr("count(*)", "coalesce(max(size), 0)").first()
-        self._block_size, self._giant_size = block_size, giant_size or max(block_size, math.isqrt(self.count))
+        self.count, self._n_large = self._sizes.selectExpr("count(*)", f"count_if(size > {block_size})").first()
+        self._in_small = self._items
+        self._in_large = self._items.selectExpr("*", "0L AS size").limit(0)
+        if self._n_large:
+            large = self._sizes.where(f"size > {block_size}")
+            self._in_small = self._items.join(large, "basket", "left_anti")
+            self._in_large = materialize(self._items.join(large, "basket"))
 
     def frequent_pairs(self, min_count: int) -> DataFrame:
         """``item_a < item_b`` that share at least ``min_count`` baskets, with ``n_both``, ``n_a`` and ``n_b``.
 
         Items that are rare by themselves are dropped first, and candidates are counted before they are shuffled.
-        The largest giants are not counted pair by pair: each item remembers which of them it is in, and a
-        candidate's two lists are intersected. Nor does an item propose candidates in the ``min_count - 1`` largest
-        of its giants, since a frequent pair must also meet somewhere else (the prefix filter of Chaudhuri, Ganti and
-        Kaushik, "A primitive operator for similarity joins in data cleaning", ICDE 2006).
+        An item proposes no candidates in the ``min_count - 1`` largest of its large baskets, since a frequent pair
+        must also meet somewhere else (the prefix filter of Chaudhuri, Ganti and Kaushik, "A primitive operator for
+        similarity joins in data cleaning", ICDE 2006). A candidate's skipped baskets are looked up afterwards.
         """
-        giants = self._largest_giants
-        largest_first = f"CAST(array({', '.join(map(str, giants))}) AS array<bigint>)"
-        its_giants = f"array_intersect({largest_first}, collect_list(basket) FILTER (WHERE {_among(giants)}))"
-        frequent = materialize(
-            self._items.groupBy("item")
-            .agg(F.expr("count(*) AS n"), F.expr(f"{its_giants} AS giants"))
-            .where(f"n >= {min_count}")
-        )
-        proposing = self._items.join(frequent, "item").where(
-            f"NOT ({_among(giants)} AND array_contains(slice(giants, 1, {min_count - 1}), basket))"
-        )
-        candidates = (
-            self._tiles(proposing)
-            .selectExpr("basket", "explode(lower_items) AS item_a", "higher_items")
-            .selectExpr("basket", "item_a", "explode(higher_items) AS item_b")
-            .where("item_a < item_b")
-            .groupBy("item_a", "item_b")
-            .agg(F.expr(f"count_if(NOT {_among(giants)}) AS n"))
-            .where(f"n >= {min_count - len(giants)}")
-        )
+        frequent = materialize(self._items.groupBy("item").agg(F.expr("count(*) AS n")).where(f"n >= {min_count}"))
+        proposing = self._items.join(frequent, "item", "left_semi")
+        if self._n_large and min_count > 1:
+            in_large = self._in_large.join(frequent, "item", "left_semi")
+            skipped = materialize(limit_per_key(in_large, ["item"], [F.desc("size"), "basket"], min_count - 1))
+            candidates = self._count_pairs(proposing.join(skipped, ["basket", "item"], "left_anti"))
+            pairs = self._with_skipped(candidates, skipped, min_count)
+        else:
+            pairs = self._count_pairs(proposing)
         return (
-            candidates.join(frequent.toDF("item_a", "n_a", "giants_a"), "item_a")
-            .where(f"n + size(giants_a) >= {min_count}")
-            .join(frequent.toDF("item_b", "n_b", "giants_b"), "item_b")
-            .selectExpr("item_a", "item_b", "n + size(array_intersect(giants_a, giants_b)) AS n_both", "n_a", "n_b")
-            .where(f"n_both >= {min_count}")
+            pairs.where(f"n_both >= {min_count}")
+            .join(frequent.toDF("item_a", "n_a"), "item_a")
+            .join(frequent.toDF("item_b", "n_b"), "item_b")
+            .select("item_a", "item_b", "n_both", "n_a", "n_b")
         )
 
     def frequent_sets(self, min_count: int) -> DataFrame:
@@ -116,23 +103,27 @@ class Baskets:
     def neighbour_counts(self) -> DataFrame:
         """``n_neighbours`` per ``item``: the number of other items with which it shares a basket.
 
-        Baskets become sparse bitmaps, which are united per item and counted. The largest giants are united only once
-        for all items that lie in the same combination of them.
+        Items are numbered densely, those of one large basket side by side. Baskets then become sparse bitmaps, which
+        are united per item and counted. Large baskets are united only once for all items that lie in the same
+        combination of them, which two 64-bit digests identify.
         """
-        words = self._items.groupBy("basket", F.expr("shiftright(item, 6) AS word")).agg(
-            F.expr("bit_or(shiftleft(1L, int(item & 63))) AS bits")
+        profiles = self._in_large.groupBy("item").agg(
+            F.expr("max(struct(size, basket)) AS largest"),
+            F.expr("struct(bit_xor(xxhash64(basket)), bit_xor(xxhash64(basket, 1))) AS combination"),
+        )
+        items = self._items.select("item").distinct().join(profiles, "item", "left")
+        items = materialize(items.orderBy("largest", "item").withColumn("number", F.monotonically_increasing_id()))
+        words = materialize(
+            self._items.join(items, "item")
+            .groupBy("basket", F.expr("shiftright(number, 6) AS word"))
+            .agg(F.expr("bit_or(shiftleft(1L, int(number & 63))) AS bits"))
         )
         united = F.expr("bit_or(bits) AS bits")
-        own = look_up(self._items.where(f"NOT {_among(self._largest_giants)}"), words, "basket", "inner")
-        own = own.groupBy("item", "word").agg(united)
+        own = self._in_small.join(words, "basket").groupBy("item", "word").agg(united)
         reached = own.selectExpr("item", "bit_count(bits) AS n")
-        if self._largest_giants:
-            combinations = materialize(
-                self._items.where(_among(self._largest_giants))
-                .groupBy("item")
-                .agg(F.expr("sort_array(collect_list(basket)) AS combination"))
-            )
-            members = combinations.select("combination").distinct().selectExpr("*", "explode(combination) AS basket")
+        if self._n_large:
+            combinations = items.where("combination IS NOT NULL").select("item", "combination")
+            members = combinations.groupBy("combination").agg(F.min("item").alias("item")).join(self._in_large, "item")
             shared = materialize(members.join(words, "basket").groupBy("combination", "word").agg(united))
             shared_counts = shared.groupBy("combination").agg(F.expr("sum(bit_count(bits)) AS n"))
             beyond_shared = (
@@ -153,40 +144,60 @@ class Baskets:
         members = self._items.join(self._sizes.where("size > 1"), "basket")
         nodes, n_nodes = materialize_counted(members.groupBy("item").agg(F.expr("sum(size - 1) AS strength")))
         uniform = 1 / max(n_nodes, 1)
-        ordinary = members.where(f"size <= {self._giant_size}").drop("size")
+        ordinary = members.where(f"size <= {self._block_size}").drop("size")
         partitions = min(shuffle_partitions(ordinary.sparkSession), 1 + self.count // _MIN_BASKETS_PER_TASK)
         ordinary = ordinary.repartition(partitions, "basket").sortWithinPartitions("basket")
-        giants = materialize(members.where(f"size > {self._giant_size}").drop("size")) if self._largest_giants else None
 
         scores = nodes.withColumn("score", F.lit(uniform))
         pooled = F.expr("sum(put_in) OVER (PARTITION BY basket)")
         new_score = F.expr(f"{(1 - damping) * uniform!r}D + {damping!r}D * sum(pooled - put_in) AS score")
         ordinary.persist()
         try:
-            for done in range(1, iterations + 1):
-                shares = scores.selectExpr("item", "strength", "score / strength AS put_in")
-                shares = F.broadcast(shares) if n_nodes <= MAX_BROADCAST_KEYS else shares
-                flows = ordinary.join(shares, "item").withColumn("pooled", pooled)
-                if giants is not None:
-                    held = giants.join(shares, "item")
-                    pools = held.groupBy("basket").agg(F.expr("sum(put_in) AS pooled"))
-                    pools = F.broadcast(pools) if len(self._largest_giants) < MAX_LISTED_GIANTS else pools
-                    flows = flows.unionByName(look_up(held, pools, "basket"))
-                scores = flows.groupBy("item", "strength").agg(new_score)
-                # With giants an iteration reads the scores three times, so its plan must not be nested.
-                if giants is not None or done % 5 == 0 or done == iterations:
-                    scores = materialize(scores)
+            with Steps() as steps:
+                for done in range(iterations):
+                    # With large baskets an iteration reads the scores three times, so its plan must not be nested.
+                    if done and (self._n_large or done % 5 == 0):
+                        scores = steps.save(scores)
+                    shares = scores.selectExpr("item", "strength", "score / strength AS put_in")
+                    shares = F.broadcast(shares) if n_nodes <= MAX_BROADCAST_KEYS else shares
+                    flows = ordinary.join(shares, "item").withColumn("pooled", pooled)
+                    if self._n_large:
+                        held = self._in_large.drop("size").join(shares, "item")
+                        pools = held.groupBy("basket").agg(F.expr("sum(put_in) AS pooled"))
+                        pools = F.broadcast(pools) if self._n_large <= MAX_BROADCAST_KEYS else pools
+                        flows = flows.unionByName(look_up(held, pools, "basket"))
+                    scores = flows.groupBy("item", "strength").agg(new_score)
+                return materialize(scores)
         finally:
             ordinary.unpersist()
-        return scores
 
-    @cached_property
-    def _largest_giants(self) -> list[int]:
-        """Up to ``MAX_LISTED_GIANTS`` baskets, the largest first."""
-        if self._max_size <= self._giant_size:
-            return []
-        giants = self._sizes.where(f"size > {self._giant_size}").orderBy(F.desc("size"), "basket")
-        return [row.basket for row in giants.take(MAX_LISTED_GIANTS)]
+    def _count_pairs(self, items: DataFrame) -> DataFrame:
+        return (
+            self._tiles(items)
+            .selectExpr("explode(lower_items) AS item_a", "higher_items")
+            .selectExpr("item_a", "explode(higher_items) AS item_b")
+            .where("item_a < item_b")
+            .groupBy("item_a", "item_b")
+            .agg(F.expr("count(*) AS n_both"))
+        )
+
+    def _with_skipped(self, candidates: DataFrame, skipped: DataFrame, min_count: int) -> DataFrame:
+        """Add to ``n_both`` the baskets that hold both items although one of them skipped it."""
+        lists = skipped.groupBy("item").agg(F.expr("collect_list(basket) AS baskets"))
+        for side in "ab":
+            candidates = look_up(candidates, lists.toDF(f"item_{side}", f"by_{side}"), f"item_{side}")
+            candidates = candidates.withColumn(f"by_{side}", F.coalesce(f"by_{side}", F.array()))
+        open_questions = """concat(
+            transform(by_a, basket -> struct(basket AS basket, item_b AS item)),
+            transform(array_except(by_b, by_a), basket -> struct(basket AS basket, item_a AS item)))"""
+        return (
+            # Whichever item skipped the smallest of those baskets skipped them all.
+            candidates.where(f"n_both + greatest(size(by_a), size(by_b)) >= {min_count}")
+            .selectExpr("item_a", "item_b", "n_both", f"inline_outer({open_questions})")
+            .join(self._in_large, ["basket", "item"], "left")
+            .groupBy("item_a", "item_b")
+            .agg(F.expr("max(n_both) + count(size) AS n_both"))
+        )
 
     def _tiles(self, items: DataFrame) -> DataFrame:
         """Two arrays of about ``block_size`` items at most per row. A larger basket takes many rows, spread out."""
@@ -197,12 +208,8 @@ class Baskets:
             .agg(F.expr("sort_array(collect_list(item)) AS items"))
         )
         whole = blocks.where("blocks IS NULL").selectExpr("basket", "items AS lower_items", "items AS higher_items")
-        if self._max_size <= self._block_size:
+        if not self._n_large:
             return whole
         lower = blocks.selectExpr("basket", "explode(sequence(0, blocks - 1)) AS block", "items AS lower_items")
         tiles = lower.join(blocks.selectExpr("basket", "block", "items AS higher_items"), ["basket", "block"])
         return whole.union(tiles.select(whole.columns).repartition(shuffle_partitions(items.sparkSession)))
-
-
-def _among(baskets: Sequence[int]) -> str:
-    return f"basket IN ({', '.join(map(str, baskets))})" if baskets else "false"
