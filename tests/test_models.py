@@ -24,7 +24,7 @@ from tests.support import (
 )
 from trastienda.plans.models import queries
 from trastienda.plans.models.anomalies import unusual_orders
-from trastienda.plans.models.call_reasons import call_reasons
+from trastienda.plans.models.call_reasons import call_reasons, reasons_by_month
 from trastienda.plans.models.catalogue import suggest_categories
 from trastienda.plans.models.customers import estimated_ages, segments
 from trastienda.plans.models.forecast import revenue_forecast
@@ -196,32 +196,68 @@ def test_an_order_is_unusual_for_its_own_customer(spark):
     assert rows_of(flagged) == [(900, "amount", True)]
 
 
-def test_planted_call_reasons_are_found(spark):
-    # Made-up complaints, in three families.
+# Made-up complaints, in three common families and a rare one.
+COMPLAINTS = [
+    ["paquete perdido", "entrega tardía", "repartidor ausente"],
+    ["cobro doble", "factura errónea", "tarjeta rechazada"],
+    ["pantalla rota", "motor ruidoso", "pieza suelta"],
+    ["batería hinchada", "humo blanco"],
+]
+
+
+def family_of(caller):
+    return 3 if caller <= 4 else caller % 3
+
+
+def planted_calls(opening):
     draw = random.Random(1)
-    families = [
-        ["paquete perdido", "entrega tardía", "repartidor ausente"],
-        ["cobro doble", "factura errónea", "tarjeta rechazada"],
-        ["pantalla rota", "motor ruidoso", "pieza suelta"],
-    ]
     calls = [call(0, 0), call(0, 1, "Agente: Hola.\nAgente: ¿Motivo?\nCliente: paquete perdido")]
-    for key in range(1, 151):
-        complaint, farewell = ". ".join(draw.sample(families[key % 3], 2)), draw.choice(["gracias", "adiós"])
-        transcript = f"Agente: ¿Diga?\nCliente: {complaint}\nAgente: ¿Algo más?\nCliente: {farewell}"
-        calls.append(call(key, 0, transcript, at()))
-
-    found = call_reasons(frame(spark, "llamadas", calls * 2), max_reasons=10).collect()
+    calls.append(call(0, 2, "Cliente: Muchas gracias."))
+    for key in range(1, 1001):
+        complaint = ". ".join(draw.sample(COMPLAINTS[family_of(key)], 2))
+        small_talk = draw.sample(["Muchas gracias.", "Adiós.", "Vivo en Santa Marta Alta del Valle Verde."], 2)
+        transcript = "\nAgente: ¿Algo más?\nCliente: ".join([f"{opening}\nCliente: {complaint}", *small_talk])
+        calls.append(call(key, 0, transcript, at(0, -(key % 2))))
+    return calls
+
+
+@pytest.mark.parametrize("opening", ["Agente: Hola.", "Agente: Hola.\nAgente: ¿En qué puedo ayudarle?"])
+def test_planted_call_reasons_are_found_wherever_they_are_said(spark, opening):
+    calls = planted_calls(opening)
+    found = sorted(call_reasons(frame(spark, "llamadas", calls * 2)).collect())
     assert len(found) == len(calls)
-    assert [row.usuario_id for row in found if row.reason_id is None] == [0, 0]
-    named = {(row.usuario_id % 3, row.keywords) for row in found if row.usuario_id}
-    assert {family: set(words.split(", ")) for family, words in named} == {
-        number: set(" ".join(family).split()) for number, family in enumerate(families)
+    assert [row[:2] for row in found if row.reason_id is None] == [(0, 0), (0, 2)]
+    assert "paquete" in found[1].keywords
+    named = {(family_of(row.usuario_id), row.reason_id, row.keywords) for row in found[3:]}
+    assert {family: set(words.split(", ")) for family, _, words in named} == {
+        number: set(" ".join(family).split()) for number, family in enumerate(COMPLAINTS)
     }
-    assert len(named) == 3
+    assert sorted(reason for _, reason, _ in named) == [0, 1, 2, 3]
+
+
+def test_every_call_counts_once_in_its_utc_month(spark):
+    counts = reasons_by_month(frame(spark, "llamadas", planted_calls("Agente: ¿Diga?") * 2)).drop("keywords").collect()
+    february, march = date(2025, 2, 1), date(2025, 3, 1)
+    expected = {(reason, month, 2 if reason == 3 else 166) for reason in range(4) for month in (february, march)}
+    assert set(map(tuple, counts)) == {*expected, (0, None, 1), (None, None, 2)}
+
+
+def test_categories_stay_apart_whatever_their_ids(spark):
+    ages = {1: 20, 129: 70, 0: 35, 999: 55}
+    buyers = list(enumerate(list(ages) * 11))
+    shop = shop_of(
+        spark,
+        productos=[product(item, item) for item in (1, 129, 0)],
+        usuarios=[user(key, edad=ages[item] if key >= len(ages) else None) for key, item in buyers],
+        pedidos=[order(key, key) for key, _ in buyers],
+        detalle_pedido=[line(key, key, item) for key, item in buyers],
+    )
+    estimates = [row.estimated_edad for row in sorted(estimated_ages(shop, CUTOFF).collect())]
+    assert estimates == pytest.approx(list(ages.values()), abs=1)
 
 
 @pytest.mark.parametrize("complaints", [["paquete"], ["paquete", "paquete roto"]])
 def test_calls_that_hardly_differ_still_get_a_reason(spark, complaints):
     calls = [call(key, 0, f"Cliente: {complaint}") for key, complaint in enumerate(complaints * 5)]
-    reasons = call_reasons(frame(spark, "llamadas", calls), max_reasons=10).groupBy("reason_id").count()
+    reasons = call_reasons(frame(spark, "llamadas", calls)).groupBy("reason_id").count()
     assert_same_rows(reasons, [(reason, 5) for reason in range(len(complaints))])

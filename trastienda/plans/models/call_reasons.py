@@ -1,107 +1,137 @@
-"""Why customers call, discovered from what they say. There are no labels to learn from.
+"""Why customers call, discovered from all that they say. There are no labels to learn from.
 
-Words that belong to one reason occur together, so they show as strong principal components of the calls' word
-vectors: ``k`` reasons give ``k - 1`` of them. The sharpest drop in the components' variance therefore tells how many
-reasons there are, and k-means on the strong components assigns the calls.
+A *phrase* is two consecutive content words of a sentence. The phrases of one reason are said in one breath far more
+often than chance allows, so they form a connected group, a *topic*. A call belongs to the topic that weighs most in
+it. Farewells and personal details form topics too, but mostly come up in calls that are about something else, and
+that is what marks them as small talk. Neither the vocabulary nor the number of reasons is limited.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
-import numpy as np
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA, CountVectorizerModel, Normalizer, StandardScaler, StopWordsRemover, VectorSlicer
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trastienda.functions.call_rules import AGENT, CUSTOMER
+from trastienda.functions.call_rules import CUSTOMER
 from trastienda.functions.dates import month_bucket, utc_date
-from trastienda.functions.text import strip
-from trastienda.operators.selection import limit_per_key
-from trastienda.operators.transcripts import speaker_lines
-from trastienda.runtime import in_parallel, materialize, materialize_counted, spread
+from trastienda.operators.components import connected_components
+from trastienda.operators.joins import look_up
+from trastienda.operators.ordered import Measures, scan_in_order
+from trastienda.operators.selection import first_per_key, limit_per_key
+from trastienda.operators.transcripts import rule_number, speaker_lines
+from trastienda.runtime import Steps, materialize, spread
 
-VOCABULARY_SIZE = 1_000
-MIN_SHARE_OF_CALLS = 0.005
 KEYWORDS = 6
 
-_STARTS = 3
-_CALL = ["usuario_id", "seq", "fecha_llamada"]
+_CALL = ["usuario_id", "seq"]
+_SENTENCE_END = r"(?U)[.!?;]+(?:\s|$)"
+# Three or more letters that are no part of an address, a number or a code.
+_WORD = r"(?U)(?<![\w@.-])\p{L}{3,}+(?![\w@]|[.-]\w)"
 
-# A question by the agent, other than in the greeting, with all that follows until the agent speaks again.
-_QUESTION_AND_ANSWER = rf"\n{AGENT}[^\n?]*+\?[^\n]*+(?:\n(?!{AGENT})[^\n]*+)*+"
+# A sentence from which the profile rules take a personal detail counts this much.
+_DETAIL_WEIGHT = 0.25
+# Phrases are said together if they are at most this far apart in one line.
+_REACH = 6
+# Two phrases are linked if they meet this many times more often than by chance, and for this share of either's callers.
+_MIN_LIFT = 1.5
+_MIN_SHARE = 0.1
 
 
-def reasons_by_month(calls: DataFrame, max_reasons: int) -> DataFrame:
+def reasons_by_month(calls: DataFrame) -> DataFrame:
     """The number of calls per discovered reason and UTC month."""
     return (
-        call_reasons(calls, max_reasons)
+        call_reasons(calls)
         .groupBy("reason_id", "keywords", month_bucket(utc_date("fecha_llamada")).alias("mes"))
         .agg(F.expr("count(*) AS n_calls"))
     )
 
 
-def call_reasons(calls: DataFrame, max_reasons: int, seed: int = 1) -> DataFrame:
-    """Each distinct call with its ``reason_id`` and that reason's commonest words as ``keywords``.
+def call_reasons(calls: DataFrame, min_callers: int = 3) -> DataFrame:
+    """Each distinct call with its ``reason_id``, from 0 for the commonest, and that reason's main ``keywords``.
 
-    Both are null for a call in which the customer volunteers no common word.
+    Callers are counted rather than calls, so that nobody makes a reason by repeating themselves. Both columns are
+    null for a call that has nothing but small talk and phrases of fewer than ``min_callers`` callers.
     """
-    spoken = spread(calls).select(*_CALL, _volunteered_words("transcripcion").alias("words"))
-    spoken, n_calls = materialize_counted(spoken.distinct())
-    common = spoken.selectExpr("explode(words) AS word").groupBy("word").count()
-    common = common.where(f"count >= {max(2, MIN_SHARE_OF_CALLS * n_calls)}").orderBy(F.desc("count"), "word")
-    vocabulary = [row.word for row in common.take(VOCABULARY_SIZE)]
-
-    spoken = spoken.withColumn("words", F.filter("words", lambda word: word.isin(vocabulary)))
-    silent = spoken.where("coalesce(array_size(words), 0) = 0")
-    silent = silent.selectExpr(*_CALL, "int(NULL) AS reason_id", "string(NULL) AS keywords")
-    if not vocabulary:
-        return silent
-
-    assigned = _cluster(spoken.where("array_size(words) > 0"), vocabulary, max_reasons, seed)
-    word_counts = assigned.selectExpr("reason_id", "explode(words) AS word").groupBy("reason_id", "word").count()
-    keywords = (
-        limit_per_key(word_counts, ["reason_id"], [F.desc("count"), "word"], KEYWORDS)
-        .groupBy("reason_id")
+    with Steps() as steps:
+        lines = steps.save(_phrases_per_line(spread(calls)))
+        said = lines.selectExpr(*_CALL, "inline(phrases)")
+        n_callers = max(lines.select("usuario_id").distinct().count(), 1)
+        phrases = said.groupBy("phrase").agg(F.count_distinct("usuario_id").alias("n")).where(f"n >= {min_callers}")
+        phrases = steps.save(phrases)
+
+        links = steps.save(_links(lines, phrases, n_callers, min_callers))
+        labels = connected_components(links).toDF("phrase", "label")
+        topics = steps.save(phrases.join(labels, "phrase", "left").withColumn("topic", F.coalesce("label", "phrase")))
+        weights = steps.save(
+            said.distinct()
+            .join(topics, "phrase")
+            .groupBy(*_CALL, "topic")
+            .agg(F.expr(f"round(sum(weight * ln(1 + {n_callers} / n)), 6) AS weight"))
+        )
+        assigned = steps.save(_heaviest(look_up(weights, _main_topics(weights), "topic", "left_semi")))
+
+        sizes = assigned.groupBy("topic").agg(F.expr("-count(*) AS largest_first"))
+        ranked = scan_in_order(sizes, [], ["largest_first", "topic"], Measures(running={"rank": "1"}))
+        reasons = ranked.join(_keywords(topics), "topic").selectExpr("topic", "int(rank - 1) AS reason_id", "keywords")
+        explained = look_up(assigned, reasons, "topic").select(*_CALL, "reason_id", "keywords")
+        return materialize(calls.select(*_CALL, "fecha_llamada").distinct().join(explained, _CALL, "left"))
+
+
+def _phrases_per_line(calls: DataFrame) -> DataFrame:
+    """Every customer line as its ``(phrase, weight)`` in order. A sentence's only content word is a phrase too."""
+    stop_words = ", ".join(map(repr, StopWordsRemover.loadDefaultStopWords("spanish")))
+    words = f"filter(regexp_extract_all(lower(sentence), r'{_WORD}', 0), word -> word NOT IN ({stop_words}))"
+    phrases = """transform(
+        slice(words, 1, greatest(size(words) - 1, 1)),
+        (word, i) -> struct(concat_ws(' ', word, get(words, i + 1)) AS phrase, weight AS weight))"""
+
+    def weight(sentence: Column) -> Column:
+        return F.when(rule_number(sentence).isNull(), 1.0).otherwise(_DETAIL_WEIGHT)
+
+    return (
+        calls.select(*_CALL, F.explode(speaker_lines("transcripcion")).alias("line"))
+        .select(*_CALL, F.split(F.substr("line", F.lit(len(CUSTOMER) + 1)), _SENTENCE_END).alias("sentences"))
+        .withColumn("weights", F.transform("sentences", weight))
+        .selectExpr(*_CALL, "weights", f"transform(sentences, sentence -> {words}) AS contents")
+        .selectExpr(*_CALL, f"flatten(zip_with(contents, weights, (words, weight) -> {phrases})) AS phrases")
+    )
+
+
+def _links(lines: DataFrame, phrases: DataFrame, n_callers: int, min_callers: int) -> DataFrame:
+    near = ", ".join(f"get(said, i + {step})" for step in range(1, _REACH + 1))
+    return (
+        lines.selectExpr("usuario_id", "phrases.phrase AS said")
+        .selectExpr("usuario_id", f"inline(transform(said, (one, i) -> struct(one AS one, array({near}) AS near)))")
+        .selectExpr("usuario_id", "one", "explode(near) AS other")
+        .where("one <> other")
+        .groupBy(F.expr("least(one, other) AS low"), F.expr("greatest(one, other) AS high"))
+        .agg(F.count_distinct("usuario_id").alias("n_both"))
+        .where(f"n_both >= {min_callers}")
+        .join(phrases.toDF("low", "n_low"), "low")
+        .join(phrases.toDF("high", "n_high"), "high")
+        .where(f"n_both >= {_MIN_LIFT}D * n_low * n_high / {n_callers}")
+        .where(f"n_both >= {_MIN_SHARE}D * greatest(n_low, n_high)")
+        .select("low", "high")
+    )
+
+
+def _heaviest(weights: DataFrame) -> DataFrame:
+    return first_per_key(weights, _CALL, [F.desc("weight"), "topic"])
+
+
+def _main_topics(weights: DataFrame) -> DataFrame:
+    """The topics that outweigh all others in a call of at least half of those who bring them up."""
+    brought_up, prevailed = (
+        rows.groupBy("topic").agg(F.count_distinct("usuario_id").alias(name))
+        for rows, name in ((weights, "n_brought_up"), (_heaviest(weights), "n_prevailed"))
+    )
+    return brought_up.join(prevailed, "topic").where("2 * n_prevailed >= n_brought_up")
+
+
+def _keywords(topics: DataFrame) -> DataFrame:
+    words = topics.selectExpr("topic", "n", "explode(split(phrase, ' ')) AS word").groupBy("topic", "word").sum("n")
+    return (
+        limit_per_key(words, ["topic"], [F.desc("sum(n)"), "word"], KEYWORDS)
+        .groupBy("topic")
         .agg(F.expr("array_join(sort_array(collect_list(struct(posicion, word))).word, ', ') AS keywords"))
     )
-    return assigned.join(keywords, "reason_id").select(silent.columns).union(silent)
-
-
-def _volunteered_words(transcript: str) -> Column:
-    """The distinct words that the customer says anywhere in the call, other than in answer to a question."""
-    lines = speaker_lines(F.regexp_replace(strip(transcript), _QUESTION_AND_ANSWER, ""))
-    text = F.lower(F.replace(F.array_join(lines, " "), F.lit(CUSTOMER)))
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("spanish"))), " ")
-    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}{3,}"), 0))
-    return F.filter(words, lambda word: ~F.array_contains(stop_words, word))
-
-
-def _cluster(calls: DataFrame, vocabulary: list[str], max_reasons: int, seed: int) -> DataFrame:
-    # Spark's k-means fails unless at least two points differ.
-    if calls.where(f"size(words) < {len(vocabulary)}").isEmpty():
-        return calls.withColumn("reason_id", F.lit(0))
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="present", binary=True)
-    stages = [
-        counter,
-        Normalizer(inputCol="present", outputCol="unit"),
-        StandardScaler(inputCol="unit", outputCol="scaled"),
-        PCA(k=min(max_reasons, len(vocabulary)), inputCol="scaled", outputCol="components"),
-    ]
-    projection = Pipeline(stages=stages).fit(calls)
-    variance = np.nan_to_num(projection.stages[-1].explainedVariance.toArray())
-    strong = int(np.argmax(variance[:-1] - variance[1:])) + 1
-
-    projected = materialize(projection.transform(calls).select(*calls.columns, "components"))
-    stages = [
-        VectorSlicer(inputCol="components", outputCol="strong", indices=list(range(strong))),
-        StandardScaler(inputCol="strong", outputCol="centred", withMean=True, withStd=False),
-        Normalizer(inputCol="centred", outputCol="features"),
-    ]
-    points = Pipeline(stages=stages).fit(projected).transform(projected)
-    # k-means can settle on a poor split, so the best of a few starts is kept.
-    starts = (KMeans(k=strong + 1, seed=seed + n, tol=0.01, predictionCol="reason_id") for n in range(_STARTS))
-    models = in_parallel(calls.sparkSession, (partial(start.fit, points) for start in starts))
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points)

@@ -10,13 +10,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trastienda.operators.ordered import Measures, scan_in_order
 from trastienda.plans.models.scaling import with_standard_scores
 from trastienda.plans.reports.sales import customer_value
-from trastienda.runtime import materialize
+from trastienda.runtime import materialize, materialize_counted
 from trastienda.sources.dataset import Shop
 
-# Categories are folded into this many features, and a customer's mix counts fully only well beyond this many lines.
-_CATEGORY_SLOTS = 128
+# A customer's mix of categories counts fully only well beyond this many lines.
 _PRIOR_LINES = 4
 
 # The estimate when no customer's age is known.
@@ -45,10 +45,14 @@ def estimated_ages(shop: Shop, cutoff: date) -> DataFrame:
     A ridge regression on the mix of categories bought is learned from the other buyers. The known ages of the
     recent ones are never seen in training, so they show how good the estimates are.
     """
+    # Every category has a feature of its own, numbered from 1. Feature 0 is for unknown products.
+    categories = shop.products.select("categoria_id").distinct()
+    numbered = scan_in_order(categories, [], ["categoria_id"], Measures(running={"slot": "1"}))
+    slots, n_slots = materialize_counted(numbered)
     mix = (
         shop.lines.join(shop.orders, "pedido_id")
-        .join(shop.products, "producto_id", "left")
-        .groupBy("usuario_id", F.expr(f"int(pmod(coalesce(categoria_id, 0), {_CATEGORY_SLOTS})) AS slot"))
+        .join(shop.products.join(slots, "categoria_id"), "producto_id", "left")
+        .groupBy("usuario_id", F.expr("int(coalesce(slot, 0)) AS slot"))
         .agg(F.expr("count(*) AS n"))
         .groupBy("usuario_id")
         .agg(F.expr("map_from_entries(collect_list(struct(slot, n))) AS mix"), F.expr("sum(n) AS n_lines"))
@@ -58,11 +62,11 @@ def estimated_ages(shop: Shop, cutoff: date) -> DataFrame:
             "usuario_id", "edad", "mix", "n_lines", f"edad IS NOT NULL AND fecha_registro < DATE'{cutoff}' AS teaches"
         )
     )
-    shares = f"transform(sequence(0, {_CATEGORY_SLOTS - 1}), i -> coalesce(mix[i], 0) / (n_lines + {_PRIOR_LINES}))"
+    shares = f"transform(sequence(0, {n_slots}), i -> coalesce(mix[i], 0) / (n_lines + {_PRIOR_LINES}))"
     buyers = buyers.withColumn("features", array_to_vector(F.expr(shares)))
     examples, cases = buyers.where("teaches"), buyers.where("NOT teaches")
     if examples.isEmpty():
         scored = cases.withColumn("prediction", F.lit(_FALLBACK_AGE))
     else:
-        scored = LinearRegression(labelCol="edad", regParam=0.1, solver="normal").fit(examples).transform(cases)
+        scored = LinearRegression(labelCol="edad", regParam=0.1).fit(examples).transform(cases)
     return scored.selectExpr("usuario_id", "edad", "least(greatest(prediction, 0D), 120D) AS estimated_edad")

@@ -52,9 +52,9 @@ def infer_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.suggest_categories(data.products, data.batch(PRODUCTS))
 
 
-def discover_call_reasons(spark: SparkSession, data_dir: str, max_reasons: int = 20) -> DataFrame:
+def discover_call_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why customers call, learned from the transcripts, with the calls per reason and month."""
-    return call_reasons.reasons_by_month(Dataset(spark, data_dir).calls, max_reasons)
+    return call_reasons.reasons_by_month(Dataset(spark, data_dir).calls)
 
 
 def flag_unusual_orders(spark: SparkSession, data_dir: str, threshold: float = 3.5) -> DataFrame:
