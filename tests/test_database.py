@@ -1,11 +1,30 @@
 """These use an embedded Derby database, which lives inside the test session's own process."""
 
+from decimal import Decimal
+
 import pytest
 
-from tests.support import assert_same_rows, category, frame, line, order, product, rows_of, shop_of, user
-from trastienda.plans.loading.export import export
-from trastienda.schema import CATEGORIES, PRODUCTS, TABLES
+from tests.support import (
+    assert_same_rows,
+    category,
+    frame,
+    incoming,
+    line,
+    order,
+    product,
+    rows_of,
+    shop_of,
+    user,
+    write_dataset,
+)
+from trastienda.plans.loading.export import export, load_into, orphan_counts
+from trastienda.plans.loading.queries import publish_shop_database
+from trastienda.plans.loading.warehouse import Warehouse
+from trastienda.plans.reports.database_views import read_view
+from trastienda.plans.reports.views import VIEWS
+from trastienda.schema import CATEGORIES, ORDERS, PRODUCTS, TABLES, USERS
 from trastienda.sources.database import Database, create_table_sql
+from trastienda.sources.dataset import Dataset
 
 
 @pytest.fixture
@@ -46,3 +65,43 @@ def test_the_database_accepts_the_full_constraints(spark, database):
     assert '"categoria_id" BIGINT NOT NULL REFERENCES categorias ("categoria_id")' in ddl
     assert '"precio" DECIMAL(10,2) NOT NULL CHECK ("precio" >= 0)' in ddl
     assert '"nombre" VARCHAR(150) NOT NULL' in ddl
+
+
+def test_an_export_skips_a_clash_on_the_second_unique_key(spark, database):
+    database.create_if_absent(USERS, all_constraints=True)
+    for rows in ([user(1)], [user(2, email=user(1)["email"]), user(3)]):
+        database.insert_missing(USERS, frame(spark, "usuarios", rows))
+    assert_same_rows(database.users.select("usuario_id"), [(1,), (3,)])
+
+
+def test_published_views_equal_the_reports_and_compare_text_exactly(spark, database, tmp_path):
+    email = user(1)["email"]
+    batches = {
+        "categorias_lote": [category(2, "Libros "), category(3, "Libros")],
+        "productos_lote": [product(2, 2), product(3, 3)],
+        "usuarios_lote": [user(2, email=email), user(3, email=f"{email} ", nombre="😀" * 100, genero="😀" * 20)],
+        "pedidos_lote": [order(3, 2), order(4, 3, amount="-0.01"), order(5, 3, amount="0", estado="Cancelado")],
+        "detalle_lote": [line(3, 3, 1), line(4, 4, 2), line(5, 4, 3), line(6, 5, 1), line(7, 1, 1)],
+    }
+    stored = {
+        "categorias": [category(1, "Libros")],
+        "productos": [product(1, 1)],
+        "usuarios": [user(1, pais="Perú")],
+        "pedidos": [order(1, 1, amount="99999999.99"), order(2, 1, "2023-12-31", "99999999.98", estado="Entregado ")],
+        "detalle_pedido": [line(1, 1, 1, "99999999.99", cantidad=2**31 - 1), line(2, 2, 1)],
+    }
+    arriving = {name: [incoming(seq, row) for seq, row in enumerate(rows)] for name, rows in batches.items()}
+    data, quarantine = write_dataset(tmp_path, stored | arriving), Warehouse(spark, f"{tmp_path}/out")
+
+    published = publish_shop_database(spark, data, quarantine.folder, database)
+    assert dict(published.dtypes).items() >= {"importe": "decimal(20,2)", "ticket_promedio": "decimal(10,2)"}.items()
+    tickets = published.where("usuario_id IS NOT NULL").select("usuario_id", "ticket_promedio")
+    assert_same_rows(tickets, [(1, Decimal("99999999.99")), (3, Decimal("-0.01"))])
+    assert_same_rows(published.select("categoria", "n_pedidos").dropna(), [("Libros", 1), ("Libros ", 1)])
+
+    load_into(database, Dataset(spark, data).batches(), quarantine)
+    assert [database.table(table.name).count() for table in TABLES] == [2, 2, 2, 4, 5]
+    for name, report in VIEWS.items():
+        assert rows_of(read_view(database, name)) == rows_of(report(database))
+    assert rows_of(quarantine.quarantined(ORDERS).select("pedido_id", "reasons")) == [("3", "usuario_id:orphan")]
+    assert rows_of(orphan_counts(database).select("n_orphans")) == [(0,)] * 4

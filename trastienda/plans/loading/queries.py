@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from trastienda.operators.constraints import check_rows, list_violations
 from trastienda.operators.selection import append_batches
 from trastienda.plans.loading import changes, integrity, losses
-from trastienda.plans.loading.export import control_totals, export
-from trastienda.plans.loading.load import LoadStopped, audit, load, load_strictly, reload_quarantine
+from trastienda.plans.loading.export import control_totals, export, load_into, orphan_counts
+from trastienda.plans.loading.load import AUDIT, LoadStopped, audit, load, load_strictly, reload_quarantine
 from trastienda.plans.loading.verdicts import judge_in_order
 from trastienda.plans.loading.warehouse import Warehouse
-from trastienda.runtime import in_parallel, new_folder
+from trastienda.plans.reports.database_views import VIEW_QUERIES, create_views, read_view
+from trastienda.runtime import in_parallel, materialize, new_folder
 from trastienda.schema import CATEGORIES, LINES, ORDERS, PRODUCTS, TABLES, USERS, TableSpec
 from trastienda.sources.database import Database
 from trastienda.sources.dataset import Dataset
@@ -197,3 +198,31 @@ def export_warehouse_to_database(spark: SparkSession, data_dir: str, database: D
     for _ in range(2):
         export(data, database)
     return control_totals(database)
+
+
+def publish_shop_database(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: Database | None = None
+) -> DataFrame:
+    """Load the stored tables and then the batches into a constrained database, and return its three views' rows.
+
+    The database defaults to :meth:`Database.from_session`. Faulty rows and the orphan counts go to ``output_dir``.
+    """
+    data, database = Dataset(spark, data_dir), database or Database.from_session(spark)
+    quarantine = Warehouse(spark, output_dir or new_folder(spark, "publish"))
+    stored = {table.name: data.table(table.name).selectExpr(f"{table.key} AS seq", "*") for table in TABLES}
+    load_into(database, stored, quarantine)
+    create_views(database)
+    load_into(database, data.batches(), quarantine)
+    save_table(orphan_counts(database), quarantine.folder, AUDIT)
+
+    common_names = {
+        **dict.fromkeys(["num_pedidos", "total_pedidos"], "n_pedidos"),
+        **dict.fromkeys(["ingresos", "ingresos_brutos", "gasto_total"], "importe"),
+    }
+    views = (read_view(database, name).selectExpr(f"'{name}' AS vista", "*") for name in VIEW_QUERIES)
+    return materialize(
+        append_batches(view.withColumnsRenamed(common_names) for view in views).select(
+            *("vista", "mes", "categoria", "usuario_id", "cliente", "n_pedidos", "unidades_vendidas"),
+            *("pedidos_entregados", "pedidos_cancelados", "importe", "ticket_promedio", "ultimo_pedido"),
+        )
+    )

@@ -11,7 +11,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from trastienda.runtime import hadoop_path, is_single_process, new_folder
-from trastienda.schema import ColumnSpec, TableSpec
+from trastienda.schema import TABLES_BY_NAME, ColumnSpec, TableSpec
+from trastienda.sources.dataset import Shop
 
 logger = logging.getLogger(__name__)
 
@@ -19,37 +20,52 @@ URL_SETTING = "spark.trastienda.jdbc.url"
 INSERT_ATTEMPTS = 3
 
 _MIN_KEYS_PER_RANGE = 20_000
+_DERBY_LONGEST_VARCHAR = 32_672
 
 
-def create_table_sql(table: TableSpec, text_type: str = "TEXT", all_constraints: bool = False) -> str:
-    """DDL with the primary key, required columns and defaults.
+def create_table_sql(table: TableSpec, all_constraints: bool = False, derby: bool = False) -> str:
+    """DDL with the primary key, required columns and defaults, for PostgreSQL or else for ``derby``.
 
     ``all_constraints`` adds lengths, ranges, unique columns and foreign keys, for a database that others write to
     as well.
     """
 
+    def text_type(column: ColumnSpec) -> str:
+        limit = all_constraints and column.max_length
+        if not derby:
+            return f"VARCHAR({limit})" if limit else "TEXT"
+        # Derby counts UTF-16 units, of which a character may take two, and accepts Spark's null texts only as CLOBs.
+        if column.required:
+            return f"VARCHAR({2 * limit if limit else _DERBY_LONGEST_VARCHAR})"
+        return f"CLOB({2 * limit})" if limit else "CLOB"
+
+    def unique(column: ColumnSpec) -> str:
+        if not derby:
+            return f'UNIQUE ("{column.name}")'
+        # Derby ignores trailing spaces when it compares, so there the key is the text with a mark behind it.
+        marked = f"""GENERATED ALWAYS AS ("{column.name}" || '.')"""
+        return f'"{column.name}_key" VARCHAR({2 * column.max_length + 1}) {marked} NOT NULL UNIQUE'
+
     def definition(column: ColumnSpec) -> str:
-        limited = all_constraints and column.max_length
-        text = f"VARCHAR({column.max_length})" if limited else text_type
         parts = [
             f'"{column.name}"',
-            text if column.type == "string" else column.type.upper(),
+            text_type(column) if column.type == "string" else column.type.upper(),
             column.default and f"DEFAULT {column.default}",
             column.required and "NOT NULL",
             column.name == table.key and "PRIMARY KEY",
         ]
         if all_constraints:
             parts += [
-                column.unique and "UNIQUE",
                 column.check and f'CHECK ("{column.name}" {column.check})',
                 column.parent and f'REFERENCES {column.parent} ("{column.name}")',
             ]
         return " ".join(part for part in parts if part)
 
-    return f"CREATE TABLE {table.name} ({', '.join(map(definition, table.columns))})"
+    keys = [unique(column) for column in table.columns if column.unique and all_constraints]
+    return f"CREATE TABLE {table.name} ({', '.join([*map(definition, table.columns), *keys])})"
 
 
-class Database:
+class Database(Shop):
     """A database that the caller names by its JDBC URL, with ``properties`` such as ``user`` and ``password``.
 
     Reads and writes use up to ``connections`` connections at once.
@@ -60,6 +76,7 @@ class Database:
     ) -> None:
         self._spark, self._url, self._connections = spark, url, connections
         self._properties = dict(properties or {})
+        self._is_derby = url.startswith("jdbc:derby:")
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> Database:
@@ -76,38 +93,62 @@ class Database:
         file_system.mkdirs(path)
         folder = path.toUri().getPath()
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
-        return cls(spark, f"jdbc:derby:{folder}/shop;create=true")
+        return cls(spark, f"jdbc:derby:{folder}/shop;create=true", connections=1)
 
     def create_if_absent(self, table: TableSpec, all_constraints: bool = False) -> None:
         with self._connection() as connection:
-            catalog = connection.getMetaData()
-            name = table.name.upper() if catalog.storesUpperCaseIdentifiers() else table.name
-            if not catalog.getTables(None, connection.getSchema(), name, None).next():
-                text_type = "CLOB" if self._url.startswith("jdbc:derby:") else "TEXT"
-                connection.createStatement().executeUpdate(create_table_sql(table, text_type, all_constraints))
+            if not _exists(connection, table.name):
+                connection.createStatement().executeUpdate(create_table_sql(table, all_constraints, self._is_derby))
+
+    def replace_view(self, name: str, query: str) -> None:
+        """Create a view, or swap its definition in one transaction."""
+        with self._connection() as connection:
+            connection.setAutoCommit(False)
+            statement = connection.createStatement()
+            try:
+                if self._is_derby and _exists(connection, name):
+                    statement.executeUpdate(f"DROP VIEW {name}")
+                statement.executeUpdate(f"CREATE {'' if self._is_derby else 'OR REPLACE'} VIEW {name} AS {query}")
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def table(self, name: str) -> DataFrame:
+        return self.read(TABLES_BY_NAME[name])
 
     def read(self, table: TableSpec) -> DataFrame:
         """The table's rows, fetched in parallel by ranges of the primary key."""
+        return self.select(table.name, split_like=table).select(table.names)
+
+    def select(self, relation: str, split_like: TableSpec | None = None) -> DataFrame:
+        """A table, view or aliased subquery. With ``split_like``, it is fetched by ranges of that table's key."""
+        properties = {"fetchsize": "10000", **self._properties}
+        if self._is_derby:
+            # Derby would compare the texts of a pushed filter without their trailing spaces, and CLOBs not at all.
+            properties["pushDownPredicate"] = "false"
+        if not split_like:
+            return self._spark.read.jdbc(self._url, relation, properties=properties)
+        key = split_like.key
         with self._connection() as connection:
-            bounds = connection.createStatement().executeQuery(
-                f'SELECT MIN("{table.key}"), MAX("{table.key}") FROM {table.name}'
-            )
+            statement = connection.createStatement()
+            bounds = statement.executeQuery(f'SELECT MIN("{key}"), MAX("{key}") FROM {split_like.name}')
             bounds.next()
             lowest, highest = bounds.getLong(1), bounds.getLong(2)
-        properties = {"fetchsize": "10000", **self._properties}
         ranges = min(self._connections, 1 + (highest - lowest) // _MIN_KEYS_PER_RANGE)
-        return self._spark.read.jdbc(self._url, table.name, table.key, lowest, highest, ranges, properties=properties)
+        return self._spark.read.jdbc(self._url, relation, key, lowest, highest, ranges, properties=properties)
 
     def insert_missing(self, table: TableSpec, rows: DataFrame) -> None:
-        """Insert the rows whose primary key the table does not hold yet.
+        """Insert the rows that clash on no unique key with a row of the table.
 
         Each task inserts its rows in one transaction. If an executor is lost just after committing, the repeated
         task clashes with its own rows and the write fails; the next attempt compares the keys afresh and sends
         only what is still missing.
         """
         for attempt in range(1, INSERT_ATTEMPTS + 1):
-            missing = rows.join(self.read(table).select(table.key), table.key, "left_anti").selectExpr(*table.names)
-            writer = missing.repartition(table.key).sortWithinPartitions(table.key).write
+            missing, held = rows, self.read(table)
+            for key in table.unique_keys:
+                missing = missing.join(held.select(key), key, "left_anti")
+            writer = missing.select(table.names).repartition(table.key).sortWithinPartitions(table.key).write
             try:
                 writer.options(batchsize=10_000, numPartitions=self._connections).jdbc(
                     self._url, table.name, "append", self._properties
@@ -129,3 +170,9 @@ class Database:
             yield connection
         finally:
             connection.close()
+
+
+def _exists(connection: Any, name: str) -> bool:
+    catalog = connection.getMetaData()
+    stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
+    return catalog.getTables(None, connection.getSchema(), stored_name, None).next()
