@@ -2,14 +2,11 @@
 
 import io
 import json
-import uuid
-from dataclasses import dataclass
-from pathlib import Path
 from urllib.error import HTTPError
 
+from tests.fake_api import BASE_URL, RECORDS, FakeApi
 from tests.support import assert_same_rows, frame, line, order, response, rows_of, shop_of, user
-from trastienda.plans.extraction.download import Pages, download, fetch_by_key, response_log
-from trastienda.plans.extraction.fetched import Fetched
+from trastienda.plans.extraction.download import fetch_by_key
 from trastienda.plans.extraction.stage import extract
 from trastienda.plans.extraction.subset import SubsetLimits, linked_subset
 from trastienda.schema import LINES, ORDERS, USERS
@@ -17,38 +14,6 @@ from trastienda.sources.remote import HttpSource, http_get
 from trastienda.sources.staging import Staging
 from trastienda.sources.tables import Table
 
-BASE_URL = "https://shop.invalid/api"
-RECORDS = {
-    "usuarios/random?cantidad=500": [user(2, telefono="555 0142", ciudad="cali", edad=30, genero="f"), user(1)],
-    "llamadas/usuario/1": [{"transcripcion": "Cliente: Vivo en la paz"}, {"transcripcion": "Cliente: Mujer"}],
-    "pedidos/usuario/2?limit=2": [order(21, 2), order(20, 2)],
-    "pedidos/usuario/1?limit=2": [order(10, 1)],
-    "detalle_pedido/pedido/21": [line(3, 21, 1), line(1, 21, 1)],
-    "detalle_pedido/pedido/20": [line(2, 20, 1), line(5, 20, 1)],
-    "detalle_pedido/pedido/10": [line(4, 10, 1)],
-    "productos?limit=120&offset=0": [],
-    "productos?limit=120&offset=120": [],
-    "categorias?limit=15&offset=0": [],
-}
-
-
-@dataclass(frozen=True)
-class FakeApi:
-    """Answers from ``RECORDS``, and leaves a file for each request, since it runs in other processes."""
-
-    folder: Path
-    silent_on: str = ""
-
-    def __call__(self, url, timeout):
-        route = url.removeprefix(f"{BASE_URL}/")
-        (self.folder / f"{uuid.uuid4()}.request").write_text(json.dumps([route, timeout]))
-        if route == self.silent_on:
-            raise TimeoutError
-        return (200, json.dumps({"data": RECORDS[route]}, default=str)) if route in RECORDS else (404, "")
-
-    def requests(self):
-        return sorted(tuple(json.loads(path.read_text())) for path in self.folder.glob("*.request"))
-
 
 def test_an_error_status_is_an_answer_rather_than_an_exception(monkeypatch):
     def refuse(url, timeout):
@@ -59,53 +24,30 @@ def test_an_error_status_is_an_answer_rather_than_an_exception(monkeypatch):
 
 
 def test_each_key_is_asked_once_and_failures_do_not_stop_the_rest(spark, tmp_path):
-    api = FakeApi(tmp_path, silent_on="pedidos/usuario/1?limit=2")
+    api = FakeApi(tmp_path, silent_on="pedidos/usuario/1", refuses="pedidos/usuario/3")
     users = frame(spark, "usuario_id bigint", zip([1, 2, 2, 3, None]))
-    answers = fetch_by_key(HttpSource(BASE_URL, connections=2, transport=api), ORDERS, users, "usuario_id")
+    answers = fetch_by_key(HttpSource(BASE_URL, connections=2, transport=api), ORDERS.name, users, "usuario_id")
     for _ in range(2):
         assert_same_rows(answers.select("usuario_id", "outcome"), [(1, "no_answer"), (2, "ok"), (3, "http_error")])
-    assert api.requests() == [(f"pedidos/usuario/{key}?limit=2", 10.0) for key in (1, 2, 3)]
-
-
-def test_a_second_download_asks_only_for_what_is_missing(spark, tmp_path):
-    log, failing = response_log(spark, str(tmp_path / "log")), "pedidos/usuario/1?limit=2"
-    first = download(spark, HttpSource(BASE_URL, transport=FakeApi(tmp_path, failing)), log, Pages(products=2))
-    assert rows_of(Fetched(first).open_requests().select("recurso", "clave", "attempts")) == [("pedidos", "1", 1)]
-
-    second = download(spark, HttpSource(BASE_URL, transport=FakeApi(tmp_path)), log, Pages(products=2))
-    assert [route for route, _ in FakeApi(tmp_path).requests()] == sorted([*RECORDS, failing])
-    line_requests = second.where("recurso = 'detalle_pedido'").orderBy("respuesta_id")
-    assert rows_of(line_requests.select("clave")) == [("21",), ("20",), ("10",)]
-
-
-def test_failed_pages_stay_open(spark):
-    log = [
-        response(1, "usuarios", None, '{"data": []}'),
-        response(2, "usuarios", None, None, status=None),
-        response(3, "productos", "0", "<html>"),
-        response(4, "productos", "120", '{"data": []}'),
-    ]
-    still_open = Pages(users=2, products=2).open_requests(spark, Fetched(frame(spark, "respuestas_api", log)))
-    expected = [("usuarios", None), ("productos", "0"), ("categorias", "0")]
-    assert_same_rows(still_open.select("recurso", "clave"), expected)
+    assert api.requests() == [(f"pedidos/usuario/{key}", 10.0) for key in (1, 2, 3)]
 
 
-def test_extraction_keeps_arrival_order_applies_caps_and_reports(spark, tmp_path):
+def test_extraction_keeps_arrival_order_and_reports(spark, tmp_path):
     def answered(number, resource, key, route):
         return response(number, resource, key, json.dumps({"data": RECORDS[route]}, default=str))
 
     log = [
         answered(1, "usuarios", None, "usuarios/random?cantidad=500"),
         answered(2, "llamadas", "1", "llamadas/usuario/1"),
-        answered(3, "pedidos", "2", "pedidos/usuario/2?limit=2"),
-        answered(4, "pedidos", "1", "pedidos/usuario/1?limit=2"),
+        answered(3, "pedidos", "2", "pedidos/usuario/2"),
+        answered(4, "pedidos", "1", "pedidos/usuario/1"),
         answered(5, "detalle_pedido", "10", "detalle_pedido/pedido/10"),
         answered(6, "detalle_pedido", "21", "detalle_pedido/pedido/21"),
         answered(2**63 - 1, "detalle_pedido", "20", "detalle_pedido/pedido/20"),
         response(8, "productos", "0", None, status=503),
     ]
     staging = Staging(spark, str(tmp_path))
-    extract(frame(spark, "respuestas_api", log), staging, max_orders=2, max_lines=3)
+    extract(frame(spark, "respuestas_api", log), staging)
 
     def staged(table, *columns):
         return rows_of(staging.read(table).orderBy("seq").select(table.key, *columns))
@@ -114,8 +56,8 @@ def test_extraction_keeps_arrival_order_applies_caps_and_reports(spark, tmp_path
         return Table(spark, str(tmp_path / "reports" / name)).read()
 
     assert staged(USERS, "ciudad", "genero") == [("2", "Cali", "Femenino"), ("1", "La Paz", None)]
-    assert staged(ORDERS) == [("21",), ("20",)]
-    assert staged(LINES) == [("3",), ("1",), ("2",)]
+    assert staged(ORDERS) == [("21",), ("20",), *((str(key),) for key in range(10, 15))]
+    assert staged(LINES) == [("4",), ("3",), ("1",), ("2",), ("5",)]
     assert rows_of(report("failed_requests").select("respuesta_id", "outcome")) == [(8, "http_error")]
     assert rows_of(report("still_incomplete").select("usuario_id")) == [(1,)]
     assert ("ciudad", 1, 2) in rows_of(report("user_nulls"))

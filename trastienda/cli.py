@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trastienda.catalog import all_queries
 from trastienda.operators.selection import stage_counts
-from trastienda.plans.extraction.download import Pages, download, response_log
+from trastienda.plans.extraction.download import Download, response_log
 from trastienda.plans.extraction.stage import extract
 from trastienda.plans.loading.changes import merge
 from trastienda.plans.loading.export import control_totals, export
@@ -23,12 +23,12 @@ from trastienda.plans.reports.saved import SavedCustomerSummary, SavedMonthlyOrd
 from trastienda.plans.reports.views import VIEWS, register_view, register_views
 from trastienda.plans.runs.shop import bootstrap, refresh
 from trastienda.runtime import build_session
-from trastienda.schema import LINES, ORDERS, TABLES_BY_NAME
+from trastienda.schema import LINES, ORDERS, TABLES_BY_NAME, USERS
 from trastienda.sources.database import Database
 from trastienda.sources.dataset import CALLS_SCHEMA, RESPONSES_SCHEMA, Dataset, batch_schema
-from trastienda.sources.remote import HttpSource, PageSizes
+from trastienda.sources.remote import HttpSource
 from trastienda.sources.staging import Staging
-from trastienda.sources.tables import Table
+from trastienda.sources.tables import Table, WriteConflict
 from trastienda.streaming.calls import CallEpisodes, ProfileCompletion
 from trastienda.streaming.orders import OrderLoading, UnmatchedLines
 from trastienda.streaming.reports import CategorySales, MonthlyOrderStatus
@@ -55,7 +55,11 @@ _STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a strict load stopped at a violation, and 2 for a wrong path or SQL."""
+    """Run one command.
+
+    The exit status is 1 if a strict load stopped at a violation, 2 for a wrong path or SQL, and 3 if another job
+    wrote to the same table meanwhile.
+    """
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in all_queries().items():
@@ -70,21 +74,24 @@ def main(argv: Sequence[str] | None = None) -> int:
     except AnalysisException as error:
         print(error.getMessage(), file=sys.stderr)
         return 2
+    except WriteConflict as conflict:
+        print(conflict, file=sys.stderr)
+        return 3
     return 0
 
 
 def _download(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fetch users, their calls, orders and lines, and the catalogues from the API. Run again to retry failures."""
-    sizes = PageSizes(orders_per_user=args.orders_per_user)
-    source = HttpSource(args.base_url, sizes.routes(), connections=args.connections, pause=args.pause)
-    pages = Pages(args.user_pages, args.product_pages, args.category_pages, sizes)
-    log = download(spark, source, response_log(spark, args.log), pages)
-    _show(args, log.groupBy("recurso", "estado_http").count())
+    """Fetch users, their calls, orders and lines, and the catalogues from the API. Run again to resume."""
+    source = HttpSource(args.base_url, connections=args.connections, pause=args.pause)
+    download = Download(spark, source, response_log(spark, args.log), {USERS.name: args.user_pages - 1})
+    download.run()
+    outcomes = download.requests().selectExpr("recurso", "n_records IS NOT NULL AS settled")
+    _show(args, outcomes.groupBy("recurso", "settled").count())
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn API responses into five staged CSV tables, with users completed from their calls and cleaned."""
-    _show(args, extract(_read_log(spark, args.log), Staging(spark, args.staging), args.max_orders, args.max_lines))
+    _show(args, extract(_read_log(spark, args.log), Staging(spark, args.staging)))
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -106,6 +113,11 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(args, merged.groupBy("outcome").count())
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a warehouse table's current rows to one sorted folder, folding in its loads and merges."""
+    Warehouse(spark, args.warehouse).storage[args.table].compact()
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Extract, load and report in one run."""
     result = refresh(_read_log(spark, args.log), Staging(spark, args.staging), _open_warehouse(spark, args))
@@ -141,7 +153,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Insert the warehouse's rows into a relational database, skipping those that it holds."""
+    """Insert the warehouse's rows into a relational database, skipping those that it holds, and create its views."""
     database = Database(spark, args.url, json.loads(args.properties.read_text()) if args.properties else None)
     export(Dataset(spark, args.warehouse), database, args.all_constraints)
     _show(args, control_totals(database))
@@ -166,7 +178,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _folders(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders that hold a written table's current rows. Its other folders are superseded or unfinished."""
-    folders = Table(spark, args.table).folders()
+    try:
+        folders = Table(spark, args.table).folders()
+    except ValueError as error:
+        raise SystemExit(error) from None
     if not folders:
         raise SystemExit(f"No table has been written to {args.table}.")
     print(*folders, sep="\n")
@@ -209,15 +224,11 @@ def _parser() -> argparse.ArgumentParser:
 
     downloading = command("download", _download, "log")
     downloading.add_argument("--base-url", required=True, help="where the API lives")
-    for paged in ("user", "product", "category"):
-        downloading.add_argument(f"--{paged}-pages", type=int, default=1)
-    downloading.add_argument("--orders-per-user", type=int, default=PageSizes.orders_per_user)
+    downloading.add_argument("--user-pages", type=int, required=True, help="how many random draws of users to ask for")
     downloading.add_argument("--connections", type=int, default=HttpSource.connections, help="requests at a time")
     downloading.add_argument("--pause", type=float, default=HttpSource.pause, help="seconds between requests")
 
-    extracting = command("extract", _extract, "log", "staging")
-    extracting.add_argument("--max-orders", type=int, help="keep only the first orders, for a trial")
-    extracting.add_argument("--max-lines", type=int, help="keep only the first lines, for a trial")
+    command("extract", _extract, "log", "staging")
 
     loading = command("load", _load, "staging", "warehouse")
     loading.add_argument("--strict", action="store_true", help="stop at a violation instead of quarantining it")
@@ -226,6 +237,7 @@ def _parser() -> argparse.ArgumentParser:
     command("bootstrap", _bootstrap, "data", "staging", "warehouse")
     mergeable = [name for name, table in TABLES_BY_NAME.items() if len(table.unique_keys) == 1]
     command("merge", _merge, "staging", "warehouse").add_argument("table", choices=mergeable)
+    command("compact", _compact, "warehouse").add_argument("table", choices=TABLES_BY_NAME)
     command("reload", _reload, "warehouse")
     command("save-reports", _save_reports, "warehouse")
 

@@ -1,77 +1,176 @@
-"""Asking a source for the shop's records."""
+"""Asking a source for all of the shop's records.
+
+Users and the two catalogues come in pages numbered from 0, up to the first page that is empty at its first attempt.
+Every fetched user calls for a request of their orders, one with an incomplete profile for their calls, and every
+fetched order for its lines. A usable answer settles a request for good; one that fails is tried again later.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Mapping
+from itertools import count, islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trastienda.operators.ordered import Measures, scan_in_order
 from trastienda.operators.selection import append_batches
-from trastienda.plans.extraction.fetched import Fetched
-from trastienda.runtime import materialize
-from trastienda.schema import CATEGORIES, PRODUCTS, USERS, TableSpec
+from trastienda.plans.extraction.fetched import ARRIVAL, CALLS, RESOURCES
+from trastienda.plans.profiles.users import incomplete
+from trastienda.runtime import Steps, materialize, new_folder
+from trastienda.schema import CATEGORIES, LINES, ORDERS, PRODUCTS, USERS
 from trastienda.sources.dataset import RESPONSES_SCHEMA
-from trastienda.sources.remote import PageSizes, Source
-from trastienda.sources.responses import NO_LIST, OK, parse_responses, record_schema
+from trastienda.sources.remote import Source
+from trastienda.sources.responses import NO_LIST, OK, parse_responses, read_records, record_schema
+from trastienda.sources.staging import SEQ_TYPE
 from trastienda.sources.tables import Table
 
+PAGED = (USERS.name, PRODUCTS.name, CATEGORIES.name)
+MAX_ATTEMPTS = 3
 
-@dataclass(frozen=True)
-class Pages:
-    """How many pages of each paged resource a download asks for. ``sizes`` must match the source's routes."""
-
-    users: int = 1
-    products: int = 1
-    categories: int = 1
-    sizes: PageSizes = field(default_factory=PageSizes)
+# Pages are asked for in parallel: this many at first, then in every run half as many again as were asked before.
+_FIRST_PAGES = 16
+# A source that fails so many pages in a row is taken to be down, since its pages might otherwise never end.
+_MAX_FAILED_PAGES = 1_000
 
-    def open_requests(self, spark: SparkSession, fetched: Fetched) -> DataFrame:
-        """The pages without a usable response. User pages are random draws, so they are counted rather than keyed."""
-        draws = spark.range(min(fetched.usable(USERS.name).count(), self.users), self.users)
-        requests = [draws.selectExpr(f"'{USERS.name}' AS recurso", "string(NULL) AS clave", "id AS needed_at")]
-        for resource, pages, size in (
-            (PRODUCTS.name, self.products, self.sizes.products),
-            (CATEGORIES.name, self.categories, self.sizes.categories),
-        ):
-            offsets = spark.range(0, pages * size, size)
-            wanted = offsets.selectExpr(f"'{resource}' AS recurso", "string(id) AS clave", "id AS needed_at")
-            requests.append(wanted.join(fetched.usable(resource), "clave", "left_anti"))
-        return append_batches(requests)
+# An attempt has a respuesta_id, and a need has needed_at. Either may stem from a page, which could lie past the end.
+_LEDGER_SCHEMA = (
+    "recurso string, clave string, respuesta_id bigint, estado_http int, n_records int, "
+    f"needed_at {SEQ_TYPE}, page_of string, page bigint"
+)
 
 
 def response_log(spark: SparkSession, folder: str) -> Table:
-    """The table in which :func:`download` keeps every answer."""
+    """The table in which a :class:`Download` keeps every answer."""
     return Table(spark, folder, RESPONSES_SCHEMA)
 
 
-def download(spark: SparkSession, source: Source, log: Table, pages: Pages | None = None) -> DataFrame:
-    """Fetch the pages, then the calls and orders of their users, then the lines of those orders, into ``log``.
+class Download:
+    """A download into ``log``, which is all that it needs to resume: nothing that is settled there is asked again.
 
-    Failures are logged and skipped. Running this again on the same log asks only for what is still missing, so it
-    both resumes a stopped download and retries failed pages and keys. Returns the whole log.
+    ``last_pages`` ends the resources whose pages never run empty, such as random draws of users.
     """
-    paged = Fetched(log.read(), [USERS.name, PRODUCTS.name, CATEGORIES.name])
-    _ask(source, (pages or Pages()).open_requests(spark, paged), log)
-    _ask(source, Fetched(log.read()).open_requests(), log)
-    _ask(source, Fetched(log.read()).open_requests().where("attempts = 0"), log)
-    return log.read()
-
-
-def _ask(source: Source, requests: DataFrame, log: Table) -> None:
-    """Log the answers under numbers that follow the order in which the requests became necessary."""
-    last_id = log.read().selectExpr("coalesce(max(respuesta_id), 0)").first()[0]
-    listed = materialize(requests.select("recurso", "clave", "needed_at"))
-    numbered = scan_in_order(listed, [], ["recurso", "needed_at"], Measures(running={"request_no": "1"}))
-    answers = source.fetch(numbered.select("recurso", "clave", "request_no"))
-    log.append(answers.drop("respuesta_id").selectExpr("*", f"request_no + {last_id} AS respuesta_id"))
-
 
-def fetch_by_key(source: Source, table: TableSpec, parents: DataFrame, key: str) -> DataFrame:
-    """Request ``table`` once per distinct ``key`` of ``parents``, and return each key with its parsed response.
+    def __init__(
+        self, spark: SparkSession, source: Source, log: Table, last_pages: Mapping[str, int] | None = None
+    ) -> None:
+        self._spark, self._source, self._log, self._last_pages = spark, source, log, dict(last_pages or {})
+        # The attempts and needs in the log without its bodies, so that a run parses only its own answers.
+        self._ledger = Table(spark, new_folder(spark, "ledger"), _LEDGER_SCHEMA)
+        self._next_pages, self._last_id = dict.fromkeys(PAGED, 0), 0
+        self._version = log.version()
+        if self._version:
+            self._take_in(log.read())
+
+    def run(self, max_runs: int | None = None) -> None:
+        """Try every open request once per run, until each is settled or has failed ``MAX_ATTEMPTS`` times."""
+        for _ in islice(count(), max_runs):
+            with Steps() as steps:
+                requests, n_requests = steps.save_counted(self._open_requests())
+                if not n_requests:
+                    return
+                answers = self._source.fetch(requests).withColumn("respuesta_id", F.col("number"))
+                logged = self._log.append(answers, based_on=self._version)
+            self._version += 1
+            if self._take_in(logged) >= _MAX_FAILED_PAGES:
+                raise ConnectionError(f"The source has failed {_MAX_FAILED_PAGES} pages in a row.")
+
+    def requests(self) -> DataFrame:
+        """Every needed request with its ``attempts`` and ``last_status``, and ``n_records`` if it is settled."""
+        return self._progress().drop("needed_at")
+
+    def responses(self) -> DataFrame:
+        """The log without the pages that were asked ahead and turned out to lie past the end."""
+        return self._log.read().where(self._within_ends("recurso", "try_cast(clave AS bigint)"))
+
+    def _progress(self) -> DataFrame:
+        return (
+            self._ledger.read()
+            .where(self._within_ends("page_of", "page"))
+            .groupBy("recurso", "clave")
+            .agg(
+                F.expr("int(count(respuesta_id)) AS attempts"),
+                F.expr("max_by(estado_http, respuesta_id) AS last_status"),
+                F.expr("max(n_records) AS n_records"),
+                F.expr("coalesce(min(needed_at), min(page)) AS needed_at"),
+            )
+        )
+
+    def _within_ends(self, resource: str, page: str) -> Column:
+        beyond = [f"{resource} = '{name}' AND {page} > {last}" for name, last in self._last_pages.items()]
+        return F.expr(f"({' OR '.join(beyond) or 'false'}) IS NOT TRUE")
+
+    def _open_requests(self) -> DataFrame:
+        """The next run's requests, each with its ``attempt`` and a ``number`` in the order that they became needed."""
+        requests = [self._progress().where(f"n_records IS NULL AND attempts < {MAX_ATTEMPTS}")]
+        for resource, first in self._next_pages.items():
+            end = first + max(_FIRST_PAGES, first // 2)
+            pages = self._spark.range(first, max(first, min(end, self._last_pages.get(resource, end) + 1)))
+            requests.append(pages.selectExpr(f"'{resource}' AS recurso", "string(id) AS clave", "id AS needed_at"))
+        return (
+            append_batches(requests)
+            .orderBy("recurso", "needed_at")
+            .selectExpr(
+                "recurso",
+                "clave",
+                "coalesce(attempts, 0) + 1 AS attempt",
+                f"monotonically_increasing_id() + {self._last_id + 1} AS number",
+            )
+        )
+
+    def _take_in(self, logged: DataFrame) -> int:
+        """Add answers to the ledger and note where the pages stand. Returns how many failed at an open end."""
+        with Steps() as steps:
+            parsed = parse_responses(logged, record_schema([*USERS.columns, ORDERS.columns[0]]))
+            self._ledger.append(_attempts_and_needs(steps.save(parsed)))
+
+        per_resource = (
+            self._ledger.read()
+            .where("respuesta_id IS NOT NULL")
+            .groupBy("recurso", "page")
+            .agg(F.expr("count(*) AS attempts"), F.expr("max(n_records) AS n"), F.expr("max(respuesta_id) AS id"))
+            .groupBy("recurso")
+            .agg(
+                F.expr("max(id) AS last_id"),
+                F.expr("max(page) AS asked"),
+                F.expr("coalesce(max(page) FILTER (WHERE n IS NOT NULL), -1) AS answered"),
+                F.expr("min(page) FILTER (WHERE attempts = 1 AND n = 0) AS empty"),
+            )
+        )
+        failed_in_a_row = 0
+        for resource, last_id, asked, answered, empty in per_resource.collect():
+            self._last_id = max(self._last_id, last_id)
+            if empty is not None:
+                self._last_pages[resource] = min(empty, self._last_pages.get(resource, empty))
+            if asked is not None:
+                self._next_pages[resource] = asked + 1
+                if resource not in self._last_pages:
+                    failed_in_a_row = max(failed_in_a_row, asked - answered)
+        return failed_in_a_row
+
+
+def _attempts_and_needs(parsed: DataFrame) -> DataFrame:
+    page = F.when(F.col("recurso").isin(*PAGED), F.expr("try_cast(clave AS bigint)"))
+    parsed = parsed.withColumns({"page_of": F.col("recurso"), "page": page})
+    origin = ["page_of", "page"]
+    users = read_records(parsed.where(f"recurso = '{USERS.name}'"), USERS.columns, origin)
+    orders = read_records(parsed.where(f"recurso = '{ORDERS.name}'"), ORDERS.columns[:1], origin)
+    causes = ((ORDERS.name, users, USERS.key), (CALLS, incomplete(users), USERS.key), (LINES.name, orders, ORDERS.key))
+    needs = (
+        records.where(f"{key} IS NOT NULL").selectExpr(
+            f"'{resource}' AS recurso", f"string({key}) AS clave", f"{ARRIVAL} AS needed_at", *origin
+        )
+        for resource, records, key in causes
+    )
+    return append_batches([parsed.withColumn("n_records", F.array_size("data")).drop("data"), *needs])
+
+
+def fetch_by_key(source: Source, resource: str, parents: DataFrame, key: str) -> DataFrame:
+    """Request ``resource`` once per distinct ``key`` of ``parents``, and return each key with its parsed response.
 
     A well-formed answer without a list means that the key has no records, so its ``outcome`` is ``ok``.
+    ``n_records`` is null for a failure.
     """
     keys = parents.select(key).where(f"{key} IS NOT NULL").distinct()
-    answers = source.fetch(keys.selectExpr(key, f"'{table.name}' AS recurso", f"string({key}) AS clave"))
-    return materialize(parse_responses(answers, record_schema(table.columns)).replace(NO_LIST, OK, "outcome"))
+    answers = source.fetch(keys.selectExpr(key, f"'{resource}' AS recurso", f"string({key}) AS clave", "1 AS attempt"))
+    parsed = materialize(parse_responses(answers, record_schema(RESOURCES[resource])).replace(NO_LIST, OK, "outcome"))
+    return parsed.selectExpr("*", f"IF(outcome = '{OK}', coalesce(array_size(data), 0), NULL) AS n_records")

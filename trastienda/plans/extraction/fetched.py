@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trastienda.operators.joins import filter_by_parents
-from trastienda.operators.selection import append_batches, first_per_key, page_rows
+from trastienda.operators.selection import append_batches, first_per_key
 from trastienda.plans.profiles.users import incomplete
 from trastienda.runtime import materialize
 from trastienda.schema import LINES, ORDERS, TABLES, USERS, ColumnSpec, TableSpec
@@ -59,13 +59,13 @@ class Fetched:
     def users(self) -> DataFrame:
         return self.records(USERS)
 
-    def orders(self, limit: int | None = None) -> DataFrame:
-        """The orders of fetched users; with ``limit``, only that many, in order of arrival."""
-        return self._requested_for(self.users().select(USERS.key), ORDERS, limit)
+    def orders(self) -> DataFrame:
+        """The orders of fetched users."""
+        return self._requested_for(self.users().select(USERS.key), ORDERS)
 
-    def lines(self, orders: DataFrame, limit: int | None = None) -> DataFrame:
-        """The lines of ``orders``; with ``limit``, only that many, in order of arrival."""
-        return self._requested_for(orders.select(ORDERS.key), LINES, limit)
+    def lines(self, orders: DataFrame) -> DataFrame:
+        """The lines of ``orders``."""
+        return self._requested_for(orders.select(ORDERS.key), LINES)
 
     def first_calls(self) -> DataFrame:
         """Each user's call: the first record of their earliest usable response. An empty list gives none."""
@@ -105,10 +105,9 @@ class Fetched:
             .selectExpr("recurso", "string(asked_id) AS clave", "attempts", "last_status", "last_attempt", "needed_at")
         )
 
-    def _requested_for(self, parent_ids: DataFrame, table: TableSpec, limit: int | None) -> DataFrame:
+    def _requested_for(self, parent_ids: DataFrame, table: TableSpec) -> DataFrame:
         responses = filter_by_parents(self.usable(table.name), {"asked_id": parent_ids.toDF("asked_id")})
-        records = read_records(responses, table.columns, defaults=self._defaults)
-        return records if limit is None else page_rows(records, ["respuesta_id", "posicion"], limit)
+        return read_records(responses, table.columns, defaults=self._defaults)
 
 
 def field_drift(log: DataFrame) -> DataFrame:

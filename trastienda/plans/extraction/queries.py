@@ -11,21 +11,43 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from trastienda.operators.selection import append_batches, first_per_key, limit_per_key
-from trastienda.plans.extraction.download import fetch_by_key
-from trastienda.plans.extraction.fetched import ARRIVAL, CALLS, Fetched, field_drift
+from trastienda.plans.extraction.download import Download, fetch_by_key, response_log
+from trastienda.plans.extraction.fetched import ARRIVAL, CALLS, RESOURCES, Fetched, field_drift
 from trastienda.plans.extraction.stage import extract
 from trastienda.plans.extraction.subset import SubsetLimits, linked_subset
+from trastienda.plans.profiles.users import incomplete
 from trastienda.runtime import in_parallel, new_folder
 from trastienda.schema import CATEGORIES, LINES, ORDERS, PRODUCTS, TABLES, TABLES_BY_NAME, USERS
 from trastienda.sources.dataset import Dataset
-from trastienda.sources.remote import LoggedSource, Source
-from trastienda.sources.responses import OK, failures, read_records
+from trastienda.sources.remote import LoggedSource, RecordedSource, Source
+from trastienda.sources.responses import failures, read_records
 from trastienda.sources.staging import Staging, through_csv
 from trastienda.sources.tables import save_table
 
 _FAILED = "failed_requests"
 
 
+def download_shop(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, source: Source | None = None
+) -> DataFrame:
+    """The whole download into ``log``, staged as five CSV tables; returns how each needed request went.
+
+    Pass an :class:`~trastienda.sources.remote.HttpSource` to ask a live API, with its 10-second timeout; by default
+    the dataset's recorded source answers. As a recovery drill, the download is stopped after two runs and resumed
+    from its log. Requests that never succeed are listed in ``unsettled_requests``.
+    """
+    output_dir = output_dir or new_folder(spark, "download")
+    source = source or RecordedSource(Dataset(spark, data_dir).recorded_source)
+    Download(spark, source, response_log(spark, f"{output_dir}/log")).run(max_runs=2)
+    download = Download(spark, source, response_log(spark, f"{output_dir}/log"))
+    download.run()
+
+    requests = download.requests()
+    report = partial(save_table, requests.where("n_records IS NULL"), output_dir, "unsettled_requests")
+    in_parallel(spark, [partial(extract, download.responses(), Staging(spark, f"{output_dir}/staging")), report])
+    return requests
+
+
 def extract_to_staging(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole extraction, from responses to five staged CSV tables; returns the row count at each stage."""
     return extract(Dataset(spark, data_dir).responses, Staging(spark, output_dir or new_folder(spark, "staging")))
@@ -93,11 +115,32 @@ def fetch_orders_by_user(
     """
     log, output_dir = Dataset(spark, data_dir).responses, output_dir or new_folder(spark, "orders")
     source = source or LoggedSource(log.where(f"recurso = '{ORDERS.name}'"))
-    answers = fetch_by_key(source, ORDERS, Fetched(log, [USERS.name]).users(), USERS.key)
+    answers = fetch_by_key(source, ORDERS.name, Fetched(log, [USERS.name]).users(), USERS.key)
     outputs = {ORDERS.name: read_records(answers, ORDERS.columns, carry=["clave"]), _FAILED: failures(answers)}
     in_parallel(spark, (partial(save_table, rows, output_dir, name) for name, rows in outputs.items()))
-    n_orders = f"IF(outcome = '{OK}', coalesce(array_size(data), 0), NULL) AS n_orders"
-    return answers.selectExpr(USERS.key, "respuesta_id", "outcome", n_orders)
+    return answers.selectExpr(USERS.key, "respuesta_id", "outcome", "n_records AS n_orders")
+
+
+def fetch_calls_and_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, source: Source | None = None
+) -> DataFrame:
+    """Request the calls of every incomplete fetched user and the lines of every fetched order, once each.
+
+    By default the log answers. Fetched records are written to ``llamadas`` and ``detalle_pedido``, and failed keys
+    to ``failed_requests``. Returns how each request went.
+    """
+    log, output_dir = Dataset(spark, data_dir).responses, output_dir or new_folder(spark, "children")
+    source, fetched = source or LoggedSource(log), Fetched(log, [USERS.name, ORDERS.name])
+
+    def fetch(resource: str, parents: DataFrame, key: str) -> DataFrame:
+        answers = fetch_by_key(source, resource, parents, key)
+        save_table(read_records(answers, RESOURCES[resource], carry=["clave"]), output_dir, resource)
+        return answers.drop("data")
+
+    causes = ((CALLS, incomplete(fetched.users()), USERS.key), (LINES.name, fetched.orders(), ORDERS.key))
+    answers = append_batches(in_parallel(spark, (partial(fetch, *cause) for cause in causes)))
+    save_table(failures(answers), output_dir, _FAILED)
+    return answers.select("recurso", "clave", "respuesta_id", "outcome", "n_records")
 
 
 def refetch_worklist(spark: SparkSession, data_dir: str) -> DataFrame:

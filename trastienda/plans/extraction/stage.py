@@ -16,23 +16,22 @@ from trastienda.sources.staging import Staging
 from trastienda.sources.tables import save_table
 
 
-def extract(log: DataFrame, staging: Staging, max_orders: int | None = None, max_lines: int | None = None) -> DataFrame:
+def extract(log: DataFrame, staging: Staging) -> DataFrame:
     """Stage all five tables, with users completed from their calls and cleaned, and count the rows at each stage.
 
     Failed requests do not stop the job. They are listed under ``reports`` in the staging folder, along with the
-    nulls per user column and the users who stay incomplete. A rerun replaces the staged files. ``max_orders`` and
-    ``max_lines`` keep only the first records, for a small trial extract.
+    nulls per user column and the users who stay incomplete. A rerun replaces the staged files.
     """
     fetched = Fetched(log)
     raw_users = _in_arrival_order(fetched.users())
     users = materialize(enrich(raw_users, fetched.first_calls()))
-    orders = fetched.orders(max_orders)
+    orders = fetched.orders()
     batches = {
         CATEGORIES.name: _in_arrival_order(fetched.records(CATEGORIES)),
         PRODUCTS.name: _in_arrival_order(fetched.records(PRODUCTS)),
         USERS.name: clean(users),
         ORDERS.name: _in_arrival_order(orders),
-        LINES.name: _in_arrival_order(fetched.lines(orders, max_lines)),
+        LINES.name: _in_arrival_order(fetched.lines(orders)),
     }
     reports = {
         "failed_requests": fetched.failures(),

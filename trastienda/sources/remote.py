@@ -1,4 +1,4 @@
-"""Sources that answer a table of requests ``(recurso, clave)``: the live API, or a log that stands in for it."""
+"""Sources that answer a table of requests ``(recurso, clave)``: the live API, or tables that stand in for it."""
 
 from __future__ import annotations
 
@@ -18,9 +18,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from trastienda.operators.selection import first_per_key
+from trastienda.operators.selection import first_per_key, limit_per_key
 from trastienda.runtime import materialize
 
+# The API's path for each resource. A page is asked for by its number, from which the offset follows.
+ROUTES = {
+    "usuarios": "usuarios/random?cantidad={size}",
+    "llamadas": "llamadas/usuario/{key}",
+    "pedidos": "pedidos/usuario/{key}",
+    "detalle_pedido": "detalle_pedido/pedido/{key}",
+    "productos": "productos?limit={size}&offset={offset}",
+    "categorias": "categorias?limit={size}&offset={offset}",
+}
+PAGE_SIZES = {"usuarios": 500, "productos": 120, "categorias": 15}
+
 Transport = Callable[[str, float], tuple[int, str]]
 
 _ANSWER = pa.schema(
@@ -55,24 +66,26 @@ class LoggedSource:
 
 
 @dataclass(frozen=True)
-class PageSizes:
-    """How many records one request asks the API for."""
-
-    users: int = 500
-    orders_per_user: int = 2
-    products: int = 120
-    categories: int = 15
-
-    def routes(self) -> dict[str, str]:
-        """The API's path for each resource, with ``{}`` where the key or page offset goes."""
-        return {
-            "usuarios": f"usuarios/random?cantidad={self.users}",
-            "llamadas": "llamadas/usuario/{}",
-            "pedidos": f"pedidos/usuario/{{}}?limit={self.orders_per_user}",
-            "detalle_pedido": "detalle_pedido/pedido/{}",
-            "productos": f"productos?limit={self.products}&offset={{}}",
-            "categorias": f"categorias?limit={self.categories}&offset={{}}",
-        }
+class RecordedSource:
+    """Answers ``attempt`` n of a request with its n-th recorded answer by ``seq``, or the last if there are fewer.
+
+    A request that has no recorded answer gets an empty list.
+    """
+
+    answers: DataFrame
+
+    def fetch(self, requests: DataFrame) -> DataFrame:
+        request = ["recurso", "clave"]
+        latest_attempt = requests.selectExpr("coalesce(max(attempt), 1)").first()[0]
+        numbered = limit_per_key(self.answers, request, ["seq"], latest_attempt, rank="turn")
+        reached = requests.join(numbered, request, "left").where("turn IS NULL OR turn <= attempt")
+        return first_per_key(reached, request, [F.desc("turn")]).selectExpr(
+            *requests.columns,
+            "current_timestamp() AS solicitado_en",
+            "IF(turn IS NULL, 200, estado_http) AS estado_http",
+            "0 AS duracion_ms",
+            """IF(turn IS NULL, '{"data": []}', cuerpo) AS cuerpo""",
+        )
 
 
 def http_get(url: str, timeout: float) -> tuple[int, str]:
@@ -99,7 +112,8 @@ class HttpSource:
     """
 
     base_url: str
-    routes: Mapping[str, str] = field(default_factory=PageSizes().routes)
+    routes: Mapping[str, str] = field(default_factory=ROUTES.copy)
+    page_sizes: Mapping[str, int] = field(default_factory=PAGE_SIZES.copy)
     timeout: float = 10.0
     connections: int = 8
     pause: float = 0.0
@@ -119,8 +133,10 @@ class HttpSource:
                 columns = [*requests.columns, *pa.RecordBatch.from_pylist(answers, _ANSWER).columns]
                 yield pa.RecordBatch.from_arrays(columns, names=[*requests.schema.names, *_ANSWER.names])
 
-    def _answer(self, recurso: str, clave: str | None) -> dict:
-        url = f"{self.base_url.rstrip('/')}/{self.routes[recurso].format(quote(clave or '', safe=''))}"
+    def _answer(self, recurso: str, clave: str) -> dict:
+        size = self.page_sizes.get(recurso)
+        route = self.routes[recurso].format(key=quote(clave, safe=""), size=size, offset=size and size * int(clave))
+        url = f"{self.base_url.rstrip('/')}/{route}"
         asked_at, started = datetime.now(timezone.utc), time.monotonic()
         try:
             status, body = self.transport(url, self.timeout)
