@@ -14,6 +14,7 @@ _PACKAGES = (
     "plans.extraction",
     "plans.profiles",
     "plans.loading",
+    "plans.accounts",
     "plans.analytics",
     "plans.estimates",
     "plans.models",
