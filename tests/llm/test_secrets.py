@@ -1,0 +1,84 @@
+"""Every credential here is random text, made up for the tests."""
+
+import random
+import re
+import string
+
+import pytest
+from pyspark.sql import functions as F
+
+from tests.llm.support import awkward_rows, corpus, in_order, prose, results
+from tests.support import frame
+from trastienda.llm.secrets import MASK, common_words, feature_sql, scan_secrets, train_secret_forest
+
+FINDINGS = "path string, before string, candidate string, after string, is_secret boolean"
+
+
+def finding(draw):
+    value = "".join(draw.choices(draw.choice([string.hexdigits[:16], string.ascii_letters + string.digits]), k=40))
+    path, name, value, is_secret = draw.choice(
+        [
+            ("app/main.py", draw.choice(["token", "api_key", "password"]), value, True),
+            ("app/main.py", draw.choice(["token", "api_key", "password"]), value, True),
+            ("app/main.py", draw.choice(["commit", "sha256"]), value, False),
+            ("tests/data.py", "token", value, False),
+            ("app/main.py", "token", draw.choice(["your_token_here", "insertYourSecretKeyHere", "x" * 40]), False),
+        ]
+    )
+    return path, f'{prose(draw.random(), 9)} {name} = "', value, f'" {prose(draw.random(), 4)}', is_secret
+
+
+@pytest.fixture(scope="module")
+def forest(spark):
+    draw = random.Random(1)
+    odd = [(None, None, None, None, False), ("a", "b", "c", "d", None)]
+    return train_secret_forest(frame(spark, FINDINGS, [finding(draw) for _ in range(400)] + odd * 2), n_trees=11)
+
+
+def test_false_positives_are_removed_from_unseen_findings(spark, forest):
+    draw = random.Random(2)
+    unseen = [finding(draw) for _ in range(100)]
+    rows = [(n, path, before + value + after) for n, (path, before, value, after, _) in enumerate(unseen)]
+    scanned = scan_secrets(frame(spark, "doc_id bigint, source string, text string", rows), forest)
+    assert not re.search("Python|Pandas|InArrow|UDF|Exchange", scanned._jdf.queryExecution().executedPlan().toString())
+    expected = [(before + (MASK if is_secret else value) + after, 1) for _, before, value, after, is_secret in unseen]
+    assert [(row.text, row.n_candidates) for row in sorted(scanned.collect())] == expected
+
+
+def test_spans_point_at_the_secrets_all_through_a_long_text(spark, forest):
+    draw = random.Random(3)
+    parts = [f for f in (finding(draw) for _ in range(300)) if f[0] == "app/main.py"]
+    text = "😀\n".join("".join(part[1:4]) for part in parts)
+    rows = awkward_rows()
+    found = results(scan_secrets(corpus(spark, [(1, text), *rows]), forest), "doc_id", "text", "secrets")
+    spans = [text[secret["start"] :][: secret["length"]] for secret in found[0][2]]
+    assert spans == [value for _, _, value, _, is_secret in parts if is_secret]
+    assert found[1:] == in_order((*row, []) for row in rows)
+    assert results(scan_secrets(corpus(spark, []), forest), "secrets") == []
+
+
+def test_features_of_one_finding(spark):
+    rows = frame(spark, FINDINGS, [("tests/x.py", "the commit is API_KEY: '", "mesaKey77zz_", "' for example", None)])
+    columns = (f"double({sql}) AS {name}" for name, sql in feature_sql(["Mesa"]).items())
+    features = rows.select(F.struct("*").alias("f")).selectExpr(*columns)
+    assert {name: value for name, value in features.first().asDict().items() if value} == {
+        "length": 12,
+        "class_changes": 5 / 12,
+        "letter_digit_changes": 2 / 12,
+        "repeated_characters": 2 / 12,
+        "digits": 2 / 12,
+        "signs": 1 / 12,
+        "dictionary_coverage": 7 / 12,
+        **dict.fromkeys(["assigned", "test_path", "credential_in_last_word", "credential_in_words_before"], 1),
+        **dict.fromkeys(["digest_in_words_before", "example_in_words_after"], 1),
+    }
+
+
+def test_the_dictionary_counts_documents_rather_than_occurrences(spark):
+    docs = corpus(spark, enumerate(["uno uno uno dos", "dos tres", "tres dos", None]))
+    assert common_words(docs, 2) == ["dos", "tres"]
+
+
+def test_without_labelled_findings_every_candidate_stands(spark):
+    scanned = scan_secrets(corpus(spark, [(1, "pwd=hunter22; ok")]), train_secret_forest(frame(spark, FINDINGS)))
+    assert results(scanned, "text") == [(f"pwd={MASK}; ok",)]

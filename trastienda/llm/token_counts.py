@@ -80,7 +80,7 @@ def token_counter(ranks: bytes) -> Counter:
 
 
 class TokenTree:
-    """Sums in heap order: node 1 is the root, node ``n`` has the children ``2n`` and ``2n + 1``. Leaves may be empty."""
+    """Sums in heap order: node 1 is the root, node ``n`` has children ``2n`` and ``2n + 1``. Leaves may be empty."""
 
     def __init__(self, chars: list[int], tokens: list[int]) -> None:
         self.chars, self.tokens = chars, tokens

@@ -99,8 +99,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
 
 def _chosen_labels(labels: DataFrame, max_docs: int) -> DataFrame:
     agreed = labels.dropna(subset="doc_id").groupBy("doc_id").agg(F.avg(F.col("toxic").cast("int")).alias("label"))
-    clean, toxic = (agreed.where(F.col("label") == y).orderBy(F.xxhash64("doc_id")).limit(max_docs // 2) for y in (0, 1))
-    return clean.union(toxic)
+    shuffled = agreed.orderBy(F.xxhash64("doc_id"))
+    return shuffled.where("label = 0").limit(max_docs // 2).union(shuffled.where("label = 1").limit(max_docs // 2))
 
 
 def _telling_terms(sample: DataFrame, grade: str, max_terms: int) -> TermCounts:
