@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import awkward_rows, corpus, in_order, prose, results
 from tests.support import frame
-from trastienda.llm.secrets import MASK, common_words, feature_sql, scan_secrets, train_secret_forest
+from trastienda.llm.secret_scan import MASK, common_words, feature_sql, scan_secrets, train_secret_forest
 
 FINDINGS = "path string, before string, candidate string, after string, is_secret boolean"
 

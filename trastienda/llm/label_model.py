@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-_ROUNDS = 100
+_MAX_ITERATIONS = 100
 _TOLERANCE = 1e-6
 # The first guess, that every vote halves the doubt, stays on as a prior that weighs this many rows per label.
 _PRIOR_ROWS = 2.0
@@ -57,7 +57,7 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
     positive = np.where(known, labels, 1 - 0.5 ** votes.sum(axis=1))
     guessed = weights * np.stack([1 - positive, positive])
     prior_rates = (guessed @ votes / (guessed.sum(axis=1, keepdims=True) + 1)).clip(_LEAST_RATE)
-    for _ in range(_ROUNDS):
+    for _ in range(_MAX_ITERATIONS):
         joint = _joint_chances(votes, weights * np.stack([1 - positive, positive]), prior_rates)
         model = LabelModel(joint, _strongest_tree(joint))
         positive, before = np.where(known, labels, model.posterior(votes)), positive

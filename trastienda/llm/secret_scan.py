@@ -93,16 +93,17 @@ def scan_secrets(docs: DataFrame, forest: SecretForest, path: str = "source", th
 
     ``start`` counts the input's code points from 0, and ``score`` is the share of trees that take the candidate for
     a secret, which must reach ``threshold``. Rows are scanned one by one. A null or empty text has no candidates
-    and stays as it is, and a null in column ``path`` is an empty path.
+    and stays as it is, and the path is empty where column ``path`` is null or absent.
     """
     name = free_name(docs, "scan")
     scan, pattern = F.col(name), F.lit(CANDIDATE)
+    location = (F.col(path) if path in docs.columns else F.lit(None)).cast("string")
 
     def locate(candidates: Column) -> Column:
         def with_context(gaps: Column) -> Column:
             def finding(candidate: Column, i: Column) -> Column:
                 before = F.concat_ws("", F.get(candidates, i - 1), gaps[i])
-                return _finding(F.col(path).cast("string"), before, candidate, gaps[i + 1])
+                return _finding(location, before, candidate, gaps[i + 1])
 
             return F.struct(gaps.alias("gaps"), F.transform(candidates, finding).alias("findings"))
 
