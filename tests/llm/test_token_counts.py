@@ -42,8 +42,12 @@ def test_counts_equal_those_of_another_implementation(count):
     assert TokenTree.over(text, count).tokens[1] == len(other.encode(text, add_special_tokens=False))
 
 
+def test_a_million_spaces_in_a_row_are_counted(count):
+    assert TokenTree.over(f"a{' ' * 1_200_000}b", count).tokens[1] == 1_200_001
+
+
 def test_stored_trees_follow_edits_at_a_cost_that_does_not_grow_with_the_text(spark, count):
-    rows = [(doc_id, text and text.replace("x" * 20_000, "x" * 200)) for doc_id, text in awkward_rows()]
+    rows = awkward_rows()
     stored = materialize(count_tokens(corpus(spark, rows)))
     assert results(stored, "doc_id", "n_tokens") == in_order((doc_id, count(text or "")) for doc_id, text in rows)
 

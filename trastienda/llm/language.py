@@ -24,6 +24,7 @@ UNDETERMINED = "und"
 
 _GRAM_BITS = 22
 _BATCH_BYTES, _BATCH_ROWS = 1 << 17, 64
+_STRETCH_POINTS = 1 << 18
 _TRAINING_TASKS = 16
 # 2**32 divided by the golden ratio, as in multiplicative hashing.
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -100,15 +101,22 @@ def gram_sets(texts: pa.Array, longest: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of row and hashed n-gram of up to 1,024 lower-cased texts, sorted."""
     points, offsets = code_points(pc.utf8_lower(texts))
     rows = np.repeat(np.arange(len(texts), dtype=np.uint32) << _GRAM_BITS, np.diff(offsets))
-    hashes, pairs = np.ones(len(points), np.uint32), []
+    distinct = np.zeros(0, np.uint32)
+    # A very long text is taken in overlapping stretches, so that its repeated n-grams are never all held at once.
+    for start in range(0, len(points), _STRETCH_POINTS):
+        stretch = slice(start, start + _STRETCH_POINTS + longest - 1)
+        distinct = sorted_distinct(np.concatenate([distinct, *_hashed_grams(points[stretch], rows[stretch], longest)]))
+    return (distinct >> _GRAM_BITS).view(np.int32), (distinct & (1 << _GRAM_BITS) - 1).view(np.int32)
+
+
+def _hashed_grams(points: np.ndarray, rows: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """For each length, the n-grams that lie within one text, with that text's row in the bits above the hash."""
+    hashes = np.ones(len(points), np.uint32)
     for shift in range(longest):
         last = points[shift:]
-        hashes = hashes[: len(last)]
+        hashes, first_rows = hashes[: len(last)], rows[: len(last)]
         hashes = ((hashes ^ hashes >> 15) + last) * _MULTIPLIER
-        first_rows = rows[: len(last)]
-        pairs.append((first_rows | hashes >> 32 - _GRAM_BITS)[first_rows == rows[shift:]])
-    distinct = sorted_distinct(np.concatenate(pairs))
-    return (distinct >> _GRAM_BITS).view(np.int32), (distinct & (1 << _GRAM_BITS) - 1).view(np.int32)
+        yield (first_rows | hashes >> 32 - _GRAM_BITS)[first_rows == rows[shift:]]
 
 
 def _landmarks(sample: DataFrame, n_landmarks: int, longest: int) -> tuple[list[str], list[np.ndarray]]:

@@ -11,9 +11,11 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +33,8 @@ PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 # before the punctuation that follows a letter or digit.
 _SURE_BORDER = re.compile(r"(?<=\S)[ \t\r\n]|(?<=[0-9A-Za-zぁ-ゖ一-龥])[,.;:/、。，]")
 _LEAF_CHARS = 256
+# tiktoken's own pattern matching overflows its stack on a million spaces in a row, so longer runs are split for it.
+_SAFE_CHARS = 100_000
 _TREE_FIELDS = "token_tree struct<chars: array<int>, tokens: array<int>>, n_tokens bigint"
 
 Counter = Callable[[str], int]
@@ -75,8 +79,17 @@ def apply_edits(counted: DataFrame, edits: Column | str = "edits", ranks_file: s
 def token_counter(ranks: bytes) -> Counter:
     """Counts a text's tokens with the vocabulary in the given content of a ranks file."""
     vocabulary = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    encoding = tiktoken.Encoding("ranks", pat_str=PRE_TOKEN, mergeable_ranks=vocabulary, special_tokens={})
-    return lambda text: len(encoding.encode_ordinary(text))
+
+    @cache
+    def encoder(pattern: str) -> Callable[[str], list[int]]:
+        return tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=vocabulary, special_tokens={}).encode_ordinary
+
+    def count(text: str) -> int:
+        if len(text) <= _SAFE_CHARS:
+            return len(encoder(PRE_TOKEN)(text))
+        return sum(len(encoder("(?s).+")(pre_token)) for pre_token in regex.findall(PRE_TOKEN, text))
+
+    return count
 
 
 class TokenTree:
