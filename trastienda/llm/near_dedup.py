@@ -160,8 +160,8 @@ def _estimated_similar(pairs: DataFrame, nodes: DataFrame, threshold: Fraction,
     on_both_sides = F.size(F.array_intersect(union_sketch, F.array_intersect("values", "other_values")))
     least_shared = _share_of(F.greatest("size", "other_size"), threshold)
     return (
-        pairs.join(nodes.selectExpr("node AS partner", "size AS other_size", "values AS other_values"), "partner")
-        .join(nodes.select("node", "size", "values"), "node")
+        pairs.join(nodes.select("node", "size", "values"), "node")
+        .join(nodes.selectExpr("node AS partner", "size AS other_size", "values AS other_values"), "partner")
         .where(F.least("size", "other_size") >= least_shared)
         .where(on_both_sides >= F.least(F.lit(matches), least_shared))
         .select("node", "partner")

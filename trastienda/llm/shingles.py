@@ -79,8 +79,8 @@ def full_sets(texts: DataFrame, width: int) -> DataFrame:
 def similar_pairs(pairs: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """The pairs ``(node, partner)`` whose Jaccard similarity reaches ``threshold``, as ``(low, high)``.
 
-    The words themselves are compared, not their hashes. The work is spread by ``node``, so a ``partner`` may be in
-    any number of pairs.
+    The words themselves are compared, not their hashes. A ``partner`` may be in any number of pairs: it is joined
+    last, when the pairs already carry a text and Spark can tell from their size how finely to split them.
     """
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,8 +94,8 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, width: int, threshold: Fra
                 yield chunk.select(["low", "high"]).filter([_reaches(sets[a], sets[b], threshold) for a, b in sides])
 
     return (
-        pairs.join(texts.selectExpr("node AS partner", "text AS other"), "partner")
-        .join(texts, "node")
+        pairs.join(texts, "node")
+        .join(texts.selectExpr("node AS partner", "text AS other"), "partner")
         .selectExpr("least(node, partner) AS low", "greatest(node, partner) AS high", "text", "other")
         .mapInArrow(verify, "low bigint, high bigint")
     )
