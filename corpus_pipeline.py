@@ -8,6 +8,7 @@ documents in give none out.
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from trastienda.llm.line_dedup import drop_repeated_lines
 from trastienda.llm.near_dedup import drop_near_duplicates
 from trastienda.llm.pieces import encode_pieces
 from trastienda.llm.quality import apply_quality_rules
-from trastienda.runtime import materialize
+from trastienda.runtime import build_session, materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,3 +81,15 @@ def _in_own_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame])
     """The rows and texts that ``operator`` leaves, with the other columns of ``docs`` shielded from those it adds."""
     result = operator(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others")))
     return result.select([name if name == "text" else F.col("others")[name].alias(name) for name in docs.columns])
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
