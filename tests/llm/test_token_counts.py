@@ -57,7 +57,7 @@ def test_stored_trees_follow_edits_at_a_cost_that_does_not_grow_with_the_text(sp
     texts = [(doc_id, f"¡{text[:1000]}{text[1005:]} end") for doc_id, text in texts]
     found = results(edited, "doc_id", "text", "n_tokens", "n_recounted")
     assert [row[:3] for row in found] == in_order((doc_id, text, count(text)) for doc_id, text in texts)
-    assert next(recounted for _, text, _, recounted in found if len(text) > 500_000) < 2_500
+    assert next(recounted for _, text, _, recounted in found if text.count(" ") > 50_000) < 2_500
 
 
 def test_a_stale_tree_is_rebuilt_and_null_edits_change_nothing(spark, count):
