@@ -8,8 +8,14 @@ from tests.support import setting
 from trastienda.catalog import all_queries
 from trastienda.operators.joins import look_up
 from trastienda.operators.selection import first_per_key
+from trastienda.plans.reports.sales import category_sales
+from trastienda.sources.dataset import Frames
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+TINY_PARTITIONS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
 
 
 def plan_of(df):
@@ -48,12 +54,27 @@ def test_first_rows_are_picked_before_the_shuffle_too(spark):
 
 
 def test_a_lookup_with_a_frequent_key_is_split(spark):
-    tiny_partitions = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
     rows = spark.range(0, 20_000, numPartitions=4).selectExpr("id", "IF(id % 10 = 0, id, 0) AS key")
-    with setting(spark, NO_BROADCASTS | tiny_partitions):
+    with setting(spark, NO_BROADCASTS | TINY_PARTITIONS):
         joined = look_up(rows, rows.groupBy("key").count(), "key")
         assert len(joined.collect()) == 20_000
         assert "skew=true" in plan_of(joined)
+
+
+def test_the_category_report_shuffles_lines_twice_and_splits_a_huge_order(spark):
+    ids = spark.range(0, 20_000, numPartitions=4)
+    lines = ids.selectExpr("IF(id < 2000, id, 0) pedido_id", "id producto_id", "1 cantidad", "id subtotal")
+    tables = {
+        "categorias": ids.selectExpr("id AS categoria_id", "string(id) AS nombre"),
+        "productos": ids.selectExpr("id AS producto_id", "id % 2 AS categoria_id"),
+        "pedidos": ids.selectExpr("id pedido_id", "id usuario_id", "current_date() fecha_pedido", "'Entregado' estado"),
+        "detalle_pedido": lines,
+    }
+    # Spark splits a partition between the tasks that wrote it, so these must not be merged into one.
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with setting(spark, NO_BROADCASTS | TINY_PARTITIONS | unmerged):
+        report = category_sales(Frames(tables))
+        assert sorted(row[1:4] for row in report.collect()) == [("0", 1000, 10_000), ("1", 1001, 10_000)]
+    as_run, _, without_skew = plan_of(report).partition("Initial Plan")
+    assert re.search(r"skew=true\) \[pedido_id", as_run)
+    assert without_skew and not re.search(r"Exchange hashpartitioning\(pedido_id#\w+, categoria", without_skew)

@@ -1,7 +1,7 @@
 """The shop's three standing reports.
 
-Lines are summed per order before they meet the orders, and orders per user before they meet the users. That shrinks
-the shuffle, flattens very frequent keys, and turns every count of distinct orders into a plain count.
+Lines are summed per order first, and orders per user before they meet the users. That shrinks the shuffle, flattens
+very frequent keys, and turns every count of distinct orders into a plain count.
 """
 
 from __future__ import annotations
@@ -32,13 +32,21 @@ def product_categories(shop: Shop) -> DataFrame:
 
 
 def delivered_by_order_and_category(shop: Shop) -> DataFrame:
-    """Lines, units and revenue per delivered order and category, with the order's user and month."""
-    per_order = (
+    """Lines, units and revenue per delivered order and category, with the order's user and month.
+
+    The lines are summed where the join with their orders leaves them, which takes no shuffle of its own.
+    """
+    return (
         shop.lines.join(product_categories(shop), "producto_id")
-        .groupBy("pedido_id", "categoria")
-        .agg(F.expr("count(*) AS n_lines"), F.expr("sum(cantidad) AS unidades"), F.expr("sum(subtotal) AS ingresos"))
+        .join(with_status(shop.orders).select("pedido_id", "usuario_id", order_month()), "pedido_id")
+        .groupBy("pedido_id", "categoria", "mes")
+        .agg(
+            F.expr("count(*) AS n_lines"),
+            F.expr("sum(cantidad) AS unidades"),
+            F.expr("sum(subtotal) AS ingresos"),
+            F.expr("max(usuario_id) AS usuario_id"),
+        )
     )
-    return per_order.join(with_status(shop.orders).select("pedido_id", "usuario_id", order_month()), "pedido_id")
 
 
 def category_sales(shop: Shop) -> DataFrame:
