@@ -7,6 +7,7 @@ from trastienda.plans.loading.changes import merge
 from trastienda.plans.loading.load import LoadStopped, audit, load, load_strictly, reload_quarantine
 from trastienda.plans.loading.verdicts import Verdicts
 from trastienda.plans.loading.warehouse import Warehouse
+from trastienda.runtime import matching_names, shared_folder
 from trastienda.schema import CATEGORIES, LINES, ORDERS, PRODUCTS, TABLES, USERS
 from trastienda.sources.tables import Table, WriteConflict
 
@@ -43,7 +44,10 @@ def assert_fully_loaded(warehouse):
 
 def test_drops_cascade_and_a_second_run_changes_nothing(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
+    steps = f"{shared_folder(spark)}/trastienda/step-*"
+    n_steps = len(matching_names(spark, steps))
     first = load(warehouse, batches(spark, RECORDS))
+    assert len(matching_names(spark, steps)) == n_steps + 1, "only the returned counts stay"
     second = load(warehouse, batches(spark, RECORDS))
 
     assert_same_rows(

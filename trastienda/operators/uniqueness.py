@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trastienda.operators.components import linked_groups
 from trastienda.operators.ordered import Measures, scan_in_order
 from trastienda.operators.selection import append_batches, first_per_key
-from trastienda.runtime import Steps, materialize
+from trastienda.runtime import Save, Steps, materialize
 
 CLAIMS_PER_TASK = 250_000
 
@@ -19,23 +19,29 @@ _TOO_FEW_TO_SPREAD = 100
 
 
 def insert_ignore(
-    batch: DataFrame, stored: DataFrame, keys: Sequence[str], order: str = "seq", claims_per_task: int = CLAIMS_PER_TASK
+    batch: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    order: str = "seq",
+    claims_per_task: int = CLAIMS_PER_TASK,
+    save: Save = materialize,
 ) -> DataFrame:
     """The rows that inserting ``batch`` one by one would add to ``stored``.
 
     A row is skipped if any one of ``keys`` equals that of a stored row or of an earlier inserted row. A skipped row
     blocks nothing: of ``(1, a), (2, a), (2, b)`` the first and the third go in, which no sequence of per-key
-    deduplications gets right in general. Keys must not be null, and ``order`` must be unique.
+    deduplications gets right in general. Keys must not be null, and ``order`` must be unique. With several keys,
+    the result reads tables that are written with ``save``.
     """
     if len(keys) == 1:
         return _unblocked(first_per_key(batch, keys, [order]), stored, keys).selectExpr(*batch.columns)
     # Of rows that agree in every key, only the first can ever win.
     claims = batch.groupBy(*keys).agg(F.expr(f"min({order}) AS node"))
-    winners = _settle(_unblocked(claims, stored, keys), list(keys), claims_per_task)
+    winners = _settle(_unblocked(claims, stored, keys), list(keys), claims_per_task, save)
     return batch.join(winners.selectExpr(f"node AS {order}"), order, "left_semi").selectExpr(*batch.columns)
 
 
-def _settle(claims: DataFrame, keys: list[str], claims_per_task: int) -> DataFrame:
+def _settle(claims: DataFrame, keys: list[str], claims_per_task: int, save: Save) -> DataFrame:
     """The winning claims, where a claim is a row's keys with its arrival as ``node``.
 
     A claim that is the earliest on all of its keys wins for certain and knocks out its rivals (Blelloch, Fineman
@@ -48,15 +54,15 @@ def _settle(claims: DataFrame, keys: list[str], claims_per_task: int) -> DataFra
         pending, remaining = steps.save_counted(claims)
         worthwhile = remaining > min(_TOO_FEW_TO_SPREAD, claims_per_task)
         while worthwhile:
-            winners.append(materialize(_earliest_on_all_keys(pending, keys)))
+            winners.append(save(_earliest_on_all_keys(pending, keys)))
             earlier, before = pending, remaining
             pending, remaining = steps.save_counted(_unblocked(pending, winners[-1], keys))
             steps.release(earlier)
             worthwhile = claims_per_task < remaining <= before // 2
         if remaining > claims_per_task:
-            winners.append(_replay_chains(pending, keys, claims_per_task, steps))
+            winners.append(save(_replay_chains(pending, keys, claims_per_task, steps)))
         elif remaining:
-            winners.append(materialize(_replay(pending.selectExpr("*", "true AS label").coalesce(1), keys)))
+            winners.append(save(_replay(pending.selectExpr("*", "true AS label").coalesce(1), keys)))
     return append_batches(settled.select("node") for settled in winners)
 
 
@@ -84,7 +90,7 @@ def _replay_chains(claims: DataFrame, keys: list[str], length: int, steps: Steps
     winners = [claims.limit(0)]
     for piece in range(pieces.selectExpr("max(piece)").first()[0] + 1):
         contenders = _unblocked(pieces.where(f"piece = {piece}"), append_batches(winners), keys)
-        winners.append(materialize(_replay(contenders.repartition("label"), keys)))
+        winners.append(steps.save(_replay(contenders.repartition("label"), keys)))
     return append_batches(winners)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from trastienda.operators.constraints import apply_defaults, check_rows, flag_parents, stored_form, violation_list
 from trastienda.operators.uniqueness import insert_ignore
-from trastienda.runtime import background, materialize
+from trastienda.runtime import Save, background, materialize
 from trastienda.schema import TABLES, TableSpec
 from trastienda.sources.dataset import Frames, Shop
 
@@ -31,8 +31,8 @@ _PARENTS = {key.parent for table in TABLES for key in table.foreign_keys}
 class Verdicts:
     """The judgement of one batch against the ``stored`` tables.
 
-    The batch is converted, checked and matched to its parents once, on construction, and saved; everything else
-    is derived from that copy. For a batch that is cached anyway, ``save=False`` spares the copy.
+    The batch is converted, checked and matched to its parents once, on construction, and kept with ``save``;
+    everything else is derived from that copy.
 
     Attributes:
         version: The version of the stored table that the batch was judged against.
@@ -43,19 +43,18 @@ class Verdicts:
         rejected: The faulty rows as they came, with ``outcome`` and all ``reasons``, such as ``total:type``.
     """
 
-    def __init__(self, table: TableSpec, batch: DataFrame, stored: Shop, save: bool = True) -> None:
+    def __init__(self, table: TableSpec, batch: DataFrame, stored: Shop, save: Save = materialize) -> None:
         self.table, self.version = table, stored.version(table.name)
         self._stored = stored.table(table.name)
         parents = {column.parent: stored.table(column.parent) for column in table.foreign_keys}
         declared = apply_defaults(batch, table).selectExpr("seq", *table.names)
-        checked = self._with_faults(check_rows(flag_parents(declared, table, parents), table))
-        checked = materialize(checked) if save else checked
+        checked = save(self._with_faults(check_rows(flag_parents(declared, table, parents), table)))
 
         self.acceptable = checked.where("fault IS NULL").selectExpr("seq", *table.names)
-        self.inserted = insert_ignore(self.acceptable, self._stored, table.unique_keys)
-        if save and table.name in _PARENTS:
+        self.inserted = insert_ignore(self.acceptable, self._stored, table.unique_keys, save=save)
+        if table.name in _PARENTS:
             # The winners are read again for the table's children.
-            self.inserted = materialize(self.inserted)
+            self.inserted = save(self.inserted)
         self.rows = self._with_repeats_excused(checked) if parents and not table.orphans_expected else checked
         self.rejected = self.rows.where("fault IS NOT NULL").selectExpr("seq", "raw.*", "fault AS outcome", "reasons")
 
@@ -96,7 +95,9 @@ class Verdicts:
         return checked.join(taken, key, "left").withColumn("fault", fault).drop("is_stored", "taken_at")
 
 
-def judge_in_order(spark: SparkSession, batches: Mapping[str, DataFrame], stored: Shop) -> Iterator[Verdicts]:
+def judge_in_order(
+    spark: SparkSession, batches: Mapping[str, DataFrame], stored: Shop, save: Save = materialize
+) -> Iterator[Verdicts]:
     """Judge the batches, given by table name, and yield the verdicts in load order as they become ready.
 
     A parent counts if it was stored at the start or would be inserted. A table waits only for its own parents, so
@@ -110,7 +111,7 @@ def judge_in_order(spark: SparkSession, batches: Mapping[str, DataFrame], stored
     def judge(table: TableSpec) -> Verdicts:
         parents = [key.parent for key in table.foreign_keys if key.parent in batches]
         grown = {name: judged[name].result().keys_afterwards() for name in parents}
-        return Verdicts(table, batches[table.name], Frames(grown, otherwise=before))
+        return Verdicts(table, batches[table.name], Frames(grown, otherwise=before), save)
 
     with background(spark) as start:
         for table in tables:

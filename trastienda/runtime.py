@@ -14,6 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
+Save = Callable[[DataFrame], DataFrame]
 
 _MAX_CONCURRENT_ACTIONS = 8
 _SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"

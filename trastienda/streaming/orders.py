@@ -35,7 +35,8 @@ class OrderLoading(StreamJob):
         relevant = {
             table.name: TouchedKeys(batch, table.key).select_from(stored.table(table.name)) for table in (USERS, ORDERS)
         }
-        self._warehouse.commit(Verdicts(ORDERS, batch, Frames(relevant, otherwise=stored), save=False))
+        # The micro-batch is cached, so it needs no saved copy.
+        self._warehouse.commit(Verdicts(ORDERS, batch, Frames(relevant, otherwise=stored), save=lambda rows: rows))
 
     def read(self) -> DataFrame:
         return self._warehouse.orders
