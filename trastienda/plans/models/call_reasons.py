@@ -68,7 +68,7 @@ def call_reasons(calls: DataFrame, min_callers: int = 3) -> DataFrame:
             .groupBy(*_CALL, "topic")
             .agg(F.expr(f"round(sum(weight * ln(1 + {n_callers} / n)), 6) AS weight"))
         )
-        assigned = steps.save(_heaviest(look_up(weights, _main_topics(weights), "topic", "left_semi")))
+        assigned = steps.save(_heaviest(look_up(weights, _main_topics(weights, min_callers), "topic", "left_semi")))
 
         sizes = assigned.groupBy("topic").agg(F.expr("-count(*) AS largest_first"))
         ranked = scan_in_order(sizes, [], ["largest_first", "topic"], Measures(running={"rank": "1"}))
@@ -119,13 +119,13 @@ def _heaviest(weights: DataFrame) -> DataFrame:
     return first_per_key(weights, _CALL, [F.desc("weight"), "topic"])
 
 
-def _main_topics(weights: DataFrame) -> DataFrame:
-    """The topics that outweigh all others in a call of at least half of those who bring them up."""
+def _main_topics(weights: DataFrame, min_callers: int) -> DataFrame:
+    """The topics that outweigh all others for a clear majority of the callers who bring them up."""
     brought_up, prevailed = (
         rows.groupBy("topic").agg(F.count_distinct("usuario_id").alias(name))
         for rows, name in ((weights, "n_brought_up"), (_heaviest(weights), "n_prevailed"))
     )
-    return brought_up.join(prevailed, "topic").where("2 * n_prevailed >= n_brought_up")
+    return brought_up.join(prevailed, "topic").where(f"2 * n_prevailed >= n_brought_up + {min_callers}")
 
 
 def _keywords(topics: DataFrame) -> DataFrame:
