@@ -5,4 +5,4 @@ from those into reports. ``functions`` holds column expressions, ``operators`` t
 ``sources`` readers and writers, ``plans`` the batch jobs and ``streaming`` their continuous counterparts.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
