@@ -26,7 +26,8 @@ from trastienda.llm.corpus import drawn, job, whole_text, with_fields
 from trastienda.llm.label_model import LabelModel, fit_label_model
 from trastienda.llm.voters import LEXICONS, LIFTS, PATTERNS, TermCounts, Terms, Voters, is_telling
 
-_MAX_VOTE_PATTERNS = 200_000
+# More than the built-in voters can cast, however large the corpus.
+_MAX_VOTE_PATTERNS = 500_000
 _SUREST_TARGET = 0.999
 _FEATURES_PER_SOURCE = 3
 _TRAINING_TASKS = 8
