@@ -47,7 +47,7 @@ def test_drops_cascade_and_a_second_run_changes_nothing(spark, tmp_path):
     steps = f"{shared_folder(spark)}/trastienda/step-*"
     n_steps = len(matching_names(spark, steps))
     first = load(warehouse, batches(spark, RECORDS))
-    assert len(matching_names(spark, steps)) == n_steps + 1, "only the returned counts stay"
+    assert len(matching_names(spark, steps)) == n_steps
     second = load(warehouse, batches(spark, RECORDS))
 
     assert_same_rows(
