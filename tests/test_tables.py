@@ -1,5 +1,3 @@
-import shutil
-
 import pytest
 from pyspark.errors import PySparkException
 
@@ -46,9 +44,11 @@ def test_a_failed_replacement_leaves_the_table_as_it_was(spark, table):
     assert_same_rows(table.read(), [(0,)])
 
 
-def test_files_without_their_claim_never_show(spark, table, tmp_path):
-    table.append(spark.range(3), "batch-1")
-    shutil.rmtree(tmp_path / "numbers" / "_commits")
+def test_files_without_their_claim_never_show(spark, table, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(Table, "_claim")
+        table.append(spark.range(3), "batch-1")
+    assert any(tmp_path.glob("numbers/*/_SUCCESS"))
     assert table.read().isEmpty()
     table.append(spark.range(1), "batch-1")
     assert_same_rows(table.read(), [(0,)])

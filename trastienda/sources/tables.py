@@ -62,6 +62,7 @@ class Table:
         self, spark: SparkSession, path: str, schema: StructType | str | None = None, key: str | None = None
     ) -> None:
         self._spark, self._path, self._schema, self._key = spark, path, schema, key
+        self._known: list[_Commit] = []
 
     def version(self) -> int:
         """The number of commits so far; 0 if the table does not exist."""
@@ -145,7 +146,7 @@ class Table:
         if based_on not in (None, _last_number(commits)):
             raise WriteConflict(f"{self._path} has changed since version {based_on} was read.")
 
-        commit = _Commit(f"{_last_number(commits) + 1:010d}", kind, uuid.uuid4().hex[:12], label)
+        commit = _Commit(_number_after(commits), kind, uuid.uuid4().hex[:12], label)
         self._write_files(self._as_stored(rows), self._folder(commit))
         self._claim(commit)
         return self._files([commit])
@@ -167,7 +168,15 @@ class Table:
             raise WriteConflict(f"Another writer has committed version {int(commit.number)} of {self._path}.")
 
     def _commits(self) -> list[_Commit]:
-        names = matching_names(self._spark, f"{self._path}/_commits/[0-9]*/[0-9]*")
+        """Claims never change, so they are listed once, and from then on only the next number is looked for."""
+        commits = self._known
+        while newer := self._claimed(_number_after(commits) if commits else "[0-9]*"):
+            commits = commits + newer
+        self._known = commits
+        return commits
+
+    def _claimed(self, number: str) -> list[_Commit]:
+        names = matching_names(self._spark, f"{self._path}/_commits/{number}/[0-9]*")
         return sorted(_Commit(*name.split("-", 3)) for name in names)
 
     def _folder(self, commit: _Commit) -> str:
@@ -194,6 +203,10 @@ def _last_number(commits: Sequence[_Commit]) -> int:
     return int(commits[-1].number) if commits else 0
 
 
+def _number_after(commits: Sequence[_Commit]) -> str:
+    return f"{_last_number(commits) + 1:010d}"
+
+
 class _PartitionedTable(Table):
     """With a ``column``, it has a subfolder per value of that, and may only be replaced, not appended to."""
 
