@@ -23,6 +23,7 @@ from trastienda.llm.corpus import (
     let,
     merge_spans,
     or_empty,
+    per_document,
     total_length,
     whole_text,
     with_findings,
@@ -66,12 +67,10 @@ def flag_contamination(
         widths = sorted(row.width for row in items.select("width").distinct().collect()) or [window_words]
         windows = steps.save(reduce(DataFrame.union, (_item_windows(items, width, gram_words) for width in widths)))
         anchors, n_anchors = steps.save_counted(windows.select("hash", "offset", "width").distinct())
-        if n_anchors <= max_broadcast_rows:
-            anchors = F.broadcast(anchors)
-
-        suspects = steps.save(_suspected_windows(texts, anchors, widths, gram_words))
-        matches = steps.save(_confirmed_windows(texts, suspects, windows))
-        spans = merge_spans(matches.selectExpr(*KEY, "start", "start + width AS end"))
+        passages = _extended_hits(texts, anchors, widths, gram_words, n_anchors <= max_broadcast_rows)
+        known = windows.select("width", "passage", "item_id").distinct()
+        matches = steps.save(look_up(passages, known, ["width", "passage"], "inner").drop("passage"))
+        spans = merge_spans(matches.selectExpr(*KEY, "start", "start + width AS end").distinct())
         item_ids = matches.groupBy(*KEY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
         findings = materialize(spans.join(item_ids, KEY))
 
@@ -119,43 +118,42 @@ def _hash_and_position() -> list[Column]:
     ]
 
 
-def _passage(words: Column, start: Column, width: Column) -> Column:
-    return F.array_join(F.transform(F.sequence(start, start + width - 1), lambda i: F.get(words, i)), " ")
+def _passage() -> Column:
+    return F.concat_ws(" ", F.slice("words", F.col("start") + 1, F.col("width"))).alias("passage")
 
 
 def _item_windows(items: DataFrame, width: int, gram_words: int) -> DataFrame:
     """Each window's ``passage``, with the ``hash`` of its fingerprint and that k-gram's ``offset`` in it."""
-    chosen = F.posexplode(window_fingerprints(F.col("words"), width, gram_words)).alias("start", "fingerprint")
-    passage = _passage(F.col("words"), F.col("start"), F.col("width")).alias("passage")
     return (
         items.where(F.col("width") == width)
-        .select("*", chosen)
-        .select("item_id", "width", "start", passage, *_hash_and_position())
+        .withColumn("chosen", window_fingerprints(F.col("words"), width, gram_words))
+        .select("*", F.posexplode("chosen").alias("start", "fingerprint"))
+        .select("item_id", "width", "start", _passage(), *_hash_and_position())
         .selectExpr("item_id", "width", "passage", "hash", "position - start AS offset")
     )
 
 
-def _suspected_windows(texts: DataFrame, anchors: DataFrame, widths: list[int], gram_words: int) -> DataFrame:
-    """Per document with a hit, the ``(start, width)`` at which a window of an item would have to lie."""
-
-    def winnow(words: Column) -> Column:
-        return F.array_distinct(F.concat(*(window_fingerprints(words, width, gram_words) for width in widths)))
+def _extended_hits(
+    texts: DataFrame, anchors: DataFrame, widths: list[int], gram_words: int, broadcast: bool
+) -> DataFrame:
+    """``(doc, variant, start, width, passage)`` for each place where a hit says that an item's window could lie.
 
-    return (
-        texts.select(*KEY, F.explode(let(_words(), winnow)).alias("fingerprint"))
-        .select(*KEY, *_hash_and_position())
-        .join(anchors, "hash")
-        .groupBy(*KEY)
-        .agg(F.expr("collect_set(struct(position - offset AS start, width)) AS places"))
+    With broadcast anchors, hits are extended on the spot and no text is shuffled. Otherwise the fingerprints travel
+    alone, and the hits go back to their texts.
+    """
+    chosen = F.array_distinct(F.concat(*(window_fingerprints(F.col("words"), width, gram_words) for width in widths)))
+    # Exploding a finished column lets generated code pass the words on without copying them. The outer form keeps
+    # Spark from inferring a filter that would compute the column twice.
+    hits = (
+        texts.select(*KEY, _words().alias("words"))
+        .withColumn("chosen", chosen)
+        .select(*KEY, "words", F.explode_outer("chosen").alias("fingerprint"))
+        .select(*KEY, "words", *_hash_and_position())
+        .join(F.broadcast(anchors) if broadcast else anchors, "hash")
+        .selectExpr(*KEY, "words", "position - offset AS start", "width")
+        .where("start >= 0")
     )
-
-
-def _confirmed_windows(texts: DataFrame, suspects: DataFrame, windows: DataFrame) -> DataFrame:
-    """``(doc, variant, start, width, item_id)`` wherever the words are really those of an item's window."""
-
-    def spell_out(words: Column) -> Column:
-        return F.transform("places", lambda at: at.withField("passage", _passage(words, at["start"], at["width"])))
-
-    passages = texts.join(suspects, KEY).dropDuplicates(KEY).select(*KEY, F.inline(let(_words(), spell_out)))
-    known = windows.select("width", "passage", "item_id").distinct()
-    return look_up(passages, known, ["width", "passage"], "inner").drop("passage")
+    if not broadcast:
+        places = hits.groupBy(*KEY).agg(F.collect_set(F.struct("start", "width")).alias("places"))
+        hits = texts.join(per_document(places), KEY).withColumn("words", _words()).select("*", F.inline("places"))
+    return hits.select(*KEY, "start", "width", _passage())
