@@ -21,6 +21,7 @@ ITEMS = [
     (None, prose("unnamed", 12)),
     (6, "la " * 15),
     (7, " ".join(_DRAW.choices("ab", k=40))),
+    *((10 + n, " ".join(_DRAW.choices("ab", k=n))) for n in (5, 7, 9)),
 ]
 ROWS = [
     *((n, f"{prose(n, n)} {'-'.join(QUESTION[n : n + 10 - n % 2])}") for n in range(20)),

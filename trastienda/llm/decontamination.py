@@ -63,8 +63,10 @@ def flag_contamination(
             benchmark.select("item_id", _words().alias("words"))
             .withColumn("width", F.least(F.size("words"), F.lit(window_words)))
             .where("width > 0")
+            # Every winnowed width takes a pass over the words, so short items share the powers of two.
+            .withColumn("winnowed", F.expr(f"IF(width = {window_words}, width, shiftleft(1, length(bin(width)) - 1))"))
         )
-        widths = sorted(row.width for row in items.select("width").distinct().collect()) or [window_words]
+        widths = sorted(row.winnowed for row in items.select("winnowed").distinct().collect()) or [window_words]
         windows = steps.save(reduce(DataFrame.union, (_item_windows(items, width, gram_words) for width in widths)))
         anchors, n_anchors = steps.save_counted(windows.select("hash", "offset", "width").distinct())
         passages = _extended_hits(texts, anchors, widths, gram_words, n_anchors <= max_broadcast_rows)
@@ -122,12 +124,13 @@ def _passage() -> Column:
     return F.concat_ws(" ", F.slice("words", F.col("start") + 1, F.col("width"))).alias("passage")
 
 
-def _item_windows(items: DataFrame, width: int, gram_words: int) -> DataFrame:
-    """Each window's ``passage``, with the ``hash`` of its fingerprint and that k-gram's ``offset`` in it."""
+def _item_windows(items: DataFrame, winnowed: int, gram_words: int) -> DataFrame:
+    """Each window's ``passage``, with the ``hash`` and ``offset`` of the fingerprint that its first words choose."""
     return (
-        items.where(F.col("width") == width)
-        .withColumn("chosen", window_fingerprints(F.col("words"), width, gram_words))
+        items.where(F.col("winnowed") == winnowed)
+        .withColumn("chosen", window_fingerprints(F.col("words"), winnowed, gram_words))
         .select("*", F.posexplode("chosen").alias("start", "fingerprint"))
+        .where("start + width <= size(words)")
         .select("item_id", "width", "start", _passage(), *_hash_and_position())
         .selectExpr("item_id", "width", "passage", "hash", "position - start AS offset")
     )
