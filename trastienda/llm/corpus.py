@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from trastienda.runtime import Steps, spread, using_settings
 
 KEY = ["doc", "variant"]
-KEY_SCHEMA = "doc bigint, variant int"
+KEY_SCHEMA = "doc bigint, variant bigint"
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 NULL_ID = 2**63 - 1
 
@@ -54,10 +54,13 @@ def whole_text() -> Column:
 
 
 def document_key() -> list[Column]:
-    """``doc`` orders documents, and ``variant`` tells apart the texts that come under one id."""
+    """``doc`` orders documents, and ``variant`` tells apart the texts that come under one id.
+
+    These may be a large part of the corpus, as when a source has no ids, so the hash has 64 bits.
+    """
     return [
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NULL_ID)).alias("doc"),
-        F.hash(whole_text()).alias("variant"),
+        F.xxhash64(whole_text()).alias("variant"),
     ]
 
 
