@@ -6,7 +6,10 @@ import pytest
 
 from tests.llm.support import ascii_lower, awkward_rows, corpus, in_order, prose, rank, results, split_words
 from trastienda.llm import near_dedup
-from trastienda.llm.near_dedup import group_near_duplicates, least_matches
+from trastienda.llm.near_dedup import drop_near_duplicates, group_near_duplicates, least_matches
+
+# Different texts with equal sets, under one id and under none.
+TIED = [(700, "tied on their id"), (700, "Tied on their id"), (None, "tied without one"), (None, "TIED without one")]
 
 
 def pair_by_pair(rows, threshold, width=5):
@@ -46,7 +49,7 @@ def test_equals_comparing_all_pairs(spark):
         *(" ".join(exact[:89]), " ".join(exact), " ".join(exact[16:])),
         *("Few words", "few\tWORDS ", "few words more", "Été", "été", "", ""),
     ]
-    rows = [*zip(draw.sample(range(-500, 500), len(texts)), texts), (None, "few words"), *awkward_rows()]
+    rows = [*zip(draw.sample(range(-500, 500), len(texts)), texts), (None, "few words"), *TIED, *awkward_rows()]
     expected = list(pair_by_pair(rows, Fraction(85, 100)))
     at_threshold, whole, just_below = (row[2] for row in expected[125:128])
     assert at_threshold == whole != just_below
@@ -63,6 +66,11 @@ def test_a_crowd_without_a_centre_loses_no_link(spark, monkeypatch):
     assert grouped(spark, rows, 0.8, 1) == expected
 
 
+def test_dropping_leaves_one_of_the_rows_that_tie_on_the_lowest_id(spark):
+    left = results(drop_near_duplicates(corpus(spark, [*TIED, *TIED, (701, TIED[0][1])])), "doc_id", "text")
+    assert [(doc_id, text.lower()) for doc_id, text in left] == [TIED[0], TIED[2]]
+
+
 def test_the_estimate_filter_leaves_a_wide_margin():
     assert [least_matches(Fraction(percent, 100), 64) for percent in (80, 85, 100)] == [30, 34, 64]
 

@@ -40,15 +40,15 @@ def group_near_duplicates(
     """Add ``n_shingles``, ``component_id`` (the lowest id that chains of links reach) and ``kept``.
 
     Two documents are linked if the Jaccard similarity of their shingle sets is at least ``threshold``. ``kept`` marks
-    the first document of each group, in every row that repeats it. A document without words, or with a null text,
-    is a group of its own. A group in which no document has an id has a null ``component_id``.
+    every row that has its group's lowest id, even where their texts differ. A document without words, or with a null
+    text, is a group of its own. A group in which no document has an id has a null ``component_id`` and is kept whole.
     """
 
     def describe(found: Column) -> Column:
         return F.struct(
             found["size"].alias("n_shingles"),
             F.nullif(found["first_doc"], F.lit(NULL_ID)).alias("component_id"),
-            found["is_first"].alias("kept"),
+            (found["doc"] == found["first_doc"]).alias("kept"),
         )
 
     return with_findings(docs, _memberships(docs, threshold, shingle_words, sketch_size), describe)
@@ -57,7 +57,10 @@ def group_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, sketch_size: int = 64
 ) -> DataFrame:
-    """One row of each group of :func:`group_near_duplicates`, unchanged. Of repeated rows, too, only one stays."""
+    """One row of each group of :func:`group_near_duplicates`, unchanged.
+
+    Of several rows with the lowest id, repeated or not, only one stays, and the same one in every run.
+    """
     firsts = _memberships(docs, threshold, shingle_words, sketch_size).where("is_first").select(*KEY)
     keyed, key = with_key(docs)
     tie_break = F.struct("*").dropFields("text").cast("string")
