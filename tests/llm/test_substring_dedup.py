@@ -3,6 +3,7 @@ import random
 import pytest
 
 from tests.llm.support import awkward_rows, corpus, in_order, prose, rank, results, split_words
+from trastienda.llm import bloom
 from trastienda.llm.bloom import MAX_BROADCAST_BYTES
 from trastienda.llm.substring_dedup import remove_repeated_passages
 
@@ -45,5 +46,12 @@ def test_blocks_with_many_holders_that_go_on_differently(spark, width, max_broad
     assert_equals_brute_force(spark, rows, width, max_broadcast_bytes)
 
 
+def test_the_share_that_passes_an_overfull_filter_is_foreseen(spark):
+    held, absent = (spark.range(start, start + 400_000).selectExpr("xxhash64(id) AS hash") for start in (0, 400_000))
+    words = bloom.broadcast_filter(bloom.build_filters(held, 1), "once", 1).value
+    passed = bloom.may_hold(words, absent.toArrow()["hash"].to_numpy()).mean()
+    assert passed > 0.25 and bloom.passing_share(400_000, 1) == pytest.approx(passed, abs=0.03)
+
+
 def test_no_documents_give_no_rows(spark):
     assert results(remove_repeated_passages(corpus(spark, [])), "n_removed") == []

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import islice
+from math import exp
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,14 @@ def shards_for(n_hashes: int) -> int:
     return n_hashes * BITS_PER_HASH // (8 * SHARD_BYTES) + 1
 
 
+def passing_share(n_hashes: int, n_shards: int) -> float:
+    """About what share of absent hashes a filter with ``n_hashes`` in it lets pass. Without shards, all pass."""
+    if not n_shards:
+        return 1.0
+    n_bits = len(_BIT_SHIFTS)
+    return (1 - exp(-n_bits * n_hashes / (8 * SHARD_BYTES * n_shards))) ** n_bits
+
+
 def build_filters(hashes: DataFrame, n_shards: int) -> DataFrame:
     """Rows ``(shard, once, twice)`` with the words of both filters, from a column ``hash``.
 

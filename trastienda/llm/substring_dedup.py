@@ -14,6 +14,8 @@ Words are compared by hash, and a repeat always rests on two 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +41,10 @@ from trastienda.llm.corpus import (
 from trastienda.operators.joins import look_up
 from trastienda.runtime import materialize
 
-# A Bloom filter that is squeezed into less than this share of its proper size lets nearly every window pass.
-_LEAST_USEFUL_FILTER = 1 / 10
+# A Bloom filter that would let a larger share of the windows pass is not worth building.
+_MAX_PASSING_SHARE = 2 / 3
+# At most about this share of all windows is in a shuffle at a time. Each takes several times the bytes of a word.
+_SHARE_PER_WAVE = 1 / 4
 
 _WindowChoice = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -69,7 +73,8 @@ def repeated_spans(docs: DataFrame, min_words: int, max_broadcast_bytes: int) ->
     """``(doc, variant, spans)`` for each document that repeats an earlier one.
 
     A Bloom filter of at most ``max_broadcast_bytes`` keeps most windows that miss the index out of the shuffle.
-    Where the index is too large for that, all windows are joined with it, to the same effect.
+    The more the index outgrows it, the more windows pass, up to all. The documents then probe in up to four waves,
+    each of which frees its shuffle files before the next. The result is the same.
     """
     if min_words < 1:
         raise ValueError("A passage has at least one word.")
@@ -77,8 +82,9 @@ def repeated_spans(docs: DataFrame, min_words: int, max_broadcast_bytes: int) ->
     texts = keyed_texts(docs)
     with job(docs) as steps:
         blocks, n_blocks = steps.save_counted(_windows(texts, block, lambda position, _: position % block == 0))
-        probes = _windows(texts, block, _may_be_indexed(blocks, n_blocks, max_broadcast_bytes))
-        hits = steps.save(_chained_hits(probes, blocks, block))
+        may_hit, passing_share = _may_be_indexed(blocks, n_blocks, max_broadcast_bytes)
+        waves = (_windows(wave, block, may_hit) for wave in _in_waves(texts, passing_share))
+        hits = reduce(DataFrame.union, [steps.save(_chained_hits(probes, blocks, block)) for probes in waves])
         by_blocks = hits.where("goes_on").selectExpr(*KEY, "position AS start", f"position + {2 * block} AS end")
 
         extensions = steps.save(_extensions(texts, hits.where("NOT (goes_on AND follows)"), blocks, block, min_words))
@@ -108,13 +114,20 @@ def _windows(texts: DataFrame, width: int, choose: _WindowChoice) -> DataFrame:
     return texts.mapInArrow(hash_windows, f"{KEY_SCHEMA}, position int, hash bigint")
 
 
-def _may_be_indexed(blocks: DataFrame, n_blocks: int, max_broadcast_bytes: int) -> _WindowChoice:
-    wanted = bloom.shards_for(n_blocks)
-    n_shards = min(wanted, max_broadcast_bytes // bloom.SHARD_BYTES)
-    if n_shards < wanted * _LEAST_USEFUL_FILTER:
-        return lambda positions, _: np.ones(len(positions), bool)
+def _may_be_indexed(blocks: DataFrame, n_blocks: int, max_broadcast_bytes: int) -> tuple[_WindowChoice, float]:
+    """A choice of windows that misses no indexed block, and the share of the other windows that it lets pass."""
+    n_shards = min(bloom.shards_for(n_blocks), max_broadcast_bytes // bloom.SHARD_BYTES)
+    passing_share = bloom.passing_share(n_blocks, n_shards)
+    if passing_share > _MAX_PASSING_SHARE:
+        return (lambda positions, _: np.ones(len(positions), bool)), 1.0
     indexed = bloom.broadcast_filter(bloom.build_filters(blocks, n_shards), "once", n_shards)
-    return lambda _, hashes: may_hold(indexed.value, hashes)
+    return (lambda _, hashes: may_hold(indexed.value, hashes)), passing_share
+
+
+def _in_waves(texts: DataFrame, passing_share: float) -> list[DataFrame]:
+    """Equal parts of the documents. All rows of a document are in the same one, so no chain of hits is cut."""
+    n_waves = max(ceil(passing_share / _SHARE_PER_WAVE), 1)
+    return [texts.where(F.pmod(F.xxhash64(*KEY), n_waves) == wave) for wave in range(n_waves)]
 
 
 def _chained_hits(probes: DataFrame, blocks: DataFrame, block: int) -> DataFrame:
