@@ -110,7 +110,8 @@ def test_recommendations_hit_as_often_as_best_sellers(judge):
     assert personal >= plain
 
 
-def test_recommendations_are_the_best_of_the_whole_catalogue(spark):
+@pytest.mark.parametrize("max_broadcast_rows", [35, 1_000], ids=["heads broadcast", "whole lists broadcast"])
+def test_recommendations_are_the_best_of_the_whole_catalogue(spark, max_broadcast_rows):
     draw = random.Random(1)
     category_of = {key: key % 4 for key in range(40)}
     active = {key for key in category_of if key % 7}
@@ -129,7 +130,7 @@ def test_recommendations_are_the_best_of_the_whole_catalogue(spark):
         boost = {group: 1 + AFFINITY_BOOST * n / (len(keys) + PRIOR_PURCHASES) for group, n in taste.items()}
         ranked = sorted((-(1 + buyers[key]) * boost.get(category_of[key], 1.0), key) for key in active - keys)
         expected += [(buyer, place, key, -score) for place, (score, key) in enumerate(ranked[:5], 1)]
-    assert_same_rows(recommend(shop, CUTOFF, 5), expected)
+    assert_same_rows(recommend(shop, CUTOFF, 5, max_broadcast_rows), expected)
 
 
 @pytest.mark.parametrize(

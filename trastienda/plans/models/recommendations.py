@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from trastienda.operators.ordered import Measures, scan_in_order
 from trastienda.operators.selection import limit_per_key
-from trastienda.runtime import materialize
+from trastienda.runtime import Steps, materialize
 from trastienda.sources.dataset import Shop
 
 # The boost for a user who buys only one category, and the purchases that it takes to earn half of it.
@@ -24,47 +24,64 @@ AFFINITY_BOOST = 2.0
 PRIOR_PURCHASES = 5
 
 _OVERALL = "all"
+_ENTRY = ["list", "place"]
 _PLACES_PER_ROW = 10_000
 
 
-def recommend(shop: Shop, cutoff: date, n: int) -> DataFrame:
-    """For every user with purchases before ``cutoff``, the ``n`` best active products that they had not bought."""
-    bought = materialize(
-        shop.lines.join(shop.orders.where(f"fecha_pedido < DATE'{cutoff}'"), "pedido_id")
-        .select("usuario_id", "producto_id")
-        .distinct()
-    )
-    lists = _popularity_lists(shop.products, bought)
-    tastes = (
-        bought.join(shop.products, "producto_id", "left")
-        .groupBy("usuario_id", "categoria_id")
-        .agg(F.expr("count(*) AS n_bought"))
-        .groupBy("usuario_id")
-        .agg(F.expr("sum(n_bought) AS n_overall"), F.expr("collect_list(struct(categoria_id, n_bought)) AS tastes"))
-    )
-    # At least n new products are as popular as the last one read from the overall list, so none below it can win.
-    floors = lists.where(f"list = '{_OVERALL}'").selectExpr(f"place - {n} AS n_overall", "popularity AS floor")
-    candidates = (
-        _places_to_read(tastes.join(floors, "n_overall", "left"), n)
-        .join(lists, ["list", "place"])
-        .withColumn("score", F.expr("popularity * boost"))
-        .where("score >= coalesce(floor, 0) AND array_contains(read_elsewhere, categoria_id) IS NOT TRUE")
-        .join(bought, ["usuario_id", "producto_id"], "left_anti")
-    )
-    best = limit_per_key(candidates, ["usuario_id"], [F.desc("score"), "producto_id"], n)
-    return best.select("usuario_id", "posicion", "producto_id", "score")
+def recommend(shop: Shop, cutoff: date, n: int, max_broadcast_rows: int = 100_000) -> DataFrame:
+    """For every user with purchases before ``cutoff``, the ``n`` best active products that they had not bought.
+
+    At most ``max_broadcast_rows`` entries of the popularity lists are broadcast. The result does not depend on it.
+    """
+    with Steps() as steps:
+        bought = steps.save(
+            shop.lines.join(shop.orders.where(f"fecha_pedido < DATE'{cutoff}'"), "pedido_id")
+            .select("usuario_id", "producto_id")
+            .distinct()
+        )
+        lists = _popularity_lists(shop.products, bought, steps)
+        head = max_broadcast_rows // max(lists.where("place = 1").count(), 1)
+        tastes = steps.save(
+            bought.join(shop.products, "producto_id", "left")
+            .groupBy("usuario_id", "categoria_id")
+            .agg(F.expr("count(*) AS n_bought"))
+            .groupBy("usuario_id")
+            .agg(F.expr("sum(n_bought) AS n_overall"), F.expr("collect_list(struct(categoria_id, n_bought)) AS tastes"))
+        )
+        # At least n new products are as popular as the last one read from the overall list, so none below it can win.
+        last_read = tastes.selectExpr("*", f"'{_OVERALL}' AS list", f"n_overall + {n} AS place")
+        users = _read_lists(last_read, lists.selectExpr(*_ENTRY, "popularity AS floor"), head, "left").drop(*_ENTRY)
+        candidates = (
+            _read_lists(_places_to_read(users, n), lists, head, "inner")
+            .withColumn("score", F.expr("popularity * boost"))
+            .where("score >= coalesce(floor, 0) AND array_contains(read_elsewhere, categoria_id) IS NOT TRUE")
+            .join(bought, ["usuario_id", "producto_id"], "left_anti")
+        )
+        best = limit_per_key(candidates, ["usuario_id"], [F.desc("score"), "producto_id"], n)
+        return materialize(best.select("usuario_id", "posicion", "producto_id", "score"))
 
 
-def _popularity_lists(products: DataFrame, bought: DataFrame) -> DataFrame:
+def _popularity_lists(products: DataFrame, bought: DataFrame, steps: Steps) -> DataFrame:
     """Each active product's ``place`` on the overall ``list`` and on that of its category."""
-    entries = materialize(
+    entries = steps.save(
         products.where("activo")
         .join(bought.groupBy("producto_id").agg(F.expr("count(*) AS buyers")), "producto_id", "left")
         .selectExpr("producto_id", "categoria_id", "1 + coalesce(buyers, 0) AS popularity")
         .selectExpr("*", "-popularity AS best_first", f"explode(array('{_OVERALL}', string(categoria_id))) AS list")
     )
     places = Measures(running={"place": "1"})
-    return materialize(scan_in_order(entries, ["list"], ["best_first", "producto_id"], places))
+    return steps.save(scan_in_order(entries, ["list"], ["best_first", "producto_id"], places))
+
+
+def _read_lists(readers: DataFrame, lists: DataFrame, head: int, how: str) -> DataFrame:
+    """Join each reader to the entry at its ``list`` and ``place``.
+
+    Nearly every user reads the first places, so those up to ``head`` are broadcast and their readers stay where they
+    are. A later place is read only by the few users who bought about that many products.
+    """
+    in_head = F.col("place") <= head
+    from_head = readers.where(in_head).join(F.broadcast(lists.where(in_head)), _ENTRY, how)
+    return from_head.union(readers.where(~in_head).join(lists.where(~in_head), _ENTRY, how))
 
 
 def _places_to_read(users: DataFrame, n: int) -> DataFrame:
