@@ -138,6 +138,15 @@ def test_lines_count_whether_they_come_before_or_after_their_order(spark, tmp_pa
     assert rows_of(deliver(job, pedidos_lote=[], detalle_lote=[])) == [(date(2024, 1, 1), "Libros", 2, 3, 30)]
 
 
+def test_a_line_that_comes_again_under_another_order_counts_once(spark, tmp_path, deliver):
+    catalogue = shop_of(spark, categorias=[category(1, "Libros")], productos=[product(1, 1)])
+    job = CategorySales(spark, str(tmp_path), catalogue)
+    deliver(job, pedidos_lote=[incoming(1, order(1, 1))], detalle_lote=[incoming(1, line(7, 1, 1))])
+    lines = [incoming(2, line(7, 900, 1, "99")), incoming(3, line(8, 900, 1, "5"))]
+    report = deliver(job, pedidos_lote=[incoming(2, order(900, 1))], detalle_lote=lines)
+    assert rows_of(report) == [(date(2024, 1, 1), "Libros", 2, 2, 15)]
+
+
 def test_a_late_fetch_takes_lines_off_the_unmatched_list(spark, tmp_path, deliver):
     job = UnmatchedLines(spark, str(tmp_path))
     instants = [at(4.5, -1), at(4.5), at(5.9), at(6.5), at(6.5, 1)]

@@ -59,7 +59,8 @@ class CategorySales(StreamJob):
     """Keeps the category report from a stream of orders and one of lines, each in rising ``seq``.
 
     The first valid version of an order or line counts. Both are kept, so a line is counted whenever the later of
-    the two arrives. ``shop`` supplies products and categories, which are looked up when a line arrives.
+    the two arrives. ``shop`` supplies products and categories, which are looked up when a line arrives. Lines are
+    kept sorted by order, and their ids apart in their own order, so that each lookup can skip most of its history.
     """
 
     def __init__(self, spark: SparkSession, folder: str, shop: Shop) -> None:
@@ -69,6 +70,7 @@ class CategorySales(StreamJob):
         self._shop = shop
         self._orders = History(spark, f"{folder}/seen_orders", "pedido_id bigint, mes date, estado string", ORDERS.key)
         self._lines = History(spark, f"{folder}/seen_lines", lines, ORDERS.key)
+        self._line_ids = History(spark, f"{folder}/seen_line_ids", "detalle_id bigint", LINES.key)
         self._report = Table(spark, f"{folder}/sales_by_category", report)
 
     def prepare(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -91,9 +93,11 @@ class CategorySales(StreamJob):
             return self._orders.append(unseen, label)
 
         def record_lines() -> DataFrame:
-            known = TouchedKeys(batch, LINES.key).select_from(self._lines.read(before=label))
+            known = TouchedKeys(batch, LINES.key).select_from(self._line_ids.read(before=label))
             unseen = insert_ignore(batch.where("detalle_id IS NOT NULL"), known, [LINES.key])
-            return self._lines.append(unseen.join(product_categories(self._shop), "producto_id", "left"), label)
+            recorded = self._lines.append(unseen.join(product_categories(self._shop), "producto_id", "left"), label)
+            self._line_ids.append(recorded, label)
+            return recorded
 
         new_orders, new_lines = in_parallel(self.spark, [record_orders, record_lines])
         orders, lines = (
