@@ -76,29 +76,25 @@ class Baskets:
             .agg(F.expr("sort_array(collect_list(item)) AS tail"))
             .selectExpr("CAST(array() AS array<bigint>) AS prefix", "tail", "1 AS weight")
         )
-        levels = []
-        while True:
-            projected = materialize(
-                projected.selectExpr("*", "posexplode(tail) AS (i, item)")
-                .where("i < size(tail) - 1")
-                .selectExpr("array_append(prefix, item) AS prefix", "slice(tail, i + 2, size(tail)) AS tail", "weight")
-                .groupBy("prefix", "tail")
-                .agg(F.expr("sum(weight) AS weight"))
-            )
-            extensions, found = materialize_counted(
-                projected.selectExpr("prefix", "explode(tail) AS item", "weight")
-                .groupBy("prefix", "item")
-                .agg(F.expr("sum(weight) AS n"))
-                .where(f"n >= {min_count}")
-            )
-            levels.append(extensions.selectExpr("array_append(prefix, item) AS items", "n"))
-            # A frequent set of k items has k frequent subsets of k - 1 items.
-            if found < len(levels) + 2:
-                return append_batches(levels)
-            allowed = extensions.groupBy("prefix").agg(F.expr("collect_list(item) AS allowed"))
-            projected = look_up(projected, allowed.where("size(allowed) > 1"), "prefix", "inner").selectExpr(
-                "prefix", "sort_array(array_intersect(tail, allowed)) AS tail", "weight"
-            )
+        levels, saved = [], projected
+        with Steps() as steps:
+            while True:
+                saved, earlier = steps.save(_grown_by_one_item(projected)), saved
+                steps.release(earlier)
+                extensions, found = materialize_counted(
+                    saved.selectExpr("prefix", "explode(tail) AS item", "weight")
+                    .groupBy("prefix", "item")
+                    .agg(F.expr("sum(weight) AS n"))
+                    .where(f"n >= {min_count}")
+                )
+                levels.append(extensions.selectExpr("array_append(prefix, item) AS items", "n"))
+                # A frequent set of k items has k frequent subsets of k - 1 items.
+                if found < len(levels) + 2:
+                    return append_batches(levels)
+                allowed = extensions.groupBy("prefix").agg(F.expr("collect_list(item) AS allowed"))
+                projected = look_up(saved, allowed.where("size(allowed) > 1"), "prefix", "inner").selectExpr(
+                    "prefix", "sort_array(array_intersect(tail, allowed)) AS tail", "weight"
+                )
 
     def neighbour_counts(self) -> DataFrame:
         """``n_neighbours`` per ``item``: the number of other items with which it shares a basket.
@@ -213,3 +209,14 @@ class Baskets:
         lower = blocks.selectExpr("basket", "explode(sequence(0, blocks - 1)) AS block", "items AS lower_items")
         tiles = lower.join(blocks.selectExpr("basket", "block", "items AS higher_items"), ["basket", "block"])
         return whole.union(tiles.select(whole.columns).repartition(shuffle_partitions(items.sparkSession)))
+
+
+def _grown_by_one_item(projected: DataFrame) -> DataFrame:
+    """Move each item of a ``tail`` in turn to the ``prefix``, and merge the rows that then look alike."""
+    return (
+        projected.selectExpr("*", "posexplode(tail) AS (i, item)")
+        .where("i < size(tail) - 1")
+        .selectExpr("array_append(prefix, item) AS prefix", "slice(tail, i + 2, size(tail)) AS tail", "weight")
+        .groupBy("prefix", "tail")
+        .agg(F.expr("sum(weight) AS weight"))
+    )
