@@ -6,9 +6,12 @@ import pytest
 
 from tests.support import setting
 from trastienda.catalog import all_queries
+from trastienda.operators.constraints import flag_parents
 from trastienda.operators.joins import look_up
 from trastienda.operators.selection import first_per_key
-from trastienda.plans.reports.sales import category_sales
+from trastienda.plans.estimates.sketches import monthly_reach, ticket_quantiles
+from trastienda.plans.reports.sales import category_sales, sales_facts
+from trastienda.schema import ORDERS
 from trastienda.sources.dataset import Frames
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -16,6 +19,8 @@ TINY_PARTITIONS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
 }
+# Spark splits a partition between the tasks that wrote it, so these must not be merged into one.
+UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def plan_of(df):
@@ -70,11 +75,37 @@ def test_the_category_report_shuffles_lines_twice_and_splits_a_huge_order(spark)
         "pedidos": ids.selectExpr("id pedido_id", "id usuario_id", "current_date() fecha_pedido", "'Entregado' estado"),
         "detalle_pedido": lines,
     }
-    # Spark splits a partition between the tasks that wrote it, so these must not be merged into one.
-    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with setting(spark, NO_BROADCASTS | TINY_PARTITIONS | unmerged):
+    with setting(spark, NO_BROADCASTS | TINY_PARTITIONS | UNMERGED):
         report = category_sales(Frames(tables))
         assert sorted(row[1:4] for row in report.collect()) == [("0", 1000, 10_000), ("1", 1001, 10_000)]
     as_run, _, without_skew = plan_of(report).partition("Initial Plan")
     assert re.search(r"skew=true\) \[pedido_id", as_run)
     assert without_skew and not re.search(r"Exchange hashpartitioning\(pedido_id#\w+, categoria", without_skew)
+
+
+@pytest.mark.parametrize(
+    ("job", "keys"),
+    [
+        (category_sales, {"producto_id"}),
+        (sales_facts, {"producto_id", "usuario_id"}),
+        (monthly_reach, {"producto_id"}),
+        (lambda shop: ticket_quantiles(shop, [50]), {"usuario_id"}),
+        (lambda shop: flag_parents(shop.orders, ORDERS, {"usuarios": shop.users}), {"_child"}),
+    ],
+    ids=["category report", "sales facts", "reach", "ticket quantiles", "foreign keys"],
+)
+def test_joins_on_a_best_seller_or_a_shared_account_are_split(spark, job, keys):
+    few, many, mostly_one = spark.range(200), spark.range(0, 8_000, numPartitions=4), "IF(id < 200, id, 1)"
+    order = ["current_date() AS fecha_pedido", "'Entregado' AS estado", "id AS total"]
+    line = ["id AS detalle_id", "1 AS cantidad", "id AS subtotal"]
+    tables = {
+        "categorias": few.selectExpr("id AS categoria_id", "string(id) AS nombre"),
+        "productos": few.selectExpr("id producto_id", "id % 2 categoria_id", "'Cosa' nombre", "1 proveedor_id"),
+        "usuarios": few.selectExpr("id AS usuario_id", "'Perú' AS pais", "'Lima' AS ciudad", "'Otro' AS genero"),
+        "pedidos": many.selectExpr("id AS pedido_id", f"{mostly_one} AS usuario_id", *order),
+        "detalle_pedido": many.selectExpr("id AS pedido_id", f"{mostly_one} AS producto_id", *line),
+    }
+    with setting(spark, NO_BROADCASTS | TINY_PARTITIONS | UNMERGED):
+        result = job(Frames(tables))
+        assert result.collect()
+    assert keys <= set(re.findall(r"skew=true\) \[(\w+)#", plan_of(result)))
