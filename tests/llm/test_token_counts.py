@@ -6,6 +6,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import awkward_rows, corpus, in_order, prose, results, vocabulary
 from trastienda.llm import token_counts
+from trastienda.llm.corpus import tokenizer_file
 from trastienda.llm.token_counts import DEFAULT_RANKS, EDITS_TYPE, TokenTree, apply_edits, count_tokens, token_counter
 from trastienda.runtime import materialize
 
@@ -65,3 +66,19 @@ def test_a_stale_tree_is_rebuilt_and_null_edits_change_nothing(spark, count):
     edited = apply_edits(stale, F.lit(None).cast(EDITS_TYPE))
     assert results(edited, "doc_id", "text", "n_tokens") == [(1, "old" * 9, count("old" * 9)), (2, None, 0)]
     assert results(count_tokens(corpus(spark, [])), "n_tokens") == []
+
+
+def test_a_tree_is_trusted_only_for_its_own_text_and_vocabulary(spark, count):
+    text, other_ranks = prose("tree", 200), "byte_bpe_multi_50k.tiktoken"
+    by_other_ranks = token_counter(vocabulary(other_ranks))(text)
+    assert count(text) not in (count(text.upper()), by_other_ranks)
+
+    def recounted(rows, ranks_file=None):
+        return results(apply_edits(rows, F.lit(None).cast(EDITS_TYPE), ranks_file), "n_tokens", "n_recounted")
+
+    stored = materialize(count_tokens(corpus(spark, [(1, text)])))
+    assert recounted(stored) == [(count(text), 0)]
+    assert recounted(stored.withColumn("text", F.upper("text"))) == [(count(text.upper()), len(text))]
+    assert recounted(stored, tokenizer_file(other_ranks)) == [(by_other_ranks, len(text))]
+    edited = apply_edits(stored, F.expr("array((0, 0, 'New '))").cast(EDITS_TYPE))
+    assert recounted(edited) == [(count(f"New {text}"), 0)]

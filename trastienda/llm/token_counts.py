@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Callable, Iterator, Sequence
+import zlib
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from pathlib import Path
 
@@ -35,9 +36,10 @@ _SURE_BORDER = re.compile(r"(?<=\S)[ \t\r\n]|(?<=[0-9A-Za-zぁ-ゖ一-龥])[,.;:
 _LEAF_CHARS = 256
 # tiktoken's own pattern matching overflows its stack on a million spaces in a row, so longer runs are split for it.
 _SAFE_CHARS = 100_000
-_TREE_FIELDS = "token_tree struct<chars: array<int>, tokens: array<int>>, n_tokens bigint"
+_TREE_FIELDS = "token_tree struct<chars: array<int>, tokens: array<int>, checksum: bigint>, n_tokens bigint"
 
 Counter = Callable[[str], int]
+_Checksum = Callable[[str | None], int]
 
 
 def count_tokens(docs: DataFrame, ranks_file: str | Path | None = None) -> DataFrame:
@@ -49,9 +51,10 @@ def count_tokens(docs: DataFrame, ranks_file: str | Path | None = None) -> DataF
     ranks = _read_ranks(ranks_file)
 
     def build(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        count = token_counter(ranks)
-        for texts in text_chunks(batches):
-            yield as_struct(**_tree_columns([TokenTree.over(text, count) for text in texts.to_pylist()]))
+        count, checksum = token_counter(ranks), _checksummer(ranks)
+        for chunk in text_chunks(batches):
+            texts = chunk.to_pylist()
+            yield as_struct(**_tree_columns([TokenTree.over(text, count) for text in texts], map(checksum, texts)))
 
     return with_fields(docs, F.arrow_udf(build, _TREE_FIELDS)(whole_text()))
 
@@ -62,15 +65,16 @@ def apply_edits(counted: DataFrame, edits: Column | str = "edits", ranks_file: s
     ``edits`` has the type ``EDITS_TYPE``. They apply in order, each to the result of the one before, with positions
     in code points from 0 that are clamped to the text. Null edits and lists change nothing, a null number is 0, and
     a null text is edited as an empty one. ``n_recounted`` is the number of characters that were encoded again. A row
-    whose tree is null or was made for a text of another length is counted afresh first.
+    whose tree is null, or by its checksum was made for another text or vocabulary, is counted afresh first.
     """
     ranks = _read_ranks(ranks_file)
 
     def update(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        count = token_counter(ranks)
+        count, checksum = token_counter(ranks), _checksummer(ranks)
         for batch in record_chunks(pa.record_batch(list(columns), ["text", "tree", "edits"]) for columns in batches):
-            texts, trees, recounted = zip(*(_edited(**row, count=count) for row in batch.to_pylist()))
-            yield as_struct(text=pa.array(texts, pa.string()), **_tree_columns(trees), n_recounted=pa.array(recounted))
+            texts, trees, recounted = zip(*(_edited(count, checksum, **row) for row in batch.to_pylist()))
+            columns = _tree_columns(trees, map(checksum, texts))
+            yield as_struct(text=pa.array(texts, pa.string()), **columns, n_recounted=pa.array(recounted))
 
     edited = F.arrow_udf(update, f"text string, {_TREE_FIELDS}, n_recounted bigint")
     return with_fields(counted, edited(F.col("text").cast("string"), "token_tree", edits))
@@ -153,12 +157,18 @@ def _add_up(sums: list[int], first: int, last: int) -> None:
             sums[node] = sums[2 * node] + sums[2 * node + 1]
 
 
+def _checksummer(ranks: bytes) -> _Checksum:
+    """The CRC-32 of a vocabulary followed by a text, which ties a tree to both."""
+    of_ranks = zlib.crc32(ranks)
+    return lambda text: zlib.crc32((text or "").encode(), of_ranks)
+
+
 def _edited(
-    text: str | None, tree: dict | None, edits: list[dict | None] | None, count: Counter
+    count: Counter, checksum: _Checksum, text: str | None, tree: dict | None, edits: list[dict | None] | None
 ) -> tuple[str | None, TokenTree, int]:
     current = text or ""
-    if tree and tree["chars"] and tree["chars"][1] == len(current):
-        sums, recounted = TokenTree(**tree), 0
+    if tree and tree["checksum"] == checksum(current) and tree["chars"][1] == len(current):
+        sums, recounted = TokenTree(tree["chars"], tree["tokens"]), 0
     else:
         sums, recounted = TokenTree.over(current, count), len(current)
     for edit in filter(None, edits or ()):
@@ -170,10 +180,11 @@ def _edited(
     return text, sums, recounted
 
 
-def _tree_columns(trees: Sequence[TokenTree]) -> dict[str, pa.Array]:
+def _tree_columns(trees: Sequence[TokenTree], checksums: Iterable[int]) -> dict[str, pa.Array]:
     sums = pa.list_(pa.int32())
     chars, tokens = pa.array([tree.chars for tree in trees], sums), pa.array([tree.tokens for tree in trees], sums)
-    return {"token_tree": as_struct(chars=chars, tokens=tokens), "n_tokens": pa.array([t.tokens[1] for t in trees])}
+    stored = as_struct(chars=chars, tokens=tokens, checksum=pa.array(checksums, pa.int64()))
+    return {"token_tree": stored, "n_tokens": pa.array([tree.tokens[1] for tree in trees])}
 
 
 def _read_ranks(ranks_file: str | Path | None) -> bytes:
