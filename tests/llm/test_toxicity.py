@@ -7,9 +7,9 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import awkward_rows, corpus, prose, results
-from tests.support import frame
+from tests.support import frame, rows_of
 from trastienda.llm.label_model import fit_label_model
-from trastienda.llm.toxicity import score_toxicity, train_toxicity_model
+from trastienda.llm.toxicity import score_toxicity, train_toxicity_model, training_sample
 from trastienda.llm.voters import LEXICONS, PATTERNS, TermCounts, Terms, Voters
 
 ORDINARY = prose("ordinary", 400).split()
@@ -75,6 +75,16 @@ def test_without_labels_the_classifier_learns_words_that_go_with_the_known_ones(
     assert clean < 0.05 and hinted > 2 * clean and abusive > 0.7
 
 
+def test_an_id_with_thousands_of_texts_does_not_flood_the_training_sample(spark):
+    texts = spark.range(9_000).selectExpr(
+        "IF(id < 3000, 0, id) AS doc_id",
+        "IF(id IN (3000, 3001), 'copy', string(id)) AS text",
+        "CASE WHEN id < 3000 THEN 1D WHEN id < 3010 THEN 0D ELSE double('NaN') END AS label",
+    )
+    sizes = dict(rows_of(training_sample(texts, 0.1).selectExpr("string(label) AS label").groupBy("label").count()))
+    assert sizes == {"1.0": 1, "0.0": 9, "NaN": pytest.approx(600, abs=100)}
+
+
 def test_without_documents_nothing_is_toxic(spark):
     model = train_toxicity_model(corpus(spark, []), frame(spark, "doc_id bigint, toxic int"))
     assert results(score_toxicity(corpus(spark, [(1, "idiot")]), model), "predicted") == [(0,)]

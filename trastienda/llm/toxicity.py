@@ -25,6 +25,7 @@ from trastienda.llm.arrays import as_lists, as_struct, record_chunks, text_chunk
 from trastienda.llm.corpus import drawn, job, whole_text, with_fields
 from trastienda.llm.label_model import LabelModel, fit_label_model
 from trastienda.llm.voters import LEXICONS, LIFTS, PATTERNS, TermCounts, Terms, Voters, is_telling
+from trastienda.operators.selection import first_per_key
 
 # More than the built-in voters can cast, however large the corpus.
 _MAX_VOTE_PATTERNS = 500_000
@@ -56,25 +57,23 @@ def train_toxicity_model(
 
     Votes are counted over all documents. Lexicons are learned from at most ``max_labelled_docs`` ids, half of them
     per label, and the classifier from those and about ``max_unlabelled_docs`` others; each keeps its ``max_terms``
-    strongest terms. Labels that are null, lack an id or contradict each other are ignored. Repeated texts count once
-    for lexicons and classifier. Without any documents, the model scores everything as harmless.
+    strongest terms. Labels that are null, lack an id or contradict each other are ignored. For lexicons and
+    classifier, repeated texts count once and a labelled id gives one of its texts, however many it has. Without any
+    documents, the model scores everything as harmless.
     """
     with job(docs) as steps:
         texts = docs.select("doc_id", whole_text().alias("text"))
         if labels is None:
-            texts = texts.select("text", F.lit(float("nan")).alias("label"))
+            texts = texts.withColumn("label", F.lit(float("nan")))
         else:
             chosen = F.broadcast(steps.save(_chosen_labels(labels, max_labelled_docs)))
-            texts = texts.join(chosen, "doc_id", "left").select("text", "label").fillna(float("nan"), "label")
+            texts = texts.join(chosen, "doc_id", "left").fillna(float("nan"), "label")
+        sample = training_sample(texts, max_unlabelled_docs / max(docs.count(), 1))
+        sample = steps.save(sample.repartition(_TRAINING_TASKS))
 
-        is_labelled = ~F.isnan("label")
-        sample = texts.withColumn("draw", F.xxhash64("text", "label"))
-        sample = sample.where(is_labelled | drawn(F.col("draw"), max_unlabelled_docs / max(docs.count(), 1)))
-        sample = steps.save(sample.dropDuplicates(["draw"]).repartition(_TRAINING_TASKS))
-
-        learned = _telling_terms(sample.where(is_labelled).withColumn("target", F.col("label")), "likely", max_terms)
-        voters = Voters(lexicons, patterns, learned)
-        label_model = _fit_to_votes(texts, voters)
+        labelled = sample.where(~F.isnan("label")).withColumn("target", F.col("label"))
+        voters = Voters(lexicons, patterns, _telling_terms(labelled, "likely", max_terms))
+        label_model = _fit_to_votes(texts.select("text", "label"), voters)
 
         weakly_labelled = steps.save(_with_targets(sample, voters, label_model))
         found = _telling_terms(weakly_labelled, "sure", max_terms)
@@ -98,6 +97,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     return with_fields(docs, F.arrow_udf(score, "score double, predicted int")(whole_text()))
 
 
+def training_sample(texts: DataFrame, unlabelled_share: float) -> DataFrame:
+    """Distinct rows ``(text, label)``: one per labelled ``doc_id``, and a share of those whose label is NaN."""
+    is_labelled = ~F.isnan("label")
+    sample = (
+        texts.withColumn("draw", F.xxhash64("text", "label"))
+        .where(is_labelled | drawn(F.col("draw"), unlabelled_share))
+        .withColumn("slot", F.when(is_labelled, F.xxhash64("doc_id")).otherwise(F.col("draw")))
+    )
+    return first_per_key(sample, ["slot"], ["draw"]).dropDuplicates(["draw"]).select("text", "label")
+
+
 def _chosen_labels(labels: DataFrame, max_docs: int) -> DataFrame:
     agreed = labels.dropna(subset="doc_id").groupBy("doc_id").agg(F.avg(F.col("toxic").cast("int")).alias("label"))
     shuffled = agreed.orderBy(F.xxhash64("doc_id"))
