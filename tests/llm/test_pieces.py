@@ -1,5 +1,6 @@
 import random
 import struct
+import weakref
 
 import pyarrow as pa
 import pytest
@@ -51,17 +52,25 @@ def test_unigram_ids_equal_those_of_the_models_own_tokenizer():
 
 def test_a_shared_prefix_is_scored_once(bpe, monkeypatch):
     model, scored = bpe[0], []
-    advance = model._advance
+    advance = model._best_by_merges
 
     def advance_and_tell(path, word, end):
         scored.append(word[:end])
         return advance(path, word, end)
 
-    monkeypatch.setattr(model, "_advance", advance_and_tell)
+    monkeypatch.setattr(model, "_best_by_merges", advance_and_tell)
     model.encode(pa.array(["tea ten team", "ten tea"]))
     assert scored == ["▁", "▁t", "▁te", "▁tea", "▁team", "▁ten"]
 
 
+def test_a_model_and_its_caches_are_freed_without_waiting_for_the_garbage_collector():
+    model = PieceModel(vocabulary(DEFAULT_MODEL))
+    model.encode(pa.array(["tea ten team"]))
+    held = [weakref.ref(model), weakref.ref(model._may_follow)]
+    del model
+    assert [still_there() for still_there in held] == [None, None]
+
+
 def test_ids_that_stand_for_no_text_are_skipped(bpe):
     model, library = bpe
     lists = [None, [], [1, None, *library.encode("hi there"), -5, 10**6, 2], [library.piece_to_id("<0xC3>")]]

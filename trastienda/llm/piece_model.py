@@ -15,8 +15,8 @@ from __future__ import annotations
 import re
 import struct
 from array import array
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import lru_cache, partial
 from math import inf
 
 import numpy as np
@@ -42,6 +42,7 @@ _WORDS_AT_A_TIME = 1 << 14
 
 # The best segmentation of a prefix: the state before its last piece, that piece, and its score.
 _State = tuple["_State | None", str, float]
+_Stages = list[tuple[float, str, str]]
 
 
 class PieceModel:
@@ -71,9 +72,10 @@ class PieceModel:
         )
         self._is_control = np.array(kinds) == _CONTROL
         self._normalize = SentencePieceProcessor(model_proto=model).normalize
-        self._advance = self._best_by_merges if model_type == _BPE else self._best_by_score
-        self._stages = lru_cache(_CACHED_STEPS)(self._merge_alone)
-        self._may_follow = lru_cache(_CACHED_STEPS)(self._survives_merging)
+        self._is_bpe = model_type == _BPE
+        # The caches must not refer back to the model, or they would outlive its task in a worker that is reused.
+        stages = lru_cache(_CACHED_STEPS)(partial(_merge_alone, self._scores))
+        self._may_follow = lru_cache(_CACHED_STEPS)(partial(_survives_merging, self._scores, stages))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Every distinct word of the batch is segmented once."""
@@ -107,7 +109,7 @@ class PieceModel:
 
     def segment(self, words: Iterable[str]) -> pa.ListArray:
         """The ids of each marked word. Any order is right; sorted order shares the most work."""
-        advance, known = self._advance, self._ids.get
+        advance, known = self._best_by_merges if self._is_bpe else self._best_by_score, self._ids.get
         path: list[_State] = [(None, "", 0.0)]
         previous, ids, lengths = "", array("i"), array("i")
         for word in words:
@@ -154,36 +156,37 @@ class PieceModel:
                 start -= 1
         return path[start], piece, 0.0
 
-    def _survives_merging(self, left: str, right: str) -> bool:
-        """Whether merging the joint text ends in these two pieces: no merge across their border comes first."""
-        if not (right_stages := self._stages(right)) or not left:
-            return bool(right_stages)
-        left_stages, i, j = self._stages(left), 0, 0
-        while True:
-            (in_left, _, last), (in_right, first, _) = left_stages[i], right_stages[j]
-            if in_left < self._scores.get(last + first, -inf) >= in_right:
-                return False
-            if in_left < in_right:
-                j += 1
-            elif in_left > -inf:
-                i += 1
-            else:
-                return True
-
-    def _merge_alone(self, piece: str) -> list[tuple[float, str, str]]:
-        """Each stage of merging a piece's characters: the next merge's score, and the first and the last symbol.
-
-        The best-ranked neighbours merge first, the leftmost among equals. Empty if that never yields the piece.
-        """
-        symbols, stages = list(piece), []
-        while len(symbols) > 1:
-            scores = [self._scores.get(one + other, -inf) for one, other in zip(symbols, symbols[1:])]
-            if (best := max(scores)) == -inf:
-                return []
-            stages.append((best, symbols[0], symbols[-1]))
-            at = scores.index(best)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return [*stages, (-inf, piece, piece)]
+
+def _survives_merging(scores: Mapping[str, float], stages: Callable[[str], _Stages], left: str, right: str) -> bool:
+    """Whether merging the joint text ends in these two pieces: no merge across their border comes first."""
+    if not (right_stages := stages(right)) or not left:
+        return bool(right_stages)
+    left_stages, i, j = stages(left), 0, 0
+    while True:
+        (in_left, _, last), (in_right, first, _) = left_stages[i], right_stages[j]
+        if in_left < scores.get(last + first, -inf) >= in_right:
+            return False
+        if in_left < in_right:
+            j += 1
+        elif in_left > -inf:
+            i += 1
+        else:
+            return True
+
+def _merge_alone(scores: Mapping[str, float], piece: str) -> _Stages:
+    """Each stage of merging a piece's characters: the next merge's score, and the first and the last symbol.
+
+    The best-ranked neighbours merge first, the leftmost among equals. Empty if that never yields the piece.
+    """
+    symbols, stages = list(piece), []
+    while len(symbols) > 1:
+        merits = [scores.get(one + other, -inf) for one, other in zip(symbols, symbols[1:])]
+        if (best := max(merits)) == -inf:
+            return []
+        stages.append((best, symbols[0], symbols[-1]))
+        at = merits.index(best)
+        symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+    return [*stages, (-inf, piece, piece)]
 
 
 def _marked_words(marked: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
