@@ -7,7 +7,7 @@ from trastienda.plans.loading.changes import merge
 from trastienda.plans.loading.load import LoadStopped, audit, load, load_strictly, reload_quarantine
 from trastienda.plans.loading.verdicts import Verdicts
 from trastienda.plans.loading.warehouse import Warehouse
-from trastienda.runtime import matching_names, shared_folder
+from trastienda.runtime import exists, matching_names, new_folder
 from trastienda.schema import CATEGORIES, LINES, ORDERS, PRODUCTS, TABLES, USERS
 from trastienda.sources.tables import Table, WriteConflict
 
@@ -42,12 +42,13 @@ def assert_fully_loaded(warehouse):
         assert_same_rows(warehouse.quarantined(table).select("seq", "outcome", "reasons"), expected)
 
 
-def test_drops_cascade_and_a_second_run_changes_nothing(spark, tmp_path):
+def test_drops_cascade_and_a_second_run_changes_nothing(spark, tmp_path, monkeypatch):
     warehouse = Warehouse(spark, str(tmp_path))
-    steps = f"{shared_folder(spark)}/trastienda/step-*"
-    n_steps = len(matching_names(spark, steps))
+    # Other applications may write to the shared folder meanwhile, so this load gets a part of it to itself.
+    own_folder = new_folder(spark, "load")
+    monkeypatch.setattr("trastienda.runtime.shared_folder", lambda _: own_folder)
     first = load(warehouse, batches(spark, RECORDS))
-    assert len(matching_names(spark, steps)) == n_steps
+    assert exists(spark, f"{own_folder}/trastienda") and not matching_names(spark, f"{own_folder}/trastienda/step-*")
     second = load(warehouse, batches(spark, RECORDS))
 
     assert_same_rows(
