@@ -4,11 +4,12 @@ import re
 
 import pytest
 
-from tests.support import setting
+from tests.support import assert_same_rows, category, line, order, product, rows_of, setting, shop_of, user
 from trastienda.catalog import all_queries
 from trastienda.operators.constraints import flag_parents
 from trastienda.operators.joins import look_up
 from trastienda.operators.selection import first_per_key
+from trastienda.plans.analytics.sales import by_demographic
 from trastienda.plans.estimates.sketches import monthly_reach, ticket_quantiles
 from trastienda.plans.reports.sales import category_sales, sales_facts
 from trastienda.schema import ORDERS
@@ -83,6 +84,28 @@ def test_the_category_report_shuffles_lines_twice_and_splits_a_huge_order(spark)
     assert without_skew and not re.search(r"Exchange hashpartitioning\(pedido_id#\w+, categoria", without_skew)
 
 
+@pytest.mark.parametrize("job", [category_sales, by_demographic])
+@pytest.mark.parametrize(("n_orders", "n_tasks"), [(30, 10), (60, 19)])
+def test_more_lines_are_summed_by_more_tasks(spark, monkeypatch, job, n_orders, n_tasks):
+    shop = shop_of(
+        spark,
+        categorias=[category(0, "Libros"), category(1, "Libros"), category(2, "Hogar")],
+        productos=[product(n, n) for n in range(3)],
+        usuarios=[user(0), user(1)],
+        pedidos=[order(n, n % 2) for n in range(n_orders)],
+        detalle_pedido=[line(n, n // 3, n % 3) for n in range(3 * n_orders)],
+    )
+    summed_in_place = rows_of(job(shop))
+    monkeypatch.setattr("trastienda.plans.reports.sales.LINES_PER_TASK", 10, raising=False)
+    report = job(shop)
+    assert re.search(rf"Exchange hashpartitioning\(pedido_id#\w+, categoria#\w+, {n_tasks}\)", plan_of(report))
+    assert_same_rows(report, summed_in_place)
+    assert_same_rows(
+        report.selectExpr("categoria", "num_pedidos", "int(ingresos)"),
+        [("Hogar", n_orders, 10 * n_orders), ("Libros", n_orders, 20 * n_orders)],
+    )
+
+
 @pytest.mark.parametrize(
     ("job", "keys"),
     [

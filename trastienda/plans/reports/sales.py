@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from trastienda.functions.dates import month_bucket
 from trastienda.functions.money import mean_money, sum_money
 from trastienda.functions.text import full_name
+from trastienda.runtime import spread_groups
 from trastienda.schema import CANCELLED, DELIVERED
 from trastienda.sources.dataset import Shop
 
+LINES_PER_TASK = 500_000
+
 
 def order_month() -> Column:
     return month_bucket("fecha_pedido").alias("mes")
@@ -34,11 +37,13 @@ def product_categories(shop: Shop) -> DataFrame:
 def delivered_by_order_and_category(shop: Shop) -> DataFrame:
     """Lines, units and revenue per delivered order and category, with the order's user and month.
 
-    The lines are summed where the join with their orders leaves them, which takes no shuffle of its own.
+    A small shop's lines are summed where the join with their orders leaves them, which takes no shuffle of its own.
+    A large one gets a task per ``LINES_PER_TASK`` lines, so that the sums which a task holds do not grow with it.
     """
+    lines, orders = shop.lines, with_status(shop.orders).select("pedido_id", "usuario_id", order_month())
+    delivered = lines.join(product_categories(shop), "producto_id").join(orders, "pedido_id")
     return (
-        shop.lines.join(product_categories(shop), "producto_id")
-        .join(with_status(shop.orders).select("pedido_id", "usuario_id", order_month()), "pedido_id")
+        spread_groups(delivered, ["pedido_id", "categoria"], tasks=1 + lines.count() // LINES_PER_TASK)
         .groupBy("pedido_id", "categoria", "mes")
         .agg(
             F.expr("count(*) AS n_lines"),

@@ -112,6 +112,17 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if len(df.inputFiles()) < cores else df
 
 
+def spread_groups(df: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Deal the groups out to ``tasks`` tasks, ahead of an aggregation that has nearly as many groups as rows.
+
+    Spark sizes tasks by their compressed rows, of which such an aggregation holds many times as much in memory.
+    If the session splits its shuffles that many ways in any case, the rows are left where they are.
+    """
+    spark = df.sparkSession
+    in_any_case = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return df.repartition(tasks, *keys) if tasks > in_any_case else df
+
+
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into Parquet on shared storage and continue from there.
 
