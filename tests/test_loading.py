@@ -2,13 +2,29 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, batch_of, category, frame, line, order, product, rows_of, shop_of, user
+from tests.support import (
+    assert_same_rows,
+    batch_of,
+    category,
+    frame,
+    incoming,
+    line,
+    order,
+    product,
+    rows_of,
+    setting,
+    shop_of,
+    user,
+    write_dataset,
+)
 from trastienda.plans.loading.changes import merge
 from trastienda.plans.loading.load import LoadStopped, audit, load, load_strictly, reload_quarantine
+from trastienda.plans.loading.queries import resume_interrupted_load
 from trastienda.plans.loading.verdicts import Verdicts
 from trastienda.plans.loading.warehouse import Warehouse
-from trastienda.runtime import exists, matching_names, new_folder
+from trastienda.runtime import exists, matching_names, materialize, new_folder
 from trastienda.schema import CATEGORIES, LINES, ORDERS, PRODUCTS, TABLES, USERS
+from trastienda.sources.dataset import BATCH_NAMES
 from trastienda.sources.tables import Table, WriteConflict
 
 RECORDS = {
@@ -84,6 +100,41 @@ def test_a_load_that_dies_inside_a_write_is_finished_by_a_restart(spark, tmp_pat
     assert_fully_loaded(restarted)
 
 
+@pytest.mark.parametrize(("most_keys", "is_shuffled"), [(2, False), (1, True)])
+def test_a_batch_is_shuffled_to_its_parents_only_if_many_are_missing(spark, monkeypatch, most_keys, is_shuffled):
+    monkeypatch.setattr("trastienda.operators.joins.MAX_BROADCAST_KEYS", most_keys)
+    stored = shop_of(spark, productos=[product(10, 1)], pedidos=[order(100, 1)])
+    links = [(100, 10), (100, 10), (100, 20), (200, 10), (200, 20), (None, 10), (100, None)]
+    batch, plans = batch_of(spark, LINES, [line(n, *parents) for n, parents in enumerate(links)]), []
+
+    def save(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows)
+
+    with setting(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        verdicts = Verdicts(LINES, batch, stored, save)
+    assert ("Exchange hashpartitioning" in plans[-1]) == is_shuffled
+    assert_same_rows(
+        verdicts.rows.select("detalle_id", "has_pedido_id", "has_producto_id"),
+        [(n, pedido_id == 100, producto_id == 10) for n, (pedido_id, producto_id) in enumerate(links)],
+    )
+
+
+def test_the_recovery_drill_reads_only_the_commits_with_the_lines_gained(spark, tmp_path):
+    arriving = {BATCH_NAMES[table.name]: [incoming(*row) for row in enumerate(rows)] for table, rows in RECORDS.items()}
+    stored = {table.name: rows[:1] for table, rows in RECORDS.items()}
+    data, output = write_dataset(tmp_path, stored | arriving), f"{tmp_path}/out"
+    expected = rows_of(frame(spark, LINES.name, [line(5, 100, 10)]))
+
+    gained = resume_interrupted_load(spark, data, output)
+    assert_same_rows(gained, expected)
+    assert all(f"{output}/warehouse/{LINES.name}/" in file for file in gained.inputFiles())
+    assert_same_rows(spark.read.parquet(*gained.inputFiles()), expected)
+
+    Warehouse(spark, f"{output}/warehouse").storage[LINES.name].compact()
+    assert_same_rows(resume_interrupted_load(spark, data, output), expected)
+
+
 def test_a_strict_load_keeps_earlier_tables_and_reports_on_all(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     with pytest.raises(LoadStopped, match="productos") as stop:

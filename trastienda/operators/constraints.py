@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.functions.conversion import as_text, fitted, parsed, violation
+from trastienda.operators.joins import few_missing_keys
+from trastienda.runtime import Save
 from trastienda.schema import ColumnSpec, TableSpec
 
 
@@ -72,14 +74,26 @@ def valid_rows(batch: DataFrame, table: TableSpec) -> DataFrame:
     return check_rows(batch, table).selectExpr("seq", *stored_form(table), keep).drop("_valid")
 
 
-def flag_parents(batch: DataFrame, table: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Add ``has_<column>`` for each foreign key. ``parents`` holds the stored rows of each parent table by name."""
-    types = dict(batch.dtypes)
+def flag_parents(
+    batch: DataFrame, table: TableSpec, parents: Mapping[str, DataFrame], save: Save | None = None
+) -> DataFrame:
+    """Add ``has_<column>`` for each foreign key. ``parents`` holds the stored rows of each parent table by name.
+
+    With ``save``, the keys are compared first, on their own. If few of them lack a parent, those are sent to the
+    rows, which then need no shuffle however large both tables are. Otherwise the rows are joined to their parents.
+    """
+    types, flagged = dict(batch.dtypes), batch
     for column in table.foreign_keys:
-        known = parents[column.parent].selectExpr(f"{column.name} AS _parent")
-        batch = (
-            batch.withColumn("_child", F.expr(_converted(column, types[column.name])))
-            .join(known, F.expr("_child = _parent"), "left")
-            .selectExpr("* EXCEPT (_child, _parent)", f"_parent IS NOT NULL AS has_{column.name}")
+        key, parent = column.name, parents[column.parent]
+        child = F.expr(_converted(column, types[key]))
+        missing = few_missing_keys(batch.select(child.alias(key)), parent, key, save) if save else None
+        if missing is None:
+            listed, found = parent.selectExpr(f"{key} AS _listed"), "_listed IS NOT NULL"
+        else:
+            listed, found = F.broadcast(missing.toDF("_listed")), "_child IS NOT NULL AND _listed IS NULL"
+        flagged = (
+            flagged.withColumn("_child", child)
+            .join(listed, F.expr("_child = _listed"), "left")
+            .selectExpr("* EXCEPT (_child, _listed)", f"{found} AS has_{key}")
         )
-    return batch
+    return flagged

@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trastienda.runtime import Save
+
 MAX_BROADCAST_KEYS = 2_000_000
 
 _ANY_NUMBER_OF_PARTITIONS = 1 << 30
@@ -39,6 +41,14 @@ def filter_by_parents(children: DataFrame, parents: Mapping[str, DataFrame]) ->
     return children.selectExpr(*columns)
 
 
+def few_missing_keys(children: DataFrame, parents: DataFrame, key: str, save: Save) -> DataFrame | None:
+    """The children's distinct keys that no parent has, kept with ``save``; None if they are too many to broadcast."""
+    # An anti join would be pushed below the removal of repeats, and shuffle a frequent key once per child.
+    sides = children.selectExpr(key, "true AS is_child").union(parents.selectExpr(key, "false"))
+    missing = save(sides.groupBy(key).agg(F.expr("bool_and(is_child) AS orphaned")).where("orphaned").select(key))
+    return missing if missing.count() <= MAX_BROADCAST_KEYS else None
+
+
 def count_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """One row: ``n_rows`` children, ``n_orphans`` of them without a parent, and their distinct ``missing_keys``.
 

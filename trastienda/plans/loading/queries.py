@@ -109,11 +109,15 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str, output_dir: str
     Each run opens the warehouse anew, so it knows only what is on storage.
     """
     data, staging, warehouse = _open(spark, data_dir, output_dir)
+    is_new = not warehouse.storage[LINES.name].version()
     in_parallel(spark, [partial(staging.write, data.batches()), warehouse.create_if_absent])
     load(warehouse, staging.batches(), stop_after=ORDERS)
     for _ in range(2):
         warehouse = Warehouse(spark, warehouse.folder)
         load(warehouse, staging.batches())
+    # A new table's first commit holds the dataset's lines, so its later commits hold exactly the lines gained.
+    if is_new and (lines := warehouse.storage[LINES.name].split_at(1)):
+        return lines.new
     return warehouse.lines.join(data.lines, LINES.key, "left_anti")
 
 

@@ -36,7 +36,7 @@ class OrderLoading(StreamJob):
             table.name: TouchedKeys(batch, table.key).select_from(stored.table(table.name)) for table in (USERS, ORDERS)
         }
         # The micro-batch is cached, so it needs no saved copy.
-        self._warehouse.commit(Verdicts(ORDERS, batch, Frames(relevant, otherwise=stored), save=lambda rows: rows))
+        self._warehouse.commit(Verdicts(ORDERS, batch, Frames(relevant, otherwise=stored), save=None))
 
     def read(self) -> DataFrame:
         return self._warehouse.orders
